@@ -1,28 +1,41 @@
-"""Joins that stay correct with null keys and balanced with hot ones."""
+"""Joins that stay correct with null keys and balanced with hot ones.
+
+None of them forces a broadcast. Spark broadcasts a side only if it measures below the session's
+threshold, and shuffles both sides otherwise.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
+
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
+def join_skewed(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a lookup that was aggregated by the join key, where one key may be hot.
+    """Join on a key of which one value may hold a large share of the left side's rows.
 
-    Spark broadcasts the lookup only if it is below the session's size threshold. Beyond that it
-    splits a hot key across tasks, but only when both sides come straight from a shuffle, which a
-    lookup that is still partitioned from its aggregation does not. Rebalancing it first makes it
-    do so, at the price of moving the smaller side once more.
+    Adaptive execution splits a hot key across tasks, but not if the join shares its partitioning
+    with a step before or after it, as it does when a side was just aggregated by the key. This
+    join shares it with neither.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    return _detached(_detached(left).join(_detached(right), on, how))
 
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on columns in which null matches null, keeping the left side's copy of them."""
+    """Join on columns in which null matches null, keeping the left side's copy of them.
+
+    Such a join always has a partitioning of its own, so a hot key can be split here too.
+    """
     renamed = {name: f"_right_{name}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _detached(rows: DataFrame) -> DataFrame:
+    """A coalesce that has nothing to merge moves no rows, but ends Spark's use of their layout."""
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_SHUFFLE)

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealprism.operators.joins import join_nulls_equal
+from dealprism.operators.joins import join_nulls_equal, join_skewed
 
 
 class RepeatedKeyError(ValueError):
@@ -18,6 +19,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def where_filled(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Keep the rows without a null in some columns. Unlike `dropna`, this reaches the scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     """Drop the rows for which a condition is true. Rows for which it is null stay."""
     return rows.where(~condition.eqNullSafe(True))
@@ -52,7 +58,7 @@ def update_from(
         raise RepeatedKeyError(f"the update source has this key twice: {repeated.asDict()}")
     matches = source.select(*key, F.struct(*set(assignments.values())).alias("_match"))
     updated = update_where(
-        target.join(matches, list(key), "left"),
+        join_skewed(target, matches, list(key), "left"),
         {name: F.col("_match")[source_name] for name, source_name in assignments.items()},
         condition & F.col("_match").isNotNull(),
     )

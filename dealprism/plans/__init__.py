@@ -1 +1 @@
-"""The steps from raw tables to the report, as lazy DataFrame transformations."""
+"""The steps from raw tables to the report, as DataFrame transformations that store nothing."""

@@ -4,10 +4,11 @@ from dealprism.functions.measures import MONEY
 from dealprism.operators.split import Split
 from dealprism.sources.schemas import AMOUNT, BIGINT, DATE, INT, STRING, schema_of
 
-# Attribution never crosses midnight, so the day is part of every grain.
-VIEW = ["log_date", "page_id"]
-IMPRESSION = ["log_date", "page_id", "content_name"]
-DEAL_DAY = ["log_date", "content_name"]
+# Attribution never crosses midnight, so the day is part of every grain. Keys that Spark sorts by
+# lead with their most varied column, which settles most comparisons on its own.
+VIEW = ["page_id", "log_date"]
+IMPRESSION = ["page_id", "log_date", "content_name"]
+DEAL_DAY = ["content_name", "log_date"]
 PLACEMENT = ["page_type_name", "browse_header"]
 ROLLUP_GROUP = ["log_date", "content_name", "browse_header", "page_campaign"]
 ROLLUP_KEY = ["log_date", "content_name", "txnmy_pds_v3_name", "browse_header", "page_campaign"]

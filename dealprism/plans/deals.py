@@ -1,24 +1,63 @@
-"""The deal dimensions: names, keys and taxonomy."""
+"""The deal dimensions: names, keys and taxonomy.
+
+They grow with the business, so whether they are broadcast is left to Spark's size check.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealprism.operators.joins import join_skewed
+from dealprism.plans.columns import VIEW
+from dealprism.plans.traffic import shown_deals
 from dealprism.sources.raw import Sources
 
+# A key with more permalink rows than this is a catch-all rather than one deal and its relaunches.
+CATCH_ALL_KEY_ROWS = 32
 
-def deal_links(sources: Sources) -> DataFrame:
-    """List each pair of a deal key and a name (permalink) once; either may have several."""
+
+def deal_link_rows(sources: Sources) -> DataFrame:
+    """List the pairs of a deal key and a name (permalink), repeats included."""
     named = sources.deals.where(F.col("permalink").isNotNull())
-    return named.select("deal_key", F.col("permalink").alias("content_name")).distinct()
+    return named.select("deal_key", F.col("permalink").alias("content_name"))
+
+
+def deal_links(sources: Sources) -> DataFrame:
+    """List each pair of a deal key and a name once; either may have several of the other."""
+    return deal_link_rows(sources).distinct()
+
+
+def keys_per_deal(sources: Sources) -> DataFrame:
+    """Count the `deal_keys` of each name."""
+    return deal_links(sources).groupBy("content_name").agg(F.count("*").alias("deal_keys"))
 
 
 def only_known_deals(rows: DataFrame, sources: Sources) -> DataFrame:
     """Keep the rows whose `content_name` is the permalink of some deal."""
-    known = F.col("content_name") == F.col("permalink")
-    return rows.join(sources.deals.select("permalink"), known, "left_semi")
+    names = deal_link_rows(sources).select("content_name").distinct()
+    return join_skewed(rows, names, "content_name").select(*rows.columns)
 
 
 def deal_taxonomy(sources: Sources) -> DataFrame:
     """List the distinct taxonomy names of each deal's keys, null included."""
     attributes = sources.deal_attributes.select("deal_key", "txnmy_pds_v3_name").distinct()
-    return deal_links(sources).join(attributes, "deal_key").drop("deal_key").distinct()
+    return deal_link_rows(sources).join(attributes, "deal_key").drop("deal_key").distinct()
+
+
+def with_deal_names(visits: DataFrame, sources: Sources) -> DataFrame:
+    """Repeat each visit of a `deal_key` for every `content_name` under which it may have been shown.
+
+    Visits are far fewer than impressions, so it is they that are translated. A catch-all key would
+    multiply its visits by all its names, so it gets only those that the visit's view showed. That
+    takes another pass over the widget log, which is why the dimension is checked for one first.
+    """
+    links = deal_links(sources)
+    rows_per_key = deal_link_rows(sources).groupBy("deal_key").count()
+    catch_all_keys = rows_per_key.where(F.col("count") > CATCH_ALL_KEY_ROWS).select("deal_key")
+    if catch_all_keys.isEmpty():
+        return join_skewed(visits, links, "deal_key")
+
+    plain_links = join_skewed(links, catch_all_keys, "deal_key", "left_anti")
+    catch_all_links = join_skewed(links, catch_all_keys, "deal_key")
+    shown_keys = join_skewed(shown_deals(sources), catch_all_links, "content_name")
+    by_view = join_skewed(visits, shown_keys, [*VIEW, "deal_key"])
+    return join_skewed(visits, plain_links, "deal_key").unionByName(by_view)

@@ -1,26 +1,28 @@
 """Orders, their money, and the impressions that they are attributed to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.functions.measures import sum_money
-from dealprism.operators.joins import join_lookup
-from dealprism.plans.columns import AMOUNTS, IMPRESSION, VIEW
-from dealprism.plans.deals import deal_links
-from dealprism.plans.traffic import keyed_by_view, page_info, shown_deals
+from dealprism.operators.joins import join_skewed
+from dealprism.operators.rowsets import where_filled
+from dealprism.plans.columns import AMOUNTS, IMPRESSION
+from dealprism.plans.deals import with_deal_names
+from dealprism.plans.traffic import join_views, keyed_by_view, page_info, shown_deals
 from dealprism.sources.raw import Sources
 
 BOOKING = ["order_id", *AMOUNTS.values(), "units_sold"]
 
-# A key with more permalink rows than this is matched to impressions by key instead of by name.
-CATCH_ALL_KEY_ROWS = 32
+
+def ordering_visits(order_events: DataFrame) -> DataFrame:
+    """Keep the dated visits that ended in an order, repeats included."""
+    return where_filled(order_events, ["order_id", "event_date"])
 
 
 def view_orders(sources: Sources) -> DataFrame:
     """List the orders that each page view led to, by deal key."""
-    ordered = F.col("order_id").isNotNull() & F.col("event_date").isNotNull()
-    events = sources.order_events.where(ordered)
-    return events.select("event_date", "parent_page_view_id", "order_id", "deal_key").distinct()
+    visits = ordering_visits(sources.order_events)
+    return visits.select("event_date", "parent_page_view_id", "order_id", "deal_key").distinct()
 
 
 def bookings(sources: Sources) -> DataFrame:
@@ -28,35 +30,32 @@ def bookings(sources: Sources) -> DataFrame:
     return sources.order_master.select(*BOOKING).distinct()
 
 
+def amount_sums() -> list[Column]:
+    """Sum the four amounts of bookings as `gb`, `gr`, `nob` and `nor`."""
+    return [sum_money(amount).alias(initials) for initials, amount in AMOUNTS.items()]
+
+
 def with_order_money(rows: DataFrame, sources: Sources) -> DataFrame:
-    """Add `gb`, `gr`, `nob` and `nor`: the sums of the bookings of each row's order, if any."""
-    sums = (sum_money(amount).alias(initials) for initials, amount in AMOUNTS.items())
-    return join_lookup(rows, bookings(sources).groupBy("order_id").agg(*sums), "order_id", "left")
+    """Add the summed bookings of each row's order, null if it has none."""
+    money = bookings(sources).groupBy("order_id").agg(*amount_sums())
+    return join_skewed(rows, money, "order_id", "left")
+
 
+def named_order_visits(sources: Sources) -> DataFrame:
+    """Give each visit that ended in an order the names of its deal key, repeats included."""
+    return with_deal_names(keyed_by_view(ordering_visits(sources.order_events)), sources)
 
-def match_to_shown_deals(visits: DataFrame, sources: Sources, on: list[str]) -> DataFrame:
-    """Pair visits, which carry a `deal_key`, with the shown deals that are named for that key.
 
-    `on` lists the view columns that must agree as well. Visits are the smaller side, so they are
-    repeated for each name of their key. That would explode for a catch-all key that stands for a
-    great many names, so for such keys the shown deals are given the key instead.
-    """
-    links, shown = deal_links(sources), shown_deals(sources)
-    catch_all_keys = (
-        sources.deals.groupBy("deal_key").count().where(F.col("count") > CATCH_ALL_KEY_ROWS)
-    )
-    named_visits = visits.join(links.join(catch_all_keys, "deal_key", "left_anti"), "deal_key")
-    keyed_deals = shown.join(links.join(catch_all_keys, "deal_key", "left_semi"), "content_name")
-    by_name = named_visits.join(shown, [*on, "content_name"])
-    return by_name.unionByName(visits.join(keyed_deals, [*on, "deal_key"]))
+def order_origins(sources: Sources) -> DataFrame:
+    """List the impressions that each order says it came from, shown or not, once each."""
+    return named_order_visits(sources).select(*IMPRESSION, "order_id").distinct()
 
 
 def attributed_orders(sources: Sources) -> DataFrame:
-    """List each shown deal with the same-day orders placed on it from that view, per deal key."""
-    return match_to_shown_deals(keyed_by_view(view_orders(sources)), sources, VIEW)
+    """List each shown deal with the same-day orders placed on it from that view."""
+    return order_origins(sources).join(shown_deals(sources).hint("merge"), IMPRESSION)
 
 
 def order_placements(sources: Sources) -> DataFrame:
     """List each order once for every impression, placement and campaign that claims it."""
-    orders = attributed_orders(sources).select(*IMPRESSION, "order_id").distinct()
-    return orders.join(keyed_by_view(page_info(sources)), VIEW)
+    return join_views(attributed_orders(sources), page_info(sources))

@@ -1,58 +1,57 @@
-"""Impressions, orders and money per day, deal, header and campaign."""
+"""Impressions, orders and money per day, deal, header and campaign.
 
-from pyspark.sql import Column, DataFrame
+The rollup is defined over the detail table, but is computed here in one pass over the widget log
+without building it. Callers that need fewer measures take a lighter form that reads fewer tables.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealprism.functions.measures import or_zero, sum_money
-from dealprism.operators.joins import join_lookup
+from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all
-from dealprism.plans.columns import AMOUNTS, IMPRESSION, ROLLUP_GROUP, ROLLUP_SCHEMA, VIEW
-from dealprism.plans.deals import deal_taxonomy, only_known_deals
-from dealprism.plans.orders import attributed_orders, match_to_shown_deals, with_order_money
-from dealprism.plans.traffic import deal_slots, keyed_by_view, page_info, shown_deals
+from dealprism.plans.columns import AMOUNTS, IMPRESSION, ROLLUP_GROUP, ROLLUP_KEY, VIEW
+from dealprism.plans.deals import deal_link_rows, deal_taxonomy, only_known_deals, with_deal_names
+from dealprism.plans.orders import amount_sums, order_origins, ordering_visits, with_order_money
+from dealprism.plans.traffic import deal_slots, join_views, keyed_by_view, page_info, shown_deals
 from dealprism.sources.raw import Sources
 
 
 def rollup_details(details: DataFrame) -> DataFrame:
     """Total stored detail rows. An order on several rows adds its amounts each time."""
     return details.groupBy(*ROLLUP_GROUP).agg(
-        *(sum_money(amount).alias(initials) for initials, amount in AMOUNTS.items()),
+        *amount_sums(),
         F.count_distinct("page_id").alias("deal_impressions"),
         F.count_distinct("order_id").alias("orders"),
     )
 
 
-def deal_rollup(sources: Sources) -> DataFrame:
-    """Compute what `rollup_details` gives straight from the sources, without building details.
-
-    Impressions are many and orders few, so the two are prepared apart and meet in one sum. The
-    many impression rows then need neither a join to orders nor a distinct count.
-    """
-    contexts = _view_contexts(sources)
-    impressions = shown_deals(sources).join(contexts, VIEW).select(*ROLLUP_GROUP, "page_id")
-    claims = attributed_orders(sources).drop("deal_key").distinct().join(contexts, VIEW)
-    orders = claims.groupBy(*ROLLUP_GROUP, "order_id").agg(F.sum("page_types").alias("times"))
-    priced = with_order_money(orders, sources).withColumns(_money_times(F.col("times")))
-    totals = (
-        union_all([impressions, priced])
-        .groupBy(*ROLLUP_GROUP)
-        .agg(
-            *_money_sums(),
-            F.count("page_id").alias("deal_impressions"),
-            F.count("order_id").alias("orders"),
-        )
-    )
+def impression_rollup(sources: Sources) -> DataFrame:
+    """Compute the rollup of known deals with `deal_impressions` only."""
+    impressions = join_views(shown_deals(sources), _view_contexts(sources))
+    totals = impressions.groupBy(*ROLLUP_GROUP).agg(F.count("*").alias("deal_impressions"))
     return only_known_deals(totals, sources)
 
 
-def with_taxonomy(rollup: DataFrame, sources: Sources) -> DataFrame:
-    """Repeat each rollup row per taxonomy name of its deal; deals without attributes drop out."""
-    return rollup.join(deal_taxonomy(sources), "content_name").select(*ROLLUP_SCHEMA.names)
+def count_rollup(sources: Sources) -> DataFrame:
+    """Compute the rollup of known deals with `deal_impressions` and `orders`, but no money."""
+    return only_known_deals(_totals(shown_deals(sources), order_origins(sources), sources), sources)
+
+
+def deal_rollup(sources: Sources) -> DataFrame:
+    """Compute the rollup of known deals with all six measures."""
+    return only_known_deals(_totals_with_money(sources), sources)
 
 
 def taxonomy_rollup(sources: Sources) -> DataFrame:
-    """Compute the rows of the daily rollup table."""
-    return with_taxonomy(deal_rollup(sources), sources)
+    """Compute the rows of the daily rollup table. A deal with a taxonomy is always known."""
+    return with_taxonomy(_totals_with_money(sources), sources)
+
+
+def with_taxonomy(rollup: DataFrame, sources: Sources) -> DataFrame:
+    """Repeat each rollup row per taxonomy name of its deal; deals without attributes drop out."""
+    measures = [name for name in rollup.columns if name not in ROLLUP_GROUP]
+    return rollup.join(deal_taxonomy(sources), "content_name").select(*ROLLUP_KEY, *measures)
 
 
 def rollup_repeats_kept(sources: Sources) -> DataFrame:
@@ -62,37 +61,52 @@ def rollup_repeats_kept(sources: Sources) -> DataFrame:
     carried as weights, so the inflated detail rows are never produced.
     """
     slots = deal_slots(sources.widgets).groupBy(*IMPRESSION).agg(F.count("*").alias("slots"))
-    contexts = _view_contexts(sources)
     copies = F.col("slots") * F.col("page_types")
-    impressions = slots.join(contexts, VIEW).select(
-        *ROLLUP_GROUP, "page_id", copies.alias("copies")
+    totals = _totals(
+        slots,
+        _weighted_orders(sources),
+        sources,
+        *_money_sums(copies),
+        F.sum(F.when(F.col("is_first_row"), copies)).alias("copies"),
+        or_zero(F.sum(F.col("added_rows") * copies)).alias("added_rows"),
     )
-    orders = (
-        _weighted_orders(sources)
-        .join(slots, IMPRESSION)
-        .join(contexts, VIEW)
-        .withColumns({**_money_times(copies), "added_rows": F.col("added_rows") * copies})
-        .groupBy(*ROLLUP_GROUP, "order_id")
-        .agg(*_money_sums(), F.sum("added_rows").alias("added_rows"))
+    deal_rows = deal_link_rows(sources).groupBy("content_name").agg(F.count("*").alias("deal_rows"))
+    detail_rows = F.col("copies") * F.col("deal_rows") + F.col("added_rows")
+    return join_skewed(totals, deal_rows, "content_name").select(
+        *ROLLUP_GROUP, *AMOUNTS, "deal_impressions", "orders", detail_rows.alias("detail_rows")
     )
-    totals = (
-        union_all([impressions, orders])
+
+
+def _totals_with_money(sources: Sources) -> DataFrame:
+    """A view with two page types has each detail row twice, so its money counts twice."""
+    orders = with_order_money(order_origins(sources), sources)
+    return _totals(shown_deals(sources), orders, sources, *_money_sums(F.col("page_types")))
+
+
+def _totals(shown: DataFrame, orders: DataFrame, sources: Sources, *sums: Column) -> DataFrame:
+    """Total distinct shown deals and their orders per rollup group.
+
+    An impression only has several rows if it has several orders. Marking its first row on the
+    small order side spares the many impressions a distinct count.
+    """
+    position = F.row_number().over(Window.partitionBy(*IMPRESSION).orderBy("order_id"))
+    marked = orders.withColumn("is_first_row", position == 1)
+    outcomes = shown.join(marked, IMPRESSION, "left").fillna({"is_first_row": True})
+    return (
+        join_views(outcomes, _view_contexts(sources))
         .groupBy(*ROLLUP_GROUP)
         .agg(
-            *_money_sums(),
-            F.count("page_id").alias("deal_impressions"),
-            F.count("order_id").alias("orders"),
-            F.sum("copies").alias("copies"),
-            or_zero(F.sum("added_rows")).alias("added_rows"),
+            *sums,
+            F.count_if("is_first_row").alias("deal_impressions"),
+            F.count_distinct("order_id").alias("orders"),
         )
     )
-    deal_rows = sources.deals.groupBy(F.col("permalink").alias("content_name")).agg(
-        F.count("*").alias("deal_rows")
-    )
-    detail_rows = F.col("copies") * F.col("deal_rows") + F.col("added_rows")
-    return join_lookup(totals, deal_rows, "content_name").select(
-        *ROLLUP_GROUP, *AMOUNTS, "deal_impressions", "orders", detail_rows.alias("detail_rows")
-    )
+
+
+def _view_contexts(sources: Sources) -> DataFrame:
+    """List each view's headers and campaigns, with the number of `page_types` that repeat them."""
+    contexts = keyed_by_view(page_info(sources)).groupBy(*VIEW, "browse_header", "page_campaign")
+    return contexts.agg(F.count("*").alias("page_types"))
 
 
 def _weighted_orders(sources: Sources) -> DataFrame:
@@ -102,35 +116,23 @@ def _weighted_orders(sources: Sources) -> DataFrame:
     loses that row and gains one for each pair of an event row and a master row.
     """
     events = (
-        keyed_by_view(sources.order_events.where(F.col("order_id").isNotNull()))
+        keyed_by_view(ordering_visits(sources.order_events))
         .groupBy(*VIEW, "deal_key", "order_id")
         .agg(F.count("*").alias("events"))
     )
     master = sources.order_master.groupBy("order_id").agg(
-        *(sum_money(amount).alias(initials) for initials, amount in AMOUNTS.items()),
-        F.count("*").alias("master_rows"),
+        *amount_sums(), F.count("*").alias("master_rows")
     )
     pairs = F.col("events") * F.coalesce("master_rows", F.lit(1))
-    gained = join_lookup(events, master, "order_id", "left").withColumns(
+    gained = join_skewed(events, master, "order_id", "left").withColumns(
         {**_money_times(F.col("events")), "added_rows": pairs}
     )
     lost = events.select(*VIEW, "deal_key", F.lit(-1).alias("added_rows")).distinct()
-    link_rows = sources.deals.groupBy("deal_key", F.col("permalink").alias("content_name")).agg(
-        F.count("*").alias("link_rows")
-    )
-    weight = F.col("link_rows")
-    return (
-        match_to_shown_deals(union_all([gained, lost]), sources, VIEW)
-        .join(link_rows, ["deal_key", "content_name"])
-        .withColumns({**_money_times(weight), "added_rows": F.col("added_rows") * weight})
-    )
-
-
-def _view_contexts(sources: Sources) -> DataFrame:
-    """List each view's headers and campaigns, with the number of `page_types` that repeat them."""
-    pages = keyed_by_view(page_info(sources))
-    return pages.groupBy(*VIEW, "browse_header", "page_campaign").agg(
-        F.count("*").alias("page_types")
+    link_rows = deal_link_rows(sources).groupBy("deal_key", "content_name").count()
+    named = with_deal_names(union_all([gained, lost]), sources)
+    weight = F.col("count")
+    return join_skewed(named, link_rows, ["deal_key", "content_name"]).withColumns(
+        {**_money_times(weight), "added_rows": F.col("added_rows") * weight}
     )
 
 
@@ -138,5 +140,5 @@ def _money_times(weight: Column) -> dict[str, Column]:
     return {initials: F.col(initials) * weight for initials in AMOUNTS}
 
 
-def _money_sums() -> list[Column]:
-    return [sum_money(initials).alias(initials) for initials in AMOUNTS]
+def _money_sums(weight: Column) -> list[Column]:
+    return [sum_money(amount).alias(name) for name, amount in _money_times(weight).items()]

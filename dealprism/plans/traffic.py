@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealprism.operators.joins import join_skewed
+from dealprism.operators.rowsets import where_filled
 from dealprism.plans.columns import IMPRESSION, PLACEMENT, VIEW
 from dealprism.rules import DEAL_CONTENT_TYPE, HUMAN_FLAG
 from dealprism.sources.raw import Sources
@@ -15,11 +17,25 @@ def keyed_by_view(rows: DataFrame) -> DataFrame:
     )
 
 
+def join_views(rows: DataFrame, views: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows to what another feed says about the same view on the same day.
+
+    Both sides grow with the traffic, and compress so well that their files understate them. So
+    they are merged, which can spill, and never broadcast.
+    """
+    return join_skewed(rows, keyed_by_view(views).hint("merge"), VIEW, how)
+
+
 def human_clicks(clicks: DataFrame) -> DataFrame:
     """Keep the dated hits that are flagged as a person's; a missing flag does not count."""
     return clicks.where((F.col("bot_ind") == HUMAN_FLAG) & F.col("event_date").isNotNull())
 
 
+def human_views(sources: Sources) -> DataFrame:
+    """List each page view by a person once."""
+    return human_clicks(sources.clicks).select("event_date", "page_view_id").distinct()
+
+
 def campaign_views(sources: Sources) -> DataFrame:
     """Link each page view by a person to its campaigns, null being a campaign of its own."""
     clicks = human_clicks(sources.clicks)
@@ -31,10 +47,24 @@ def routed_pages(sources: Sources) -> DataFrame:
     return sources.pages.select("event_date", "page_view_id", *PLACEMENT, "source_name").distinct()
 
 
+def view_placements(sources: Sources) -> DataFrame:
+    """List the distinct placements of each view: its pairs of a page type and a header."""
+    return sources.pages.select("event_date", "page_view_id", *PLACEMENT).distinct()
+
+
+def extracted_views(sources: Sources) -> DataFrame:
+    """List each view that its day's page extract knows, once."""
+    return sources.pages.select("event_date", "page_view_id").distinct()
+
+
 def page_info(sources: Sources) -> DataFrame:
-    """Give each page view by a person every combination of its placements and campaigns."""
-    pages = sources.pages.select("event_date", "page_view_id", *PLACEMENT).distinct()
-    return pages.join(campaign_views(sources), ["event_date", "page_view_id"])
+    """Give each page view by a person every combination of its placements and campaigns.
+
+    Both feeds are made distinct first, so that the repeats of a hot view never multiply.
+    """
+    campaigns = campaign_views(sources).hint("merge")
+    described = view_placements(sources).join(campaigns, ["page_view_id", "event_date"])
+    return described.select("event_date", "page_view_id", *PLACEMENT, "page_campaign")
 
 
 def deal_widgets(widgets: DataFrame) -> DataFrame:
@@ -44,7 +74,7 @@ def deal_widgets(widgets: DataFrame) -> DataFrame:
 
 def deal_slots(widgets: DataFrame) -> DataFrame:
     """Keep the deal widgets that name their day, view and deal, repeats included."""
-    return deal_widgets(widgets).where(" AND ".join(f"{name} IS NOT NULL" for name in IMPRESSION))
+    return where_filled(deal_widgets(widgets), IMPRESSION)
 
 
 def shown_deals(sources: Sources) -> DataFrame:
@@ -58,10 +88,9 @@ def shown_deals(sources: Sources) -> DataFrame:
 
 def human_impressions(sources: Sources) -> DataFrame:
     """List each deal shown to a person, whether or not the page and the deal are known."""
-    views = keyed_by_view(human_clicks(sources.clicks)).select(*VIEW).distinct()
-    return shown_deals(sources).join(views, VIEW, "left_semi")
+    return join_views(shown_deals(sources), human_views(sources))
 
 
 def campaign_impressions(sources: Sources) -> DataFrame:
     """List each deal shown to a person once for each campaign of the view, null included."""
-    return shown_deals(sources).join(keyed_by_view(campaign_views(sources)), VIEW)
+    return join_views(shown_deals(sources), campaign_views(sources))

@@ -1,32 +1,50 @@
 """Spark sessions and their settings."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These only affect speed: every job gives the same rows in a session without them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution is what splits hot join keys and hot partitions of a write.
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their stages, so let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tasks are small and short, which favours small memory pages and file splits.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Return a session suited to these jobs; without `master`, spark-submit's choice applies."""
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session suited to these jobs, on whichever master spark-submit was given."""
     builder = SparkSession.builder.appName("dealprism")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session on this machine, for development and small inputs."""
+    cores = cores or os.cpu_count()
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the caller's."""
