@@ -1,9 +1,9 @@
 """Days, months and wall-clock times."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _EPOCH = datetime(1970, 1, 1)
@@ -38,6 +38,14 @@ def month_start(column: str) -> Column:
     return F.trunc(column, "month").alias("month_start")
 
 
+def days_around(series: Sequence[str], day: str, first: int, last: int) -> WindowSpec:
+    """Frame the calendar days from `first` to `last` days after a row's own, within its series.
+
+    This is for series with one row a day, which the calendar keeps short however hot they are.
+    """
+    return Window.partitionBy(*series).orderBy(F.unix_date(day)).rangeBetween(first, last)
+
+
 def wall_time(moment: datetime) -> Column:
     """Return a timestamp literal that the session's time zone cannot shift."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

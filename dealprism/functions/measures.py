@@ -19,6 +19,11 @@ def sum_money_or_zero(amount: Column | str) -> Column:
     return or_zero(F.sum(amount)).cast(MONEY)
 
 
+def count_values(column: str) -> Column:
+    """Count the distinct values of a column, null being one of them."""
+    return F.count_distinct(column) + F.max(F.isnull(column).cast("int"))
+
+
 def sum_if(condition: Column, count: str) -> Column:
     """Sum a count over the rows that meet a condition; zero if there are none."""
     return or_zero(F.sum(F.when(condition, F.col(count))))

@@ -36,6 +36,12 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add a boolean column that tells whether `other` has the row's key; nulls match nothing."""
+    keys = other.select(*on).distinct().withColumn(flag, F.lit(True))
+    return join_skewed(rows, keys, list(on), "left").fillna({flag: False})
+
+
 def _detached(rows: DataFrame) -> DataFrame:
     """A coalesce that has nothing to merge moves no rows, but ends Spark's use of their layout."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_SHUFFLE)

@@ -4,8 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dealprism.operators.joins import join_nulls_equal, join_skewed
 
@@ -14,6 +17,12 @@ class RepeatedKeyError(ValueError):
     """An update source holds a key twice, so the update would be ambiguous."""
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """Make a DataFrame of a few rows; through Arrow, Spark knows its size."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
@@ -81,8 +90,8 @@ def changed_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
 
     Adds `change`, which is 'insert' or 'update', and `old`, a struct of the stored values.
     """
-    values = F.struct(*(name for name in stored.columns if name not in key))
-    compared = join_nulls_equal(incoming, stored.select(*key, values.alias("old")), key, "left")
-    return compared.where(~values.eqNullSafe(F.col("old"))).withColumn(
+    others = F.struct(*(name for name in stored.columns if name not in key))
+    compared = join_nulls_equal(incoming, stored.select(*key, others.alias("old")), key, "left")
+    return compared.where(~others.eqNullSafe(F.col("old"))).withColumn(
         "change", F.when(F.col("old").isNull(), "insert").otherwise("update")
     )

@@ -7,7 +7,7 @@ without building it. Callers that need fewer measures take a lighter form that r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealprism.functions.measures import or_zero, sum_money
+from dealprism.functions.measures import or_zero, sum_money, sum_money_or_zero
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all
 from dealprism.plans.columns import AMOUNTS, IMPRESSION, ROLLUP_GROUP, ROLLUP_KEY, VIEW
@@ -54,6 +54,16 @@ def with_taxonomy(rollup: DataFrame, sources: Sources) -> DataFrame:
     return rollup.join(deal_taxonomy(sources), "content_name").select(*ROLLUP_KEY, *measures)
 
 
+def count_sums() -> list[Column]:
+    """Sum rollup rows into `impressions` and `orders`."""
+    return [F.sum("deal_impressions").alias("impressions"), F.sum("orders").alias("orders")]
+
+
+def headline_sums() -> list[Column]:
+    """Sum rollup rows into `impressions`, `orders` and `gb`, counting null amounts as zero."""
+    return [*count_sums(), sum_money_or_zero("gb").alias("gb")]
+
+
 def rollup_repeats_kept(sources: Sources) -> DataFrame:
     """Compute the rollup as a warehouse that keeps repeated rows would, with its `detail_rows`.
 
