@@ -14,7 +14,13 @@ from dealprism.plans.columns import DEAL_DAY, VIEW
 from dealprism.plans.deals import only_known_deals
 from dealprism.plans.details import shown_deal_outcomes
 from dealprism.plans.rollup import count_sums, headline_sums
-from dealprism.plans.traffic import campaign_views, extracted_views, join_views, keyed_by_view
+from dealprism.plans.traffic import (
+    campaign_views,
+    extracted_views,
+    join_views,
+    keyed_by_view,
+    view_arms,
+)
 from dealprism.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY
 from dealprism.scratch import materialize
 from dealprism.sources.raw import Sources
@@ -22,22 +28,14 @@ from dealprism.sources.raw import Sources
 FEATURE = ["page_campaign", "content_name"]
 
 
-def view_arms(sources: Sources) -> DataFrame:
-    """List each reportable view under each of its campaigns, or under null if it has none at all."""
-    views = keyed_by_view(campaign_views(sources)).join(
-        keyed_by_view(extracted_views(sources)).hint("merge"), VIEW
-    )
-    named = views.withColumn("campaigns", F.count("page_campaign").over(Window.partitionBy(*VIEW)))
-    return named.where(F.isnotnull("page_campaign") | (F.col("campaigns") == 0)).drop("campaigns")
-
-
 def campaign_stratified_lift(sources: Sources) -> DataFrame:
     """Compare each campaign's order rate with campaign-free views of the same deal and day.
 
     `lift` is the Mantel-Haenszel risk ratio over the deal-days that have both kinds of view.
     """
+    views = join_views(view_arms(sources), extracted_views(sources))
     arms = (
-        join_views(shown_deal_outcomes(sources), view_arms(sources))
+        join_views(shown_deal_outcomes(sources), views)
         .groupBy(*DEAL_DAY, "page_campaign")
         .agg(F.count("*").alias("impressions"), F.count_if("ordered").alias("converted"))
     )

@@ -1,0 +1,104 @@
+"""How likely an impression is to lead to an order, and how much a campaign adds to that."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dealprism.functions.measures import ratio
+from dealprism.models.factors import RateModel
+from dealprism.operators.joins import join_skewed
+from dealprism.operators.rowsets import where_filled
+from dealprism.plans.columns import PLACEMENT, VIEW
+from dealprism.plans.deals import deal_link_rows
+from dealprism.plans.details import shown_deal_outcomes
+from dealprism.plans.traffic import join_views, keyed_by_view, page_info, view_arms
+from dealprism.scratch import materialize
+from dealprism.sources.raw import Sources
+
+# Features from broad to narrow, so that a deal is only credited with what its kind cannot explain.
+# Each has the orders that a value needs before its own record outweighs the expectation.
+PROPENSITY_PRIORS = {"placement": 5.0, "taxonomy": 5.0, "page_campaign": 10.0, "content_name": 4.0}
+
+# A campaign may suit one taxonomy better than another, but it takes more evidence to believe it.
+UPLIFT_PRIORS = {**PROPENSITY_PRIORS, "campaign_taxonomy": 50.0}
+
+
+def order_propensity(sources: Sources, first_scored_day: date, sweeps: int = 2) -> DataFrame:
+    """Learn from the impressions before a day, and `score` the chance of an order from then on."""
+    views = keyed_by_view(page_info(sources)).groupBy(*VIEW).agg(
+        F.max(F.struct(*PLACEMENT)).alias("placement"),
+        F.min("page_campaign").alias("page_campaign"),
+    )
+    impressions = materialize(_described_impressions(sources, views))
+    is_scored = F.col("log_date") >= first_scored_day
+    cells = materialize(_cells(impressions.where(~is_scored), PROPENSITY_PRIORS))
+    rated = RateModel.fit(cells, PROPENSITY_PRIORS, sweeps).with_rate(impressions.where(is_scored))
+    at_least_one_order = -F.expm1(-F.col("rate"))
+    return rated.select(
+        "log_date", "page_id", "content_name", "ordered", at_least_one_order.alias("score")
+    )
+
+
+def campaign_uplift(sources: Sources, sweeps: int = 3) -> DataFrame:
+    """Estimate the orders that each campaign adds to each deal that it has featured.
+
+    One model is fitted to views with and without a campaign. It then rates every campaign
+    impression twice, as it was and as if it had no campaign, so that neither good deals nor good
+    placements are mistaken for the campaign's work. It cannot correct for what the tables do not
+    record, such as a campaign reaching keener people.
+    """
+    placements = keyed_by_view(sources.pages).groupBy(*VIEW).agg(
+        F.max(F.struct(*PLACEMENT)).alias("placement")
+    )
+    views = join_views(view_arms(sources), placements)
+    impressions = _with_campaign_taxonomy(_described_impressions(sources, views))
+    cells = materialize(_cells(impressions, UPLIFT_PRIORS))
+    model = RateModel.fit(cells, UPLIFT_PRIORS, sweeps)
+
+    featured = model.with_rate(where_filled(cells, ["page_campaign"]), "featured_rate")
+    unfeatured = featured.withColumns(
+        {"campaign": F.col("page_campaign"), "page_campaign": F.lit(None).cast("string")}
+    )
+    extra_orders = F.col("expected_orders") - F.col("baseline_orders")
+    return (
+        model.with_rate(_with_campaign_taxonomy(unfeatured), "baseline_rate")
+        .groupBy(F.col("campaign").alias("page_campaign"), "content_name")
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            F.sum("orders").alias("orders"),
+            F.sum(F.col("impressions") * F.col("featured_rate")).alias("expected_orders"),
+            F.sum(F.col("impressions") * F.col("baseline_rate")).alias("baseline_orders"),
+        )
+        .withColumns(
+            {
+                "extra_orders": extra_orders,
+                "extra_orders_per_thousand": 1000 * extra_orders / F.col("impressions"),
+                "lift": ratio("expected_orders", "baseline_orders"),
+            }
+        )
+    )
+
+
+def _described_impressions(sources: Sources, views: DataFrame) -> DataFrame:
+    """Give the impressions of known deals their outcome, their view's columns and one `taxonomy`."""
+    names = sources.deal_attributes.groupBy("deal_key").agg(
+        F.min("txnmy_pds_v3_name").alias("taxonomy")
+    )
+    deals = (
+        join_skewed(deal_link_rows(sources), names, "deal_key", "left")
+        .groupBy("content_name")
+        .agg(F.min("taxonomy").alias("taxonomy"))
+    )
+    return join_skewed(join_views(shown_deal_outcomes(sources), views), deals, "content_name")
+
+
+def _with_campaign_taxonomy(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("campaign_taxonomy", F.struct("page_campaign", "taxonomy"))
+
+
+def _cells(impressions: DataFrame, features: Iterable[str]) -> DataFrame:
+    return impressions.groupBy(*features).agg(
+        F.count("*").alias("impressions"), F.count_if("ordered").alias("orders")
+    )

@@ -1,6 +1,6 @@
 """Page views, their campaigns and the deals they showed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealprism.operators.joins import join_skewed
@@ -42,6 +42,13 @@ def campaign_views(sources: Sources) -> DataFrame:
     return clicks.select("event_date", "page_view_id", "page_campaign").distinct()
 
 
+def view_arms(sources: Sources) -> DataFrame:
+    """List each view by a person under its named campaigns, or under null if it has none at all."""
+    named = F.count("page_campaign").over(Window.partitionBy(*VIEW))
+    views = keyed_by_view(campaign_views(sources)).withColumn("named", named)
+    return views.where(F.isnotnull("page_campaign") | (F.col("named") == 0)).drop("named")
+
+
 def routed_pages(sources: Sources) -> DataFrame:
     """List the distinct types and headers of each view, with the extract they came from."""
     return sources.pages.select("event_date", "page_view_id", *PLACEMENT, "source_name").distinct()
