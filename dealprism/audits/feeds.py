@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealprism.functions.dates import days_around, on_days
+from dealprism.functions.dates import days_around, days_until_loaded, on_days
 from dealprism.functions.measures import first_that_applies, or_zero, ratio, sum_if
 from dealprism.operators.rowsets import literal_rows, union_all, where_filled
 from dealprism.plans.columns import PLACEMENT
@@ -27,7 +27,7 @@ def source_profile(sources: Sources) -> DataFrame:
         (
             (source, name, schema[name].dataType == STRING, 0)
             for source, schema in schemas.SOURCE_SCHEMAS.items()
-            for name in schemas.record_columns(source)
+            for name in schemas.record_schema(source).names
         ),
         schema_of(source_name=STRING, column_name=STRING, is_text=BOOLEAN, rows=BIGINT),
     )
@@ -119,7 +119,7 @@ def extract_overlap_check(sources: Sources) -> DataFrame:
 
 def _value_frequencies(sources: Sources, source: str) -> DataFrame:
     """Count the `rows` of each value of each column, keeping the value's `text` if it is text."""
-    names = schemas.record_columns(source)
+    names = schemas.record_schema(source).names
     texts = [name for name in names if schemas.SOURCE_SCHEMAS[source][name].dataType == STRING]
     column_name = first_that_applies({name: F.grouping(name) == 0 for name in names})
     counted = (
@@ -139,8 +139,8 @@ def _value_frequencies(sources: Sources, source: str) -> DataFrame:
 def _arrival_lags(sources: Sources, feed: str) -> DataFrame:
     """List each dated record of a feed with its `lag_days` and its number of `repeats`."""
     day = schemas.DAY_COLUMNS[feed]
-    records = where_filled(sources.table(feed), [day]).groupBy(*schemas.record_columns(feed))
+    records = where_filled(sources.table(feed), [day]).groupBy(*schemas.record_schema(feed).names)
     return records.agg(
-        F.datediff(F.min("loaded_at").cast(DATE), day).alias("lag_days"),
+        F.min(days_until_loaded(day)).alias("lag_days"),
         (F.count("*") - 1).alias("repeats"),
     ).select(F.lit(feed).alias("source_name"), "lag_days", "repeats")

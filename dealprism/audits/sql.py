@@ -12,7 +12,7 @@ from dealprism.plans.sql import (
     TAXONOMY_ROLLUP,
     VIEW_ORDERS,
 )
-from dealprism.sources.schemas import SOURCE_SCHEMAS, STRING, record_columns
+from dealprism.sources.schemas import SOURCE_SCHEMAS, STRING, record_schema
 
 
 def _column_profile(table: str, column: str) -> str:
@@ -28,7 +28,7 @@ def _column_profile(table: str, column: str) -> str:
 
 
 SOURCE_PROFILE = " UNION ALL ".join(
-    _column_profile(table, column) for table in SOURCE_SCHEMAS for column in record_columns(table)
+    _column_profile(table, column) for table in SOURCE_SCHEMAS for column in record_schema(table).names
 )
 
 DAILY_FEED_COVERAGE = f"""

@@ -53,9 +53,14 @@ def wall_time(moment: datetime) -> Column:
 
 def wall_time_to_instant(column: str) -> Column:
     """Read a wall time as UTC, whatever the session's time zone; watermarks need instants."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", wall_time(_EPOCH), column))
+    return F.timestamp_seconds((F.col(column) - wall_time(_EPOCH)).cast("decimal(18,6)"))
 
 
 def instant_to_wall_time(column: str) -> Column:
     """Undo `wall_time_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(column), wall_time(_EPOCH))
+    return wall_time(_EPOCH) + F.unix_micros(column) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def days_until_loaded(day: str) -> Column:
+    """Count the calendar days from a row's own day to its arrival in the warehouse."""
+    return F.datediff(F.col("loaded_at").cast("date"), day)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from dealprism.functions.dates import month_start
 from dealprism.functions.measures import first_that_applies, sum_money
 from dealprism.plans.columns import REPORT_SCHEMA
 from dealprism.scratch import staged
 from dealprism.sources.formats import CSV
-from dealprism.sources.schemas import BIGINT, DATE, STRING, schema_of
+from dealprism.sources.schemas import BIGINT, DATE, STRING, extended, schema_of
 from dealprism.sources.table import Table
 
 _WIDGET_FIELDS = dict(log_date=DATE, page_id=BIGINT, content_name=STRING, content_type=STRING)
@@ -68,7 +67,7 @@ def import_widget_log(spark: SparkSession, export_dir: str, output_dir: str) ->
 
 def report_extract(spark: SparkSession, extract_dir: str) -> Table:
     """Return the published report: one folder of comma-separated files per calendar month."""
-    schema = StructType([*REPORT_SCHEMA.fields, StructField("month_start", DATE)])
+    schema = extended(REPORT_SCHEMA, month_start=DATE)
     return Table(spark, extract_dir, schema, partition_by="month_start", file_format=CSV)
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from dealprism.functions.dates import on_days
 from dealprism.operators.rowsets import union_all
@@ -13,14 +12,15 @@ from dealprism.sources.schemas import (
     DAY_COLUMNS,
     PARTITION_DAY,
     SOURCE_SCHEMAS,
-    record_columns,
+    extended,
+    record_schema,
 )
 from dealprism.sources.table import Table
 
 
 def landed_table(spark: SparkSession, landing_dir: str, feed: str) -> Table:
     """Return the landed table of a feed. Its null partition is the catch-all."""
-    schema = StructType([*SOURCE_SCHEMAS[feed].fields, StructField(PARTITION_DAY, DATE)])
+    schema = extended(SOURCE_SCHEMAS[feed], **{PARTITION_DAY: DATE})
     return Table(spark, f"{landing_dir}/{feed}", schema, partition_by=PARTITION_DAY)
 
 
@@ -45,7 +45,7 @@ def land_feeds(sources: Sources, landing_dir: str) -> DataFrame:
     counted = []
     for feed, rows in feeds.items():
         table = landed_table(sources.spark, landing_dir, feed)
-        records = rows.groupBy(*record_columns(feed), PARTITION_DAY)
+        records = rows.groupBy(*record_schema(feed).names, PARTITION_DAY)
         table.overwrite(records.agg(F.min("loaded_at").alias("loaded_at")))
         counted += [_tagged(rows, feed, stored=False), _tagged(table.read(), feed, stored=True)]
     return (

@@ -43,21 +43,30 @@ def deal_taxonomy(sources: Sources) -> DataFrame:
     return deal_link_rows(sources).join(attributes, "deal_key").drop("deal_key").distinct()
 
 
-def with_deal_names(visits: DataFrame, sources: Sources) -> DataFrame:
-    """Repeat each visit of a `deal_key` for every `content_name` under which it may have been shown.
+def split_links(sources: Sources) -> tuple[DataFrame, DataFrame | None]:
+    """Return the links of plain keys and those of catch-all keys, or None if there are no such keys.
 
-    Visits are far fewer than impressions, so it is they that are translated. A catch-all key would
-    multiply its visits by all its names, so it gets only those that the visit's view showed. That
-    takes another pass over the widget log, which is why the dimension is checked for one first.
+    This looks at the dimension right away, because catch-all keys call for another plan.
     """
     links = deal_links(sources)
     rows_per_key = deal_link_rows(sources).groupBy("deal_key").count()
     catch_all_keys = rows_per_key.where(F.col("count") > CATCH_ALL_KEY_ROWS).select("deal_key")
     if catch_all_keys.isEmpty():
-        return join_skewed(visits, links, "deal_key")
-
+        return links, None
     plain_links = join_skewed(links, catch_all_keys, "deal_key", "left_anti")
-    catch_all_links = join_skewed(links, catch_all_keys, "deal_key")
+    return plain_links, join_skewed(links, catch_all_keys, "deal_key")
+
+
+def with_deal_names(visits: DataFrame, sources: Sources) -> DataFrame:
+    """Repeat each visit of a `deal_key` for every `content_name` that may have led to it.
+
+    Visits are far fewer than impressions, so it is they that are translated. A catch-all key would
+    multiply its visits by all its names, so it gets only those that the visit's view showed, at
+    the price of another pass over the widget log.
+    """
+    plain_links, catch_all_links = split_links(sources)
+    named = join_skewed(visits, plain_links, "deal_key")
+    if catch_all_links is None:
+        return named
     shown_keys = join_skewed(shown_deals(sources), catch_all_links, "content_name")
-    by_view = join_skewed(visits, shown_keys, [*VIEW, "deal_key"])
-    return join_skewed(visits, plain_links, "deal_key").unionByName(by_view)
+    return named.unionByName(join_skewed(visits, shown_keys, [*VIEW, "deal_key"]))

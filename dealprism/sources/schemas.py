@@ -42,6 +42,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """Return a schema with more columns at its end."""
+    return StructType([*schema, *schema_of(**columns)])
+
+
 def require_columns(subject: str, found: StructType, declared: StructType) -> None:
     """Raise unless every declared column is present with its declared type."""
     found_types = {field.name: field.dataType.simpleString() for field in found}
@@ -112,6 +117,6 @@ DAY_COLUMNS = {
 PARTITION_DAY = "partition_day"
 
 
-def record_columns(source: str) -> list[str]:
+def record_schema(source: str) -> StructType:
     """Return the columns that say what a row records, which is all but its arrival time."""
-    return [name for name in SOURCE_SCHEMAS[source].names if name != "loaded_at"]
+    return StructType([field for field in SOURCE_SCHEMAS[source] if field.name != "loaded_at"])

@@ -72,6 +72,12 @@ class Table:
             rows = rows.unionByName(staged)
         return rows
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows as they are, repeats included, without reading the table."""
+        rows = self._fit(rows)
+        self._finish_pending_rewrites()
+        self._write(rows, "append")
+
     def append(
         self,
         rows: DataFrame,
@@ -100,12 +106,15 @@ class Table:
         self._finish_pending_rewrites()
         self._rewrite(rows, self._partition_folders() & set(partitions))
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], partitions: Collection[Partition]
-    ) -> None:
-        """Store rows of the given partitions in place of the stored rows with the same key."""
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store rows in place of the stored rows with the same key, which fixes their partition.
+
+        The rows are read more than once, so they should be stored or staged themselves.
+        """
+        rows = self._fit(rows)
         self._finish_pending_rewrites()
-        self.replace(rowsets.merge_rows(self.read(partitions), self._fit(rows), key), partitions)
+        if touched := self.partitions_of(rows):
+            self.replace(rowsets.merge_rows(self.read(touched), rows, key), touched)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which a condition is true."""
