@@ -3,17 +3,16 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; a folder that does not exist is empty."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    statuses = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    # The paths are fetched as one text, because a call to the JVM for each would be slow.
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
@@ -25,13 +24,14 @@ def modified_at(spark: SparkSession, path: str) -> int:
 
 
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
-    """Create a small text file, such as a progress marker."""
-    file_system, location = _locate(spark, path)
+    """Create a small text file, such as a progress marker, that appears whole or not at all."""
+    file_system, location = _locate(spark, f"{path}.partial")
     stream = file_system.create(location, False)
     try:
         stream.write("\n".join(lines).encode())
     finally:
         stream.close()
+    rename(spark, f"{path}.partial", path)
 
 
 def read_lines(spark: SparkSession, path: str) -> list[str]:
@@ -68,3 +68,12 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""
         self._file_system.deleteOnExit(self._location)
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

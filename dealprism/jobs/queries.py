@@ -12,7 +12,7 @@ from dealprism.functions.dates import day_range
 from dealprism.jobs import delimited, landing, loads, reporting, restatement
 from dealprism.jobs.warehouse import Warehouse
 from dealprism.plans import report
-from dealprism.plans.rollup import taxonomy_rollup
+from dealprism.plans.rollup import impression_rollup, taxonomy_rollup, with_taxonomy
 from dealprism.rules import FIRST_RECENT_EXTRACT_DAY, LAST_REPORT_DAY, REPORT_DAYS, REPORT_MONTHS
 from dealprism.scratch import scratch_path
 from dealprism.sources.raw import PageSource, Sources
@@ -36,10 +36,10 @@ def impression_details(spark: SparkSession, input_dir: str) -> DataFrame:
     return details.read()
 
 
-def first_day_load(spark: SparkSession, input_dir: str, day: date = LAST_REPORT_DAY) -> DataFrame:
-    """Create the detail and rollup tables from one day."""
-    warehouse = Warehouse.temporary(spark)
-    loads.append_days(Sources.from_folder(spark, input_dir), warehouse, [day])
+def first_day_load(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Create the detail and rollup tables from the last day of the reporting period."""
+    sources, warehouse = Sources.from_folder(spark, input_dir), Warehouse.temporary(spark)
+    loads.append_days(sources, warehouse, [LAST_REPORT_DAY], PageSource.RECENT)
     return warehouse.rollup.read()
 
 
@@ -48,7 +48,7 @@ def next_day_append(spark: SparkSession, input_dir: str) -> DataFrame:
     sources, warehouse = Sources.from_folder(spark, input_dir), Warehouse.temporary(spark)
     day_before = LAST_REPORT_DAY - timedelta(days=1)
     for day in (LAST_REPORT_DAY, day_before, day_before):
-        loads.append_days(sources, warehouse, [day])
+        loads.append_days(sources, warehouse, [day], PageSource.RECENT)
     return warehouse.rollup.read()
 
 
@@ -94,8 +94,9 @@ def label_no_campaign(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def campaign_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store in how many campaigns each deal appeared on each day."""
+    sources = Sources.from_folder(spark, input_dir)
     counts = Warehouse.temporary(spark).campaign_counts
-    rollup = taxonomy_rollup(Sources.from_folder(spark, input_dir))
+    rollup = with_taxonomy(impression_rollup(sources), sources)
     counts.overwrite(report.campaign_counts(report.labelled_rollup(rollup)))
     return counts.read()
 

@@ -14,8 +14,11 @@ class Warehouse:
     """The report and the tables that lead to it, all partitioned by `log_date`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.tables: dict[str, Table] = {}
+
         def daily_table(name: str, schema: StructType) -> Table:
-            return Table(spark, f"{folder}/{name}", schema, partition_by="log_date")
+            self.tables[name] = Table(spark, f"{folder}/{name}", schema, partition_by="log_date")
+            return self.tables[name]
 
         self.details = daily_table("impression_details", columns.DETAILS_SCHEMA)
         self.rollup = daily_table("deal_rollup", columns.ROLLUP_SCHEMA)
@@ -28,3 +31,9 @@ class Warehouse:
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """Return an empty warehouse in the shared folder that lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
+
+    def register(self, database: str) -> None:
+        """Publish the tables that have been written in an existing database of the catalog."""
+        for name, table in self.tables.items():
+            if table.partitions():
+                table.register(f"{database}.{name}")

@@ -52,6 +52,13 @@ def rollup_repeats_kept(spark: SparkSession, input_dir: str) -> DataFrame:
     return rollup.rollup_repeats_kept(Sources.of_report_period(spark, input_dir))
 
 
+def report_repeats_kept(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compute the report with the money of a warehouse that keeps repeated source rows."""
+    sources = Sources.of_report_period(spark, input_dir)
+    totals = rollup.with_taxonomy(rollup.rollup_repeats_kept(sources).drop("detail_rows"), sources)
+    return report.report_of_exposed(report.exposed_deals(totals))
+
+
 def report_case_blind(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the report with text that ignores case and trailing spaces."""
     sources = Sources.of_report_period(spark, input_dir).case_blind()

@@ -160,6 +160,8 @@ REPORT_OF_ALL_DAYS = f"SELECT * REPLACE ({_REPAIRED_AMOUNTS}) FROM ({IN_OUT_SPLI
 
 REPORT = f"SELECT * FROM ({REPORT_OF_ALL_DAYS}) WHERE log_date {IN_REPORT_PERIOD}"
 
+REPORT_REPEATS_KEPT = REPORT.replace(DETAILS_OF_ALL_DAYS, DETAILS_WITH_REPEATS)
+
 
 def _folded_table(table: str) -> str:
     columns = ", ".join(

@@ -10,19 +10,23 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from dealprism import files
+from dealprism.functions.dates import on_days
 from dealprism.operators import rowsets
 from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.formats import PARQUET, FileFormat
 from dealprism.sources.schemas import SchemaMismatchError, require_columns
 
-Partition = date | int | None
+Partition = date | None
 
 # How Spark names the folder of the null partition.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Readers skip folders whose names begin with an underscore.
+_REWRITE_PREFIX = "_rewrite-"
+
 # Writing costs per file as well as per byte, so even a small write should use every core.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
@@ -31,11 +35,11 @@ _LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class Table:
-    """A plain Hive-style partitioned folder with a declared schema, for one writer at a time.
+    """A plain folder, partitioned by a date, with a declared schema and one writer at a time.
 
-    Every change touches only the partitions it concerns and can be repeated. Spark replaces a
-    partition by deleting and then renaming, which a stop could cut in half. So before stored
-    partitions are rewritten, their new rows are staged in `_pending`. If the rewrite stops,
+    Every change is an ordinary Spark write that touches only the partitions it concerns. Spark
+    replaces a partition by deleting and then renaming, which a stop could cut in half. So before
+    stored partitions are rewritten, their new rows are staged beside them. If the rewrite stops,
     `read` serves those partitions from the staged rows and the next change completes it.
     """
 
@@ -56,27 +60,26 @@ class Table:
 
     def partitions(self) -> set[Partition]:
         """Return the stored partitions, without reading rows."""
-        return self._partition_folders().union(*self._pending_rewrites().values())
+        return self._partition_folders().union(*self._unfinished_rewrites().values())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """Return the partitions that some rows belong to."""
+        """Return the partitions that some rows belong to, which the calendar keeps few."""
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Read all partitions or the given ones. A table that was never written is empty."""
-        folders, pending = self._partition_folders(), self._pending_rewrites()
-        wanted = folders.union(*pending.values()) if partitions is None else set(partitions)
-        rows = self._read_folders((wanted & folders).difference(*pending.values()))
-        for rewrite, replaced in pending.items():
+        folders, unfinished = self._partition_folders(), self._unfinished_rewrites()
+        wanted = folders.union(*unfinished.values()) if partitions is None else set(partitions)
+        rows = self._read_folders((wanted & folders).difference(*unfinished.values()))
+        for rewrite, replaced in unfinished.items():
             staged = self._staged_rows(rewrite).where(self._is_in(wanted & replaced))
             rows = rows.unionByName(staged)
         return rows
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows as they are, repeats included, without reading the table."""
-        rows = self._fit(rows)
-        self._finish_pending_rewrites()
-        self._write(rows, "append")
+        self._finish_rewrites()
+        self._write(self._fit(rows), "append")
 
     def append(
         self,
@@ -90,21 +93,16 @@ class Table:
         a shuffle if the rows are known to differ from each other.
         """
         rows = self._fit(rows, partitions)
-        self._finish_pending_rewrites()
         incoming = rows.distinct() if deduplicate else rows
-        self._write(rowsets.rows_not_in(incoming, self.read(partitions)), "append")
+        self.insert(rowsets.rows_not_in(incoming, self.read(partitions)))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
-        rows = self._fit(rows)
-        self._finish_pending_rewrites()
-        self._rewrite(rows, self._partition_folders())
+        self._rewrite(self._fit(rows), self.partitions())
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make some partitions hold exactly these rows; one that gets none ends up empty."""
-        rows = self._fit(rows, partitions)
-        self._finish_pending_rewrites()
-        self._rewrite(rows, self._partition_folders() & set(partitions))
+        self._rewrite(self._fit(rows, partitions), self.partitions() & set(partitions))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store rows in place of the stored rows with the same key, which fixes their partition.
@@ -112,7 +110,6 @@ class Table:
         The rows are read more than once, so they should be stored or staged themselves.
         """
         rows = self._fit(rows)
-        self._finish_pending_rewrites()
         if touched := self.partitions_of(rows):
             self.replace(rowsets.merge_rows(self.read(touched), rows, key), touched)
 
@@ -141,6 +138,17 @@ class Table:
         updated = rowsets.update_from(self.read(touched), source, key, assignments, condition)
         self.replace(updated, touched)
 
+    def register(self, name: str) -> None:
+        """Let SQL users query the table by name, with its current partitions and statistics."""
+        self._finish_rewrites()
+        catalog = self.spark.catalog
+        if not catalog.tableExists(name):
+            catalog.createTable(
+                name, self.path, self.file_format.name, **self.file_format.read_options
+            )
+        catalog.recoverPartitions(name)
+        self.spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", {"name": name})
+
     def drop_if_created_here(self) -> bool:
         """Drop the table if this object created it, and tell whether it did."""
         if self._own_folder is None:
@@ -158,37 +166,32 @@ class Table:
             stray = F.raise_error(f"a row lies outside the partitions named for {self.path}")
             checked = F.when(self._is_in(partitions), F.col(self.partition_by)).otherwise(stray)
             rows = rows.withColumn(self.partition_by, checked)
-        return rows.select(*self.schema.names)
+        return self._in_declared_order(rows)
+
+    def _in_declared_order(self, rows: DataFrame) -> DataFrame:
+        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
     def _partitions_where(self, condition: Column) -> set[Partition]:
-        self._finish_pending_rewrites()
         return self.partitions_of(self.read().where(condition))
 
     def _is_in(self, partitions: Collection[Partition]) -> Column:
-        literals = [
-            f"DATE '{value}'" if isinstance(value, date) else str(value)
-            for value in sorted(set(partitions) - {None})
-        ]
-        listed = F.expr(f"`{self.partition_by}` IN ({', '.join(literals) or 'NULL'})")
-        return listed | F.col(self.partition_by).isNull() if None in partitions else listed
+        dated = on_days(self.partition_by, set(partitions) - {None})
+        return dated | F.isnull(self.partition_by) if None in partitions else dated
 
     def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_by}={_NULL_PARTITION if partition is None else partition}"
+        return f"{self.partition_by}={partition or _NULL_PARTITION}"
 
     def _parse_folder_names(self, names: list[str]) -> set[Partition]:
-        by_date = isinstance(self.schema[self.partition_by].dataType, DateType)
-        parse = date.fromisoformat if by_date else int
         prefix = f"{self.partition_by}="
         values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return {None if value == _NULL_PARTITION else parse(value) for value in values}
+        return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in values}
 
     def _partition_folders(self) -> set[Partition]:
         return self._parse_folder_names(files.list_names(self.spark, self.path))
 
     def _read_folders(self, partitions: set[Partition]) -> DataFrame:
         if not partitions:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return rowsets.literal_rows(self.spark, [], self.schema)
         settings = _LOCAL_READ_SETTINGS if runs_on_one_machine(self.spark) else {}
         with session_settings(self.spark, settings):
             rows = self.spark.read.load(
@@ -198,7 +201,7 @@ class Table:
                 basePath=self.path,
                 **self.file_format.read_options,
             )
-        return rows.select(*self.schema.names)
+        return self._in_declared_order(rows)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write few, well-sized files per partition; rebalancing splits a partition that is hot."""
@@ -217,26 +220,27 @@ class Table:
 
     def _rewrite(self, rows: DataFrame, replaced: set[Partition]) -> None:
         if not replaced:
-            self._write(rows, "append")
+            self.insert(rows)
             return
-        rewrite = files.OwnFolder(self.spark, f"{self.path}/_pending/{uuid4().hex}")
-        names = [self._folder_name(value) for value in replaced]
+        self._finish_rewrites()
+        rewrite = files.OwnFolder(self.spark, f"{self.path}/{_REWRITE_PREFIX}{uuid4().hex}")
         try:
-            files.write_lines(self.spark, f"{rewrite.path}/partitions", names)
             rows.write.parquet(f"{rewrite.path}/rows")
         except Exception:
             rewrite.remove()
             raise
-        files.write_lines(self.spark, f"{rewrite.path}/staged", [])
-        self._apply(rewrite.path, replaced)
+        filled = self.partitions_of(self._staged_rows(rewrite.path))
+        names = [self._folder_name(partition) for partition in replaced | filled]
+        files.write_lines(self.spark, f"{rewrite.path}/staged", names)
+        self._apply(rewrite.path, emptied=replaced - filled)
         rewrite.remove()
 
-    def _apply(self, rewrite: str, replaced: set[Partition]) -> None:
+    def _apply(self, rewrite: str, emptied: set[Partition]) -> None:
         rows = self._staged_rows(rewrite)
         self._write(rows, "overwrite")
-        for emptied in replaced - self.partitions_of(rows):
+        for partition in emptied:
             rows.drop(self.partition_by).limit(0).write.save(
-                f"{self.path}/{self._folder_name(emptied)}",
+                f"{self.path}/{self._folder_name(partition)}",
                 self.file_format.name,
                 "overwrite",
                 **self.file_format.write_options,
@@ -246,16 +250,16 @@ class Table:
     def _staged_rows(self, rewrite: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{rewrite}/rows")
 
-    def _pending_rewrites(self) -> dict[str, set[Partition]]:
-        """Map each rewrite that was staged in full but not applied to the partitions it replaces."""
-        folder = f"{self.path}/_pending"
-        rewrites = (f"{folder}/{name}" for name in files.list_names(self.spark, folder))
+    def _unfinished_rewrites(self) -> dict[str, set[Partition]]:
+        """Map each rewrite that was staged in full, but not applied, to what it replaces."""
+        names = files.list_names(self.spark, self.path)
+        rewrites = (f"{self.path}/{name}" for name in names if name.startswith(_REWRITE_PREFIX))
         return {
-            rewrite: self._parse_folder_names(files.read_lines(self.spark, f"{rewrite}/partitions"))
+            rewrite: self._parse_folder_names(files.read_lines(self.spark, f"{rewrite}/staged"))
             for rewrite in rewrites
             if "staged" in files.list_names(self.spark, rewrite)
         }
 
-    def _finish_pending_rewrites(self) -> None:
-        for rewrite, replaced in self._pending_rewrites().items():
-            self._apply(rewrite, replaced)
+    def _finish_rewrites(self) -> None:
+        for rewrite, replaced in self._unfinished_rewrites().items():
+            self._apply(rewrite, emptied=replaced - self.partitions_of(self._staged_rows(rewrite)))
