@@ -21,7 +21,7 @@ THIN_DAY_DIVISOR = 4 * 7
 
 
 def source_profile(sources: Sources) -> DataFrame:
-    """Count rows, nulls, distinct values, blanks and text length per column, in one scan a table."""
+    """Give each column's rows, nulls, distinct values, blanks and length, in one scan a table."""
     columns = literal_rows(
         sources.spark,
         (
@@ -94,13 +94,12 @@ def extract_overlap_check(sources: Sources) -> DataFrame:
     """Count the views on which the two page extracts agree and differ, for each day both hold."""
     archive, recent = sources.table(schemas.ARCHIVED_PAGES), sources.table(schemas.RECENT_PAGES)
     # The extracts share a few weeks at most, so finding those first spares shuffling the rest.
-    shared_days = archive.select("event_date").distinct().join(
-        recent.select("event_date").distinct(), "event_date"
-    )
+    archive_days, recent_days = (rows.select("event_date").distinct() for rows in (archive, recent))
+    shared_days = [row.event_date for row in archive_days.join(recent_days, "event_date").collect()]
     placements = (
         archive.withColumn("archived", F.lit(True))
         .unionByName(recent.withColumn("archived", F.lit(False)))
-        .where(on_days("event_date", [row.event_date for row in shared_days.collect()]))
+        .where(on_days("event_date", shared_days))
         .groupBy("event_date", "page_view_id", *PLACEMENT)
         .agg(F.max("archived").alias("in_archive"), F.max(~F.col("archived")).alias("in_recent"))
     )

@@ -86,6 +86,7 @@ def order_double_counting(sources: Sources) -> DataFrame:
         )
         .where(F.col("placements") > 1)
     )
-    times = {"counted_gb": F.col("placements"), "booked_gb": 1, "excess_gb": F.col("placements") - 1}
+    placements = F.col("placements")
+    times = {"counted_gb": placements, "booked_gb": 1, "excess_gb": placements - 1}
     amounts = ((or_zero("gb") * factor).cast(MONEY).alias(name) for name, factor in times.items())
     return with_order_money(claimed, sources).select(*claimed.columns, *amounts)

@@ -28,7 +28,7 @@ def _column_profile(table: str, column: str) -> str:
 
 
 SOURCE_PROFILE = " UNION ALL ".join(
-    _column_profile(table, column) for table in SOURCE_SCHEMAS for column in record_schema(table).names
+    _column_profile(table, name) for table in SOURCE_SCHEMAS for name in record_schema(table).names
 )
 
 DAILY_FEED_COVERAGE = f"""

@@ -1,4 +1,4 @@
-"""Quantiles and frequent items, from summaries of bounded size that are built before the shuffle."""
+"""Quantiles and frequent items, from summaries of bounded size built before the shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

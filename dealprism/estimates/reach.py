@@ -5,14 +5,13 @@ Sketches ignore repeats, which spares the shuffle that would remove them, and th
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from dealprism.functions.dates import month_start
 from dealprism.operators.rowsets import where_filled
 from dealprism.plans.deals import deal_taxonomy
 from dealprism.plans.traffic import campaign_views, deal_slots, human_views, join_views
 from dealprism.sources.raw import Sources
-from dealprism.sources.schemas import DATE, STRING, schema_of
+from dealprism.sources.schemas import BINARY, DATE, STRING, schema_of
 from dealprism.sources.table import Table
 
 # 2^14 registers take at most 16 KB and give a standard error of about 0.8%.
@@ -39,7 +38,7 @@ def campaign_reach(sources: Sources) -> DataFrame:
 
 def summary_table(spark: SparkSession, path: str) -> Table:
     """Return the table of daily summaries. They are small, so a month makes a partition."""
-    schema = schema_of(log_date=DATE, txnmy_pds_v3_name=STRING, views=BinaryType(), month_start=DATE)
+    schema = schema_of(log_date=DATE, txnmy_pds_v3_name=STRING, views=BINARY, month_start=DATE)
     return Table(spark, path, schema, partition_by="month_start")
 
 

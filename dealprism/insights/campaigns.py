@@ -25,6 +25,7 @@ from dealprism.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY
 from dealprism.scratch import materialize
 from dealprism.sources.raw import Sources
 
+# One deal as featured by one campaign.
 FEATURE = ["page_campaign", "content_name"]
 
 
@@ -39,9 +40,9 @@ def campaign_stratified_lift(sources: Sources) -> DataFrame:
         .groupBy(*DEAL_DAY, "page_campaign")
         .agg(F.count("*").alias("impressions"), F.count_if("ordered").alias("converted"))
     )
-    is_control = F.col("page_campaign").isNull()
+    is_control, deal_day = F.col("page_campaign").isNull(), Window.partitionBy(*DEAL_DAY)
     controls = {
-        f"control_{name}": F.sum(F.when(is_control, F.col(name))).over(Window.partitionBy(*DEAL_DAY))
+        f"control_{name}": F.sum(F.when(is_control, F.col(name))).over(deal_day)
         for name in ("impressions", "converted")
     }
     strata = where_filled(arms.withColumns(controls), ["page_campaign", "control_impressions"])
@@ -78,7 +79,7 @@ def campaign_deal_runs(rollup: DataFrame) -> DataFrame:
     """Find the unbroken runs of days on which a campaign featured a deal, with their results."""
     featured = where_filled(rollup, ["page_campaign"])
     daily = featured.groupBy(*FEATURE, "log_date").agg(*headline_sums())
-    feature = Window.partitionBy("content_name", "page_campaign")
+    feature = Window.partitionBy(*FEATURE)
     # Consecutive days keep the same distance to their position in the series.
     run = F.unix_date("log_date") - F.row_number().over(feature.orderBy("log_date"))
     runs = (
@@ -106,20 +107,20 @@ def campaign_entry_before_after(
     """
     measures = ("impressions", "orders")
     daily = materialize(rollup.groupBy(*DEAL_DAY, "page_campaign").agg(*count_sums()))
-    weeks = {"before": (-7, -1), "after": (0, 6)}
+    weeks = {
+        "before": days_around(["content_name"], "log_date", -7, -1),
+        "after": days_around(["content_name"], "log_date", 0, 6),
+    }
     deal_weeks = {
-        f"{name}_{week}": or_zero(F.sum(name).over(days_around(["content_name"], "log_date", *span)))
-        for week, span in weeks.items()
+        f"{name}_{when}": or_zero(F.sum(name).over(week))
+        for when, week in weeks.items()
         for name in measures
     }
     deal_days = daily.groupBy(*DEAL_DAY).agg(*(F.sum(name).alias(name) for name in measures))
 
-    feature = ["content_name", "page_campaign"]
-    campaign_weeks = {
-        f"campaign_{name}_after": F.sum(name).over(days_around(feature, "log_date", *weeks["after"]))
-        for name in measures
-    }
-    entry_day = F.min("log_date").over(Window.partitionBy(*feature))
+    own_week = days_around(FEATURE, "log_date", 0, 6)
+    campaign_weeks = {f"campaign_{name}_after": F.sum(name).over(own_week) for name in measures}
+    entry_day = F.min("log_date").over(Window.partitionBy(*FEATURE))
     entries = (
         where_filled(daily, ["page_campaign"])
         .withColumns({**campaign_weeks, "entry_day": entry_day})

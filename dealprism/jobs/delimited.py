@@ -42,8 +42,13 @@ def read_widget_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """
     as_text = schema_of(**dict.fromkeys(_WIDGET_FIELDS, STRING), raw_record=STRING)
     options = {**CSV.read_options, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
+    # A cast alone would also take a bare year or month for a day.
+    whole_day = F.when(F.col("log_date").rlike(r"^\d{4}-\d\d-\d\d$"), F.col("log_date"))
     records = spark.read.load(export_dir, CSV.name, as_text, **options).select(
-        *(F.col(name).try_cast(kind).alias(name) for name, kind in _WIDGET_FIELDS.items()),
+        whole_day.try_cast(DATE).alias("log_date"),
+        F.col("page_id").try_cast(BIGINT).alias("page_id"),
+        "content_name",
+        "content_type",
         *(F.col(name).alias(f"raw_{name}") for name in _WIDGET_FIELDS),
         "raw_record",
     )

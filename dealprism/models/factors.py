@@ -41,7 +41,7 @@ class RateModel:
         return cls(base_rate, factors)
 
     def with_rate(self, rows: DataFrame, name: str = "rate") -> DataFrame:
-        """Add each row's expected orders per impression. Null is a value; unseen ones count as 1."""
+        """Add the expected orders per impression. Null is a value; unseen ones count as 1."""
         rated = rows.withColumn(name, F.lit(self.base_rate))
         for feature, table in self.factors.items():
             rated = join_nulls_equal(rated, table.select(feature, "factor"), [feature], "left")

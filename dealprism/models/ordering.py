@@ -82,7 +82,7 @@ def campaign_uplift(sources: Sources, sweeps: int = 3) -> DataFrame:
 
 
 def _described_impressions(sources: Sources, views: DataFrame) -> DataFrame:
-    """Give the impressions of known deals their outcome, their view's columns and one `taxonomy`."""
+    """Give impressions of known deals their outcome, their view's columns and one `taxonomy`."""
     names = sources.deal_attributes.groupBy("deal_key").agg(
         F.min("txnmy_pds_v3_name").alias("taxonomy")
     )

@@ -16,7 +16,7 @@ GOOD_UNEXPLAINED_SHARE = 0.5
 
 
 def deal_segments(rollup: DataFrame, segments: int = 6) -> DataFrame:
-    """Describe each deal by reach, reliance on campaigns and search, and order rate; cluster them."""
+    """Cluster deals by reach, reliance on campaigns and search, and order rate."""
     parts = {
         "campaign_share": sum_if(F.col("page_campaign").isNotNull(), "deal_impressions"),
         "search_share": sum_if(F.col("browse_header") == SEARCH_HEADER, "deal_impressions"),
@@ -24,7 +24,8 @@ def deal_segments(rollup: DataFrame, segments: int = 6) -> DataFrame:
     }
     impressions = F.sum("deal_impressions")
     shares = (ratio(part, impressions).alias(name) for name, part in parts.items())
-    deals = materialize(rollup.groupBy("content_name").agg(impressions.alias("impressions"), *shares))
+    described = rollup.groupBy("content_name").agg(impressions.alias("impressions"), *shares)
+    deals = materialize(described)
 
     coordinates = _standardised(deals, [F.log("impressions"), *map(F.col, parts)])
     if not coordinates:

@@ -44,7 +44,7 @@ def deal_taxonomy(sources: Sources) -> DataFrame:
 
 
 def split_links(sources: Sources) -> tuple[DataFrame, DataFrame | None]:
-    """Return the links of plain keys and those of catch-all keys, or None if there are no such keys.
+    """Return the links of plain keys and those of catch-all keys, or None if there are none.
 
     This looks at the dimension right away, because catch-all keys call for another plan.
     """

@@ -1,7 +1,6 @@
 """Orders, their money, and the impressions that they are attributed to."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from dealprism.functions.measures import sum_money
 from dealprism.operators.joins import join_skewed

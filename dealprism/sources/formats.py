@@ -32,7 +32,7 @@ CSV = FileFormat(
         **_CSV_DIALECT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        # A file with line breaks in its fields cannot be split, so keep each within one task's reach.
+        # A file with line breaks in its fields cannot be split, so keep each one small.
         "maxRecordsPerFile": "1000000",
     },
 )

@@ -1,11 +1,11 @@
 """The declared schemas of the eight raw tables."""
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
     DecimalType,
-    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -16,9 +16,9 @@ from pyspark.sql.types import (
 
 AMOUNT = DecimalType(18, 2)
 BIGINT = LongType()
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
-DOUBLE = DoubleType()
 INT = IntegerType()
 STRING = StringType()
 WALL_TIME = TimestampNTZType()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealprism.functions.dates import days_until_loaded, instant_to_wall_time, month_start
+from dealprism.functions.dates import days_until_loaded, from_event_time, month_start, to_event_time
 from dealprism.plans.traffic import human_clicks
 from dealprism.rules import BOT_FLAG, HUMAN_FLAG
 from dealprism.sources.raw import Sources
@@ -51,7 +51,8 @@ class CampaignViews(StreamingJob):
         memory = f"{TIMELY_DAYS + ARRIVAL_DISORDER_DAYS + 1} days"
         new_views = (
             clicks.where(is_timely)
-            .select(*_VIEW_SCHEMA.names, F.col("event_date").cast("timestamp").alias("day"))
+            .select(*_VIEW_SCHEMA.names)
+            .withColumn("day", to_event_time(F.col("event_date").cast(WALL_TIME)))
             .withWatermark("day", memory)
             .dropDuplicates()
             .select(*_VIEW_SCHEMA.names, month_start("event_date"))
@@ -72,7 +73,7 @@ class CampaignViews(StreamingJob):
 
 
 class FeedMonitor(StreamingJob):
-    """Counts clicks, bots, campaigns and late rows in six-hour windows of arrival, every three hours.
+    """Counts clicks, bots, campaigns and late rows in overlapping six-hour windows of arrival.
 
     Open windows are stored too and updated as they fill, so the newest figures are never missing.
     """
@@ -87,17 +88,18 @@ class FeedMonitor(StreamingJob):
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         flag = F.col("bot_ind")
+        is_unflagged = flag.isNull() | ~flag.isin(HUMAN_FLAG, BOT_FLAG)
         windows = (
             with_arrival_watermark(streams.clicks)
             .groupBy(F.window("arrived_at", "6 hours", "3 hours"))
             .agg(
                 F.count("*").alias("click_rows"),
                 F.count_if(flag == BOT_FLAG).alias("bot_rows"),
-                F.count_if(flag.isNull() | ~flag.isin(HUMAN_FLAG, BOT_FLAG)).alias("unflagged_rows"),
+                F.count_if(is_unflagged).alias("unflagged_rows"),
                 F.count("page_campaign").alias("campaign_rows"),
                 F.count_if(days_until_loaded("event_date") >= LATE_DAYS).alias("late_rows"),
             )
-            .select(instant_to_wall_time("window.start").alias("window_start"), *_MONITOR_COUNTS)
+            .select(from_event_time(F.col("window.start")).alias("window_start"), *_MONITOR_COUNTS)
             .select("*", month_start("window_start"))
         )
         return {"windows": self.each_batch(windows, self._store).outputMode("update")}

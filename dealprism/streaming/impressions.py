@@ -97,7 +97,7 @@ class ReportUpkeep(StreamingJob):
         self.slots.insert(slots.distinct())
         self.visits.insert(visits.distinct())
 
-        days = self.report.partitions_of(rows.withColumn("log_date", F.nvl("log_date", "event_date")))
+        days = self.slots.partitions_of(slots) | self.visits.partitions_of(visits)
         ordered_keys = keyed_by_view(visits).select("log_date", "deal_key").distinct()
         touched = union_all([slots, ordered_keys.join(deal_link_rows(self.sources), "deal_key")])
         received = {

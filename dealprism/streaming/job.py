@@ -5,9 +5,10 @@ from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dealprism.functions.dates import wall_time_to_instant
+from dealprism.functions.dates import to_event_time
 from dealprism.scratch import staged
 from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.raw import Sources
@@ -32,8 +33,8 @@ class OutOfOrderError(RuntimeError):
 
 
 def with_arrival_watermark(stream: DataFrame) -> DataFrame:
-    """Add `arrived_at`, the instant of `loaded_at`, and let it drive the watermark."""
-    stamped = stream.withColumn("arrived_at", wall_time_to_instant("loaded_at"))
+    """Add `arrived_at`, the event time of `loaded_at`, and let it drive the watermark."""
+    stamped = stream.withColumn("arrived_at", to_event_time(F.col("loaded_at")))
     return stamped.withWatermark("arrived_at", f"{ARRIVAL_DISORDER_DAYS} days")
 
 
@@ -109,7 +110,7 @@ class StreamingJob(ABC):
         return reader.parquet(f"{inbox_dir}/{feed}")
 
     def _stream_settings(self) -> dict[str, str]:
-        """Each shuffle partition is a state store, so one machine gets no more than it has cores."""
+        """Each shuffle partition is a state store, so one machine gets just one per core."""
         if not runs_on_one_machine(self.spark):
             return _STATE_SETTINGS
         cores = self.spark.sparkContext.defaultParallelism

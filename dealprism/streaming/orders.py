@@ -100,7 +100,8 @@ class OrderTotals(StreamingJob):
     def _store(self, rows: DataFrame, batch_number: int) -> None:
         self.log.insert(rows.withColumn("batch", F.lit(batch_number).cast(BIGINT)))
         # Where ids rise over time, their range lets Parquet skip the older part of the log.
-        in_range = F.col("order_id").between(*rows.agg(F.min("order_id"), F.max("order_id")).first())
+        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = F.col("order_id").between(lowest, highest)
         history = self.log.read().where(in_range).join(rows, "order_id", "left_semi")
         totals = (
             history.groupBy(*BOOKING)

@@ -43,6 +43,8 @@ SELECT order_id, count(*) AS bookings,
        sum(gross_bookings) AS gb, sum(gross_revenue) AS gr,
        sum(net_operational_bookings) AS nob, sum(net_operational_revenue) AS nor,
        sum(units_sold)::BIGINT AS units, max(arrived_at)::DATE AS last_changed_on
-FROM (SELECT * EXCLUDE (loaded_at), min(loaded_at) AS arrived_at FROM fact_order_master GROUP BY ALL)
+FROM (
+    SELECT * EXCLUDE (loaded_at), min(loaded_at) AS arrived_at FROM fact_order_master GROUP BY ALL
+)
 GROUP BY order_id
 """

@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from datetime import date
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from dealprism.sources.schemas import SOURCE_SCHEMAS
+from dealprism.sources.table import Table
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -19,11 +22,22 @@ def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, input_dir: str) -> list[tuple]:
+    """Return the rows that DuckDB gives for a statement, in a fixed order."""
+    with duck(input_dir) as connection:
+        return in_order(connection.sql(sql).fetchall())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Return a DataFrame's rows as tuples in a fixed order."""
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def stored_files(table: Table, partition: date | str = "*") -> set[Path]:
+    """Return a table's data files. Every write names its files anew, so equal means untouched."""
+    return set(Path(table.path).glob(f"{table.partition_by}={partition}/part-*"))
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort rows, nulls first, by their exact values before their floating-point ones."""
 
@@ -48,14 +62,16 @@ def assert_same(frame: DataFrame, expected: DataFrame) -> None:
     assert_rows(frame, rows_of(expected))
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, input_dir: str) -> None:
-    """Assert that a DataFrame has the columns, types and rows that DuckDB gives for a statement."""
+def assert_matches_sql(frame: DataFrame, sql: str, input_dir: str) -> list[tuple]:
+    """Assert that a DataFrame has the columns, types and rows that DuckDB gives; return those."""
     with duck(input_dir) as connection:
         result = connection.sql(sql)
         names = (str(kind).lower() for kind in result.types)
         dtypes = list(zip(result.columns, (SPARK_TYPE_NAMES.get(name, name) for name in names)))
         assert frame.dtypes == dtypes, f"found {frame.dtypes}, expected {dtypes}"
-        assert_rows(frame, result.fetchall())
+        rows = result.fetchall()
+    assert_rows(frame, rows)
+    return rows
 
 
 def _same_row(found: tuple, wanted: tuple) -> bool:
