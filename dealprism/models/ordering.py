@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.functions.measures import ratio
@@ -27,10 +27,8 @@ UPLIFT_PRIORS = {**PROPENSITY_PRIORS, "campaign_taxonomy": 50.0}
 
 def order_propensity(sources: Sources, first_scored_day: date, sweeps: int = 2) -> DataFrame:
     """Learn from the impressions before a day, and `score` the chance of an order from then on."""
-    views = keyed_by_view(page_info(sources)).groupBy(*VIEW).agg(
-        F.max(F.struct(*PLACEMENT)).alias("placement"),
-        F.min("page_campaign").alias("page_campaign"),
-    )
+    one_campaign = F.min("page_campaign").alias("page_campaign")
+    views = keyed_by_view(page_info(sources)).groupBy(*VIEW).agg(_one_placement(), one_campaign)
     impressions = materialize(_described_impressions(sources, views))
     is_scored = F.col("log_date") >= first_scored_day
     cells = materialize(_cells(impressions.where(~is_scored), PROPENSITY_PRIORS))
@@ -49,9 +47,7 @@ def campaign_uplift(sources: Sources, sweeps: int = 3) -> DataFrame:
     placements are mistaken for the campaign's work. It cannot correct for what the tables do not
     record, such as a campaign reaching keener people.
     """
-    placements = keyed_by_view(sources.pages).groupBy(*VIEW).agg(
-        F.max(F.struct(*PLACEMENT)).alias("placement")
-    )
+    placements = keyed_by_view(sources.pages).groupBy(*VIEW).agg(_one_placement())
     views = join_views(view_arms(sources), placements)
     impressions = _with_campaign_taxonomy(_described_impressions(sources, views))
     cells = materialize(_cells(impressions, UPLIFT_PRIORS))
@@ -94,8 +90,13 @@ def _described_impressions(sources: Sources, views: DataFrame) -> DataFrame:
     return join_skewed(join_views(shown_deal_outcomes(sources), views), deals, "content_name")
 
 
+def _one_placement() -> Column:
+    """Pick one of a view's placements. A feature of several columns is hashed to keep it small."""
+    return F.min(F.xxhash64(*PLACEMENT)).alias("placement")
+
+
 def _with_campaign_taxonomy(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("campaign_taxonomy", F.struct("page_campaign", "taxonomy"))
+    return rows.withColumn("campaign_taxonomy", F.xxhash64("page_campaign", "taxonomy"))
 
 
 def _cells(impressions: DataFrame, features: Iterable[str]) -> DataFrame:

@@ -28,20 +28,9 @@ def shared_groups(
     sizes = _group_sizes(memberships, group).where(F.col("size") > 1)
     sized = join_skewed(memberships, sizes, list(group))
     blocks = F.ceil(F.col("size") / block_size)
-    in_every_block = sized.select(
-        *group, "member", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
-    in_own_block = sized.select(
-        *group,
-        F.col("member").alias("partner"),
-        F.pmod(F.xxhash64("member"), blocks).alias("block"),
-    )
-    return (
-        in_every_block.join(in_own_block.hint("merge"), [*group, "block"])
-        .where(F.col("member") < F.col("partner"))
-        .groupBy("member", "partner")
-        .agg(F.count("*").alias("shared"))
-    )
+    in_every_block = sized.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    in_own_block = sized.withColumn("block", F.pmod(F.xxhash64("member"), blocks))
+    return _count_pairs(in_every_block, in_own_block, [*group, "block"])
 
 
 def top_partners(
@@ -54,7 +43,7 @@ def top_partners(
     """
     wide_groups = materialize(_group_sizes(memberships, group).where(F.col("size") > block_size))
     narrow = memberships.join(wide_groups, list(group), "left_anti")
-    candidates = _both_ways(shared_groups(narrow, group, block_size))
+    candidates = _both_ways(_count_pairs(narrow, narrow, group))
     if not wide_groups.isEmpty():
         wide = memberships.join(wide_groups, list(group), "left_semi")
         candidates = _add_wide_groups(candidates, wide, group, k, block_size)
@@ -115,6 +104,16 @@ def _profile_overlaps(
     return _both_ways(between).union(within).toDF("profile", "partner_profile", "overlap")
 
 
+def _count_pairs(members: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    partners = partners.select(*on, F.col("member").alias("partner"))
+    return (
+        members.join(partners.hint("merge"), list(on))
+        .where(F.col("member") < F.col("partner"))
+        .groupBy("member", "partner")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def _group_sizes(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     return memberships.groupBy(*group).agg(F.count("*").alias("size"))
 

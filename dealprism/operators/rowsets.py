@@ -79,10 +79,9 @@ def rows_not_in(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return join_nulls_equal(incoming, stored, incoming.columns, "left_anti")
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add incoming rows in place of all stored rows that share a key with them."""
-    kept = join_nulls_equal(stored, incoming.select(*key), key, "left_anti")
-    return kept.unionByName(incoming)
+def merge_rows(stored: DataFrame, incoming: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add incoming rows in place of all stored rows that agree with a row of `keys`."""
+    return join_nulls_equal(stored, keys, keys.columns, "left_anti").unionByName(incoming)
 
 
 def changed_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

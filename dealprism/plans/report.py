@@ -61,9 +61,11 @@ def exposed_deals(rollup: DataFrame, label: str = NO_CAMPAIGN) -> DataFrame:
     )
     deal_day = Window.partitionBy(*DEAL_DAY)
     campaign_number = F.dense_rank().over(deal_day.orderBy("page_campaign"))
-    counted = labelled.withColumn("page_campaign_count", F.max(campaign_number).over(deal_day))
-    unexposed = (F.col("page_campaign_count") == 1) & (F.col("page_campaign") == label)
-    return delete_where(counted, unexposed)
+    per_deal_day = {
+        "page_campaign_count": F.max(campaign_number).over(deal_day),
+        "is_exposed": F.bool_or(F.col("page_campaign") != label).over(deal_day),
+    }
+    return labelled.withColumns(per_deal_day).where("is_exposed").drop("is_exposed")
 
 
 def in_out_split(exposed: DataFrame) -> DataFrame:

@@ -104,14 +104,17 @@ class Table:
         """Make some partitions hold exactly these rows; one that gets none ends up empty."""
         self._rewrite(self._fit(rows, partitions), self.partitions() & set(partitions))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store rows in place of the stored rows with the same key, which fixes their partition.
+    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Store rows in place of all stored rows that agree with a row of `keys` in its columns.
 
-        The rows are read more than once, so they should be stored or staged themselves.
+        The keys include the partition column. They are read twice, so they should be staged.
         """
-        rows = self._fit(rows)
-        if touched := self.partitions_of(rows):
-            self.replace(rowsets.merge_rows(self.read(touched), rows, key), touched)
+        if touched := self.partitions_of(keys):
+            self.replace(rowsets.merge_rows(self.read(touched), self._fit(rows), keys), touched)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store staged rows in place of the stored rows with the same key and partition."""
+        self.replace_keys(rows, rows.select(*dict.fromkeys([*key, self.partition_by])))
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which a condition is true."""

@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep tables current as feed files arrive.
 
-Where the business bounds lateness, a job keeps watermarked state. Where no row may be too late, it
-keeps a partitioned log instead and recomputes only the keys that a batch touches, so that state
-never grows with history.
+The jobs on the click stream keep watermarked state. The others must count rows however late they
+come, so they keep a partitioned log instead and recompute only the keys that a batch touches.
 """

@@ -18,7 +18,10 @@ from dealprism.sources.schemas import (
     schema_of,
 )
 from dealprism.sources.table import Table
-from dealprism.streaming.job import ARRIVAL_DISORDER_DAYS, StreamingJob, with_arrival_watermark
+from dealprism.streaming.job import StreamingJob
+
+# Files reach the inbox in the order of their rows' `loaded_at`, give or take this many days.
+ARRIVAL_DISORDER_DAYS = 1
 
 # A click is timely if it arrives on its own day or up to this many days later.
 TIMELY_DAYS = 7
@@ -90,7 +93,8 @@ class FeedMonitor(StreamingJob):
         flag = F.col("bot_ind")
         is_unflagged = flag.isNull() | ~flag.isin(HUMAN_FLAG, BOT_FLAG)
         windows = (
-            with_arrival_watermark(streams.clicks)
+            streams.clicks.withColumn("arrived_at", to_event_time(F.col("loaded_at")))
+            .withWatermark("arrived_at", f"{ARRIVAL_DISORDER_DAYS} days")
             .groupBy(F.window("arrived_at", "6 hours", "3 hours"))
             .agg(
                 F.count("*").alias("click_rows"),

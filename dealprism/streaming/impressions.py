@@ -1,7 +1,8 @@
 """Jobs that count impressions exactly, however late their rows come.
 
-Each logs what it has received by day. Their results ignore repeats in the log, which is why a
-replayed batch changes nothing and the log never has to be searched before it is added to.
+Each logs what it has received by day, and recomputes the deal-days that a batch touches. Their
+results ignore repeats in the log, which is why a replayed batch changes nothing and the log never
+has to be searched before it is added to.
 """
 
 from collections.abc import Collection
@@ -15,17 +16,15 @@ from dealprism.jobs.warehouse import Warehouse
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all
 from dealprism.plans.columns import DEAL_DAY
-from dealprism.plans.deals import deal_link_rows, only_known_deals
-from dealprism.plans.orders import ordering_visits
+from dealprism.plans.deals import deal_links, only_known_deals
 from dealprism.plans.report import report_rows
-from dealprism.plans.traffic import campaign_impressions, deal_slots, keyed_by_view
+from dealprism.plans.traffic import campaign_impressions, deal_slots
 from dealprism.rules import REPORT_DAYS
 from dealprism.scratch import staged
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     BIGINT,
     DATE,
-    DAY_COLUMNS,
     ORDER_EVENTS,
     STRING,
     WIDGETS,
@@ -33,6 +32,7 @@ from dealprism.sources.schemas import (
     schema_of,
 )
 from dealprism.sources.table import Table
+from dealprism.streaming.activity import ACTIVITY_SCHEMA, slots_and_orders, with_activity
 from dealprism.streaming.job import StreamingJob
 
 _COUNT_KEY = dict(log_date=DATE, content_name=STRING, page_campaign=STRING)
@@ -45,7 +45,7 @@ class DealImpressions(StreamingJob):
 
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
-        self.slots = _feed_log(sources, output_dir, WIDGETS)
+        self.log = Table(self.spark, f"{output_dir}/received", record_schema(WIDGETS), "log_date")
         schema = schema_of(**_COUNT_KEY, deal_impressions=BIGINT)
         self.counts = Table(self.spark, f"{output_dir}/deal_impressions", schema, "log_date")
 
@@ -57,63 +57,44 @@ class DealImpressions(StreamingJob):
         return self.counts.read()
 
     def _store(self, slots: DataFrame, _batch_number: int) -> None:
-        self.slots.insert(slots.distinct())
-        days = self.slots.partitions_of(slots)
-        received = {WIDGETS: _slots_of(self.slots, slots, days)}
-        sources = self.sources.on_days(days).with_tables(received)
-        impressions = campaign_impressions(sources).groupBy(*_COUNT_KEY)
-        counts = only_known_deals(impressions.agg(F.count("*").alias("deal_impressions")), sources)
-        with staged(self.spark, counts) as recounted:
-            self.counts.upsert(recounted, list(_COUNT_KEY))
+        self.log.insert(slots)
+        with staged(self.spark, slots.select(*DEAL_DAY).distinct()) as deal_days:
+            days = self.log.partitions_of(deal_days)
+            received = self.sources.on_days(days).with_tables({WIDGETS: self.log.read(days)})
+            impressions = campaign_impressions(_on_deal_days(received, deal_days))
+            counts = impressions.groupBy(*_COUNT_KEY).agg(F.count("*").alias("deal_impressions"))
+            self.counts.replace_keys(only_known_deals(counts, self.sources), deal_days)
 
 
 class ReportUpkeep(StreamingJob):
-    """Keeps the stored report equal to the batch report over the rows received so far.
-
-    A row can change every total of its deal-day, so deal-days are recomputed whole.
-    """
+    """Keeps the stored report equal to the batch report over the rows received so far."""
 
     feeds = (ORDER_EVENTS, WIDGETS)
 
     def __init__(self, sources: Sources, output_dir: str, days: Collection[date] = REPORT_DAYS):
         super().__init__(sources, output_dir)
         self.days = days
-        self.slots = _feed_log(sources, output_dir, WIDGETS)
-        self.visits = _feed_log(sources, output_dir, ORDER_EVENTS)
+        self.log = Table(self.spark, f"{output_dir}/received", ACTIVITY_SCHEMA, "log_date")
         self.report = Warehouse(self.spark, output_dir).report
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
-        reported = streams.on_days(self.days)
-        both = union_all([deal_slots(reported.widgets), ordering_visits(reported.order_events)])
-        return {"report": self.each_batch(both.drop("loaded_at"), self._store)}
+        activity = slots_and_orders(streams.on_days(self.days)).drop("loaded_at")
+        return {"report": self.each_batch(activity, self._store)}
 
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _store(self, rows: DataFrame, _batch_number: int) -> None:
-        is_visit = F.col("order_id").isNotNull()
-        slots = rows.where(~is_visit).select(*self.slots.schema.names)
-        visits = rows.where(is_visit).select(*self.visits.schema.names)
-        self.slots.insert(slots.distinct())
-        self.visits.insert(visits.distinct())
-
-        days = self.slots.partitions_of(slots) | self.visits.partitions_of(visits)
-        ordered_keys = keyed_by_view(visits).select("log_date", "deal_key").distinct()
-        touched = union_all([slots, ordered_keys.join(deal_link_rows(self.sources), "deal_key")])
-        received = {
-            WIDGETS: _slots_of(self.slots, touched, days),
-            ORDER_EVENTS: self.visits.read(days),
-        }
-        recomputed = report_rows(self.sources.on_days(days).with_tables(received))
-        with staged(self.spark, recomputed) as deal_days:
-            self.report.upsert(deal_days, DEAL_DAY)
-
-
-def _feed_log(sources: Sources, output_dir: str, feed: str) -> Table:
-    path = f"{output_dir}/received/{feed}"
-    return Table(sources.spark, path, record_schema(feed), partition_by=DAY_COLUMNS[feed])
-
-
-def _slots_of(log: Table, touched: DataFrame, days: Collection[date]) -> DataFrame:
-    """Read all logged slots of the deal-days that some rows touch."""
-    return join_skewed(log.read(days), touched.select(*DEAL_DAY).distinct(), DEAL_DAY, "left_semi")
+    def _store(self, activity: DataFrame, _batch_number: int) -> None:
+        self.log.insert(activity)
+        ordered_keys = activity.select("log_date", "deal_key").distinct()
+        ordered_deals = ordered_keys.join(deal_links(self.sources), "deal_key")
+        touched = union_all([deal_slots(activity), ordered_deals]).select(*DEAL_DAY).distinct()
+        with staged(self.spark, touched) as deal_days:
+            days = self.log.partitions_of(deal_days)
+            received = with_activity(self.sources.on_days(days), self.log.read(days))
+            self.report.replace_keys(report_rows(_on_deal_days(received, deal_days)), deal_days)
+
+
+def _on_deal_days(sources: Sources, deal_days: DataFrame) -> Sources:
+    slots = join_skewed(sources.widgets, deal_days, DEAL_DAY, "left_semi")
+    return sources.with_tables({WIDGETS: slots})

@@ -5,18 +5,13 @@ from collections.abc import Callable
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dealprism.functions.dates import to_event_time
 from dealprism.scratch import staged
 from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import SOURCE_SCHEMAS
 
-# Files reach the inbox in the order of their rows' `loaded_at`, give or take this many days.
-ARRIVAL_DISORDER_DAYS = 1
-
 # State is kept off the heap, and only its changes are saved after each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,12 +27,6 @@ class OutOfOrderError(RuntimeError):
     """Files arrived so far out of order that rows fell behind a watermark and were ignored."""
 
 
-def with_arrival_watermark(stream: DataFrame) -> DataFrame:
-    """Add `arrived_at`, the event time of `loaded_at`, and let it drive the watermark."""
-    stamped = stream.withColumn("arrived_at", to_event_time(F.col("loaded_at")))
-    return stamped.withWatermark("arrived_at", f"{ARRIVAL_DISORDER_DAYS} days")
-
-
 class StreamingJob(ABC):
     """Reads its `feeds` from Parquet files in `<inbox>/<feed>`; the other tables stand still.
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealprism.functions.dates import month_start
+from dealprism.functions.dates import day_range, month_start
 from dealprism.functions.measures import MONEY
+from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all, where_filled
-from dealprism.plans.columns import AMOUNTS, IMPRESSION
-from dealprism.plans.deals import split_links
+from dealprism.plans.columns import AMOUNTS, IMPRESSION, VIEW
+from dealprism.plans.deals import with_deal_names
 from dealprism.plans.orders import BOOKING, amount_sums
-from dealprism.plans.traffic import deal_slots
+from dealprism.plans.traffic import keyed_by_view
 from dealprism.scratch import staged
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
@@ -22,49 +23,72 @@ from dealprism.sources.schemas import (
     ORDER_MASTER,
     SOURCE_SCHEMAS,
     STRING,
+    WALL_TIME,
     WIDGETS,
     extended,
     schema_of,
 )
 from dealprism.sources.table import Table
-from dealprism.streaming.job import StreamingJob, with_arrival_watermark
+from dealprism.streaming.activity import ACTIVITY_SCHEMA, slots_and_orders, with_activity
+from dealprism.streaming.job import StreamingJob
 
 # An order and its impression must arrive within this time of each other, in either order.
-MATCH_WITHIN = timedelta(hours=48)
+MATCH_WITHIN = timedelta(days=2)
 
 _ORDERED_DEAL = dict(event_date=DATE, parent_page_view_id=BIGINT, deal_key=BIGINT, order_id=BIGINT)
 
 
 class OrderAttribution(StreamingJob):
-    """Matches orders to the impressions that led to them, holding two days of each as state.
+    """Matches orders to the impressions that led to them, as both arrive.
 
-    An order is stored at once with a null `content_name`, and its matches replace that row. An
-    outer join would hold unmatched orders back until later rows move the watermark, and would call
-    an order unmatched when it is sent again weeks after it matched.
+    An order is stored at once with a null `content_name`, and its matches replace that row. Both
+    feeds are logged by day of arrival, the copies of a record as one span of time, and a batch is
+    matched against the days around its own. A stream-stream join would instead send all copies of
+    a hot record to one task, and hold unmatched orders back until later rows move its watermark.
     """
 
     feeds = (ORDER_EVENTS, WIDGETS)
 
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
+        log_schema = extended(
+            ACTIVITY_SCHEMA, arrived_on=DATE, first_arrival=WALL_TIME, last_arrival=WALL_TIME
+        )
+        self.log = Table(self.spark, f"{output_dir}/received", log_schema, "arrived_on")
         schema = schema_of(**_ORDERED_DEAL, content_name=STRING)
         self.attributions = Table(self.spark, f"{output_dir}/attributions", schema, "event_date")
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
-        orders = where_filled(streams.order_events, _ORDERED_DEAL)
-        matches = _matches(orders, deal_slots(streams.widgets), self.sources)
-        outcomes = union_all([matches, orders.select(*_ORDERED_DEAL)])
-        return {"attributions": self.each_batch(outcomes, self._store)}
+        activity = slots_and_orders(streams).withColumn("arrived_on", F.col("loaded_at").cast(DATE))
+        return {"attributions": self.each_batch(activity, self._store)}
 
     def result(self) -> DataFrame:
         return self.attributions.read()
 
-    def _store(self, outcomes: DataFrame, _batch_number: int) -> None:
+    def _store(self, activity: DataFrame, _batch_number: int) -> None:
+        self.log.insert(
+            activity.groupBy(*ACTIVITY_SCHEMA.names, "arrived_on").agg(
+                F.min("loaded_at").alias("first_arrival"), F.max("loaded_at").alias("last_arrival")
+            )
+        )
+        days_nearby = {
+            nearby
+            for day in self.log.partitions_of(activity)
+            for nearby in day_range(day - MATCH_WITHIN, day + MATCH_WITHIN)
+        }
+        views = activity.select(*VIEW).distinct()
+        spans = join_skewed(self.log.read(days_nearby), views, VIEW, "left_semi")
+        matches = _matches(with_activity(self.sources, spans))
+        orders = where_filled(with_activity(self.sources, activity).order_events, _ORDERED_DEAL)
+        with staged(self.spark, union_all([matches, orders.select(*_ORDERED_DEAL)])) as outcomes:
+            self._merge(outcomes)
+
+    def _merge(self, outcomes: DataFrame) -> None:
         days = self.attributions.partitions_of(outcomes)
-        known = self.attributions.read(days).unionByName(outcomes)
+        known = self.attributions.read(days).unionByName(outcomes).distinct()
         matched = where_filled(known, ["content_name"])
         unmatched = known.join(matched, list(_ORDERED_DEAL), "left_anti")
-        self.attributions.replace(matched.unionByName(unmatched).distinct(), days)
+        self.attributions.replace(matched.unionByName(unmatched), days)
 
 
 class OrderTotals(StreamingJob):
@@ -79,7 +103,7 @@ class OrderTotals(StreamingJob):
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
         log_schema = extended(SOURCE_SCHEMAS[ORDER_MASTER], batch=BIGINT, month_start=DATE)
-        self.log = Table(self.spark, f"{output_dir}/received/bookings", log_schema, "month_start")
+        self.log = Table(self.spark, f"{output_dir}/received", log_schema, "month_start")
         schema = schema_of(
             order_id=BIGINT,
             bookings=BIGINT,
@@ -122,31 +146,21 @@ class OrderTotals(StreamingJob):
             self.totals.upsert(changed, ["order_id"])
 
 
-def _matches(orders: DataFrame, slots: DataFrame, sources: Sources) -> DataFrame:
-    """Join the two streams by view, deal and time of arrival.
+def _matches(spans: Sources) -> DataFrame:
+    """Name the deals whose slots arrived near enough to an order's own rows.
 
-    They meet on the deal's name, except that a catch-all key would multiply its orders by all its
-    names. Its orders, and the slots that bear one of those names, meet on the key instead.
+    A span is shorter than the time allowed, so two spans that are near have ends that are.
     """
-    by_name, by_key = F.concat(F.lit("name "), "content_name"), F.col("deal_key").cast(STRING)
-    plain_links, catch_all_links = split_links(sources)
-    meeting_points = plain_links.select("deal_key", by_name.alias("deal"))
-    shown = slots.withColumn("shown_deal", by_name)
-    if catch_all_links is not None:
-        key_points = catch_all_links.select("deal_key", by_key.alias("deal")).distinct()
-        meeting_points = meeting_points.unionByName(key_points)
-        shown_keys = catch_all_links.select("content_name", by_key.alias("shown_deal"))
-        shown = shown.unionByName(slots.join(shown_keys, "content_name"))
-
-    ordered = with_arrival_watermark(orders).dropDuplicates().join(meeting_points, "deal_key")
-    shown = with_arrival_watermark(shown).select(
-        *IMPRESSION, "shown_deal", F.col("arrived_at").alias("shown_at")
+    orders = with_deal_names(keyed_by_view(spans.order_events), spans)
+    slots = spans.widgets.select(
+        *IMPRESSION,
+        (F.col("first_arrival") - MATCH_WITHIN).alias("opens"),
+        (F.col("last_arrival") + MATCH_WITHIN).alias("closes"),
+    )
+    return (
+        orders.join(slots.hint("merge"), IMPRESSION)
+        .where(F.col("last_arrival") >= F.col("opens"))
+        .where(F.col("first_arrival") <= F.col("closes"))
+        .select("log_date", "page_id", "deal_key", "order_id", "content_name")
+        .toDF(*_ORDERED_DEAL, "content_name")
     )
-    ordered_at = F.col("arrived_at")
-    same_impression = [
-        F.col("parent_page_view_id") == F.col("page_id"),
-        F.col("event_date") == F.col("log_date"),
-        F.col("deal") == F.col("shown_deal"),
-        F.col("shown_at").between(ordered_at - MATCH_WITHIN, ordered_at + MATCH_WITHIN),
-    ]
-    return ordered.join(shown, same_impression).select(*_ORDERED_DEAL, "content_name")

@@ -42,7 +42,8 @@ def test_rows_with_nulls_are_recognised_as_stored(spark):
 def test_merge_replaces_all_rows_of_a_key(spark):
     stored = frame(spark, "k int, v int", (1, 1), (1, 2), (None, 3), (2, 4))
     incoming = frame(spark, "k int, v int", (1, 5), (None, 6), (3, 7))
-    assert_rows(rowsets.merge_rows(stored, incoming, ["k"]), [(1, 5), (None, 6), (2, 4), (3, 7)])
+    merged = rowsets.merge_rows(stored, incoming, incoming.select("k"))
+    assert_rows(merged, [(1, 5), (None, 6), (2, 4), (3, 7)])
 
 
 def test_changes_tell_null_from_zero(spark):
