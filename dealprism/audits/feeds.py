@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealprism.functions.dates import days_around, days_until_loaded, on_days
+from dealprism.functions.dates import days_around, days_until_loaded, month_start, on_days
 from dealprism.functions.measures import first_that_applies, or_zero, ratio, sum_if
 from dealprism.operators.rowsets import literal_rows, union_all, where_filled
-from dealprism.plans.columns import PLACEMENT
-from dealprism.plans.traffic import keyed_by_view
+from dealprism.plans.columns import IMPRESSION, PLACEMENT, VIEW
+from dealprism.plans.traffic import deal_slots, human_clicks, join_views, keyed_by_view
 from dealprism.rules import CALENDAR_DAYS
 from dealprism.sources import schemas
 from dealprism.sources.raw import Sources
@@ -85,9 +85,30 @@ def late_arrival_profile(sources: Sources) -> DataFrame:
         .groupBy("source_name", "lag_days")
         .agg(F.count("*").alias("records"), F.sum("repeats").alias("repeats"))
     )
-    feed = Window.partitionBy("source_name")
-    arrived = F.sum("records").over(feed.orderBy("lag_days"))
-    return lags.withColumn("arrived_share", ratio(arrived, F.sum("records").over(feed)))
+    return lags.withColumn("arrived_share", _share_up_to_lag("records", "source_name"))
+
+
+def impression_settling(sources: Sources) -> DataFrame:
+    """Count impressions by the days until a load could first see them, with the share by then.
+
+    That takes a widget row, a click by a person and a page row, so it is the last of the three
+    that decides. This shows how many recent days a daily refresh has to cover.
+    """
+
+    def first_lags(rows: DataFrame, key: list[str], name: str) -> DataFrame:
+        lag = F.min(days_until_loaded("log_date"))
+        return keyed_by_view(rows).groupBy(*key).agg(lag.alias(name))
+
+    views = first_lags(human_clicks(sources.clicks), VIEW, "click_lag").join(
+        first_lags(sources.pages, VIEW, "page_lag").hint("merge"), VIEW
+    )
+    lags = (
+        join_views(first_lags(deal_slots(sources.widgets), IMPRESSION, "widget_lag"), views)
+        .withColumn("lag_days", F.greatest("click_lag", "page_lag", "widget_lag", F.lit(0)))
+        .groupBy(month_start("log_date"), "lag_days")
+        .agg(F.count("*").alias("impressions"))
+    )
+    return lags.withColumn("settled_share", _share_up_to_lag("impressions", "month_start"))
 
 
 def extract_overlap_check(sources: Sources) -> DataFrame:
@@ -143,3 +164,8 @@ def _arrival_lags(sources: Sources, feed: str) -> DataFrame:
         F.min(days_until_loaded(day)).alias("lag_days"),
         (F.count("*") - 1).alias("repeats"),
     ).select(F.lit(feed).alias("source_name"), "lag_days", "repeats")
+
+
+def _share_up_to_lag(count: str, group: str) -> Column:
+    whole = Window.partitionBy(group)
+    return ratio(F.sum(count).over(whole.orderBy("lag_days")), F.sum(count).over(whole))

@@ -21,6 +21,11 @@ def late_arrival_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return feeds.late_arrival_profile(Sources.from_folder(spark, input_dir))
 
 
+def impression_settling(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how many days it takes until a month's impressions can all be reported."""
+    return feeds.impression_settling(Sources.of_report_period(spark, input_dir))
+
+
 def extract_overlap_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare the two page extracts on the days that both hold."""
     return feeds.extract_overlap_check(Sources.from_folder(spark, input_dir))

@@ -69,6 +69,24 @@ FROM (
 )
 """
 
+IMPRESSION_SETTLING = f"""
+WITH impressions AS (
+    SELECT log_date, min(greatest(widget.loaded_at, click.loaded_at, page.loaded_at)) AS complete_at
+    FROM fact_clickstream AS click JOIN ({PAGE_ROWS}) AS page USING (event_date, page_view_id)
+    JOIN widget_contents AS widget ON log_date = event_date AND page_id = page_view_id
+    WHERE content_type = 'deal' AND content_name IS NOT NULL AND bot_ind = 0
+      AND log_date {IN_REPORT_PERIOD}
+    GROUP BY log_date, page_id, content_name
+), lags AS (
+    SELECT date_trunc('month', log_date)::DATE AS month_start,
+           greatest(complete_at::DATE - log_date, 0)::INT AS lag_days, count(*) AS impressions
+    FROM impressions GROUP BY ALL
+)
+SELECT *, sum(impressions) OVER (PARTITION BY month_start ORDER BY lag_days)
+              / sum(impressions) OVER (PARTITION BY month_start) AS settled_share
+FROM lags
+"""
+
 
 def _placements_per_view(table: str) -> str:
     return f"""

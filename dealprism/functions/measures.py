@@ -1,6 +1,7 @@
 """Sums, ratios and classifications."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,15 +9,25 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 2)
 
+# Nine billion of the largest amounts that a booking can hold overflow neither lots nor cents.
+_LOT = 10_000_000
+
 
 def sum_money(amount: Column | str) -> Column:
     """Sum amounts, skipping nulls; the sum is null if they all are."""
     return F.sum(amount).cast(MONEY)
 
 
-def sum_money_or_zero(amount: Column | str) -> Column:
-    """Sum amounts, counting nulls as zero."""
-    return or_zero(F.sum(amount)).cast(MONEY)
+def sum_sparse_money(amount: Column | str) -> Column:
+    """Give what `sum_money` gives, faster where most amounts are null.
+
+    Spark rebuilds a wide decimal sum for every row, null or not. Sums of whole numbers cost next
+    to nothing, so an amount is summed as two of them: its lots and its remaining cents.
+    """
+    amount = _column(amount)
+    lots = F.sum(F.call_function("div", amount, F.lit(_LOT)))
+    cents = F.sum((amount % _LOT * 100).cast("bigint"))
+    return (lots * Decimal(_LOT) + cents * Decimal("0.01")).cast(MONEY)
 
 
 def count_values(column: str) -> Column:
@@ -36,8 +47,7 @@ def or_zero(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Divide in double precision; the ratio is null if the denominator is zero or null."""
-    parts = (F.col(part) if isinstance(part, str) else part for part in (numerator, denominator))
-    return F.try_divide(*(part.cast("double") for part in parts))
+    return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
@@ -47,3 +57,7 @@ def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None =
     for name, condition in others:
         choice = choice.when(condition, name)
     return choice.otherwise(otherwise)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dealprism.operators.components import connected_components
 from dealprism.operators.joins import join_skewed
 from dealprism.plans.deals import deal_link_rows
+from dealprism.plans.rollup import headline_sums
 from dealprism.sources.raw import Sources
 
 
@@ -33,3 +34,22 @@ def deal_alias_groups(sources: Sources) -> DataFrame:
     )
     keys = grouped.select("deal_key", "group_key").distinct()
     return join_skewed(keys, sizes, "group_key").select("deal_key", *sizes.columns)
+
+
+def offer_results(rollup: DataFrame, sources: Sources) -> DataFrame:
+    """Total the rollup per group of relaunches and renames, with its names and span of days."""
+    names = with_group_keys(sources).select(F.col("permalink").alias("content_name"), "group_key")
+    deals = rollup.groupBy("content_name").agg(
+        F.min("log_date").alias("first_day"), F.max("log_date").alias("last_day"), *headline_sums()
+    )
+    return (
+        deals.join(names.distinct(), "content_name")
+        .groupBy("group_key")
+        .agg(
+            F.count("*").alias("names_shown"),
+            F.max_by("content_name", F.struct("last_day", "content_name")).alias("latest_name"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            *(F.sum(name).alias(name) for name in ("impressions", "orders", "gb")),
+        )
+    )

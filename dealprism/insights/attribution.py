@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealprism.functions.measures import or_zero, ratio
+from dealprism.functions.measures import or_zero, ratio, sum_money
 from dealprism.operators.joins import join_skewed
-from dealprism.plans.columns import IMPRESSION, PLACEMENT
+from dealprism.plans.columns import AMOUNTS, IMPRESSION, PLACEMENT
 from dealprism.plans.deals import only_known_deals, with_deal_names
-from dealprism.plans.orders import order_placements, view_orders, with_order_money
+from dealprism.plans.orders import (
+    amount_sums,
+    bookings,
+    order_placements,
+    view_orders,
+    with_order_money,
+)
 from dealprism.plans.traffic import (
     campaign_views,
     human_views,
@@ -63,6 +69,29 @@ def fractional_order_credit(sources: Sources) -> DataFrame:
     )
 
 
+def campaign_refunds(sources: Sources) -> DataFrame:
+    """Show how many of each campaign's booked orders were refunded, and how much money stayed.
+
+    An order counts once for each campaign that claims it, null included. It was refunded if one of
+    its bookings has negative net bookings.
+    """
+    is_refund = F.col(AMOUNTS["nob"]) < 0
+    booked = bookings(sources).groupBy("order_id")
+    orders = booked.agg(*amount_sums(), F.bool_or(is_refund).alias("refunded"))
+    claims = order_placements(sources).select("page_campaign", "order_id").distinct()
+    rates = {"refund_rate": ratio("refunded_orders", "orders"), "net_share": ratio("nob", "gb")}
+    return (
+        join_skewed(claims, orders, "order_id")
+        .groupBy("page_campaign")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if("refunded").alias("refunded_orders"),
+            *(sum_money(name).alias(name) for name in ("gb", "nob")),
+        )
+        .withColumns(rates)
+    )
+
+
 def lookback_order_attribution(sources: Sources, lookback_days: int = 7) -> DataFrame:
     """Count each campaign's orders by how many days after the impression they were placed.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealprism.functions.dates import month_start
-from dealprism.functions.measures import MONEY, ratio, sum_money
+from dealprism.functions.measures import MONEY, ratio, sum_sparse_money
 from dealprism.operators.ranking import top_per_group
 from dealprism.operators.split import Split, split_in_out
 from dealprism.plans.columns import AMOUNTS, DEAL_DAY
@@ -69,7 +69,7 @@ def campaign_taxonomy_cube(exposed: DataFrame) -> DataFrame:
     is one row per deal and month that the cube repeats eight times.
     """
     dimensions = ["month_start", "page_campaign", "txnmy_pds_v3_name"]
-    money = [sum_money(name).alias(name) for name in AMOUNTS]
+    money = [sum_sparse_money(name).alias(name) for name in AMOUNTS]
     deal_months = (
         exposed.select("*", month_start("log_date"))
         .groupBy(*dimensions, "content_name")

@@ -85,6 +85,12 @@ def deal_alias_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return aliases.deal_alias_groups(Sources.from_folder(spark, input_dir))
 
 
+def offer_results(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Read each offer's results together across its relaunches and renames."""
+    sources = Sources.from_folder(spark, input_dir)
+    return aliases.offer_results(deal_rollup(spark, input_dir), sources)
+
+
 def placement_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare page types and headers by how often their deals are opened and ordered."""
     return attribution.placement_funnel(Sources.of_report_period(spark, input_dir))
@@ -95,6 +101,11 @@ def fractional_order_credit(spark: SparkSession, input_dir: str) -> DataFrame:
     return attribution.fractional_order_credit(Sources.of_report_period(spark, input_dir))
 
 
+def campaign_refunds(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the campaigns whose orders look good when booked but come back as refunds."""
+    return attribution.campaign_refunds(Sources.of_report_period(spark, input_dir))
+
+
 def lookback_order_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how many more orders each campaign earns if they may follow within seven days."""
     return attribution.lookback_order_attribution(Sources.from_folder(spark, input_dir))

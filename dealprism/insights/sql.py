@@ -264,6 +264,16 @@ FROM dim_deal JOIN ({_GROUP_KEYS}) USING (deal_key)
 WINDOW offer AS (PARTITION BY group_key)
 """
 
+OFFER_RESULTS = f"""
+SELECT group_key, count(DISTINCT content_name) AS names_shown,
+       last(content_name ORDER BY log_date, content_name) AS latest_name,
+       min(log_date) AS first_day, max(log_date) AS last_day, {_HEADLINE_SUMS}
+FROM ({DEAL_ROLLUP})
+JOIN (SELECT DISTINCT permalink, group_key FROM dim_deal JOIN ({_GROUP_KEYS}) USING (deal_key))
+  ON permalink = content_name
+GROUP BY group_key
+"""
+
 PLACEMENT_FUNNEL = f"""
 WITH placed AS (
     SELECT DISTINCT log_date, page_id, content_name, page_type_name, browse_header
@@ -295,6 +305,16 @@ FROM claims LEFT JOIN ({ORDER_VALUES}) USING (order_id)
 GROUP BY ALL
 """
 
+CAMPAIGN_REFUNDS = f"""
+SELECT page_campaign, count(DISTINCT order_id) AS orders,
+       count(DISTINCT order_id) FILTER (net_operational_bookings < 0) AS refunded_orders,
+       sum(gross_bookings) AS gb, sum(net_operational_bookings) AS nob,
+       refunded_orders / orders AS refund_rate, nob::DOUBLE / nullif(gb, 0)::DOUBLE AS net_share
+FROM (SELECT DISTINCT page_campaign, order_id FROM ({IMPRESSION_DETAILS}))
+JOIN ({BOOKINGS}) USING (order_id)
+GROUP BY page_campaign
+"""
+
 LOOKBACK_ORDER_ATTRIBUTION = f"""
 WITH matches AS (
     SELECT page_campaign, order_id, min(event_date - log_date)::INT AS lag_days

@@ -7,7 +7,7 @@ without building it. Callers that need fewer measures take a lighter form that r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealprism.functions.measures import or_zero, sum_money, sum_money_or_zero
+from dealprism.functions.measures import or_zero, sum_sparse_money
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all
 from dealprism.plans.columns import AMOUNTS, IMPRESSION, ROLLUP_GROUP, ROLLUP_KEY, VIEW
@@ -20,7 +20,7 @@ from dealprism.sources.raw import Sources
 def rollup_details(details: DataFrame) -> DataFrame:
     """Total stored detail rows. An order on several rows adds its amounts each time."""
     return details.groupBy(*ROLLUP_GROUP).agg(
-        *amount_sums(),
+        *(sum_sparse_money(amount).alias(initials) for initials, amount in AMOUNTS.items()),
         F.count_distinct("page_id").alias("deal_impressions"),
         F.count_distinct("order_id").alias("orders"),
     )
@@ -61,7 +61,7 @@ def count_sums() -> list[Column]:
 
 def headline_sums() -> list[Column]:
     """Sum rollup rows into `impressions`, `orders` and `gb`, counting null amounts as zero."""
-    return [*count_sums(), sum_money_or_zero("gb").alias("gb")]
+    return [*count_sums(), or_zero(sum_sparse_money("gb")).alias("gb")]
 
 
 def rollup_repeats_kept(sources: Sources) -> DataFrame:
@@ -151,4 +151,4 @@ def _money_times(weight: Column) -> dict[str, Column]:
 
 
 def _money_sums(weight: Column) -> list[Column]:
-    return [sum_money(amount).alias(name) for name, amount in _money_times(weight).items()]
+    return [sum_sparse_money(amount).alias(name) for name, amount in _money_times(weight).items()]
