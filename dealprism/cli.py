@@ -1,6 +1,7 @@
 """Build and maintain the deal exposure report, or run one of the queries."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -45,6 +46,8 @@ STREAMING_JOBS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("dealprism").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or (local_session() if args.local else build_session())
     args.run(spark, args)
 
@@ -114,7 +117,9 @@ def _import_widgets(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until its inbox is used up, or for good at an interval."""
-    job = STREAMING_JOBS[args.job](_sources(spark, args), args.output)
+    job_type = STREAMING_JOBS[args.job]
+    period = {"days": _days(args)} if job_type is ReportUpkeep else {}
+    job = job_type(_sources(spark, args), args.output, **period)
     if args.replay:
         replay(job, args.inbox)
     if args.interval:
@@ -148,8 +153,9 @@ def _parser() -> ArgumentParser:
     sources.add_argument("--landed", help="folder of landed feeds to read in place of the raw ones")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     output.add_argument("--output", required=True, help="folder to write to")
-    days.add_argument("--first-day", type=date.fromisoformat, default=FIRST_REPORT_DAY)
-    days.add_argument("--last-day", type=date.fromisoformat, default=LAST_REPORT_DAY)
+    for end, default in (("first", FIRST_REPORT_DAY), ("last", LAST_REPORT_DAY)):
+        purpose = f"{end} day to report on (default: {default})"
+        days.add_argument(f"--{end}-day", type=date.fromisoformat, default=default, help=purpose)
 
     parser = ArgumentParser(prog="dealprism", description=__doc__)
     parser.add_argument("--local", action="store_true", help="use a session tuned for one machine")
@@ -181,7 +187,7 @@ def _parser() -> ArgumentParser:
     command("land", _land, sources, output)
     command("import-widgets", _import_widgets, output).add_argument("--files", required=True)
 
-    stream = command("stream", _stream, sources, output)
+    stream = command("stream", _stream, sources, output, days)
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("--inbox", required=True, help="folder with one folder of files per feed")
     stream.add_argument("--replay", action="store_true", help="first deliver the raw tables' rows")

@@ -1,6 +1,6 @@
 """Distinct page views and deals, estimated with HyperLogLog sketches.
 
-Sketches ignore repeats, which spares the shuffle that would remove them, and they can be merged.
+A sketch has a bounded size and can be merged, so no distinct count has to shuffle its values.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dealprism.functions.dates import month_start
 from dealprism.operators.rowsets import where_filled
 from dealprism.plans.deals import deal_taxonomy
-from dealprism.plans.traffic import campaign_views, deal_slots, human_views, join_views
+from dealprism.plans.traffic import campaign_impressions, human_impressions
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import BINARY, DATE, STRING, schema_of
 from dealprism.sources.table import Table
@@ -23,9 +23,8 @@ REACH_LEVELS = ["month_name", "month", "name", "all"]
 
 def campaign_reach(sources: Sources) -> DataFrame:
     """Estimate the page views and deals of each campaign, with its exact first and last day."""
-    campaigns = where_filled(campaign_views(sources), ["page_campaign"])
     return (
-        join_views(deal_slots(sources.widgets), campaigns)
+        where_filled(campaign_impressions(sources), ["page_campaign"])
         .groupBy("page_campaign")
         .agg(
             F.hll_sketch_estimate(_sketch("page_id")).alias("page_views"),
@@ -46,7 +45,7 @@ def daily_summaries(sources: Sources) -> DataFrame:
     """Sketch the `views` by people that showed a deal of each taxonomy name on each day."""
     taxonomy = where_filled(deal_taxonomy(sources), ["txnmy_pds_v3_name"])
     return (
-        join_views(deal_slots(sources.widgets), human_views(sources))
+        human_impressions(sources)
         .join(taxonomy, "content_name")
         .groupBy("log_date", "txnmy_pds_v3_name")
         .agg(_sketch("page_id").alias("views"), month_start("log_date"))

@@ -23,7 +23,10 @@ DEFAULT_SETTINGS = {
 # On one machine tasks are small and short, which favours small memory pages and file splits.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms3g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.ui.showConsoleProgress": "false",

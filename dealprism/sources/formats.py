@@ -6,7 +6,7 @@ from uuid import uuid4
 
 
 class FileFormat(NamedTuple):
-    """A Spark data source with the options under which it round-trips rows exactly."""
+    """A Spark data source with the options under which rows are read back exactly."""
 
     name: str
     read_options: Mapping[str, str]

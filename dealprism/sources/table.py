@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
@@ -19,6 +20,8 @@ from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.formats import PARQUET, FileFormat
 from dealprism.sources.schemas import SchemaMismatchError, require_columns
 
+logger = logging.getLogger(__name__)
+
 Partition = date | None
 
 # How Spark names the folder of the null partition.
@@ -80,6 +83,7 @@ class Table:
         """Add rows as they are, repeats included, without reading the table."""
         self._finish_rewrites()
         self._write(self._fit(rows), "append")
+        logger.info("added rows to %s", self.path)
 
     def append(
         self,
@@ -237,6 +241,7 @@ class Table:
         files.write_lines(self.spark, f"{rewrite.path}/staged", names)
         self._apply(rewrite.path, emptied=replaced - filled)
         rewrite.remove()
+        logger.info("rewrote %d partitions of %s", len(names), self.path)
 
     def _apply(self, rewrite: str, emptied: set[Partition]) -> None:
         rows = self._staged_rows(rewrite)
@@ -265,4 +270,5 @@ class Table:
 
     def _finish_rewrites(self) -> None:
         for rewrite, replaced in self._unfinished_rewrites().items():
+            logger.warning("completing the interrupted rewrite %s", rewrite)
             self._apply(rewrite, emptied=replaced - self.partitions_of(self._staged_rows(rewrite)))

@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading the inbox, saving progress, starting and stopping."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
@@ -12,6 +13,8 @@ from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import SOURCE_SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 # State is kept off the heap, and only its changes are saved after each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -90,6 +93,7 @@ class StreamingJob(ABC):
         def stage_and_store(batch: DataFrame, batch_number: int) -> None:
             with staged(self.spark, batch) as rows:
                 store(rows, batch_number)
+            logger.info("stored batch %d in %s", batch_number, self.output_dir)
 
         return stream.writeStream.foreachBatch(stage_and_store)
 

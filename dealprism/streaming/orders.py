@@ -66,22 +66,22 @@ class OrderAttribution(StreamingJob):
         return self.attributions.read()
 
     def _store(self, activity: DataFrame, _batch_number: int) -> None:
-        self.log.insert(
-            activity.groupBy(*ACTIVITY_SCHEMA.names, "arrived_on").agg(
-                F.min("loaded_at").alias("first_arrival"), F.max("loaded_at").alias("last_arrival")
-            )
-        )
+        span = [F.min("loaded_at").alias("first_arrival"), F.max("loaded_at").alias("last_arrival")]
+        self.log.insert(activity.groupBy(*ACTIVITY_SCHEMA.names, "arrived_on").agg(*span))
+        matches = _matches(with_activity(self.sources, self._spans_near(activity)))
+        orders = where_filled(with_activity(self.sources, activity).order_events, _ORDERED_DEAL)
+        with staged(self.spark, union_all([matches, orders.select(*_ORDERED_DEAL)])) as outcomes:
+            self._merge(outcomes)
+
+    def _spans_near(self, activity: DataFrame) -> DataFrame:
+        """Read what the log holds for a batch's views, on the days of arrival that could match."""
         days_nearby = {
             nearby
             for day in self.log.partitions_of(activity)
             for nearby in day_range(day - MATCH_WITHIN, day + MATCH_WITHIN)
         }
         views = activity.select(*VIEW).distinct()
-        spans = join_skewed(self.log.read(days_nearby), views, VIEW, "left_semi")
-        matches = _matches(with_activity(self.sources, spans))
-        orders = where_filled(with_activity(self.sources, activity).order_events, _ORDERED_DEAL)
-        with staged(self.spark, union_all([matches, orders.select(*_ORDERED_DEAL)])) as outcomes:
-            self._merge(outcomes)
+        return join_skewed(self.log.read(days_nearby), views, VIEW, "left_semi")
 
     def _merge(self, outcomes: DataFrame) -> None:
         days = self.attributions.partitions_of(outcomes)

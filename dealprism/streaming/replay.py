@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealprism import files
 from dealprism.functions.dates import wall_time
 from dealprism.streaming.job import StreamingJob
 
@@ -11,8 +12,10 @@ def replay(job: StreamingJob, inbox_dir: str, deliveries: int = 3) -> DataFrame:
     """Deliver every row of the job's feeds to an inbox in order of arrival; return its result.
 
     The job stops after each delivery, with the later ones still to come, and restarts from its
-    saved progress for the next.
+    saved progress for the next. The inbox must be empty, or rows would arrive twice.
     """
+    if any(files.list_names(job.spark, f"{inbox_dir}/{feed}") for feed in job.feeds):
+        raise FileExistsError(f"{inbox_dir} already holds deliveries")
     for period in _arrival_periods(job.sources.table(job.feeds[0]), deliveries):
         for feed in job.feeds:
             delivery = job.sources.table(feed).where(period)
