@@ -12,7 +12,7 @@ from dealprism.plans.deals import deal_taxonomy
 from dealprism.plans.traffic import campaign_impressions, human_impressions
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import BINARY, DATE, STRING, schema_of
-from dealprism.sources.table import Table
+from dealprism.sources.table import MonthlyTable, Table
 
 # 2^14 registers take at most 16 KB and give a standard error of about 0.8%.
 REGISTER_BITS = 14
@@ -37,8 +37,8 @@ def campaign_reach(sources: Sources) -> DataFrame:
 
 def summary_table(spark: SparkSession, path: str) -> Table:
     """Return the table of daily summaries. They are small, so a month makes a partition."""
-    schema = schema_of(log_date=DATE, txnmy_pds_v3_name=STRING, views=BINARY, month_start=DATE)
-    return Table(spark, path, schema, partition_by="month_start")
+    schema = schema_of(log_date=DATE, txnmy_pds_v3_name=STRING, views=BINARY)
+    return MonthlyTable(spark, path, schema, "log_date")
 
 
 def daily_summaries(sources: Sources) -> DataFrame:
@@ -48,7 +48,7 @@ def daily_summaries(sources: Sources) -> DataFrame:
         human_impressions(sources)
         .join(taxonomy, "content_name")
         .groupBy("log_date", "txnmy_pds_v3_name")
-        .agg(_sketch("page_id").alias("views"), month_start("log_date"))
+        .agg(_sketch("page_id").alias("views"))
     )
 
 
@@ -60,7 +60,8 @@ def merged_views() -> Column:
 def taxonomy_reach(summaries: DataFrame) -> DataFrame:
     """Estimate distinct page views by month and taxonomy name, by either, and overall."""
     dimensions = ["month_start", "txnmy_pds_v3_name"]
-    months = summaries.groupBy(*dimensions).agg(F.hll_union_agg("views").alias("views"))
+    by_month = summaries.groupBy(month_start("log_date"), "txnmy_pds_v3_name")
+    months = by_month.agg(F.hll_union_agg("views").alias("views"))
     level = F.get(F.lit(REACH_LEVELS), F.grouping_id().cast("int"))
     cube = months.cube(*dimensions).agg(level.alias("level"), merged_views())
     return cube.select("level", *dimensions, "page_views")

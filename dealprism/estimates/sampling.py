@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealprism.functions.dates import month_start
 from dealprism.plans.traffic import campaign_impressions
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import BIGINT, CLICKS, DATE, WIDGETS, schema_of
-from dealprism.sources.table import Table
+from dealprism.sources.table import MonthlyTable
 
 
 class ViewSample:
@@ -17,14 +16,14 @@ class ViewSample:
     """
 
     def __init__(self, spark: SparkSession, path: str, one_in: int = 10):
-        schema = schema_of(page_view_id=BIGINT, month_start=DATE)
-        self.view_ids = Table(spark, path, schema, partition_by="month_start")
+        schema = schema_of(page_view_id=BIGINT, event_date=DATE)
+        self.view_ids = MonthlyTable(spark, path, schema, "event_date")
         self.one_in = one_in
 
     def draw(self, sources: Sources) -> None:
         """Store the ids of the sampled views that are not stored yet."""
         clicks = self._drawn(sources.clicks, "page_view_id")
-        self.view_ids.append(clicks.select("page_view_id", month_start("event_date")))
+        self.view_ids.append(clicks.select("page_view_id", "event_date"))
 
     def campaign_impressions(self, sources: Sources) -> DataFrame:
         """Scale the stored views' impressions up per campaign, with the standard error of that.

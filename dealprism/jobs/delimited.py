@@ -8,8 +8,8 @@ from dealprism.functions.measures import first_that_applies, sum_money
 from dealprism.plans.columns import REPORT_SCHEMA
 from dealprism.scratch import staged
 from dealprism.sources.formats import CSV
-from dealprism.sources.schemas import BIGINT, DATE, STRING, extended, schema_of
-from dealprism.sources.table import Table
+from dealprism.sources.schemas import BIGINT, DATE, STRING, schema_of
+from dealprism.sources.table import MonthlyTable, Table
 
 _WIDGET_FIELDS = dict(log_date=DATE, page_id=BIGINT, content_name=STRING, content_type=STRING)
 _RAW_FIELDS = {f"raw_{name}": STRING for name in _WIDGET_FIELDS}
@@ -20,12 +20,8 @@ class WidgetLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.records = Table(spark, f"{folder}/widget_log", schema_of(**_WIDGET_FIELDS), "log_date")
-        quarantine_schema = schema_of(
-            **_WIDGET_FIELDS, status=STRING, **_RAW_FIELDS, raw_record=STRING, month_start=DATE
-        )
-        self.quarantine = Table(
-            spark, f"{folder}/widget_log_quarantine", quarantine_schema, "month_start"
-        )
+        rejected = schema_of(**_WIDGET_FIELDS, status=STRING, **_RAW_FIELDS, raw_record=STRING)
+        self.quarantine = MonthlyTable(spark, f"{folder}/quarantine", rejected, "log_date")
 
     def read(self) -> DataFrame:
         """Return every imported record with its `status`."""
@@ -66,23 +62,22 @@ def import_widget_log(spark: SparkSession, export_dir: str, output_dir: str) ->
     usable = F.col("status") == "ok"
     with staged(spark, read_widget_export(spark, export_dir)) as records:
         log.records.overwrite(records.where(usable).select(*_WIDGET_FIELDS))
-        log.quarantine.overwrite(records.where(~usable).select("*", month_start("log_date")))
+        log.quarantine.overwrite(records.where(~usable))
     return log
 
 
 def report_extract(spark: SparkSession, extract_dir: str) -> Table:
     """Return the published report: one folder of comma-separated files per calendar month."""
-    schema = extended(REPORT_SCHEMA, month_start=DATE)
-    return Table(spark, extract_dir, schema, partition_by="month_start", file_format=CSV)
+    return MonthlyTable(spark, extract_dir, REPORT_SCHEMA, "log_date", CSV)
 
 
 def export_report(report: DataFrame, extract_dir: str) -> DataFrame:
     """Publish the report in place of any earlier extract; return control totals of the files."""
     extract = report_extract(report.sparkSession, extract_dir)
-    extract.overwrite(report.select("*", month_start("log_date")))
+    extract.overwrite(report)
     return (
         extract.read()
-        .groupBy("month_start")
+        .groupBy(month_start("log_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("page_campaign").alias("campaigns"),

@@ -21,7 +21,7 @@ from dealprism.sources.table import Table
 def landed_table(spark: SparkSession, landing_dir: str, feed: str) -> Table:
     """Return the landed table of a feed. Its null partition is the catch-all."""
     schema = extended(SOURCE_SCHEMAS[feed], **{PARTITION_DAY: DATE})
-    return Table(spark, f"{landing_dir}/{feed}", schema, partition_by=PARTITION_DAY)
+    return Table(spark, f"{landing_dir}/{feed}", schema, PARTITION_DAY)
 
 
 def with_landed_feeds(sources: Sources, landing_dir: str) -> Sources:

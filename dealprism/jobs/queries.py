@@ -94,8 +94,7 @@ def label_no_campaign(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def campaign_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store in how many campaigns each deal appeared on each day."""
-    sources = Sources.from_folder(spark, input_dir)
-    counts = Warehouse.temporary(spark).campaign_counts
+    sources, counts = Sources.from_folder(spark, input_dir), Warehouse.temporary(spark).counts
     rollup = with_taxonomy(impression_rollup(sources), sources)
     counts.overwrite(report.campaign_counts(report.labelled_rollup(rollup)))
     return counts.read()

@@ -7,25 +7,26 @@ from pyspark.sql.types import StructType
 
 from dealprism.plans import columns
 from dealprism.scratch import scratch_path
-from dealprism.sources.table import Table
+from dealprism.sources.table import MonthlyTable, Table
 
 
 class Warehouse:
-    """The report and the tables that lead to it, all partitioned by `log_date`."""
+    """The report and the tables that lead to it, partitioned by the day or month of `log_date`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables: dict[str, Table] = {}
 
-        def daily_table(name: str, schema: StructType) -> Table:
-            self.tables[name] = Table(spark, f"{folder}/{name}", schema, partition_by="log_date")
+        def table(name: str, schema: StructType, kind: type[Table] = Table) -> Table:
+            self.tables[name] = kind(spark, f"{folder}/{name}", schema, "log_date")
             return self.tables[name]
 
-        self.details = daily_table("impression_details", columns.DETAILS_SCHEMA)
-        self.rollup = daily_table("deal_rollup", columns.ROLLUP_SCHEMA)
-        self.labelled = daily_table("labelled_rollup", columns.LABELLED_SCHEMA)
-        self.campaign_counts = daily_table("campaign_counts", columns.CAMPAIGN_COUNTS_SCHEMA)
-        self.exposed = daily_table("exposed_deals", columns.LABELLED_SCHEMA)
-        self.report = daily_table("exposure_report", columns.REPORT_SCHEMA)
+        self.details = table("impression_details", columns.DETAILS_SCHEMA)
+        self.rollup = table("deal_rollup", columns.ROLLUP_SCHEMA)
+        self.exposed = table("exposed_deals", columns.LABELLED_SCHEMA)
+        self.report = table("exposure_report", columns.REPORT_SCHEMA)
+        # Only labelling and counting as separate steps use these, and they go by calendar month.
+        self.labelled = table("labelled_rollup", columns.LABELLED_SCHEMA, MonthlyTable)
+        self.counts = table("campaign_counts", columns.CAMPAIGN_COUNTS_SCHEMA, MonthlyTable)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealprism import files
-from dealprism.functions.dates import on_days
+from dealprism.functions.dates import month_start, on_days
 from dealprism.operators import rowsets
 from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.formats import PARQUET, FileFormat
@@ -38,7 +38,7 @@ _LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class Table:
-    """A plain folder, partitioned by a date, with a declared schema and one writer at a time.
+    """A plain folder, partitioned by day, with a declared schema and one writer at a time.
 
     Every change is an ordinary Spark write that touches only the partitions it concerns. Spark
     replaces a partition by deleting and then renaming, which a stop could cut in half. So before
@@ -51,23 +51,29 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str,
+        day_column: str,
         file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
+        self.day_column = day_column
         self.file_format = file_format
         self._own_folder: files.OwnFolder | None = None
 
+    @property
+    def partition_by(self) -> str:
+        """The column that the partition folders are named after."""
+        return self.day_column
+
     def partitions(self) -> set[Partition]:
         """Return the stored partitions, without reading rows."""
         return self._partition_folders().union(*self._unfinished_rewrites().values())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """Return the partitions that some rows belong to, which the calendar keeps few."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        partitions = self._with_partition(rows).select(self.partition_by).distinct()
+        return {row[0] for row in partitions.collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Read all partitions or the given ones. A table that was never written is empty."""
@@ -75,8 +81,8 @@ class Table:
         wanted = folders.union(*unfinished.values()) if partitions is None else set(partitions)
         rows = self._read_folders((wanted & folders).difference(*unfinished.values()))
         for rewrite, replaced in unfinished.items():
-            staged = self._staged_rows(rewrite).where(self._is_in(wanted & replaced))
-            rows = rows.unionByName(staged)
+            staged = self._with_partition(self._staged_rows(rewrite))
+            rows = rows.union(self._declared_columns(staged.where(self._is_in(wanted & replaced))))
         return rows
 
     def insert(self, rows: DataFrame) -> None:
@@ -111,14 +117,14 @@ class Table:
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Store rows in place of all stored rows that agree with a row of `keys` in its columns.
 
-        The keys include the partition column. They are read twice, so they should be staged.
+        The keys include the day column. They are read twice, so they should be staged.
         """
         if touched := self.partitions_of(keys):
             self.replace(rowsets.merge_rows(self.read(touched), self._fit(rows), keys), touched)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store staged rows in place of the stored rows with the same key and partition."""
-        self.replace_keys(rows, rows.select(*dict.fromkeys([*key, self.partition_by])))
+        """Store staged rows in place of the stored rows with the same key and day."""
+        self.replace_keys(rows, rows.select(*dict.fromkeys([*key, self.day_column])))
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which a condition is true."""
@@ -171,13 +177,16 @@ class Table:
             raise SchemaMismatchError(f"{self.path} has no columns {unknown}")
         if partitions is not None:
             stray = F.raise_error(f"a row lies outside the partitions named for {self.path}")
-            checked = F.when(self._is_in(partitions), F.col(self.partition_by)).otherwise(stray)
-            rows = rows.withColumn(self.partition_by, checked)
-        return self._in_declared_order(rows)
+            checked = F.when(self._is_in(partitions), F.col(self.day_column)).otherwise(stray)
+            rows = self._with_partition(rows).withColumn(self.day_column, checked)
+        return self._declared_columns(rows)
 
-    def _in_declared_order(self, rows: DataFrame) -> DataFrame:
+    def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _partitions_where(self, condition: Column) -> set[Partition]:
         return self.partitions_of(self.read().where(condition))
 
@@ -208,7 +217,7 @@ class Table:
                 basePath=self.path,
                 **self.file_format.read_options,
             )
-        return self._in_declared_order(rows)
+        return self._declared_columns(rows)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write few, well-sized files per partition; rebalancing splits a partition that is hot."""
@@ -221,7 +230,7 @@ class Table:
             "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
         }
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            rows.hint("rebalance", self.partition_by).write.save(
+            self._with_partition(rows).hint("rebalance", self.partition_by).write.save(
                 self.path, self.file_format.name, mode, self.partition_by, **options
             )
 
@@ -272,3 +281,17 @@ class Table:
         for rewrite, replaced in self._unfinished_rewrites().items():
             logger.warning("completing the interrupted rewrite %s", rewrite)
             self._apply(rewrite, emptied=replaced - self.partitions_of(self._staged_rows(rewrite)))
+
+
+class MonthlyTable(Table):
+    """A table with one partition per calendar month, for rows that are few or change by month.
+
+    A partition is known by its month's first day. That is not one of the table's columns.
+    """
+
+    @property
+    def partition_by(self) -> str:
+        return "month_start"
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", month_start(self.day_column))

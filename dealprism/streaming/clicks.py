@@ -17,7 +17,7 @@ from dealprism.sources.schemas import (
     WALL_TIME,
     schema_of,
 )
-from dealprism.sources.table import Table
+from dealprism.sources.table import MonthlyTable
 from dealprism.streaming.job import StreamingJob
 
 # Files reach the inbox in the order of their rows' `loaded_at`, give or take this many days.
@@ -29,6 +29,9 @@ TIMELY_DAYS = 7
 # The monitor calls a click late once it arrives this many days after its own.
 LATE_DAYS = 2
 
+# The monitor's state grows by only eight windows a day, so it can keep them open for very long.
+OPEN_WINDOW_DAYS = 730
+
 _VIEW_SCHEMA = schema_of(event_date=DATE, page_view_id=BIGINT, page_campaign=STRING)
 _MONITOR_COUNTS = ["click_rows", "bot_rows", "unflagged_rows", "campaign_rows", "late_rows"]
 
@@ -85,16 +88,15 @@ class FeedMonitor(StreamingJob):
 
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
-        counts = dict.fromkeys(_MONITOR_COUNTS, BIGINT)
-        schema = schema_of(window_start=WALL_TIME, **counts, month_start=DATE)
-        self.windows = Table(self.spark, f"{output_dir}/click_windows", schema, "month_start")
+        schema = schema_of(window_start=WALL_TIME, **dict.fromkeys(_MONITOR_COUNTS, BIGINT))
+        self.windows = MonthlyTable(self.spark, f"{output_dir}/windows", schema, "window_start")
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         flag = F.col("bot_ind")
         is_unflagged = flag.isNull() | ~flag.isin(HUMAN_FLAG, BOT_FLAG)
         windows = (
             streams.clicks.withColumn("arrived_at", to_event_time(F.col("loaded_at")))
-            .withWatermark("arrived_at", f"{ARRIVAL_DISORDER_DAYS} days")
+            .withWatermark("arrived_at", f"{OPEN_WINDOW_DAYS} days")
             .groupBy(F.window("arrived_at", "6 hours", "3 hours"))
             .agg(
                 F.count("*").alias("click_rows"),
@@ -104,12 +106,11 @@ class FeedMonitor(StreamingJob):
                 F.count_if(days_until_loaded("event_date") >= LATE_DAYS).alias("late_rows"),
             )
             .select(from_event_time(F.col("window.start")).alias("window_start"), *_MONITOR_COUNTS)
-            .select("*", month_start("window_start"))
         )
         return {"windows": self.each_batch(windows, self._store).outputMode("update")}
 
     def result(self) -> DataFrame:
-        return self.windows.read().drop("month_start")
+        return self.windows.read()
 
     def _store(self, windows: DataFrame, _batch_number: int) -> None:
         self.windows.upsert(windows, ["window_start"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealprism.functions.dates import day_range, month_start
+from dealprism.functions.dates import day_range
 from dealprism.functions.measures import MONEY
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all, where_filled
@@ -28,7 +28,7 @@ from dealprism.sources.schemas import (
     extended,
     schema_of,
 )
-from dealprism.sources.table import Table
+from dealprism.sources.table import MonthlyTable, Table
 from dealprism.streaming.activity import ACTIVITY_SCHEMA, slots_and_orders, with_activity
 from dealprism.streaming.job import StreamingJob
 
@@ -102,24 +102,23 @@ class OrderTotals(StreamingJob):
 
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
-        log_schema = extended(SOURCE_SCHEMAS[ORDER_MASTER], batch=BIGINT, month_start=DATE)
-        self.log = Table(self.spark, f"{output_dir}/received", log_schema, "month_start")
+        log_schema = extended(SOURCE_SCHEMAS[ORDER_MASTER], batch=BIGINT)
+        self.log = MonthlyTable(self.spark, f"{output_dir}/received", log_schema, "loaded_at")
         schema = schema_of(
             order_id=BIGINT,
             bookings=BIGINT,
             **dict.fromkeys(AMOUNTS, MONEY),
             units=BIGINT,
             last_changed_on=DATE,
-            month_start=DATE,
+            first_seen=DATE,
         )
-        self.totals = Table(self.spark, f"{output_dir}/order_totals", schema, "month_start")
+        self.totals = MonthlyTable(self.spark, f"{output_dir}/order_totals", schema, "first_seen")
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
-        rows = streams.order_master.select("*", month_start("loaded_at"))
-        return {"totals": self.each_batch(rows, self._store)}
+        return {"totals": self.each_batch(streams.order_master, self._store)}
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("month_start")
+        return self.totals.read().drop("first_seen")
 
     def _store(self, rows: DataFrame, batch_number: int) -> None:
         self.log.insert(rows.withColumn("batch", F.lit(batch_number).cast(BIGINT)))
@@ -131,7 +130,7 @@ class OrderTotals(StreamingJob):
             history.groupBy(*BOOKING)
             .agg(
                 F.min("loaded_at").cast(DATE).alias("arrived_on"),
-                F.min(F.struct("batch", "month_start")).alias("first_seen"),
+                F.min(F.struct("batch", "loaded_at")).alias("first_seen"),
             )
             .groupBy("order_id")
             .agg(
@@ -139,7 +138,7 @@ class OrderTotals(StreamingJob):
                 *amount_sums(),
                 F.sum("units_sold").alias("units"),
                 F.max("arrived_on").alias("last_changed_on"),
-                F.min("first_seen")["month_start"].alias("month_start"),
+                F.min("first_seen")["loaded_at"].cast(DATE).alias("first_seen"),
             )
         )
         with staged(self.spark, totals) as changed:

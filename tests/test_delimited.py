@@ -55,7 +55,7 @@ def test_an_export_reads_back_exactly_and_replaces_the_last(spark, messy, tmp_pa
     report = materialize(report_rows(messy))
     extract = delimited.report_extract(spark, str(tmp_path))
     delimited.export_report(report, extract.path)
-    assert_same(extract.read().drop("month_start"), report)
+    assert_same(extract.read(), report)
 
     last_day = report.where(report.log_date == DAY)
     totals = delimited.export_report(last_day, extract.path)

@@ -89,12 +89,21 @@ def test_windows_fill_across_batches_and_a_change_of_clocks(feeder_of):
     feeder.assert_replay_changes_nothing()
 
 
-def test_files_far_out_of_order_do_not_go_unnoticed(feeder_of):
-    feeder = feeder_of(FeedMonitor)
+def deliver_a_month_out_of_order(feeder):
     for _ in range(2):
         feeder.deliver({CLICKS: [(1, DAY, None, 0)]})
+    month_ago = NOON - timedelta(days=30)
+    return feeder.run({CLICKS: [(2, month_ago.date(), None, 0, month_ago)]}, files_per_batch=1)
+
+
+def test_the_monitor_counts_files_that_come_out_of_order(feeder_of):
+    windows = deliver_a_month_out_of_order(feeder_of(FeedMonitor))
+    assert_rows(windows.select("click_rows"), [(1,), (1,), (2,), (2,)])
+
+
+def test_views_far_out_of_order_do_not_go_unnoticed(feeder_of):
     with pytest.raises(OutOfOrderError):
-        feeder.run({CLICKS: [(2, DAY, None, 0, NOON - timedelta(days=30))]}, files_per_batch=1)
+        deliver_a_month_out_of_order(feeder_of(CampaignViews))
 
 
 def test_impressions_count_once_however_late(feeder_of):
