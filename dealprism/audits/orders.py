@@ -53,7 +53,7 @@ def order_master_reconciliation(sources: Sources) -> DataFrame:
     )
     lacks_amount = F.greatest(*map(F.isnull, AMOUNTS.values()))
     booked = (
-        bookings(sources)
+        bookings(sources.order_master)
         .groupBy("order_id")
         .agg(F.count("*").alias("bookings"), *amount_sums(), F.max(lacks_amount).alias("has_null"))
     )

@@ -24,9 +24,19 @@ def view_orders(sources: Sources) -> DataFrame:
     return visits.select("event_date", "parent_page_view_id", "order_id", "deal_key").distinct()
 
 
-def bookings(sources: Sources) -> DataFrame:
+def bookings(order_master: DataFrame) -> DataFrame:
     """List each order's distinct bookings: the sale and any top-ups and refunds."""
-    return sources.order_master.select(*BOOKING).distinct()
+    return order_master.select(*BOOKING).distinct()
+
+
+def bookings_of_visits(sources: Sources) -> DataFrame:
+    """List the bookings of the orders that the sources' visits ended in.
+
+    The order master has no day to prune by. Narrowing it first keeps the load of one day from
+    aggregating all of history.
+    """
+    orders = ordering_visits(sources.order_events).select("order_id").distinct()
+    return bookings(join_skewed(sources.order_master, orders, "order_id", "left_semi"))
 
 
 def amount_sums() -> list[Column]:
@@ -36,7 +46,7 @@ def amount_sums() -> list[Column]:
 
 def with_order_money(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add the summed bookings of each row's order, null if it has none."""
-    money = bookings(sources).groupBy("order_id").agg(*amount_sums())
+    money = bookings_of_visits(sources).groupBy("order_id").agg(*amount_sums())
     return join_skewed(rows, money, "order_id", "left")
 
 

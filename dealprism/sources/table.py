@@ -1,96 +1,20 @@
-"""Partitioned folders of files that jobs can safely append to, replace, update and delete from."""
+"""Stored tables that jobs can append to, update and delete from."""
 
-from __future__ import annotations
-
-import logging
-import secrets
 from collections.abc import Collection, Mapping, Sequence
-from contextlib import suppress
-from datetime import date
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
 
-from dealprism import files
-from dealprism.functions.dates import month_start, on_days
+from dealprism.functions.dates import month_start
 from dealprism.operators import rowsets
-from dealprism.session import runs_on_one_machine, session_settings
-from dealprism.sources.formats import PARQUET, FileFormat
-from dealprism.sources.schemas import SchemaMismatchError, require_columns
-
-logger = logging.getLogger(__name__)
-
-Partition = date | None
-
-# How Spark names the folder of the null partition.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Readers skip folders whose names begin with an underscore.
-_REWRITE_PREFIX = "_rewrite-"
+from dealprism.sources.partitioned import Partition, PartitionedFolder
 
-# Writing costs per file as well as per byte, so even a small write should use every core.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
-# On a local disk, listing folders directly is much faster than starting a task for each.
-_LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+class Table(PartitionedFolder):
+    """A partitioned folder with the row-level changes that plain files lack.
 
-
-class Table:
-    """A plain folder, partitioned by day, with a declared schema and one writer at a time.
-
-    Every change is an ordinary Spark write that touches only the partitions it concerns. Spark
-    replaces a partition by deleting and then renaming, which a stop could cut in half. So before
-    stored partitions are rewritten, their new rows are staged beside them. If the rewrite stops,
-    `read` serves those partitions from the staged rows and the next change completes it.
+    Each reads the partitions that it touches, transforms their rows, and replaces them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        day_column: str,
-        file_format: FileFormat = PARQUET,
-    ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.day_column = day_column
-        self.file_format = file_format
-        self._own_folder: files.OwnFolder | None = None
-
-    @property
-    def partition_by(self) -> str:
-        """The column that the partition folders are named after."""
-        return self.day_column
-
-    def partitions(self) -> set[Partition]:
-        """Return the stored partitions, without reading rows."""
-        return self._partition_folders().union(*self._unfinished_rewrites().values())
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """Return the partitions that some rows belong to, which the calendar keeps few."""
-        partitions = self._with_partition(rows).select(self.partition_by).distinct()
-        return {row[0] for row in partitions.collect()}
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Read all partitions or the given ones. A table that was never written is empty."""
-        folders, unfinished = self._partition_folders(), self._unfinished_rewrites()
-        wanted = folders.union(*unfinished.values()) if partitions is None else set(partitions)
-        rows = self._read_folders((wanted & folders).difference(*unfinished.values()))
-        for rewrite, replaced in unfinished.items():
-            staged = self._with_partition(self._staged_rows(rewrite))
-            rows = rows.union(self._declared_columns(staged.where(self._is_in(wanted & replaced))))
-        return rows
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows as they are, repeats included, without reading the table."""
-        self._finish_rewrites()
-        self._write(self._fit(rows), "append")
-        logger.info("added rows to %s", self.path)
-
     def append(
         self,
         rows: DataFrame,
@@ -106,14 +30,6 @@ class Table:
         incoming = rows.distinct() if deduplicate else rows
         self.insert(rowsets.rows_not_in(incoming, self.read(partitions)))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows."""
-        self._rewrite(self._fit(rows), self.partitions())
-
-    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make some partitions hold exactly these rows; one that gets none ends up empty."""
-        self._rewrite(self._fit(rows, partitions), self.partitions() & set(partitions))
-
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Store rows in place of all stored rows that agree with a row of `keys` in its columns.
 
@@ -151,137 +67,9 @@ class Table:
         updated = rowsets.update_from(self.read(touched), source, key, assignments, condition)
         self.replace(updated, touched)
 
-    def register(self, name: str) -> None:
-        """Let SQL users query the table by name, with its current partitions and statistics."""
-        self._finish_rewrites()
-        catalog = self.spark.catalog
-        if not catalog.tableExists(name):
-            catalog.createTable(
-                name, self.path, self.file_format.name, **self.file_format.read_options
-            )
-        catalog.recoverPartitions(name)
-        self.spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", {"name": name})
-
-    def drop_if_created_here(self) -> bool:
-        """Drop the table if this object created it, and tell whether it did."""
-        if self._own_folder is None:
-            return False
-        self._own_folder.remove()
-        self._own_folder = None
-        return True
-
-    def _fit(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Refuse columns that do not fit, and fail the write on a row outside `partitions`."""
-        require_columns(f"rows for {self.path}", rows.schema, self.schema)
-        if unknown := [name for name in rows.columns if name not in self.schema.names]:
-            raise SchemaMismatchError(f"{self.path} has no columns {unknown}")
-        if partitions is not None:
-            stray = F.raise_error(f"a row lies outside the partitions named for {self.path}")
-            checked = F.when(self._is_in(partitions), F.col(self.day_column)).otherwise(stray)
-            rows = self._with_partition(rows).withColumn(self.day_column, checked)
-        return self._declared_columns(rows)
-
-    def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows
-
     def _partitions_where(self, condition: Column) -> set[Partition]:
         return self.partitions_of(self.read().where(condition))
 
-    def _is_in(self, partitions: Collection[Partition]) -> Column:
-        dated = on_days(self.partition_by, set(partitions) - {None})
-        return dated | F.isnull(self.partition_by) if None in partitions else dated
-
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_by}={partition or _NULL_PARTITION}"
-
-    def _parse_folder_names(self, names: list[str]) -> set[Partition]:
-        prefix = f"{self.partition_by}="
-        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in values}
-
-    def _partition_folders(self) -> set[Partition]:
-        return self._parse_folder_names(files.list_names(self.spark, self.path))
-
-    def _read_folders(self, partitions: set[Partition]) -> DataFrame:
-        if not partitions:
-            return rowsets.literal_rows(self.spark, [], self.schema)
-        settings = _LOCAL_READ_SETTINGS if runs_on_one_machine(self.spark) else {}
-        with session_settings(self.spark, settings):
-            rows = self.spark.read.load(
-                sorted(f"{self.path}/{self._folder_name(value)}" for value in partitions),
-                format=self.file_format.name,
-                schema=self.schema,
-                basePath=self.path,
-                **self.file_format.read_options,
-            )
-        return self._declared_columns(rows)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        """Write few, well-sized files per partition; rebalancing splits a partition that is hot."""
-        with suppress(FileExistsError):
-            self._own_folder = files.OwnFolder(self.spark, self.path)
-        options = {
-            **self.file_format.write_options,
-            "partitionOverwriteMode": "dynamic",
-            # With the default id, an append would also commit what a killed append left behind.
-            "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
-        }
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            self._with_partition(rows).hint("rebalance", self.partition_by).write.save(
-                self.path, self.file_format.name, mode, self.partition_by, **options
-            )
-
-    def _rewrite(self, rows: DataFrame, replaced: set[Partition]) -> None:
-        if not replaced:
-            self.insert(rows)
-            return
-        self._finish_rewrites()
-        rewrite = files.OwnFolder(self.spark, f"{self.path}/{_REWRITE_PREFIX}{uuid4().hex}")
-        try:
-            rows.write.parquet(f"{rewrite.path}/rows")
-        except Exception:
-            rewrite.remove()
-            raise
-        filled = self.partitions_of(self._staged_rows(rewrite.path))
-        names = [self._folder_name(partition) for partition in replaced | filled]
-        files.write_lines(self.spark, f"{rewrite.path}/staged", names)
-        self._apply(rewrite.path, emptied=replaced - filled)
-        rewrite.remove()
-        logger.info("rewrote %d partitions of %s", len(names), self.path)
-
-    def _apply(self, rewrite: str, emptied: set[Partition]) -> None:
-        rows = self._staged_rows(rewrite)
-        self._write(rows, "overwrite")
-        for partition in emptied:
-            rows.drop(self.partition_by).limit(0).write.save(
-                f"{self.path}/{self._folder_name(partition)}",
-                self.file_format.name,
-                "overwrite",
-                **self.file_format.write_options,
-            )
-        files.rename(self.spark, f"{rewrite}/staged", f"{rewrite}/applied")
-
-    def _staged_rows(self, rewrite: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{rewrite}/rows")
-
-    def _unfinished_rewrites(self) -> dict[str, set[Partition]]:
-        """Map each rewrite that was staged in full, but not applied, to what it replaces."""
-        names = files.list_names(self.spark, self.path)
-        rewrites = (f"{self.path}/{name}" for name in names if name.startswith(_REWRITE_PREFIX))
-        return {
-            rewrite: self._parse_folder_names(files.read_lines(self.spark, f"{rewrite}/staged"))
-            for rewrite in rewrites
-            if "staged" in files.list_names(self.spark, rewrite)
-        }
-
-    def _finish_rewrites(self) -> None:
-        for rewrite, replaced in self._unfinished_rewrites().items():
-            logger.warning("completing the interrupted rewrite %s", rewrite)
-            self._apply(rewrite, emptied=replaced - self.partitions_of(self._staged_rows(rewrite)))
-
 
 class MonthlyTable(Table):
     """A table with one partition per calendar month, for rows that are few or change by month.
