@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealprism.models import bots, effects, forecast, ordering, segments, taxonomy
+from dealprism.models import bots, effects, forecast, propensity, segments, taxonomy
+from dealprism.models.uplift import UpliftModel
 from dealprism.plans.rollup import count_rollup, impression_rollup
 from dealprism.sources.raw import Sources
 
@@ -25,12 +26,17 @@ def campaign_credit_fit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def order_propensity_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the last two months' impressions for their chance of a same-day order."""
-    return ordering.order_propensity(Sources.of_report_period(spark, input_dir), FIRST_SCORED_DAY)
+    return propensity.order_propensity(Sources.of_report_period(spark, input_dir), FIRST_SCORED_DAY)
 
 
 def campaign_uplift_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the extra orders that featuring a deal in a campaign brings."""
-    return ordering.campaign_uplift(Sources.of_report_period(spark, input_dir))
+    return UpliftModel(Sources.of_report_period(spark, input_dir)).featured_deals()
+
+
+def campaign_deal_picks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Suggest the ten running deals that would gain most from each campaign's next edition."""
+    return UpliftModel(Sources.of_report_period(spark, input_dir)).picks()
 
 
 def taxonomy_imputation(spark: SparkSession, input_dir: str) -> DataFrame:

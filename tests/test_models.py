@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealprism.models import bots, forecast, ordering, queries, segments, taxonomy
+from dealprism.models import bots, forecast, propensity, queries, segments, taxonomy
+from dealprism.models.uplift import UpliftModel
 from dealprism.plans.sql import CAMPAIGN_VIEWS, DEAL_ROLLUP, IMPRESSION_DETAILS, VIEW_ORDERS
 from dealprism.sources.schemas import (
     CLICKS,
@@ -21,6 +22,10 @@ from dealprism.sources.schemas import (
 from tests.compare import assert_rows, assert_same, sql_rows
 from tests.tables import DAY, frame, sources_of
 
+# The true order rates of the deals, and the true effects of the campaigns, in the uplift tests.
+BASE_RATES = {"hit": 0.3, "dud": 0.05, "overlooked": 0.15}
+LIFTS = {None: 1, "picky": 1, "strong": 2, "harmful": 0.5}
+
 
 def area_under_roc(is_positive, scores):
     positives, negatives = is_positive.sum(), (~is_positive).sum()
@@ -87,35 +92,46 @@ def test_later_orders_do_not_influence_propensity(messy):
     earlier_orders = messy.order_events.where(F.col("event_date") < first_scored_day)
     blind = messy.with_tables({ORDER_EVENTS: earlier_orders})
     assert_same(
-        ordering.order_propensity(messy, first_scored_day).drop("ordered"),
-        ordering.order_propensity(blind, first_scored_day).drop("ordered"),
+        propensity.order_propensity(messy, first_scored_day).drop("ordered"),
+        propensity.order_propensity(blind, first_scored_day).drop("ordered"),
     )
 
 
-def test_uplift_is_not_fooled_by_a_campaign_that_picks_good_deals(spark):
-    """'picky' mostly shows the deal that sells anyway; 'strong' doubles the orders of both."""
+@pytest.fixture(scope="module")
+def planted_uplift(spark):
+    """'picky' mostly shows the deal that sells anyway, and no campaign shows 'overlooked'."""
     chance = random.Random(0)
-    base_rates, lifts = {"hit": 0.3, "dud": 0.05}, {None: 1, "picky": 1, "strong": 2}
-    hit_shares = {None: 0.5, "picky": 0.9, "strong": 0.1}
-    tables = defaultdict(list, {DEALS: [(0, "dud"), (1, "hit")]})
-    for view in range(30_000):
-        campaign = chance.choice(list(lifts))
-        key, deal = tables[DEALS][chance.random() < hit_shares[campaign]]
+    mixes = {None: (1, 1, 1), "picky": (9, 1, 0), "strong": (1, 9, 0), "harmful": (1, 1, 0)}
+    tables = defaultdict(list, {DEALS: list(enumerate(BASE_RATES))})
+    for view in range(50_000):
+        campaign = chance.choice(list(LIFTS))
+        [(key, deal)] = chance.choices(tables[DEALS], mixes[campaign])
         tables[CLICKS].append((view, DAY, campaign, 0))
         tables[RECENT_PAGES].append((view, DAY, chance.choice(["home", None]), None))
         tables[WIDGETS].append((DAY, view, deal, "deal"))
-        if chance.random() < base_rates[deal] * lifts[campaign]:
+        if chance.random() < BASE_RATES[deal] * LIFTS[campaign]:
             tables[ORDER_EVENTS].append((view, DAY, key, view))
+    return UpliftModel(sources_of(spark, tables))
+
 
-    uplifts = ordering.campaign_uplift(sources_of(spark, tables)).collect()
-    assert len(uplifts) == 4
+def test_uplift_is_not_fooled_by_a_campaign_that_picks_good_deals(planted_uplift):
+    uplifts = planted_uplift.featured_deals().collect()
+    assert len(uplifts) == 6
     for row in uplifts:
-        lift, base_rate = lifts[row.page_campaign], base_rates[row.content_name]
+        lift, base_rate = LIFTS[row.page_campaign], BASE_RATES[row.content_name]
         assert row.lift == pytest.approx(lift, rel=0.1)
         extra = 1000 * base_rate * (lift - 1)
         assert row.extra_orders_per_thousand == pytest.approx(extra, abs=200 * base_rate)
 
 
+def test_picks_include_unfeatured_deals_and_no_losses(planted_uplift):
+    picks = planted_uplift.picks(k=2).where(F.col("page_campaign") != "picky")
+    assert_rows(
+        picks.select("page_campaign", "pick", "content_name"),
+        [("strong", 1, "hit"), ("strong", 2, "overlooked")],
+    )
+
+
 def test_taxonomy_is_predicted_well_for_held_out_deals(spark, medium_dir):
     deals = queries.taxonomy_imputation(spark, medium_dir).toPandas()
     held_out = deals[deals.role == "test"]
