@@ -9,7 +9,7 @@ from dealprism.plans.columns import AMOUNTS, IMPRESSION, PLACEMENT
 from dealprism.plans.deals import only_known_deals, with_deal_names
 from dealprism.plans.orders import (
     amount_sums,
-    bookings_of_visits,
+    bookings_for_visits,
     order_placements,
     view_orders,
     with_order_money,
@@ -76,7 +76,7 @@ def campaign_refunds(sources: Sources) -> DataFrame:
     its bookings has negative net bookings.
     """
     is_refund = F.col(AMOUNTS["nob"]) < 0
-    booked = bookings_of_visits(sources).groupBy("order_id")
+    booked = bookings_for_visits(sources).groupBy("order_id")
     orders = booked.agg(*amount_sums(), F.bool_or(is_refund).alias("refunded"))
     claims = order_placements(sources).select("page_campaign", "order_id").distinct()
     rates = {"refund_rate": ratio("refunded_orders", "orders"), "net_share": ratio("nob", "gb")}

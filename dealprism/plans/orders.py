@@ -12,6 +12,9 @@ from dealprism.sources.raw import Sources
 
 BOOKING = ["order_id", *AMOUNTS.values(), "units_sold"]
 
+# A load of up to a quarter of a year needs only a small part of the order master.
+SHORT_LOAD_DAYS = 92
+
 
 def ordering_visits(order_events: DataFrame) -> DataFrame:
     """Keep the dated visits that ended in an order, repeats included."""
@@ -29,12 +32,14 @@ def bookings(order_master: DataFrame) -> DataFrame:
     return order_master.select(*BOOKING).distinct()
 
 
-def bookings_of_visits(sources: Sources) -> DataFrame:
-    """List the bookings of the orders that the sources' visits ended in.
+def bookings_for_visits(sources: Sources) -> DataFrame:
+    """List the bookings among which to look up the orders that the sources' visits ended in.
 
-    The order master has no day to prune by. Narrowing it first keeps the load of one day from
-    aggregating all of history.
+    The order master has no day to prune by. A short load narrows it to its own orders instead of
+    aggregating all of history; a long one needs most of it anyway.
     """
+    if sources.days is None or len(sources.days) > SHORT_LOAD_DAYS:
+        return bookings(sources.order_master)
     orders = ordering_visits(sources.order_events).select("order_id").distinct()
     return bookings(join_skewed(sources.order_master, orders, "order_id", "left_semi"))
 
@@ -46,7 +51,7 @@ def amount_sums() -> list[Column]:
 
 def with_order_money(rows: DataFrame, sources: Sources) -> DataFrame:
     """Add the summed bookings of each row's order, null if it has none."""
-    money = bookings_of_visits(sources).groupBy("order_id").agg(*amount_sums())
+    money = bookings_for_visits(sources).groupBy("order_id").agg(*amount_sums())
     return join_skewed(rows, money, "order_id", "left")
 
 

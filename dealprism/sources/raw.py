@@ -44,11 +44,15 @@ def _check_stored_schema(spark: SparkSession, name: str, path: str, modified_at:
 
 @dataclass(frozen=True)
 class Sources:
-    """The raw tables that a job works on. Each is opened when it is first used."""
+    """The raw tables that a job works on, and the `days` that they were narrowed to, if any.
+
+    Each table is opened when it is first used.
+    """
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
     page_source: PageSource = PageSource.BY_DAY
+    days: Collection[date] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -129,7 +133,7 @@ class Sources:
                 rows = rows.where(on_days(schemas.PARTITION_DAY, days) | in_catch_all)
             return rows.where(on_days(schemas.DAY_COLUMNS[name], days))
 
-        return self._derive(narrow)
+        return replace(self._derive(narrow), days=days)
 
     def loaded_before(self, moment: datetime) -> Sources:
         """See the tables as they were at a past moment; the dimensions have no history."""

@@ -6,13 +6,15 @@ from dealprism.audits import queries as audits
 from dealprism.insights import queries as insights
 from dealprism.plans import queries as plans
 from dealprism.plans.details import impression_details
+from dealprism.plans.orders import bookings_for_visits
 from dealprism.plans.report import report_rows
 from dealprism.plans.rollup import deal_rollup
 from dealprism.session import session_settings
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import WIDGETS
+from tests.compare import assert_rows
 from tests.plan_shapes import AS_IF_LARGE, executed_plan, plan_of
-from tests.tables import DAY, ONE_DAY, sources_of
+from tests.tables import DAY, DAY_BEFORE, ONE_DAY, sources_of
 
 
 @pytest.fixture(autouse=True)
@@ -70,6 +72,11 @@ def test_days_and_columns_are_pruned_at_every_dated_scan(spark, small_dir):
     assert "EqualTo(content_type,deal)" in scans(plan, WIDGETS)[0]
 
 
+def test_a_short_load_aggregates_only_its_own_orders(spark):
+    booked = bookings_for_visits(sources_of(spark, ONE_DAY).on_days([DAY_BEFORE]))
+    assert_rows(booked.select("order_id"), [(100,)])
+
+
 def test_top_deals_are_limited_before_the_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(insights.campaign_top_deals(spark, small_dir))
 
