@@ -67,3 +67,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Tell whether the session is a local one rather than a cluster's."""
     return spark.conf.get("spark.master").startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the session's number of shuffle partitions.
+
+    Adaptive execution does not merge the partitions of a `repartition` that is given this number,
+    which suits steps whose work is much larger than their input.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
