@@ -8,17 +8,16 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from dealprism.sources.schemas import SOURCE_SCHEMAS
 from dealprism.sources.table import Table
 
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def duck(input_dir: str) -> duckdb.DuckDBPyConnection:
-    """Open an in-memory DuckDB in which the raw tables of a folder are views."""
+    """Open an in-memory DuckDB in which the tables of a folder are views."""
     connection = duckdb.connect()
-    for table in SOURCE_SCHEMAS:
-        connection.read_parquet(f"{input_dir}/{table}.parquet").create_view(table)
+    for table in Path(input_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
