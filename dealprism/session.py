@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,14 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").startswith("local")
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers import the library from where it lies, if `--py-files` did not ship it."""
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    folders = dict.fromkeys(filter(None, [*known, str(Path(__file__).resolve().parents[1])]))
+    environment["PYTHONPATH"] = os.pathsep.join(folders)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's number of shuffle partitions.
 
