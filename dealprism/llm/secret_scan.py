@@ -4,6 +4,7 @@ Names, paths and placeholders repeat what stands around them or what programmers
 they add few bytes to a compressor that has seen both. A random key adds about its own length.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ _SHAPES = {
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
 # Words of a language, alone or joined, are no candidates however rare they are.
 _PLAIN_WORDS = re.compile(r"(?:[+/_=-]++|(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?![A-Za-z0-9]))++")
 _SENSITIVE = re.compile(
@@ -48,9 +50,10 @@ IDENTIFIER_WORDS = tuple(
     change client config connection context create credential current data database default delete
     development enabled encrypt endpoint environment error example expired factory file from get
     handler header here hidden identifier insert invalid key length local manager message missing
-    name number options password path placeholder private production provider public redacted refresh
-    replace request required reset response sample secret security server service session set
-    settings sha256 storage string system test token type update user validate value variable your
+    name number options password path placeholder private production provider public redacted
+    refresh replace request required reset response sample secret security server service session
+    set settings sha256 storage string system test token type update user validate value variable
+    your
     """.split()
 )
 
@@ -68,14 +71,13 @@ class Novelty:
     """When a string of no known shape is reported.
 
     A sensitive word must stand within `reach` characters before it. Compressed after the identifier
-    words and `context` characters from either side, it must then add `fixed_bytes` and
-    `bytes_per_character`, whose default is what random hexadecimal digits need at the least.
+    words and `context` characters from either side, it must then add `extra_bytes` more than a
+    perfect code would need for a random string of its length and alphabet.
     """
 
     reach: int = 48
     context: int = 1024
-    fixed_bytes: int = 4
-    bytes_per_character: float = 0.5
+    extra_bytes: int = 2
     identifier_words: tuple[str, ...] = IDENTIFIER_WORDS
 
     def marginal_bytes(self, text: str, start: int, end: int) -> int:
@@ -93,8 +95,7 @@ class Novelty:
             if (
                 not _PLAIN_WORDS.fullmatch(match[0])
                 and _SENSITIVE.search(text, max(start - self.reach, 0), start)
-                and self.marginal_bytes(text, start, end)
-                >= self.fixed_bytes + self.bytes_per_character * (end - start)
+                and self.marginal_bytes(text, start, end) >= _entropy(match[0]) + self.extra_bytes
             ):
                 yield Span("novel", start, end)
 
@@ -133,6 +134,14 @@ def secret_spans(text: str, novelty: Novelty) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
+def _entropy(candidate: str) -> float:
+    """Return the bytes that a random string of the same length and kinds of characters holds."""
+    letters = 6 if _HEXADECIMAL.fullmatch(candidate) else 26
+    kinds = {"[a-z]": letters, "[A-Z]": letters, "[0-9]": 10, "[+/_-]": 2}
+    alphabet = sum(size for kind, size in kinds.items() if re.search(kind, candidate))
+    return len(candidate) * math.log2(alphabet) / 8
+
+
 def _scan_batch(novelty: Novelty, texts: pa.Array) -> pa.Array:
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
     return pa.array([secret_spans(text.as_py(), novelty) for text in texts], pa.list_(span))
