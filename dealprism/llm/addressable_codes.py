@@ -7,8 +7,8 @@ have one. Each level but the last has a bitmap of the numbers that continue. Cou
 before a number's gives its place in the next level, and a rank directory makes that count cheap.
 
 All is little-endian. One byte gives the number of levels, and a byte and a 32-bit integer each
-level's width and count. Then each level has its packed chunks, its bitmap, and for every 512 bits of
-that a 32-bit count of the set bits before them.
+level's width and count. Then each level has its packed chunks, its bitmap, and for every 512 bits
+of that a 32-bit count of the set bits before them.
 """
 
 import struct
@@ -123,7 +123,7 @@ class AddressableCodes:
 
 
 def _overlaps(width: int) -> list[tuple[int, int, int]]:
-    """List each lane with each byte that it touches, and how many bits after it that byte starts."""
+    """List each lane with each byte that it touches, and how many bits later that byte starts."""
     return [
         (lane, byte, 8 * byte - lane * width)
         for lane in range(_LANES)

@@ -37,12 +37,12 @@ def embedding_duplicates(
     """Return `vec_id`, `n_links`, `component_id` and `kept` for each distinct integer `vec_id`.
 
     Two rows are linked if their `label` is equal and the cosine of their `embedding` reaches the
-    threshold. A component is named after its smallest `vec_id`, which is the one kept. No pair below
-    the threshold is linked, and at six `deviations` one above it is missed once in a billion times.
+    threshold. A component is named after its smallest `vec_id`, which is the one kept. No pair
+    below the threshold is linked. At six `deviations`, one above it is missed once in a billion.
 
-    A null label, or a vector that is null, empty, zero, or has a null or non-finite component, links
-    with nothing. Neither do vectors of different lengths. Rows that share a `vec_id` count once, by
-    their least usable label and vector. Rows without a `vec_id`, and other columns, are ignored.
+    A null label, or a vector that is null, empty, zero, or has a null or non-finite component,
+    links with nothing. Vectors of different lengths do not link. Rows that share a `vec_id` count
+    once, with the lowest of their usable values. Rows without one, and other columns, are ignored.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")

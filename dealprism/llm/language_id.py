@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.llm.columns import text_or_empty, with_fields
-from dealprism.llm.tasks import batch_function, in_slices, share_library
+from dealprism.llm.tasks import batch_function, in_slices
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import where_filled
 from dealprism.scratch import staged
+from dealprism.session import share_library
 
 UNDETERMINED = "und"
 # Features have a `gram`: this value for whole words, or else the length of a character n-gram.

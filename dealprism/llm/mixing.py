@@ -2,7 +2,7 @@
 
 1. Weights and a cap on repeats give each source a target.
 2. A source bids target / 1, target / 3, target / 5, ... for its first, second and third block. The
-   highest quotients fill the shards in turn, so every run of shards holds the sources in proportion.
+   highest quotients fill the shards in turn, so each shard holds the sources in proportion.
 3. A source's documents are lined up in a seeded order, once per allowed pass, and cut into blocks.
    A seeded draw fills its quotas, and turns to a pass only when the one before is used up.
 

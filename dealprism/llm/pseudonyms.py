@@ -105,10 +105,10 @@ def _replacement(value: Column, key: str) -> Column:
 
 
 def _as_kind(kind: str, pseudonym: Column) -> Column:
-    return _let(
-        pseudonym,
-        lambda text: F.when(text.isNotNull(), F.struct(F.lit(kind).alias("kind"), text.alias("text"))),
-    )
+    def tagged(text: Column) -> Column:
+        return F.when(text.isNotNull(), F.struct(F.lit(kind).alias("kind"), text.alias("text")))
+
+    return _let(pseudonym, tagged)
 
 
 @dataclass(frozen=True)

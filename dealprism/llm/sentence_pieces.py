@@ -24,8 +24,8 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2) -> DataFra
     """Add or replace `ids`, `parity`, `round_trip` and `n_tokens` for the column `text`.
 
     `parity` tells that the sentencepiece library normalises the text alike and gives the same ids
-    for each of its words. `round_trip` tells that the ids decode to the very text, which they do not
-    if the model's normaliser changed it or it holds the marker U+2581. Both cover every row.
+    for each of its words. `round_trip` tells that the ids decode to the very text, which they do
+    not if the model's normaliser changed it or it holds the marker U+2581. Both cover every row.
 
     A null text counts as empty and has no ids. Long texts are encoded whole, and each row alone.
     """

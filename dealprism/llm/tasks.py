@@ -1,8 +1,6 @@
 """Running Python on batches of Arrow values inside Spark's tasks, with bounded memory."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
+from dealprism.session import share_library
 
 
 def batch_function(
@@ -21,13 +19,6 @@ def batch_function(
     return F.arrow_udf(lambda *arrays: function(*arrays), returns)
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let workers import the library from where it lies, unless `--py-files` has shipped it."""
-    environment = spark.sparkContext.environment
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), _LIBRARY_ROOT]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
-
-
 def in_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
     """Cut texts into runs that exceed `slice_bytes` by less than their last text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)

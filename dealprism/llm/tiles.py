@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealprism.llm.tasks import share_library
+from dealprism.session import share_library
 
 
 def block_count(members: Column, block_rows: int) -> Column:

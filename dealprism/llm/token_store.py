@@ -27,10 +27,10 @@ from dealprism.files import OwnFolder
 from dealprism.llm import addressable_codes, wordwise
 from dealprism.llm.columns import text_or_empty
 from dealprism.llm.offsets import with_offsets
-from dealprism.llm.tasks import in_slices, offsets_of, share_library
+from dealprism.llm.tasks import in_slices, offsets_of
 from dealprism.operators.joins import join_skewed
 from dealprism.scratch import materialize
-from dealprism.session import shuffle_partitions
+from dealprism.session import share_library, shuffle_partitions
 
 _MAGIC = b"DAC1"
 _FILE_HEADER = struct.Struct("<4sI")
