@@ -169,7 +169,8 @@ def _draw_blocks(targets: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataF
     order = [first_pass, last_pass, F.xxhash64(F.lit(recipe.seed), "source", "block"), "block"]
     drawn = with_offsets(blocks, "seat", F.lit(1), order, by=["source"])
     seats = F.sequence("first_seat", F.col("first_seat") + F.col("quota") - 1)
-    seated = quotas.select("shard", "source", F.explode(seats).alias("seat"))
+    # Spark would take the seats to be as few as the quotas, and broadcast them.
+    seated = quotas.select("shard", "source", F.explode(seats).alias("seat")).hint("merge")
     return join_nulls_equal(drawn, seated, ["source", "seat"]).select("source", "block", "shard")
 
 
