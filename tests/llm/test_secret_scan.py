@@ -55,7 +55,8 @@ def test_nearly_all_random_keys_are_reported(alphabet):
 
 def test_whole_texts_are_scanned_and_redacted(spark):
     long = ODD_TEXTS[-1]
-    docs = documents(spark, [*ODD_TEXTS, *[f"{long} token=x{HEX}x, key {RANDOM_KEY}!"] * 2], "secrets")
+    leaking = f"{long} token=x{HEX}x, key {RANDOM_KEY}!"
+    docs = documents(spark, [*ODD_TEXTS, leaking, leaking], "secrets")
     starts = [[span.start - len(long) for span in row.secrets] for row in by_id(find_secrets(docs))]
     assert starts == [[]] * len(ODD_TEXTS) + [[7, 8, 31]] * 2
     redacted = [*ODD_TEXTS, *[f"{long} token=<SECRET>, key <SECRET>!"] * 2]
