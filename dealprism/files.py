@@ -1,18 +1,24 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+from typing import ClassVar, Self
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Return the sorted names in a folder; a folder that does not exist is empty."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+def list_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
+    """Return the sorted relative paths so many levels down; a missing folder is empty."""
+    file_system, paths = _locate(spark, folder)
+    if not file_system.exists(paths):
         return []
-    statuses = file_system.listStatus(location)
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    root = file_system.makeQualified(paths).toString().rstrip("/")
+    for _ in range(depth):
+        statuses = file_system.listStatus(paths)
+        paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
     # The paths are fetched as one text, because a call to the JVM for each would be slow.
     listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    names = (path.removeprefix(f"{root}/") for path in listing.splitlines())
+    return sorted(name for name in names if name.count("/") == depth - 1)
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
@@ -25,13 +31,14 @@ def modified_at(spark: SparkSession, path: str) -> int:
 
 def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
     """Create a small text file, such as a progress marker, that appears whole or not at all."""
-    file_system, location = _locate(spark, f"{path}.partial")
+    partial = f"{path}.{uuid4().hex}.partial"
+    file_system, location = _locate(spark, partial)
     stream = file_system.create(location, False)
     try:
         stream.write("\n".join(lines).encode())
     finally:
         stream.close()
-    rename(spark, f"{path}.partial", path)
+    rename(spark, partial, path)
 
 
 def read_lines(spark: SparkSession, path: str) -> list[str]:
@@ -44,6 +51,17 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
         stream.close()
 
 
+def add_record(spark: SparkSession, folder: str, lines: list[str]) -> None:
+    """Add a record of finished work to a folder of them."""
+    write_lines(spark, f"{folder}/{uuid4().hex}.done", lines)
+
+
+def read_records(spark: SparkSession, folder: str) -> list[list[str]]:
+    """Read all records that `add_record` has added to a folder."""
+    names = (name for name in list_names(spark, folder) if name.endswith(".done"))
+    return [read_lines(spark, f"{folder}/{name}") for name in names]
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Rename a file, such as a progress marker."""
     file_system, location = _locate(spark, path)
@@ -54,16 +72,25 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 class OwnFolder:
     """A folder made by this run, which is the only kind of path that the library removes."""
 
+    _made: ClassVar[dict[str, Self]] = {}
+
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._file_system, self._location = _locate(spark, path)
         if self._file_system.exists(self._location):
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
+        self._made[path] = self
+
+    @classmethod
+    def made_at(cls, path: str) -> Self | None:
+        """Return the folder at a path if this application made it."""
+        return cls._made.get(path)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._location, True)
+        self._made.pop(self.path, None)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

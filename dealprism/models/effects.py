@@ -1,6 +1,6 @@
 """Tell a campaign's own pull from that of its deals and of the campaigns beside it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.functions.measures import or_zero
@@ -11,7 +11,7 @@ from dealprism.plans.columns import VIEW
 from dealprism.plans.orders import ordering_visits
 from dealprism.plans.rollup import count_sums
 from dealprism.plans.traffic import campaign_views, keyed_by_view
-from dealprism.scratch import materialize
+from dealprism.scratch import cached, materialize, release
 from dealprism.sources.raw import Sources
 
 EFFECT_FEATURES = {"deal": "content_name", "campaign": "page_campaign"}
@@ -21,6 +21,7 @@ def campaign_effects(rollup: DataFrame, sweeps: int = 10) -> DataFrame:
     """Fit one order-rate `factor` per deal and per campaign, null being a campaign too."""
     cells = materialize(rollup.groupBy(*EFFECT_FEATURES.values()).agg(*count_sums()))
     model = RateModel.fit(cells, dict.fromkeys(EFFECT_FEATURES.values(), 1.0), sweeps)
+    release(cells)
     return union_all(
         model.factors[feature]
         .withColumnRenamed(feature, "name")
@@ -44,22 +45,30 @@ def campaign_credit(sources: Sources, iterations: int = 10) -> DataFrame:
             or_zero(F.sum(F.when(~is_contested, F.col("orders")))).cast("double").alias("credit"),
         )
     )
+    release(claims)
 
-    share = F.col("order_rate") / F.sum("order_rate").over(Window.partitionBy(*VIEW))
-    rates = certain.withColumn("order_rate", F.lit(1.0))
-    for _ in range(iterations):
-        rated = join_skewed(contested, rates, "page_campaign")
-        won = rated.select("page_campaign", (F.col("orders") * share).alias("credit"))
-        totals = (
-            union_all([certain, won])
-            .groupBy("page_campaign")
-            .agg(F.sum("page_views").alias("page_views"), F.sum("credit").alias("order_credit"))
-        )
-        rate = F.col("order_credit") / F.col("page_views")
-        rates = materialize(totals.withColumn("order_rate", rate))
+    rates = materialize(certain.select("page_campaign", F.lit(1.0).alias("order_rate")))
+    with cached(contested):
+        for _ in range(iterations):
+            previous, rates = rates, materialize(_next_rates(rates, contested, certain))
+            release(previous)
+    release(contested, certain)
     return rates
 
 
+def _next_rates(rates: DataFrame, contested: DataFrame, certain: DataFrame) -> DataFrame:
+    rated = join_skewed(contested, rates, "page_campaign")
+    view_rates = rated.groupBy(*VIEW).agg(F.sum("order_rate").alias("view_rate"))
+    credit = F.col("orders") * F.col("order_rate") / F.col("view_rate")
+    won = join_skewed(rated, view_rates, VIEW).select("page_campaign", credit.alias("credit"))
+    return (
+        union_all([certain, won])
+        .groupBy("page_campaign")
+        .agg(F.sum("page_views").alias("page_views"), F.sum("credit").alias("order_credit"))
+        .withColumn("order_rate", F.col("order_credit") / F.col("page_views"))
+    )
+
+
 def _claims(sources: Sources) -> DataFrame:
     """List each view's named campaigns, with its numbers of `campaigns` and `orders` (or null)."""
     orders = (
@@ -68,5 +77,5 @@ def _claims(sources: Sources) -> DataFrame:
         .agg(F.count_distinct("order_id").alias("orders"))
     )
     views = keyed_by_view(where_filled(campaign_views(sources), ["page_campaign"]))
-    campaigns = F.count("*").over(Window.partitionBy(*VIEW))
-    return views.withColumn("campaigns", campaigns).join(orders, VIEW, "left")
+    counts = views.groupBy(*VIEW).agg(F.count("*").alias("campaigns")).join(orders, VIEW, "left")
+    return join_skewed(views, counts, VIEW)

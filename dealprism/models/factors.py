@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dealprism.functions.measures import or_zero, ratio
 from dealprism.operators.joins import join_nulls_equal
-from dealprism.scratch import materialize
+from dealprism.scratch import cached, materialize, release
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,11 @@ class RateModel:
         """
         base_rate = cells.agg(or_zero(ratio(F.sum("orders"), F.sum("impressions")))).first()[0]
         factors: dict[str, DataFrame] = {}
-        for _ in range(sweeps):
-            for feature, prior in priors.items():
-                others = {name: table for name, table in factors.items() if name != feature}
-                rated = cls(base_rate, others).with_rate(cells)
+        with cached(cells):
+            for feature, prior in list(priors.items()) * sweeps:
+                if feature in factors:
+                    release(factors.pop(feature))
+                rated = cls(base_rate, factors).with_rate(cells)
                 factors[feature] = materialize(_best_factors(rated, feature, prior))
         return cls(base_rate, factors)
 

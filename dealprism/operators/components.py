@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.operators.joins import join_skewed
-from dealprism.scratch import materialize
+from dealprism.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     )
     links = materialize(ends.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        previous, links = links, materialize(_small_star(_large_star(links)))
+        release(previous)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

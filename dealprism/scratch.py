@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from dealprism.files import OwnFolder
 from dealprism.session import runs_on_one_machine
 
 _application_folders: dict[str, OwnFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,22 +39,44 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[shared].path}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them without their lineage and with a known size."""
-    spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_path(spark, "rows"))
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and return them without their lineage and with a known size.
+
+    They are read back in their own session unless another is given.
+    """
+    spark = spark or rows.sparkSession
+    folder = OwnFolder(spark, scratch_path(spark, "table"))
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+    except Exception:
+        folder.remove()
+        raise
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Hold rows in a staging table for the length of a block, then drop the table."""
-    folder = OwnFolder(spark, scratch_path(spark, "staging"))
+    stored = materialize(rows, spark)
     try:
-        yield _write_and_read(spark, rows, f"{folder.path}/rows")
+        yield stored
     finally:
-        folder.remove()
+        release(stored)
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+@contextmanager
+def cached(stored: DataFrame) -> Iterator[None]:
+    """Keep stored rows in memory for the length of a block; a lost executor's are read again."""
+    stored.persist()
+    try:
+        yield
+    finally:
+        stored.unpersist()

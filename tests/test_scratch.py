@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from dealprism import scratch
+from dealprism.models.factors import RateModel
 from tests.compare import assert_same
 
 
@@ -36,3 +37,13 @@ def test_staged_rows_are_dropped_afterwards(spark):
         files = [Path(urlparse(file).path) for file in rows.inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_a_fit_keeps_only_its_last_step(spark):
+    def stored_tables():
+        return set(Path(scratch.scratch_path(spark, "any")).parent.iterdir())
+
+    cells = scratch.materialize(spark.sql("SELECT 'a' AS deal, 10 AS impressions, 1 AS orders"))
+    before = stored_tables()
+    RateModel.fit(cells, {"deal": 1.0}, sweeps=3)
+    assert len(stored_tables() - before) == 1
