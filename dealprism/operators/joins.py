@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 
+# Small blocks keep what a task makes in proportion to what it reads, by which Spark sizes it.
+_BLOCK_ROWS = 4
+_MOST_BLOCKS = 4096
+# The list of split keys is bounded so that Spark can know it to be small. Keys that are not on it
+# are joined whole in one block, and each has less than a ten-thousandth of the rows.
+_MOST_SPLIT_KEYS = 10_000
+
 
 def join_skewed(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
@@ -36,6 +43,33 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join on a key that may have many rows on both sides, whose product one task cannot make.
+
+    Adaptive execution sees only the sizes of inputs, not that of a product. So the left rows of a
+    large key are dealt to blocks, and its right rows are repeated for each. The left side is read
+    twice, so it should end in a shuffle that Spark can reuse.
+    """
+    for key in on:
+        left = left.where(F.isnotnull(key))
+    blocks = F.least(F.ceil(F.count("*") / _BLOCK_ROWS), F.lit(_MOST_BLOCKS))
+    large_keys = (
+        left.groupBy(*on)
+        .agg(blocks.alias("_blocks"))
+        .where(F.col("_blocks") > 1)
+        .orderBy(F.desc("_blocks"), *on)
+        .limit(_MOST_SPLIT_KEYS)
+    )
+    count = F.coalesce("_blocks", F.lit(1))
+    in_own_block = left.join(large_keys, list(on), "left").select(
+        *left.columns, F.pmod(F.xxhash64(*left.columns), count).alias("_block")
+    )
+    in_every_block = right.join(large_keys, list(on), "left").select(
+        *right.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_block")
+    )
+    return in_own_block.join(in_every_block.hint("merge"), [*on, "_block"]).drop("_block")
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that tells whether `other` has the row's key; nulls match nothing."""
     keys = other.select(*on).distinct().withColumn(flag, F.lit(True))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.operators.joins import join_skewed
-from dealprism.plans.columns import VIEW
+from dealprism.plans.columns import IMPRESSION, VIEW
 from dealprism.plans.traffic import shown_deals
 from dealprism.sources.raw import Sources
 
@@ -43,21 +43,22 @@ def deal_taxonomy(sources: Sources) -> DataFrame:
     return deal_link_rows(sources).join(attributes, "deal_key").drop("deal_key").distinct()
 
 
-def with_deal_names(visits: DataFrame, sources: Sources) -> DataFrame:
+def with_deal_names(
+    visits: DataFrame, sources: Sources, shown: DataFrame | None = None
+) -> DataFrame:
     """Repeat each visit of a `deal_key` for every `content_name` that may have led to it.
 
     Visits are far fewer than impressions, so it is they that are translated. A catch-all key would
     multiply its visits by all its names, so it gets only those that the visit's view showed. That
-    takes another pass over the widget log, which is why the dimension is checked for one first.
+    branch shares the shuffle of `shown_deals`, or of the caller's own distinct `shown` deals, and
+    adaptive execution drops it if no key is a catch-all.
     """
     links = deal_links(sources)
     rows_per_key = deal_link_rows(sources).groupBy("deal_key").count()
     catch_all_keys = rows_per_key.where(F.col("count") > CATCH_ALL_KEY_ROWS).select("deal_key")
-    if catch_all_keys.isEmpty():
-        return join_skewed(visits, links, "deal_key")
-
-    plain_links = join_skewed(links, catch_all_keys, "deal_key", "left_anti")
-    catch_all_links = join_skewed(links, catch_all_keys, "deal_key")
-    shown_keys = join_skewed(shown_deals(sources), catch_all_links, "content_name")
+    plain_links = links.join(catch_all_keys, "deal_key", "left_anti")
+    catch_all_links = links.join(catch_all_keys, "deal_key")
+    impressions = shown_deals(sources) if shown is None else shown.select(*IMPRESSION)
+    shown_keys = join_skewed(impressions, catch_all_links, "content_name")
     by_view = join_skewed(visits, shown_keys, [*VIEW, "deal_key"])
     return join_skewed(visits, plain_links, "deal_key").unionByName(by_view)

@@ -12,9 +12,6 @@ from dealprism.sources.raw import Sources
 
 BOOKING = ["order_id", *AMOUNTS.values(), "units_sold"]
 
-# A load of up to a quarter of a year needs only a small part of the order master.
-SHORT_LOAD_DAYS = 92
-
 
 def ordering_visits(order_events: DataFrame) -> DataFrame:
     """Keep the dated visits that ended in an order, repeats included."""
@@ -35,11 +32,8 @@ def bookings(order_master: DataFrame) -> DataFrame:
 def bookings_for_visits(sources: Sources) -> DataFrame:
     """List the bookings among which to look up the orders that the sources' visits ended in.
 
-    The order master has no day to prune by. A short load narrows it to its own orders instead of
-    aggregating all of history; a long one needs most of it anyway.
+    The order master has no day to prune by, so it is narrowed to these orders instead.
     """
-    if sources.days is None or len(sources.days) > SHORT_LOAD_DAYS:
-        return bookings(sources.order_master)
     orders = ordering_visits(sources.order_events).select("order_id").distinct()
     return bookings(join_skewed(sources.order_master, orders, "order_id", "left_semi"))
 

@@ -13,7 +13,14 @@ from dealprism.operators.rowsets import union_all
 from dealprism.plans.columns import AMOUNTS, IMPRESSION, ROLLUP_GROUP, ROLLUP_KEY, VIEW
 from dealprism.plans.deals import deal_link_rows, deal_taxonomy, only_known_deals, with_deal_names
 from dealprism.plans.orders import amount_sums, order_origins, ordering_visits, with_order_money
-from dealprism.plans.traffic import deal_slots, join_views, keyed_by_view, page_info, shown_deals
+from dealprism.plans.traffic import (
+    deal_slots,
+    join_views,
+    keyed_by_view,
+    shown_deals,
+    view_placements,
+    with_campaigns,
+)
 from dealprism.sources.raw import Sources
 
 
@@ -74,7 +81,7 @@ def rollup_repeats_kept(sources: Sources) -> DataFrame:
     copies = F.col("slots") * F.col("page_types")
     totals = _totals(
         slots,
-        _weighted_orders(sources),
+        _weighted_orders(sources, slots),
         sources,
         *_money_sums(copies),
         F.sum(F.when(F.col("is_first_row"), copies)).alias("copies"),
@@ -115,11 +122,11 @@ def _totals(shown: DataFrame, orders: DataFrame, sources: Sources, *sums: Column
 
 def _view_contexts(sources: Sources) -> DataFrame:
     """List each view's headers and campaigns, with the number of `page_types` that repeat them."""
-    contexts = keyed_by_view(page_info(sources)).groupBy(*VIEW, "browse_header", "page_campaign")
-    return contexts.agg(F.count("*").alias("page_types"))
+    headers = view_placements(sources).groupBy("event_date", "page_view_id", "browse_header")
+    return with_campaigns(headers.agg(F.count("*").alias("page_types")), sources)
 
 
-def _weighted_orders(sources: Sources) -> DataFrame:
+def _weighted_orders(sources: Sources, slots: DataFrame) -> DataFrame:
     """List the money and the `added_rows` that orders bring to one copy of an impression.
 
     Without orders, an impression has one detail row per dimension row of its deal. An ordered key
@@ -139,7 +146,8 @@ def _weighted_orders(sources: Sources) -> DataFrame:
     )
     lost = events.select(*VIEW, "deal_key", F.lit(-1).alias("added_rows")).distinct()
     link_rows = deal_link_rows(sources).groupBy("deal_key", "content_name").count()
-    named = with_deal_names(union_all([gained, lost]), sources)
+    # Without a use of the count, Spark would prune it and read the widget log a second time.
+    named = with_deal_names(union_all([gained, lost]), sources, slots.where("slots > 0"))
     weight = F.col("count")
     return join_skewed(named, link_rows, ["deal_key", "content_name"]).withColumns(
         {**_money_times(weight), "added_rows": F.col("added_rows") * weight}

@@ -1,10 +1,10 @@
 """Page views, their campaigns and the deals they showed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealprism.operators.joins import join_skewed
-from dealprism.operators.rowsets import where_filled
+from dealprism.operators.joins import join_in_blocks, join_skewed
+from dealprism.operators.rowsets import union_all, where_filled
 from dealprism.plans.columns import IMPRESSION, PLACEMENT, VIEW
 from dealprism.rules import DEAL_CONTENT_TYPE, HUMAN_FLAG
 from dealprism.sources.raw import Sources
@@ -44,9 +44,9 @@ def campaign_views(sources: Sources) -> DataFrame:
 
 def view_arms(sources: Sources) -> DataFrame:
     """List each view by a person under its named campaigns, or under null if it has none at all."""
-    named = F.count("page_campaign").over(Window.partitionBy(*VIEW))
-    views = keyed_by_view(campaign_views(sources)).withColumn("named", named)
-    return views.where(F.isnotnull("page_campaign") | (F.col("named") == 0)).drop("named")
+    views = keyed_by_view(campaign_views(sources))
+    unnamed = views.groupBy(*VIEW).agg(F.count("page_campaign").alias("named")).where("named = 0")
+    return union_all([where_filled(views, ["page_campaign"]), unnamed.drop("named")])
 
 
 def routed_pages(sources: Sources) -> DataFrame:
@@ -65,13 +65,17 @@ def extracted_views(sources: Sources) -> DataFrame:
 
 
 def page_info(sources: Sources) -> DataFrame:
-    """Give each page view by a person every combination of its placements and campaigns.
+    """Give each page view by a person every combination of its placements and campaigns."""
+    described = with_campaigns(view_placements(sources), sources)
+    return described.select("event_date", "page_view_id", *PLACEMENT, "page_campaign")
+
 
-    Both feeds are made distinct first, so that the repeats of a hot view never multiply.
+def with_campaigns(pages: DataFrame, sources: Sources) -> DataFrame:
+    """Repeat distinct rows about page views for each campaign under which a person saw them.
+
+    Both sides are distinct, so the repeats of a hot view never multiply.
     """
-    campaigns = campaign_views(sources).hint("merge")
-    described = view_placements(sources).join(campaigns, ["page_view_id", "event_date"])
-    return described.select("event_date", "page_view_id", *PLACEMENT, "page_campaign")
+    return join_in_blocks(campaign_views(sources), pages, ["page_view_id", "event_date"])
 
 
 def deal_widgets(widgets: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The eight raw tables, and narrower views of them."""
+"""The raw tables, and narrower views of them."""
 
 from __future__ import annotations
 
@@ -33,26 +33,22 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder}/{name}.parquet"
     _check_stored_schema(spark, name, path, files.modified_at(spark, path))
-    return spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(schemas.INPUT_SCHEMAS[name]).parquet(path)
 
 
 @lru_cache(maxsize=256)
 def _check_stored_schema(spark: SparkSession, name: str, path: str, modified_at: int) -> None:
     """Check a table's columns; `modified_at` makes a rewritten table be checked again."""
-    schemas.require_columns(path, spark.read.parquet(path).schema, schemas.SOURCE_SCHEMAS[name])
+    schemas.require_columns(path, spark.read.parquet(path).schema, schemas.INPUT_SCHEMAS[name])
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The raw tables that a job works on, and the `days` that they were narrowed to, if any.
-
-    Each table is opened when it is first used.
-    """
+    """The raw tables that a job works on. Each is opened when it is first used."""
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
     page_source: PageSource = PageSource.BY_DAY
-    days: Collection[date] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
@@ -94,6 +90,11 @@ class Sources:
         """The taxonomy names of each deal key."""
         return self.table(schemas.DEAL_ATTRIBUTES)
 
+    @property
+    def assignments(self) -> DataFrame:
+        """The views that a coin gave a campaign or held out from it."""
+        return self.table(schemas.ASSIGNMENTS)
+
     @property
     def pages(self) -> DataFrame:
         """The page extracts as one table, with each row's `source_name`.
@@ -133,7 +134,7 @@ class Sources:
                 rows = rows.where(on_days(schemas.PARTITION_DAY, days) | in_catch_all)
             return rows.where(on_days(schemas.DAY_COLUMNS[name], days))
 
-        return replace(self._derive(narrow), days=days)
+        return self._derive(narrow)
 
     def loaded_before(self, moment: datetime) -> Sources:
         """See the tables as they were at a past moment; the dimensions have no history."""

@@ -1,4 +1,4 @@
-"""The declared schemas of the eight raw tables."""
+"""The declared schemas of the eight raw tables and of the experiment log."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -31,6 +31,7 @@ ORDER_EVENTS = "order_events"
 ORDER_MASTER = "fact_order_master"
 DEALS = "dim_deal"
 DEAL_ATTRIBUTES = "dim_deal_attr"
+ASSIGNMENTS = "campaign_assignments"
 
 
 class SchemaMismatchError(ValueError):
@@ -104,6 +105,18 @@ SOURCE_SCHEMAS = {
     DEAL_ATTRIBUTES: schema_of(deal_key=BIGINT, txnmy_pds_v3_name=STRING),
 }
 
+# The experiment log lies beside the report's sources, but the report does not need it.
+INPUT_SCHEMAS = {
+    **SOURCE_SCHEMAS,
+    ASSIGNMENTS: schema_of(
+        page_view_id=BIGINT,
+        event_date=DATE,
+        page_campaign=STRING,
+        arm=STRING,
+        loaded_at=WALL_TIME,
+    ),
+}
+
 # The five dated feeds and the column that holds a row's day.
 DAY_COLUMNS = {
     WIDGETS: "log_date",

@@ -5,6 +5,8 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
+from dealprism.session import session_settings
+
 # Makes Spark plan small tables as it would large ones: nothing is broadcast, and skew counts.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -22,6 +24,12 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def plan_with_reuse(rows: DataFrame) -> str:
+    """Return a plan that shows only once a shuffle that several of its steps share."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return plan_of(rows)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended with."""
     rows.collect()

@@ -16,13 +16,14 @@ from dealprism.operators.rowsets import literal_rows
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     ARCHIVED_PAGES,
+    ASSIGNMENTS,
     CLICKS,
     DEAL_ATTRIBUTES,
     DEALS,
+    INPUT_SCHEMAS,
     ORDER_EVENTS,
     ORDER_MASTER,
     RECENT_PAGES,
-    SOURCE_SCHEMAS,
     WIDGETS,
 )
 
@@ -97,22 +98,22 @@ def sources_of(spark: SparkSession, tables: Tables) -> Sources:
     """Serve raw tables from memory."""
 
     def table(name: str) -> DataFrame:
-        return literal_rows(spark, _completed(name, tables.get(name, [])), SOURCE_SCHEMAS[name])
+        return literal_rows(spark, _completed(name, tables.get(name, [])), INPUT_SCHEMAS[name])
 
     return Sources(spark, table)
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
     """Write rows of one raw table as a Parquet file."""
-    schema = to_arrow_schema(SOURCE_SCHEMAS[table])
+    schema = to_arrow_schema(INPUT_SCHEMAS[table])
     records = [dict(zip(schema.names, row)) for row in _completed(table, rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_tables(folder: Path, tables: Tables) -> str:
-    """Write all eight raw tables to a folder and return its path."""
-    for table in SOURCE_SCHEMAS:
+    """Write all raw tables to a folder and return its path."""
+    for table in INPUT_SCHEMAS:
         write_rows(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
@@ -127,7 +128,7 @@ def messy_tables(seed: int, views: int = 700) -> Tables:
     deals = [*enumerate(names, start=1), (70, None), *((71, name) for name in names[:2])]
     deals = [*deals[:30], *deals[33:], *((key + 1, name) for key, name in deals[10:16])]
     deals += [(_CATCH_ALL_KEY, f"deal-{number}") for number in range(35, 75)]
-    tables: Tables = {table: [] for table in SOURCE_SCHEMAS}
+    tables: Tables = {table: [] for table in INPUT_SCHEMAS}
     tables[DEALS] = deals + chance.sample(deals, 8)
     tables[DEAL_ATTRIBUTES] = [
         (key, pick(["Food", "Food", "food ", "Spa", None]))
@@ -159,9 +160,12 @@ def messy_tables(seed: int, views: int = 700) -> Tables:
         amounts = (Decimal(chance.randrange(-500, 9000)) / 100 for _ in range(4))
         order = chance.randrange(420)
         add(ORDER_MASTER, pick(_MESSY_DAYS), order, *amounts, pick([1, 2, -1]), never_null=1)
+    for view, day, *_ in tables[CLICKS]:
+        arm = pick(["campaign", "holdout"] * 9 + ["Holdout "])
+        add(ASSIGNMENTS, day, view, day, pick(["spring"] * 5 + ["Spring", ""]), arm, never_null=1)
     return tables
 
 
 def _completed(table: str, rows: list[tuple]) -> list[tuple]:
-    width = len(SOURCE_SCHEMAS[table])
+    width = len(INPUT_SCHEMAS[table])
     return [(*row, NOON)[:width] for row in rows]

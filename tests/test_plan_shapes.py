@@ -1,6 +1,7 @@
 """The plans keep the properties that matter on large tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealprism.audits import queries as audits
 from dealprism.insights import queries as insights
@@ -9,11 +10,12 @@ from dealprism.plans.details import impression_details
 from dealprism.plans.orders import bookings_for_visits
 from dealprism.plans.report import report_rows
 from dealprism.plans.rollup import deal_rollup
+from dealprism.plans.traffic import page_info
 from dealprism.session import session_settings
 from dealprism.sources.raw import Sources
-from dealprism.sources.schemas import WIDGETS
+from dealprism.sources.schemas import CLICKS, ORDER_EVENTS, RECENT_PAGES, SOURCE_SCHEMAS, WIDGETS
 from tests.compare import assert_rows
-from tests.plan_shapes import AS_IF_LARGE, executed_plan, plan_of
+from tests.plan_shapes import AS_IF_LARGE, executed_plan, plan_of, plan_with_reuse
 from tests.tables import DAY, DAY_BEFORE, ONE_DAY, sources_of
 
 
@@ -55,16 +57,16 @@ def scans(plan, table):
     ids=lambda query: query.__name__,
 )
 def test_the_widget_log_is_read_once_and_nothing_is_gathered(spark, small_dir, query):
-    plan = plan_of(query(spark, small_dir))
+    plan = plan_with_reuse(query(spark, small_dir))
     assert len(scans(plan, WIDGETS)) == 1
     for operator in ("Broadcast", "Cartesian", "SinglePartition", "Python"):
         assert operator not in plan
 
 
 def test_days_and_columns_are_pruned_at_every_dated_scan(spark, small_dir):
-    plan = plan_of(report(spark, small_dir))
+    plan = plan_with_reuse(report(spark, small_dir))
     dated = [line for line in plan.splitlines() if "FileScan" in line and "_date" in line]
-    assert len(dated) == 5
+    assert len(dated) - len(scans(plan, ORDER_EVENTS)) == 4 and len(dated) == 7
     for scan in dated:
         pushed = scan.partition("PushedFilters")[2]
         assert "2014-09-01" in pushed and "2015-07-31" in pushed
@@ -72,7 +74,7 @@ def test_days_and_columns_are_pruned_at_every_dated_scan(spark, small_dir):
     assert "EqualTo(content_type,deal)" in scans(plan, WIDGETS)[0]
 
 
-def test_a_short_load_aggregates_only_its_own_orders(spark):
+def test_a_load_aggregates_only_its_own_orders(spark):
     booked = bookings_for_visits(sources_of(spark, ONE_DAY).on_days([DAY_BEFORE]))
     assert_rows(booked.select("order_id"), [(100,)])
 
@@ -86,3 +88,22 @@ def test_a_view_with_a_third_of_all_impressions_is_split(spark):
     sources = sources_of(spark, {**ONE_DAY, WIDGETS: widgets})
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert "skew=true" in executed_plan(deal_rollup(sources))
+
+
+def test_a_view_of_many_headers_and_campaigns_is_multiplied_by_many_tasks(spark):
+    tables = {
+        RECENT_PAGES: [(1, DAY, "browse", str(n)) for n in range(3000)],
+        CLICKS: [(1, DAY, str(n), 0) for n in range(3000)],
+    }
+    rows = page_info(sources_of(spark, tables)).withColumn("task", F.spark_partition_id())
+    number = F.col("browse_header").cast("long") * 3000 + F.col("page_campaign").cast("long")
+    _, counts, sums = zip(*rows.groupBy("task").agg(F.count("*"), F.sum(number)).collect())
+    assert (sum(counts), sum(sums)) == (9_000_000, sum(range(9_000_000)))
+    assert max(counts) < 9_000_000 / 6
+
+
+def test_planning_the_report_reads_no_rows(spark, messy_dir):
+    sources = Sources.of_report_period(spark, messy_dir)
+    was_read = F.raise_error("a row was read").isNull()
+    failing = {name: sources.table(name).where(was_read) for name in SOURCE_SCHEMAS}
+    assert report_rows(sources.with_tables(failing)).columns
