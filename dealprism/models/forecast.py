@@ -15,9 +15,6 @@ from dealprism.functions.measures import or_zero, ratio
 from dealprism.operators.joins import join_nulls_equal
 from dealprism.scratch import materialize
 
-# The site's rhythm and trend come from this many of the most recent weeks.
-TREND_WEEKS = 26
-
 # A day counts half as much towards a header's share once it is this old.
 SHARE_HALF_LIFE_DAYS = 42
 
@@ -30,7 +27,7 @@ def header_forecast(rollup: DataFrame, last_known_day: date, days_ahead: int = 2
     history = daily.where(F.col("log_date") <= last_known_day)
     # One number per calendar day, however large the tables are.
     site = dict(history.groupBy("log_date").agg(F.sum("actual")).collect())
-    site_ahead = project_series(_recent_weeks(site, last_known_day), days_ahead)
+    site_ahead = project_series(_every_day(site, last_known_day), days_ahead)
 
     fade = 0.5 ** (1 / SHARE_HALF_LIFE_DAYS)
     site_weight = sum(total * fade ** (last_known_day - day).days for day, total in site.items())
@@ -50,18 +47,19 @@ def header_forecast(rollup: DataFrame, last_known_day: date, days_ahead: int = 2
 
 
 def project_series(series: Sequence[float], days_ahead: int) -> list[float]:
-    """Continue whole weeks of daily values by their weekly rhythm and a straight trend.
+    """Continue a week or more of daily values by their weekly rhythm and a straight trend.
 
     Both are medians (the trend is Theil and Sen's), so peak days and outages do not bend them.
+    Weeks are counted back from the end. A part of a week at the start adds to the trend only.
     """
-    weeks = np.reshape(series, (-1, 7)).astype(float)
-    active = weeks[weeks.any(axis=1)]
+    weeks = np.reshape([*[np.nan] * (-len(series) % 7), *series], (-1, 7))
+    active = weeks[weeks.sum(axis=1) > 0]
     if not len(active):
         return [0.0] * days_ahead
     rhythm = np.median(active / active.mean(axis=1, keepdims=True), axis=0)
     if not rhythm.any():
-        return [float(weeks.mean())] * days_ahead
-    levels = np.median(weeks[:, rhythm > 0] / rhythm[rhythm > 0], axis=1)
+        return [float(np.mean(series))] * days_ahead
+    levels = np.nanmedian(weeks[:, rhythm > 0] / rhythm[rhythm > 0], axis=1)
 
     earlier, later = np.triu_indices(len(levels), k=1)
     slopes = (levels[later] - levels[earlier]) / (later - earlier)
@@ -71,8 +69,7 @@ def project_series(series: Sequence[float], days_ahead: int) -> list[float]:
     return (np.maximum(start + slope * (len(levels) + week), 0) * rhythm[weekday]).tolist()
 
 
-def _recent_weeks(totals: Mapping[date, int], last_day: date) -> list[int]:
-    known_days = (last_day - min(totals, default=last_day)).days + 1
-    weeks = min(max(known_days // 7, 1), TREND_WEEKS)
-    days = day_range(last_day - timedelta(weeks=weeks, days=-1), last_day)
-    return [totals.get(day, 0) for day in days]
+def _every_day(totals: Mapping[date, int], last_day: date) -> list[int]:
+    """List the totals from the first known day on, and for a week at least."""
+    first_day = min([*totals, last_day - timedelta(days=6)])
+    return [totals.get(day, 0) for day in day_range(first_day, last_day)]
