@@ -17,9 +17,14 @@ from dealprism.sources.raw import Sources
 FEATURE_PRIORS = {"placement": 5.0, "taxonomy": 5.0, "page_campaign": 10.0, "content_name": 4.0}
 
 
+def combined(*columns: str) -> Column:
+    """Hash several columns into one small feature, with null flags since the hash skips nulls."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def one_placement() -> Column:
-    """Pick one of a view's placements. A feature of several columns is hashed to keep it small."""
-    return F.min(F.xxhash64(*PLACEMENT)).alias("placement")
+    """Pick one of a view's placements."""
+    return F.min(combined(*PLACEMENT)).alias("placement")
 
 
 def described_impressions(sources: Sources, views: DataFrame) -> DataFrame:

@@ -3,91 +3,149 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealprism.functions.measures import ratio
+from dealprism.functions.measures import or_zero
 from dealprism.models.factors import RateModel
 from dealprism.models.features import (
     FEATURE_PRIORS,
+    combined,
     described_impressions,
     feature_cells,
     one_placement,
 )
-from dealprism.operators.joins import join_nulls_equal
-from dealprism.operators.ranking import top_per_group
+from dealprism.operators.joins import join_nulls_equal, join_skewed
+from dealprism.operators.ranking import top_per_group, with_running_totals
 from dealprism.operators.rowsets import where_filled
 from dealprism.plans.columns import VIEW
 from dealprism.plans.traffic import join_views, keyed_by_view, view_arms
 from dealprism.scratch import materialize
 from dealprism.sources.raw import Sources
 
-# A campaign may suit one taxonomy better than another, but it takes more evidence to believe it.
-UPLIFT_PRIORS = {**FEATURE_PRIORS, "campaign_taxonomy": 50.0}
+BASELINE_PRIORS = {name: FEATURE_PRIORS[name] for name in ("placement", "taxonomy", "content_name")}
+
+# A campaign may suit one taxonomy or deal better than another, but that takes more evidence.
+LIFT_PRIORS = {"page_campaign": 10.0, "campaign_taxonomy": 50.0, "campaign_deal": 50.0}
 
 # A deal can be picked if it was shown within this many days of the last day with impressions.
 RUNNING_WITHIN_DAYS = 14
 
+_TRIAL = ["page_campaign", "taxonomy", "content_name"]
+
+
+def uplift_cells(sources: Sources) -> DataFrame:
+    """Count `impressions` and `orders` per combination of the uplift model's features."""
+    placements = keyed_by_view(sources.pages).groupBy(*VIEW).agg(one_placement())
+    impressions = described_impressions(sources, join_views(view_arms(sources), placements))
+    return feature_cells(impressions, FEATURE_PRIORS)
+
 
 class UpliftModel:
-    """One model of order rates, fitted at once to the views with and without a campaign.
+    """A model of order rates outside campaigns, and a second one of how campaigns multiply them.
 
-    It rates an impression twice, in its campaign and as if it had none, so that neither good deals
-    nor good placements are mistaken for the campaign's work. It cannot correct for what the tables
-    do not record, such as a campaign reaching keener people.
+    A lift is measured against the orders that the same deals would have had in the same placements
+    without a campaign, so neither good deals nor good placements are mistaken for its work. That
+    cannot correct for what the tables do not record, such as a campaign reaching keener people.
     """
 
-    def __init__(self, sources: Sources, sweeps: int = 3):
-        placements = keyed_by_view(sources.pages).groupBy(*VIEW).agg(one_placement())
-        impressions = described_impressions(sources, join_views(view_arms(sources), placements))
-        self._cells = materialize(feature_cells(_with_pairing(impressions), UPLIFT_PRIORS))
+    def __init__(self, sources: Sources, sweeps: int = 2):
+        self._cells = materialize(uplift_cells(sources))
         self._campaign_cells = where_filled(self._cells, ["page_campaign"])
-        self._rates = RateModel.fit(self._cells, UPLIFT_PRIORS, sweeps)
+        unfeatured = self._cells.where(F.isnull("page_campaign"))
+        self._baseline = RateModel.fit(unfeatured, BASELINE_PRIORS, sweeps)
+        self._featured = materialize(self._with_baseline_orders(self._campaign_cells))
+        # Orders per baseline order are a lift, as orders per impression are a rate.
+        exposures = self._featured.withColumn("impressions", F.col("baseline_orders"))
+        self._lifts = RateModel.fit(_with_pairings(exposures), LIFT_PRIORS, sweeps=1)
+
+    def with_rate(self, cells: DataFrame) -> DataFrame:
+        """Add the expected orders per impression as `rate` to rows of `uplift_cells`."""
+        rated = self._baseline.with_rate(self._lifts.with_rate(_with_pairings(cells), "lift"))
+        lift = F.when(F.isnull("page_campaign"), 1).otherwise(F.col("lift"))
+        return rated.select(*cells.columns, (F.col("rate") * lift).alias("rate"))
 
     def featured_deals(self) -> DataFrame:
         """Estimate the orders that each campaign added to each deal that it has featured."""
-        return self._uplift(self._campaign_cells)
+        return self._with_gains(self._featured)
 
     def picks(self, k: int = 10) -> DataFrame:
-        """Rank the `k` running deals that would gain most from each campaign, featured yet or not.
+        """Rank for each campaign the `k` running deals with the highest gain, which may be a loss.
 
-        A deal is tried in the placements that the campaign gave its taxonomy. There the gain is
-        proportional to the deal's own factor, so only each taxonomy's best `k` have to be tried.
+        Every running deal competes, featured yet or not, in the campaign's own mix of placements.
         """
-        last_day = self._cells.agg(F.max("last_day")).first()[0]
-        running = self._cells.where(F.datediff(F.lit(last_day), "last_day") < RUNNING_WITHIN_DAYS)
-        appeal = self._rates.factors["content_name"].select("content_name", "factor")
-        deals = running.select("content_name", "taxonomy").distinct().join(appeal, "content_name")
-        best = top_per_group(deals, ["taxonomy"], [F.desc("factor"), "content_name"], k, "place")
-
-        slots = self._campaign_cells.groupBy("page_campaign", "placement", "taxonomy").agg(
+        slots = self._campaign_cells.groupBy("page_campaign", "placement").agg(
             *(F.sum(name).alias(name) for name in ("impressions", "orders"))
         )
-        trials = join_nulls_equal(slots, best.select("taxonomy", "content_name"), ["taxonomy"])
+        trials = join_skewed(self._contenders(k), slots, "page_campaign")
+        gains = self._with_gains(self._with_baseline_orders(trials))
         gain = F.col("extra_orders_per_thousand")
-        gains = self._uplift(trials).where(gain > 0)
         ranked = top_per_group(gains, ["page_campaign"], [gain.desc(), "content_name"], k, "pick")
         return ranked.select("page_campaign", "pick", "content_name", gain, "lift")
 
-    def _uplift(self, cells: DataFrame) -> DataFrame:
-        unfeatured = self._rates.with_rate(_with_pairing(cells), "featured_rate").withColumns(
-            {"campaign": F.col("page_campaign"), "page_campaign": F.lit(None).cast("string")}
+    def _contenders(self, k: int) -> DataFrame:
+        """List the running deals that can be among a campaign's best `k`.
+
+        Those that it has featured have a lift of their own and are all tried. The others of a
+        taxonomy share one lift, so they gain or lose in proportion to their appeal, and only the
+        `k` at either end of that order can win.
+        """
+        deals = self._running_deals_by_appeal()
+        featured = self._featured.join(deals, "content_name", "left_semi").select(*_TRIAL)
+        spans = deals.groupBy("taxonomy").agg(
+            F.min("place").alias("low"), F.max("place").alias("high")
         )
-        extra_orders = F.col("expected_orders") - F.col("baseline_orders")
-        gains = {
-            "extra_orders": extra_orders,
-            "extra_orders_per_thousand": 1000 * extra_orders / F.col("impressions"),
-            "lift": ratio("expected_orders", "baseline_orders"),
-        }
+        every_span = spans.agg(F.collect_list(F.struct("*"))).scalar()
+        offers = self._featured.select("page_campaign").distinct()
+        offers = offers.withColumn("spans", every_span).select("page_campaign", F.inline("spans"))
+
+        counts = featured.groupBy("page_campaign", "taxonomy").count()
+        depth = F.least(or_zero("count") + k - 1, F.col("high") - F.col("low"))
+        ends = F.array_union(
+            F.sequence("low", F.col("low") + depth), F.sequence(F.col("high") - depth, "high")
+        )
+        places = join_nulls_equal(offers, counts, ["page_campaign", "taxonomy"], "left").select(
+            "page_campaign", F.explode(ends).alias("place")
+        )
+        return join_skewed(places, deals, "place").select(*_TRIAL).union(featured).distinct()
+
+    def _running_deals_by_appeal(self) -> DataFrame:
+        """Give running deals a `place`, by taxonomy and then by order rate outside campaigns."""
+        last_day = self._cells.agg(F.max("last_day")).first()[0]
+        running = self._cells.where(F.datediff(F.lit(last_day), "last_day") < RUNNING_WITHIN_DAYS)
+        deals = running.select("content_name", "taxonomy", F.lit(0).alias("placement")).distinct()
+        rated = materialize(self._baseline.with_rate(deals))
+        order = ["taxonomy", F.desc("rate"), "content_name"]
+        placed = with_running_totals(rated, order, {"place": F.lit(1)})
+        return materialize(placed.select(*_TRIAL[1:], F.col("running_place").alias("place")))
+
+    def _with_baseline_orders(self, cells: DataFrame) -> DataFrame:
         return (
-            self._rates.with_rate(_with_pairing(unfeatured), "baseline_rate")
-            .groupBy(F.col("campaign").alias("page_campaign"), "content_name")
+            self._baseline.with_rate(cells)
+            .groupBy(*_TRIAL)
             .agg(
                 F.sum("impressions").alias("impressions"),
                 F.sum("orders").alias("orders"),
-                F.sum(F.col("impressions") * F.col("featured_rate")).alias("expected_orders"),
-                F.sum(F.col("impressions") * F.col("baseline_rate")).alias("baseline_orders"),
+                F.sum(F.col("impressions") * F.col("rate")).alias("baseline_orders"),
             )
-            .withColumns(gains)
         )
 
+    def _with_gains(self, trials: DataFrame) -> DataFrame:
+        extra_orders = F.col("baseline_orders") * (F.col("lift") - 1)
+        return self._lifts.with_rate(_with_pairings(trials), "lift").select(
+            "page_campaign",
+            "content_name",
+            "impressions",
+            "orders",
+            (F.col("baseline_orders") * F.col("lift")).alias("expected_orders"),
+            "baseline_orders",
+            extra_orders.alias("extra_orders"),
+            (1000 * extra_orders / F.col("impressions")).alias("extra_orders_per_thousand"),
+            "lift",
+        )
 
-def _with_pairing(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("campaign_taxonomy", F.xxhash64("page_campaign", "taxonomy"))
+
+def _with_pairings(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "campaign_taxonomy": combined("page_campaign", "taxonomy"),
+            "campaign_deal": combined("page_campaign", "content_name"),
+        }
+    )

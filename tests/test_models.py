@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealprism.models import bots, forecast, propensity, queries, segments, taxonomy
-from dealprism.models.uplift import UpliftModel
+from dealprism.models.factors import RateModel
+from dealprism.models.features import combined
+from dealprism.models.uplift import UpliftModel, uplift_cells
 from dealprism.plans.sql import CAMPAIGN_VIEWS, DEAL_ROLLUP, IMPRESSION_DETAILS, VIEW_ORDERS
+from dealprism.scratch import materialize
+from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     CLICKS,
     DEAL_ATTRIBUTES,
@@ -19,12 +23,19 @@ from dealprism.sources.schemas import (
     RECENT_PAGES,
     WIDGETS,
 )
-from tests.compare import assert_rows, assert_same, sql_rows
-from tests.tables import DAY, frame, sources_of
+from tests.compare import assert_rows, assert_same, rows_of, sql_rows
+from tests.tables import DAY, DAY_BEFORE, frame, sources_of, write_tables
 
-# The true order rates of the deals, and the true effects of the campaigns, in the uplift tests.
-BASE_RATES = {"hit": 0.3, "dud": 0.05, "overlooked": 0.15}
-LIFTS = {None: 1, "picky": 1, "strong": 2, "harmful": 0.5}
+# The deals' true taxonomies and order rates, and the campaigns' true effects, in the uplift tests.
+TAXONOMIES = {"hit": "Food", "dud": "Food", "overlooked": "Food", "sauna": "Spa", "bath": "Spa"}
+BASE_RATES = {"hit": 0.3, "dud": 0.05, "overlooked": 0.15, "sauna": 0.2, "bath": 0.2, "cruise": 0.1}
+LIFTS = {
+    None: dict.fromkeys(BASE_RATES, 1),
+    "picky": {"hit": 1, "dud": 1},
+    "strong": {"hit": 2, "dud": 2},
+    "harmful": {"hit": 0.5, "dud": 0.5},
+    "wellness": {"hit": 1, "sauna": 3, "bath": 2},
+}
 
 
 def area_under_roc(is_positive, scores):
@@ -98,38 +109,66 @@ def test_later_orders_do_not_influence_propensity(messy):
 
 
 @pytest.fixture(scope="module")
-def planted_uplift(spark):
-    """'picky' mostly shows the deal that sells anyway, and no campaign shows 'overlooked'."""
-    chance = random.Random(0)
-    mixes = {None: (1, 1, 1), "picky": (9, 1, 0), "strong": (1, 9, 0), "harmful": (1, 1, 0)}
-    tables = defaultdict(list, {DEALS: list(enumerate(BASE_RATES))})
-    for view in range(50_000):
-        campaign = chance.choice(list(LIFTS))
-        [(key, deal)] = chance.choices(tables[DEALS], mixes[campaign])
-        tables[CLICKS].append((view, DAY, campaign, 0))
-        tables[RECENT_PAGES].append((view, DAY, chance.choice(["home", None]), None))
-        tables[WIDGETS].append((DAY, view, deal, "deal"))
-        if chance.random() < BASE_RATES[deal] * LIFTS[campaign]:
-            tables[ORDER_EVENTS].append((view, DAY, key, view))
-    return UpliftModel(sources_of(spark, tables))
-
-
-def test_uplift_is_not_fooled_by_a_campaign_that_picks_good_deals(planted_uplift):
+def planted(spark, tmp_path_factory):
+    """'picky' mostly shows the deal that sells anyway, and 'strong' the one that does not."""
+    chance, mixes = random.Random(0), {"picky": (9, 1), "strong": (1, 9)}
+    keys = {deal: key for key, deal in enumerate(BASE_RATES)}
+    tables, due = defaultdict(list), Counter()
+    tables[DEALS] = [(key, deal) for deal, key in keys.items()]
+    tables[DEAL_ATTRIBUTES] = [(key, TAXONOMIES.get(deal)) for deal, key in keys.items()]
+    for view in range(60_000):
+        day, campaign = DAY if view % 8 == 0 else DAY_BEFORE, chance.choice([None, None, *LIFTS])
+        [deal] = chance.choices(list(LIFTS[campaign]), mixes.get(campaign))
+        tables[CLICKS].append((view, day, campaign, 0))
+        tables[RECENT_PAGES].append((view, day, chance.choice(["home", None]), None))
+        tables[WIDGETS].append((day, view, deal, "deal"))
+        due[day, campaign, deal] += BASE_RATES[deal] * LIFTS[campaign][deal]
+        if due[day, campaign, deal] >= 1:
+            due[day, campaign, deal] -= 1
+            tables[ORDER_EVENTS].append((view, day, keys[deal], view))
+    return Sources.from_folder(spark, write_tables(tmp_path_factory.mktemp("planted"), tables))
+
+
+@pytest.fixture(scope="module")
+def planted_uplift(planted):
+    return UpliftModel(planted.on_days([DAY_BEFORE]))
+
+
+def test_uplift_recovers_lifts_that_differ_by_campaign_taxonomy_and_deal(planted_uplift):
     uplifts = planted_uplift.featured_deals().collect()
-    assert len(uplifts) == 6
+    assert len(uplifts) == 9
     for row in uplifts:
-        lift, base_rate = LIFTS[row.page_campaign], BASE_RATES[row.content_name]
-        assert row.lift == pytest.approx(lift, rel=0.1)
+        lift, base_rate = LIFTS[row.page_campaign][row.content_name], BASE_RATES[row.content_name]
+        assert row.lift == pytest.approx(lift, rel=0.1), row
         extra = 1000 * base_rate * (lift - 1)
         assert row.extra_orders_per_thousand == pytest.approx(extra, abs=200 * base_rate)
 
 
-def test_picks_include_unfeatured_deals_and_no_losses(planted_uplift):
-    picks = planted_uplift.picks(k=2).where(F.col("page_campaign") != "picky")
-    assert_rows(
-        picks.select("page_campaign", "pick", "content_name"),
-        [("strong", 1, "hit"), ("strong", 2, "overlooked")],
-    )
+def test_uplift_predicts_a_held_out_day_better_than_models_with_less(planted, planted_uplift):
+    known = materialize(uplift_cells(planted.on_days([DAY_BEFORE])))
+    held_out = materialize(uplift_cells(planted.on_days([DAY])))
+
+    def misfit(model):
+        expected = F.col("impressions") * F.col("rate")
+        pearson = F.avg((F.col("orders") - expected) ** 2 / expected)
+        return model.with_rate(held_out).agg(pearson).first()[0]
+
+    without_campaigns = RateModel.fit(known, {"placement": 5.0, "content_name": 4.0}, sweeps=1)
+    one_lift_each = RateModel.fit(known, {"content_name": 4.0, "page_campaign": 10.0}, sweeps=3)
+    assert misfit(planted_uplift) < 1.5 < misfit(one_lift_each) < misfit(without_campaigns)
+
+
+def test_every_campaign_gets_the_picks_that_trying_all_deals_gives(planted_uplift):
+    ranking = rows_of(planted_uplift.picks(k=10))
+    assert len(ranking) == 4 * len(BASE_RATES)
+    best = {campaign: (deal, gain) for campaign, pick, deal, gain, _ in ranking if pick == 1}
+    assert best["strong"][0] == "hit" and best["wellness"][0] == "sauna" and best["harmful"][1] < 0
+    assert_rows(planted_uplift.picks(k=1), [row for row in ranking if row[1] == 1])
+
+
+def test_a_feature_of_two_columns_tells_which_one_is_null(spark):
+    rows = frame(spark, "a string, b string", ("x", None), (None, "x"))
+    assert rows.select(combined("a", "b")).distinct().count() == 2
 
 
 def test_taxonomy_is_predicted_well_for_held_out_deals(spark, medium_dir):
@@ -220,6 +259,11 @@ def test_the_forecast_follows_rhythm_and_trend_but_no_peak_or_future(spark):
     )
 
 
+def test_the_oldest_days_reach_the_forecast():
+    assert forecast.project_series([10, 10, *[20] * 7], 1) == [30]
+    assert forecast.project_series([*[50] * 7 * 60, *range(50, 232)], 1)[0] < 200
+
+
 @pytest.mark.parametrize("series", [[0] * 7, [1, *[0] * 7] * 7, list(range(70, 0, -5))])
 def test_sparse_or_falling_series_stay_finite_and_not_negative(series):
     assert all(0 <= value < 100 for value in forecast.project_series(series, 28))
