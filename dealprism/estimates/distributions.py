@@ -1,12 +1,14 @@
 """Quantiles and frequent items, from summaries of bounded size built before the shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealprism.functions.dates import month_start
+from dealprism.operators.joins import join_nulls_equal
 from dealprism.operators.rowsets import where_filled
 from dealprism.plans.orders import order_placements, with_order_money
 from dealprism.plans.traffic import deal_widgets
+from dealprism.scratch import materialize
 from dealprism.sources.raw import Sources
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -21,14 +23,39 @@ MERGE_GROUPS = 64
 def order_value_quantiles(sources: Sources) -> DataFrame:
     """Estimate the median and upper tail of the values of the orders that each campaign claims."""
     claims = order_placements(sources).select("page_campaign", "order_id").distinct()
-    quantiles = F.percentile_approx("gb", list(QUANTILES.values()), RANK_ACCURACY)
+    values = where_filled(with_order_money(claims, sources), ["gb"]).select("page_campaign", "gb")
+    return campaign_quantiles(materialize(values))
+
+
+def campaign_quantiles(values: DataFrame) -> DataFrame:
+    """Count each campaign's stored amounts `gb` as `orders`, and pick one of them per quantile.
+
+    The summary works on doubles, which cannot tell very large amounts apart. So a second pass
+    counts the amounts below an estimate and each of the few that round to it, and picks by rank.
+    """
+    rounded, shares = F.col("gb").cast("double"), list(QUANTILES.values())
+    sketched = F.percentile_approx(rounded, shares, RANK_ACCURACY)
+    estimates = (
+        values.groupBy("page_campaign")
+        .agg(F.count("*").alias("orders"), sketched.alias("estimates"))
+        .select("page_campaign", "orders", F.posexplode("estimates").alias("quantile", "estimate"))
+    )
+    key = ["page_campaign", "orders", "quantile"]
+    reached = F.sum("count").over(Window.partitionBy(*key).orderBy(F.asc_nulls_first("tied")))
+    in_place = F.col("reached") >= F.lit(shares)[F.col("quantile")] * F.col("orders")
+
+    def picked(position: int) -> Column:
+        tied = F.when(F.col("quantile") == position, F.col("tied"))
+        return F.coalesce(F.min(F.when(in_place, tied)), F.max(tied))
+
     return (
-        where_filled(with_order_money(claims, sources), ["gb"])
-        .groupBy("page_campaign")
-        .agg(
-            F.count("*").alias("orders"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
-        )
+        join_nulls_equal(values, estimates, ["page_campaign"])
+        .where(rounded <= F.col("estimate"))
+        .groupBy(*key, F.when(rounded == F.col("estimate"), F.col("gb")).alias("tied"))
+        .count()
+        .withColumn("reached", reached)
+        .groupBy("page_campaign", "orders")
+        .agg(*(picked(position).alias(name) for position, name in enumerate(QUANTILES)))
     )
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from dealprism.plans.sql import (
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import CLICKS, WIDGETS
 from tests.compare import assert_rows, rows_of, sql_rows
-from tests.tables import DAY, ONE_DAY, sources_of
+from tests.tables import DAY, ONE_DAY, frame, sources_of
 
 DEAL_SLOT_OF_THE_DAY = [f"DATE '{DAY}' AS log_date", "'deal' AS content_type"]
 
@@ -88,6 +89,16 @@ def test_order_value_quantiles(spark, input_dir):
             assert sum(value < quantile for value in values[campaign]) <= (share + 0.005) * orders
 
 
+def test_quantiles_of_amounts_that_doubles_cannot_tell_apart(spark):
+    amounts = [Decimal("9234567890123456.78") + Decimal(cents) / 100 for cents in range(1000)]
+    rows = [*((None, amount) for amount in amounts), ("one", amounts[0])]
+    values = frame(spark, "page_campaign string, gb decimal(38,2)", *rows)
+    assert_rows(
+        distributions.campaign_quantiles(values),
+        [(None, 1000, amounts[499], amounts[899], amounts[989]), ("one", 1, *[amounts[0]] * 3)],
+    )
+
+
 def assert_heavy_deals(found, counts):
     month_rows = Counter()
     for (month, _), rows in counts.items():
