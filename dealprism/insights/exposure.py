@@ -8,7 +8,7 @@ from dealprism.functions.measures import ratio
 from dealprism.operators.cooccurrence import top_partners
 from dealprism.operators.ranking import with_ordered_ids
 from dealprism.plans.columns import DEAL_DAY, VIEW
-from dealprism.scratch import materialize
+from dealprism.scratch import materialize, release
 
 # A spike has this many impressions, and exceeds this multiple of the deal's recent median.
 SPIKE_MIN_IMPRESSIONS = 10
@@ -64,12 +64,14 @@ def deals_shown_together(impressions: DataFrame, k: int = 5) -> DataFrame:
     pages_per_deal = impressions.groupBy("content_name").agg(F.count("*").alias("pages"))
     deals = with_ordered_ids(pages_per_deal, "content_name", "member")
     memberships = materialize(impressions.join(deals, "content_name").select(*VIEW, "member"))
+    release(impressions)
+    partners = materialize(top_partners(memberships, VIEW, k))
+    release(memberships)
     others = deals.select(
         F.col("member").alias("partner"), F.col("content_name").alias("other_name")
     )
     return (
-        top_partners(memberships, VIEW, k)
-        .join(deals, "member")
+        partners.join(deals, "member")
         .join(others, "partner")
         .select(
             "content_name",

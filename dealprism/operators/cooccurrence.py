@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dealprism.functions.measures import or_zero
 from dealprism.operators.joins import join_skewed
+from dealprism.operators.overlaps import leading_overlaps
 from dealprism.operators.ranking import top_per_group
 from dealprism.scratch import materialize
 
@@ -46,12 +47,12 @@ def top_partners(
     candidates = _both_ways(_count_pairs(narrow, narrow, group))
     if not wide_groups.isEmpty():
         wide = memberships.join(wide_groups, list(group), "left_semi")
-        candidates = _add_wide_groups(candidates, wide, group, k, block_size)
+        candidates = _add_wide_groups(candidates, wide, group, k)
     return top_per_group(candidates, ["member"], [F.desc("shared"), "partner"], k, "partner_rank")
 
 
 def _add_wide_groups(
-    narrow_pairs: DataFrame, wide: DataFrame, group: Sequence[str], k: int, block_size: int
+    narrow_pairs: DataFrame, wide: DataFrame, group: Sequence[str], k: int
 ) -> DataFrame:
     """Complete the narrow pairs' counts, and add every other pair that can be among the best.
 
@@ -63,11 +64,13 @@ def _add_wide_groups(
     partner_profiles = profiles.select(
         F.col("member").alias("partner"), F.col("profile").alias("partner_profile")
     )
-    overlaps = materialize(_profile_overlaps(wide, profiles, group, block_size))
-
     profiled = narrow_pairs.join(profiles, "member", "left").join(
         partner_profiles, "partner", "left"
     )
+    namesakes = wide.join(profiles.where("member = profile"), "member", "left_semi")
+    asked = profiled.select("profile", "partner_profile").toDF("member", "partner")
+    leading = leading_overlaps(namesakes, group, k + 1, asked)
+    overlaps = materialize(leading.toDF("profile", "partner_profile", "overlap"))
     completed = profiled.join(overlaps, ["profile", "partner_profile"], "left").select(
         "member", "partner", (F.col("shared") + or_zero("overlap")).alias("shared")
     )
@@ -91,17 +94,7 @@ def _profiles(wide: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count("*").alias("groups"), *(value.alias(half) for half, value in halves.items())
     )
     names = digests.groupBy("groups", *halves).agg(F.min("member").alias("profile"))
-    return join_skewed(digests, names, ["groups", *halves]).select("member", "profile", "groups")
-
-
-def _profile_overlaps(
-    wide: DataFrame, profiles: DataFrame, group: Sequence[str], block_size: int
-) -> DataFrame:
-    """Count the wide groups that each profile shares with every other one and with itself."""
-    namesakes = profiles.where(F.col("member") == F.col("profile"))
-    between = shared_groups(wide.join(namesakes, "member", "left_semi"), group, block_size)
-    within = namesakes.select("member", "profile", "groups")
-    return _both_ways(between).union(within).toDF("profile", "partner_profile", "overlap")
+    return join_skewed(digests, names, ["groups", *halves]).select("member", "profile")
 
 
 def _count_pairs(members: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,18 @@ def test_groups_too_large_to_pair_are_still_counted(spark):
         found.where(F.col("member").isin(2, 99_999)),
         [(2, 0, 2, 1), (2, 4, 2, 2), (99_999, 1, 2, 1), (99_999, 3, 2, 2)],
     )
+
+
+def test_many_different_wide_groups_span_several_tiles(spark):
+    chance = random.Random(5)
+    groups = [chance.sample(range(1300), size) for size in [400] * 30 + [3] * 2000]
+    incidence = np.zeros((len(groups), 1300))
+    for number, members in enumerate(groups):
+        incidence[number, members] = 1
+    shared = (incidence.T @ incidence).astype(int) * (1 - np.eye(1300, dtype=int))
+    expected = [
+        (member, partner, int(shared[member, partner]), place)
+        for member, best in enumerate(np.argsort(-shared, axis=1, kind="stable")[:, :3].tolist())
+        for place, partner in enumerate(best, 1)
+    ]
+    assert_rows(top_partners(memberships(spark, groups), ["page"], 3), expected)
