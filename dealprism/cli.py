@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from dealprism.audits import queries as audits
 from dealprism.estimates import queries as estimates
 from dealprism.functions.dates import day_range
+from dealprism.insights import dashboard
 from dealprism.insights import queries as insights
-from dealprism.jobs import delimited, landing, loads, reporting, restatement
+from dealprism.jobs import delimited, landing, loads, reporting, restatement, routine
 from dealprism.jobs import queries as jobs
 from dealprism.jobs.warehouse import Warehouse
 from dealprism.models import queries as models
 from dealprism.plans import queries as plans
-from dealprism.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY, REPORT_MONTHS
+from dealprism.plans.report import exposed_deals
+from dealprism.plans.rollup import taxonomy_rollup
+from dealprism.rules import FIRST_REPORT_DAY, LAST_REPORT_DAY
 from dealprism.session import build_session, local_session
 from dealprism.sources.raw import PageSource, Sources
 from dealprism.streaming import queries as streaming
 from dealprism.streaming.clicks import CampaignViews, FeedMonitor
-from dealprism.streaming.impressions import DealImpressions, ReportUpkeep
+from dealprism.streaming.impressions import DEAL_BUCKETS, DealImpressions, ReportUpkeep
 from dealprism.streaming.orders import OrderAttribution, OrderTotals
 from dealprism.streaming.replay import replay
 
@@ -33,6 +36,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+DASHBOARDS = {
+    "scorecard": dashboard.campaign_scorecard,
+    "daily-trend": dashboard.campaign_daily_trend,
+    "taxonomy-cube": dashboard.campaign_taxonomy_cube,
+    "top-deals": dashboard.campaign_top_deals,
+}
+
 STREAMING_JOBS = {
     "campaign-views": CampaignViews,
     "feed-monitor": FeedMonitor,
@@ -63,9 +73,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Append a range of days to the detail and rollup tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    loads.append_days(_sources(spark, args), warehouse, _days(args), PageSource(args.pages))
+    """Add a range of days to the detail and rollup tables, replacing those that have changed."""
+    sources = _sources(spark, args).with_pages_from(PageSource(args.pages))
+    routine.load(sources, args.warehouse, args.cut_off, _days(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -86,12 +96,21 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 
 def _finish(spark: SparkSession, args: Namespace) -> None:
     """Turn the stored rollup into the exposed deals and the repaired report."""
+    routine.finish(spark, args.warehouse)
+
+
+def _add_months(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild some calendar months of the report from the stored exposed deals."""
     warehouse = Warehouse(spark, args.warehouse)
-    reporting.build_exposed_deals(warehouse)
     reporting.load_report_months(warehouse, args.months)
     reporting.repair_report(warehouse)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Bring the rollup, the exposed deals and the report up to date with later rows."""
+    routine.merge(_sources(spark, args), args.warehouse, args.cut_off, _days(args))
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Publish the stored tables in the catalog for SQL users."""
     Warehouse(spark, args.warehouse).register(args.database)
@@ -118,8 +137,11 @@ def _import_widgets(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job until its inbox is used up, or for good at an interval."""
     job_type = STREAMING_JOBS[args.job]
-    period = {"days": _days(args)} if job_type is ReportUpkeep else {}
-    job = job_type(_sources(spark, args), args.output, **period)
+    options = {
+        DealImpressions: {"buckets": args.buckets},
+        ReportUpkeep: {"buckets": args.buckets, "days": _days(args)},
+    }
+    job = job_type(_sources(spark, args), args.output, **options.get(job_type, {}))
     if args.replay:
         replay(job, args.inbox)
     if args.interval:
@@ -131,7 +153,19 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query, and write its rows as Parquet or show the first of them."""
-    rows = QUERIES[args.name](spark, args.input)
+    _deliver(QUERIES[args.name](spark, args.input), args)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Compute a dashboard table for a range of days, from the warehouse or from the raw tables."""
+    if args.warehouse:
+        exposed = Warehouse(spark, args.warehouse).exposed.read(_days(args))
+    else:
+        exposed = exposed_deals(taxonomy_rollup(_sources(spark, args).on_days(_days(args))))
+    _deliver(DASHBOARDS[args.name](exposed), args)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -148,7 +182,8 @@ def _days(args: Namespace) -> Sequence[date]:
 
 
 def _parser() -> ArgumentParser:
-    sources, warehouse, output, days = (ArgumentParser(add_help=False) for _ in range(4))
+    sources, warehouse, output, days, cut_off = (ArgumentParser(add_help=False) for _ in range(5))
+    cut_off.add_argument("--cut-off", type=datetime.fromisoformat, help="in UTC; later rows wait")
     sources.add_argument("--input", required=True, help="folder of the raw tables")
     sources.add_argument("--landed", help="folder of landed feeds to read in place of the raw ones")
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -169,7 +204,7 @@ def _parser() -> ArgumentParser:
     command("report", _report, sources, warehouse, days)
     command("refresh", _refresh, sources, warehouse, days)
 
-    load = command("load", _load, sources, warehouse, days)
+    load = command("load", _load, sources, warehouse, days, cut_off)
     load.add_argument("--pages", choices=[one.value for one in PageSource], default="by-day")
 
     backfill = command("backfill", _backfill, sources, warehouse, days)
@@ -179,8 +214,9 @@ def _parser() -> ArgumentParser:
     restate = command("restate", _restate, sources, warehouse, days)
     restate.add_argument("--since", type=datetime.fromisoformat, required=True, help="in UTC")
 
-    finish = command("finish", _finish, warehouse)
-    finish.add_argument("--months", type=int, nargs="+", default=REPORT_MONTHS)
+    command("finish", _finish, warehouse)
+    command("add-months", _add_months, warehouse).add_argument("months", type=int, nargs="+")
+    command("merge", _merge, sources, warehouse, days, cut_off)
 
     command("register", _register, warehouse).add_argument("--database", default="default")
     command("export", _export, warehouse, output)
@@ -193,6 +229,15 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--replay", action="store_true", help="first deliver the raw tables' rows")
     stream.add_argument("--interval", help="time between batches, such as '10 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, default=DEAL_BUCKETS, help="deal folders per day")
+
+    board = command("dashboard", _dashboard, days)
+    board.add_argument("name", choices=DASHBOARDS)
+    origin = board.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--warehouse", help="folder of the stored tables")
+    origin.add_argument("--input", help="folder of the raw tables")
+    board.add_argument("--landed", help="folder of landed feeds to read in place of the raw ones")
+    board.add_argument("--output", help="new folder to write the rows to")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")

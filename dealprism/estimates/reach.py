@@ -10,9 +10,10 @@ from dealprism.functions.dates import month_start
 from dealprism.operators.rowsets import where_filled
 from dealprism.plans.deals import deal_taxonomy
 from dealprism.plans.traffic import campaign_impressions, human_impressions
+from dealprism.sources.layouts import Layout, by_month
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import BINARY, DATE, STRING, schema_of
-from dealprism.sources.table import MonthlyTable, Table
+from dealprism.sources.table import Table
 
 # 2^14 registers take at most 16 KB and give a standard error of about 0.8%.
 REGISTER_BITS = 14
@@ -38,7 +39,7 @@ def campaign_reach(sources: Sources) -> DataFrame:
 def summary_table(spark: SparkSession, path: str) -> Table:
     """Return the table of daily summaries. They are small, so a month makes a partition."""
     schema = schema_of(log_date=DATE, txnmy_pds_v3_name=STRING, views=BINARY)
-    return MonthlyTable(spark, path, schema, "log_date")
+    return Table(spark, path, schema, Layout(by_month("log_date")))
 
 
 def daily_summaries(sources: Sources) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealprism.plans.traffic import campaign_impressions
+from dealprism.sources.layouts import Layout, by_month
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import BIGINT, CLICKS, DATE, WIDGETS, schema_of
-from dealprism.sources.table import MonthlyTable
+from dealprism.sources.table import Table
 
 
 class ViewSample:
@@ -17,7 +18,7 @@ class ViewSample:
 
     def __init__(self, spark: SparkSession, path: str, one_in: int = 10):
         schema = schema_of(page_view_id=BIGINT, event_date=DATE)
-        self.view_ids = MonthlyTable(spark, path, schema, "event_date")
+        self.view_ids = Table(spark, path, schema, Layout(by_month("event_date")))
         self.one_in = one_in
 
     def draw(self, sources: Sources) -> None:

@@ -6,10 +6,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A stream's watermark starts at 1970 and would ignore earlier rows, so event times run exactly
-# 2000 years ahead. Progress reports show a watermark of 2015 as 4015.
-_EVENT_TIME_LEAD_DAYS = 730_485
-
 
 def day_range(first_day: date, last_day: date) -> tuple[date, ...]:
     """Return every day from the first to the last, both included."""
@@ -53,20 +49,6 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def to_event_time(moment: Column) -> Column:
-    """Turn a wall time into an instant for watermarks, whatever the session's time zone."""
-    return F.timestamp_seconds((moment - _event_time_zero()).cast("decimal(18,6)"))
-
-
-def from_event_time(instant: Column) -> Column:
-    """Undo `to_event_time`."""
-    return _event_time_zero() + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-
-
 def days_until_loaded(day: str) -> Column:
     """Count the calendar days from a row's own day to its arrival in the warehouse."""
     return F.datediff(F.col("loaded_at").cast("date"), day)
-
-
-def _event_time_zero() -> Column:
-    return wall_time(datetime(1970, 1, 1)) - F.make_dt_interval(F.lit(_EVENT_TIME_LEAD_DAYS))

@@ -8,20 +8,23 @@ from dealprism.functions.measures import first_that_applies, sum_money
 from dealprism.plans.columns import REPORT_SCHEMA
 from dealprism.scratch import staged
 from dealprism.sources.formats import CSV
+from dealprism.sources.layouts import Layout, by_month, by_plausible_day
 from dealprism.sources.schemas import BIGINT, DATE, STRING, schema_of
-from dealprism.sources.table import MonthlyTable, Table
+from dealprism.sources.table import Table
 
 _WIDGET_FIELDS = dict(log_date=DATE, page_id=BIGINT, content_name=STRING, content_type=STRING)
 _RAW_FIELDS = {f"raw_{name}": STRING for name in _WIDGET_FIELDS}
+_BY_MONTH = Layout(by_month("log_date"))
 
 
 class WidgetLog:
     """The imported widget log: typed `records` by day, and a `quarantine` by month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.records = Table(spark, f"{folder}/widget_log", schema_of(**_WIDGET_FIELDS), "log_date")
+        by_day = Layout(by_plausible_day("log_date"))
+        self.records = Table(spark, f"{folder}/widget_log", schema_of(**_WIDGET_FIELDS), by_day)
         rejected = schema_of(**_WIDGET_FIELDS, status=STRING, **_RAW_FIELDS, raw_record=STRING)
-        self.quarantine = MonthlyTable(spark, f"{folder}/quarantine", rejected, "log_date")
+        self.quarantine = Table(spark, f"{folder}/quarantine", rejected, _BY_MONTH)
 
     def read(self) -> DataFrame:
         """Return every imported record with its `status`."""
@@ -68,7 +71,7 @@ def import_widget_log(spark: SparkSession, export_dir: str, output_dir: str) ->
 
 def report_extract(spark: SparkSession, extract_dir: str) -> Table:
     """Return the published report: one folder of comma-separated files per calendar month."""
-    return MonthlyTable(spark, extract_dir, REPORT_SCHEMA, "log_date", CSV)
+    return Table(spark, extract_dir, REPORT_SCHEMA, _BY_MONTH, CSV)
 
 
 def export_report(report: DataFrame, extract_dir: str) -> DataFrame:

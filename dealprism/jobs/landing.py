@@ -1,11 +1,10 @@
 """Land the dated feeds as day-partitioned tables, so that later jobs read only their own days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealprism.functions.dates import on_days
 from dealprism.operators.rowsets import union_all
-from dealprism.rules import CALENDAR_DAYS
+from dealprism.sources.layouts import plausible_day
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     DATE,
@@ -39,7 +38,7 @@ def land_feeds(sources: Sources, landing_dir: str) -> DataFrame:
     """
     # Opening every feed first makes a bad schema fail the job before anything is written.
     feeds = {
-        feed: sources.table(feed).withColumn(PARTITION_DAY, _partition_day(day_column))
+        feed: sources.table(feed).withColumn(PARTITION_DAY, plausible_day(day_column))
         for feed, day_column in DAY_COLUMNS.items()
     }
     counted = []
@@ -58,10 +57,6 @@ def land_feeds(sources: Sources, landing_dir: str) -> DataFrame:
     )
 
 
-def _partition_day(day_column: str) -> Column:
-    return F.when(on_days(day_column, CALENDAR_DAYS), F.col(day_column))
-
-
 def _tagged(rows: DataFrame, feed: str, stored: bool) -> DataFrame:
     return rows.select(
         F.lit(feed).alias("source_name"), PARTITION_DAY, F.lit(stored).alias("stored")

@@ -5,16 +5,19 @@ returns what ends up stored.
 """
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealprism.functions.dates import day_range
-from dealprism.jobs import delimited, landing, loads, reporting, restatement
+from dealprism.jobs import cleaning, delimited, landing, loads, reporting, restatement, routine
 from dealprism.jobs.warehouse import Warehouse
+from dealprism.operators.rowsets import union_all
 from dealprism.plans import report
 from dealprism.plans.rollup import impression_rollup, taxonomy_rollup, with_taxonomy
 from dealprism.rules import FIRST_RECENT_EXTRACT_DAY, LAST_REPORT_DAY, REPORT_DAYS, REPORT_MONTHS
-from dealprism.scratch import scratch_path
+from dealprism.scratch import materialize, scratch_path
 from dealprism.sources.raw import PageSource, Sources
 
 # The last week of the reporting period and the two weeks that follow it.
@@ -23,6 +26,9 @@ REFRESHED_DAYS = day_range(date(2015, 7, 25), date(2015, 8, 14))
 # When the reporting period closed; rows that arrived from then on are late.
 PERIOD_CLOSED_AT = datetime(2015, 8, 1)
 
+# When the routine first loads the warehouse, with a month of the period still to come.
+FIRST_LOAD_AT = datetime(2015, 7, 1)
+
 
 def deal_exposure_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report each deal's daily results inside each campaign against the rest of its traffic."""
@@ -32,7 +38,7 @@ def deal_exposure_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def impression_details(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store every deal shown to a person, with its page, campaign, same-day order and money."""
     details = Warehouse.temporary(spark).details
-    loads.append_details(Sources.from_folder(spark, input_dir), details, REPORT_DAYS)
+    loads.load_details(Sources.from_folder(spark, input_dir), details, REPORT_DAYS)
     return details.read()
 
 
@@ -72,13 +78,14 @@ def rollup_backfill(spark: SparkSession, input_dir: str) -> DataFrame:
 def drop_search_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delete the search rows that claim a campaign from the stored rollup."""
     warehouse = _warehouse_with_rollup(Sources.from_folder(spark, input_dir))
-    reporting.delete_search_anomalies(warehouse)
+    cleaning.delete_search_anomalies(warehouse.rollup)
     return warehouse.rollup.read()
 
 
 def exposed_deals_build(spark: SparkSession, input_dir: str) -> DataFrame:
     """Turn the stored rollup into the table of deal-days that had campaign exposure."""
-    warehouse = _warehouse_with_rollup(Sources.from_folder(spark, input_dir))
+    warehouse = Warehouse.temporary(spark)
+    loads.append_days(Sources.from_folder(spark, input_dir), warehouse, REPORT_DAYS)
     reporting.build_exposed_deals(warehouse)
     return warehouse.exposed.read()
 
@@ -86,8 +93,8 @@ def exposed_deals_build(spark: SparkSession, input_dir: str) -> DataFrame:
 def label_no_campaign(spark: SparkSession, input_dir: str) -> DataFrame:
     """Copy the rollup of all days and label the copy's null campaigns in the reported months."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.rollup.overwrite(taxonomy_rollup(Sources.from_folder(spark, input_dir)))
-    reporting.copy_rollup_for_labelling(warehouse)
+    warehouse.history.overwrite(taxonomy_rollup(Sources.from_folder(spark, input_dir)))
+    reporting.copy_rollup_for_labelling(warehouse.history, warehouse)
     reporting.label_missing_campaigns(warehouse)
     return warehouse.labelled.read()
 
@@ -143,6 +150,23 @@ def late_rows_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
     return restatement.restate_rollup(sources, warehouse.rollup, REPORT_DAYS, PERIOD_CLOSED_AT)
 
 
+def warehouse_lifecycle(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load twice, finish and merge later rows, and total the stored tables after each run."""
+    sources, folder = Sources.from_folder(spark, input_dir), scratch_path(spark, "warehouse")
+    runs = [
+        partial(routine.load, sources, folder, FIRST_LOAD_AT),
+        partial(routine.load, sources, folder, PERIOD_CLOSED_AT),
+        partial(routine.finish, spark, folder),
+        partial(routine.merge, sources, folder, None),
+    ]
+    totals = []
+    for number, run in enumerate(runs, start=1):
+        run()
+        stored = routine.stored_totals(Warehouse(spark, folder))
+        totals.append(materialize(stored.select(F.lit(number).alias("run_number"), "*")))
+    return union_all(totals)
+
+
 def source_landing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Land the five dated feeds by day and return the load manifest."""
     return landing.land_feeds(Sources.from_folder(spark, input_dir), scratch_path(spark, "landing"))

@@ -2,6 +2,8 @@
 
 from dealprism.plans.sql import (
     AMOUNT_INITIALS,
+    EXPOSED_DEALS,
+    IMPRESSION_DETAILS,
     IN_OUT_SPLIT,
     IS_NO_SEARCH_ANOMALY,
     REPORT,
@@ -60,13 +62,41 @@ SELECT * FROM ({REPORT_OF_ALL_DAYS})
 WHERE log_date BETWEEN DATE '2014-09-01' AND DATE '2015-08-14'
 """
 
-_FEEDS_AT_PERIOD_CLOSE = ", ".join(
-    f"{table} AS (SELECT * FROM main.{table} WHERE loaded_at < TIMESTAMP '2015-08-01')"
-    for table in (*DAY_COLUMNS, ORDER_MASTER)
+
+def _as_of(day: str, statement: str) -> str:
+    """Apply a statement to the rows that had arrived when a day began."""
+    feeds = ", ".join(
+        f"{table} AS (SELECT * FROM main.{table} WHERE loaded_at < TIMESTAMP '{day}')"
+        for table in (*DAY_COLUMNS, ORDER_MASTER)
+    )
+    return f"WITH {feeds} {statement}"
+
+
+_LOADED = [("details", IMPRESSION_DETAILS, "gross_bookings"), ("rollup", TAXONOMY_ROLLUP, "gb")]
+_FINISHED = [
+    ("rollup", ROLLUP_WITHOUT_SEARCH_ANOMALIES, "gb"),
+    ("exposed", EXPOSED_DEALS, "gb"),
+    ("report", REPORT, "in_campaign_gb"),
+]
+_RUNS = {
+    1: ("2015-07-01", _LOADED),
+    2: ("2015-08-01", _LOADED),
+    3: ("2015-08-01", _FINISHED),
+    4: ("infinity", _FINISHED),
+}
+
+TOTALS_AFTER_EACH_RUN = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS run_number, '{name}' AS table_name, log_date,
+           count(*) AS row_count, coalesce(sum({amount}), 0) AS gb
+    FROM ({_as_of(cut_off, statement)}) GROUP BY log_date
+    """
+    for number, (cut_off, tables) in _RUNS.items()
+    for name, statement, amount in tables
 )
 
 RESTATED_ROLLUP_ROWS = f"""
-WITH was AS (WITH {_FEEDS_AT_PERIOD_CLOSE} {TAXONOMY_ROLLUP}),
+WITH was AS ({_as_of("2015-08-01", TAXONOMY_ROLLUP)}),
      now AS ({TAXONOMY_ROLLUP} EXCEPT SELECT * FROM was)
 SELECT now.*,
        if(was.log_date IS NULL, 'insert', 'update') AS change,

@@ -7,26 +7,29 @@ from pyspark.sql.types import StructType
 
 from dealprism.plans import columns
 from dealprism.scratch import scratch_path
-from dealprism.sources.table import MonthlyTable, Table
+from dealprism.sources.layouts import Layout, by_day, by_month, by_plausible_day
+from dealprism.sources.table import Table
 
 
 class Warehouse:
     """The report and the tables that lead to it, partitioned by the day or month of `log_date`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
         self.tables: dict[str, Table] = {}
 
-        def table(name: str, schema: StructType, kind: type[Table] = Table) -> Table:
-            self.tables[name] = kind(spark, f"{folder}/{name}", schema, "log_date")
+        def table(name: str, schema: StructType, level=by_day) -> Table:
+            self.tables[name] = Table(spark, f"{folder}/{name}", schema, Layout(level("log_date")))
             return self.tables[name]
 
         self.details = table("impression_details", columns.DETAILS_SCHEMA)
         self.rollup = table("deal_rollup", columns.ROLLUP_SCHEMA)
         self.exposed = table("exposed_deals", columns.LABELLED_SCHEMA)
         self.report = table("exposure_report", columns.REPORT_SCHEMA)
-        # Only labelling and counting as separate steps use these, and they go by calendar month.
-        self.labelled = table("labelled_rollup", columns.LABELLED_SCHEMA, MonthlyTable)
-        self.counts = table("campaign_counts", columns.CAMPAIGN_COUNTS_SCHEMA, MonthlyTable)
+        # Only labelling and counting as separate steps use these. They hold wrong clocks' days too.
+        self.history = table("rollup_of_all_days", columns.ROLLUP_SCHEMA, by_plausible_day)
+        self.labelled = table("labelled_rollup", columns.LABELLED_SCHEMA, by_month)
+        self.counts = table("campaign_counts", columns.CAMPAIGN_COUNTS_SCHEMA, by_month)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:

@@ -79,6 +79,13 @@ def rows_not_in(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return join_nulls_equal(incoming, stored, incoming.columns, "left_anti")
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """List the rows that two tables do not hold equally often, nulls being equal."""
+    signed = union_all([one.withColumn("_sign", F.lit(1)), other.withColumn("_sign", F.lit(-1))])
+    balances = signed.groupBy(*one.columns).agg(F.sum("_sign").alias("_balance"))
+    return balances.where(F.col("_balance") != 0).drop("_balance")
+
+
 def merge_rows(stored: DataFrame, incoming: DataFrame, keys: DataFrame) -> DataFrame:
     """Add incoming rows in place of all stored rows that agree with a row of `keys`."""
     return join_nulls_equal(stored, keys, keys.columns, "left_anti").unionByName(incoming)

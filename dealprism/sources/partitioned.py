@@ -2,29 +2,23 @@
 
 import logging
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import suppress
-from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dealprism import files
-from dealprism.functions.dates import on_days
-from dealprism.operators.rowsets import literal_rows
+from dealprism.operators.rowsets import differing_rows, literal_rows
 from dealprism.session import runs_on_one_machine, session_settings
 from dealprism.sources.formats import PARQUET, FileFormat
+from dealprism.sources.layouts import Layout, Partition, by_day
 from dealprism.sources.schemas import SchemaMismatchError, require_columns
 
 logger = logging.getLogger(__name__)
 
-Partition = date | None
-
-# How Spark names the folder of the null partition.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 # Readers skip folders whose names begin with an underscore.
 _REWRITE_PREFIX = "_rewrite-"
 
@@ -36,7 +30,7 @@ _LOCAL_READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold"
 
 
 class PartitionedFolder:
-    """A plain folder, partitioned by day, with a declared schema and one writer at a time.
+    """A plain folder with a declared schema, a layout or day column, and one writer at a time.
 
     Every change is an ordinary Spark write that touches only the partitions it concerns. Spark
     replaces a partition by deleting and then renaming, which a stop could cut in half. So before
@@ -49,29 +43,22 @@ class PartitionedFolder:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        day_column: str,
+        layout: Layout | str,
         file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.day_column = day_column
+        self.layout = Layout(by_day(layout)) if isinstance(layout, str) else layout
         self.file_format = file_format
-        self._own_folder: files.OwnFolder | None = None
-
-    @property
-    def partition_by(self) -> str:
-        """The column that the partition folders are named after."""
-        return self.day_column
 
     def partitions(self) -> set[Partition]:
         """Return the stored partitions, without reading rows."""
         return self._partition_folders().union(*self._unfinished_rewrites().values())
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """Return the partitions that some rows belong to, which the calendar keeps few."""
-        partitions = self._with_partition(rows).select(self.partition_by).distinct()
-        return {row[0] for row in partitions.collect()}
+        """Return the partitions that some rows belong to."""
+        return self.layout.partitions_of(rows)
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Read all partitions or the given ones. A table that was never written is empty."""
@@ -79,8 +66,7 @@ class PartitionedFolder:
         wanted = folders.union(*unfinished.values()) if partitions is None else set(partitions)
         rows = self._read_folders((wanted & folders).difference(*unfinished.values()))
         for rewrite, replaced in unfinished.items():
-            staged = self._with_partition(self._staged_rows(rewrite))
-            rows = rows.union(self._declared_columns(staged.where(self._is_in(wanted & replaced))))
+            rows = rows.union(self._within(self._staged_rows(rewrite), wanted & replaced))
         return rows
 
     def insert(self, rows: DataFrame) -> None:
@@ -91,11 +77,29 @@ class PartitionedFolder:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
-        self._rewrite(self._fit(rows), self.partitions())
+        self._rewrite(self._fit(rows), self.partitions(), self._all_partitions)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make some partitions hold exactly these rows; one that gets none ends up empty."""
-        self._rewrite(self._fit(rows, partitions), self.partitions() & set(partitions))
+        stored = self.partitions() & set(partitions)
+        self._rewrite(self._fit(rows, partitions), stored, self._all_partitions)
+
+    def replace_changed(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Do what `replace` does, but leave the files of a partition whose rows stay the same."""
+        stored = self.partitions() & set(partitions)
+        self._rewrite(self._fit(rows, partitions), stored, self._changed_partitions)
+
+    def rebuild(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        """Do what `replace` does in a single write, for rows that are computed from other tables.
+
+        Nothing is staged, so after a stop the partitions are whole again only once it is rerun.
+        """
+        self._finish_rewrites()
+        rows = self._fit(rows, partitions)
+        if stored := self.partitions() & set(partitions):
+            self._write_over(rows, stored)
+        else:
+            self._write(rows, "append")
 
     def register(self, name: str) -> None:
         """Let SQL users query the table by name, with its current partitions and statistics."""
@@ -109,12 +113,10 @@ class PartitionedFolder:
         self.spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS", {"name": name})
 
     def drop_if_created_here(self) -> bool:
-        """Drop the table if this object created it, and tell whether it did."""
-        if self._own_folder is None:
-            return False
-        self._own_folder.remove()
-        self._own_folder = None
-        return True
+        """Drop the table if this application created its folder; tell whether it is gone now."""
+        if folder := files.OwnFolder.made_at(self.path):
+            folder.remove()
+        return not self.partitions()
 
     def _fit(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Refuse columns that do not fit, and fail the write on a row outside `partitions`."""
@@ -123,30 +125,20 @@ class PartitionedFolder:
             raise SchemaMismatchError(f"{self.path} has no columns {unknown}")
         if partitions is not None:
             stray = F.raise_error(f"a row lies outside the partitions named for {self.path}")
-            checked = F.when(self._is_in(partitions), F.col(self.day_column)).otherwise(stray)
-            rows = self._with_partition(rows).withColumn(self.day_column, checked)
+            column = self.layout.columns[0]
+            checked = F.when(self.layout.holds(partitions), F.col(column)).otherwise(stray)
+            rows = self.layout.with_values(rows).withColumn(column, checked)
         return self._declared_columns(rows)
 
     def _declared_columns(self, rows: DataFrame) -> DataFrame:
         return rows if rows.columns == self.schema.names else rows.select(*self.schema.names)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _is_in(self, partitions: Collection[Partition]) -> Column:
-        dated = on_days(self.partition_by, set(partitions) - {None})
-        return dated | F.isnull(self.partition_by) if None in partitions else dated
-
-    def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_by}={partition or _NULL_PARTITION}"
-
-    def _parse_folder_names(self, names: list[str]) -> set[Partition]:
-        prefix = f"{self.partition_by}="
-        values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in values}
+    def _within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        inside = self.layout.with_values(rows).where(self.layout.holds(partitions))
+        return self._declared_columns(inside)
 
     def _partition_folders(self) -> set[Partition]:
-        return self._parse_folder_names(files.list_names(self.spark, self.path))
+        return self.layout.parse(files.list_names(self.spark, self.path, len(self.layout.levels)))
 
     def _read_folders(self, partitions: set[Partition]) -> DataFrame:
         if not partitions:
@@ -154,7 +146,7 @@ class PartitionedFolder:
         settings = _LOCAL_READ_SETTINGS if runs_on_one_machine(self.spark) else {}
         with session_settings(self.spark, settings):
             rows = self.spark.read.load(
-                sorted(f"{self.path}/{self._folder_name(value)}" for value in partitions),
+                sorted(f"{self.path}/{self.layout.folder(value)}" for value in partitions),
                 format=self.file_format.name,
                 schema=self.schema,
                 basePath=self.path,
@@ -165,20 +157,40 @@ class PartitionedFolder:
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write few, well-sized files per partition; rebalancing splits a partition that is hot."""
         with suppress(FileExistsError):
-            self._own_folder = files.OwnFolder(self.spark, self.path)
+            files.OwnFolder(self.spark, self.path)
         options = {
             **self.file_format.write_options,
             "partitionOverwriteMode": "dynamic",
             # With the default id, an append would also commit what a killed append left behind.
             "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
         }
+        names = self.layout.names
+        balanced = self.layout.with_values(rows).hint("rebalance", *names)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            self._with_partition(rows).hint("rebalance", self.partition_by).write.save(
-                self.path, self.file_format.name, mode, self.partition_by, **options
+            balanced.write.save(self.path, self.file_format.name, mode, names, **options)
+
+    def _write_over(self, rows: DataFrame, replaced: set[Partition]) -> None:
+        """Spark skips a partition that gets no rows. It is known by its old files, and emptied."""
+        depth = len(self.layout.levels) + 1
+        old_files = set(files.list_names(self.spark, self.path, depth))
+        self._write(rows, "overwrite")
+        left = old_files.intersection(files.list_names(self.spark, self.path, depth))
+        for emptied in replaced & self.layout.parse(file.rpartition("/")[0] for file in left):
+            literal_rows(self.spark, [], self.schema).drop(*self.layout.names).write.save(
+                f"{self.path}/{self.layout.folder(emptied)}",
+                self.file_format.name,
+                "overwrite",
+                **self.file_format.write_options,
             )
 
-    def _rewrite(self, rows: DataFrame, replaced: set[Partition]) -> None:
-        if not replaced:
+    def _rewrite(
+        self,
+        rows: DataFrame,
+        stored: set[Partition],
+        choose: Callable[[DataFrame, set[Partition]], set[Partition]],
+    ) -> None:
+        """Stage rows that supersede some stored partitions, and write those that `choose` picks."""
+        if not stored:
             self.insert(rows)
             return
         self._finish_rewrites()
@@ -188,23 +200,21 @@ class PartitionedFolder:
         except Exception:
             rewrite.remove()
             raise
-        filled = self.partitions_of(self._staged_rows(rewrite.path))
-        names = [self._folder_name(partition) for partition in replaced | filled]
-        files.write_lines(self.spark, f"{rewrite.path}/staged", names)
-        self._apply(rewrite.path, emptied=replaced - filled)
+        if replaced := choose(self._staged_rows(rewrite.path), stored):
+            folders = list(map(self.layout.folder, replaced))
+            files.write_lines(self.spark, f"{rewrite.path}/staged", folders)
+            self._apply(rewrite.path, replaced)
         rewrite.remove()
-        logger.info("rewrote %d partitions of %s", len(names), self.path)
+        logger.info("rewrote %d partitions of %s", len(replaced), self.path)
 
-    def _apply(self, rewrite: str, emptied: set[Partition]) -> None:
-        rows = self._staged_rows(rewrite)
-        self._write(rows, "overwrite")
-        for partition in emptied:
-            rows.drop(self.partition_by).limit(0).write.save(
-                f"{self.path}/{self._folder_name(partition)}",
-                self.file_format.name,
-                "overwrite",
-                **self.file_format.write_options,
-            )
+    def _all_partitions(self, rows: DataFrame, stored: set[Partition]) -> set[Partition]:
+        return stored | self.partitions_of(rows)
+
+    def _changed_partitions(self, rows: DataFrame, stored: set[Partition]) -> set[Partition]:
+        return self.partitions_of(differing_rows(rows, self.read(stored)))
+
+    def _apply(self, rewrite: str, replaced: set[Partition]) -> None:
+        self._write_over(self._within(self._staged_rows(rewrite), replaced), replaced)
         files.rename(self.spark, f"{rewrite}/staged", f"{rewrite}/applied")
 
     def _staged_rows(self, rewrite: str) -> DataFrame:
@@ -215,7 +225,7 @@ class PartitionedFolder:
         names = files.list_names(self.spark, self.path)
         rewrites = (f"{self.path}/{name}" for name in names if name.startswith(_REWRITE_PREFIX))
         return {
-            rewrite: self._parse_folder_names(files.read_lines(self.spark, f"{rewrite}/staged"))
+            rewrite: self.layout.parse(files.read_lines(self.spark, f"{rewrite}/staged"))
             for rewrite in rewrites
             if "staged" in files.list_names(self.spark, rewrite)
         }
@@ -223,4 +233,4 @@ class PartitionedFolder:
     def _finish_rewrites(self) -> None:
         for rewrite, replaced in self._unfinished_rewrites().items():
             logger.warning("completing the interrupted rewrite %s", rewrite)
-            self._apply(rewrite, emptied=replaced - self.partitions_of(self._staged_rows(rewrite)))
+            self._apply(rewrite, replaced)

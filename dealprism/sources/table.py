@@ -4,9 +4,9 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from dealprism.functions.dates import month_start
 from dealprism.operators import rowsets
-from dealprism.sources.partitioned import Partition, PartitionedFolder
+from dealprism.sources.layouts import Partition
+from dealprism.sources.partitioned import PartitionedFolder
 
 
 class Table(PartitionedFolder):
@@ -15,32 +15,27 @@ class Table(PartitionedFolder):
     Each reads the partitions that it touches, transforms their rows, and replaces them.
     """
 
-    def append(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition] | None = None,
-        deduplicate: bool = True,
-    ) -> None:
-        """Add the rows that are not stored yet, leaving stored files untouched.
+    def append(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+        """Add the rows that are not stored yet, once each, leaving stored files untouched.
 
-        Naming the rows' `partitions` spares reading the others. Turning off `deduplicate` spares
-        a shuffle if the rows are known to differ from each other.
+        Only the rows' own `partitions` are searched. Unless they are named, the rows are read
+        twice and should be staged.
         """
         rows = self._fit(rows, partitions)
-        incoming = rows.distinct() if deduplicate else rows
-        self.insert(rowsets.rows_not_in(incoming, self.read(partitions)))
+        stored = self.read(self.partitions_of(rows) if partitions is None else partitions)
+        self.insert(rowsets.rows_not_in(rows.distinct(), stored))
 
     def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
         """Store rows in place of all stored rows that agree with a row of `keys` in its columns.
 
-        The keys include the day column. They are read twice, so they should be staged.
+        The keys include the layout's columns. They are read twice, so they should be staged.
         """
         if touched := self.partitions_of(keys):
             self.replace(rowsets.merge_rows(self.read(touched), self._fit(rows), keys), touched)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Store staged rows in place of the stored rows with the same key and day."""
-        self.replace_keys(rows, rows.select(*dict.fromkeys([*key, self.day_column])))
+        """Store staged rows in place of the stored rows with the same key and partition."""
+        self.replace_keys(rows, rows.select(*dict.fromkeys([*key, *self.layout.columns])))
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which a condition is true."""
@@ -69,17 +64,3 @@ class Table(PartitionedFolder):
 
     def _partitions_where(self, condition: Column) -> set[Partition]:
         return self.partitions_of(self.read().where(condition))
-
-
-class MonthlyTable(Table):
-    """A table with one partition per calendar month, for rows that are few or change by month.
-
-    A partition is known by its month's first day. That is not one of the table's columns.
-    """
-
-    @property
-    def partition_by(self) -> str:
-        return "month_start"
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", month_start(self.day_column))

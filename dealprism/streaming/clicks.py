@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealprism.functions.dates import days_until_loaded, from_event_time, month_start, to_event_time
+from dealprism.functions.dates import days_until_loaded
 from dealprism.plans.traffic import human_clicks
 from dealprism.rules import BOT_FLAG, HUMAN_FLAG
+from dealprism.sources.layouts import Layout, by_month, by_plausible_day
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     BIGINT,
@@ -17,21 +18,15 @@ from dealprism.sources.schemas import (
     WALL_TIME,
     schema_of,
 )
-from dealprism.sources.table import MonthlyTable
+from dealprism.sources.table import Table
 from dealprism.streaming.job import StreamingJob
 
-# Files reach the inbox in the order of their rows' `loaded_at`, give or take this many days.
-ARRIVAL_DISORDER_DAYS = 1
-
 # A click is timely if it arrives on its own day or up to this many days later.
 TIMELY_DAYS = 7
 
 # The monitor calls a click late once it arrives this many days after its own.
 LATE_DAYS = 2
 
-# The monitor's state grows by only eight windows a day, so it can keep them open for very long.
-OPEN_WINDOW_DAYS = 730
-
 _VIEW_SCHEMA = schema_of(event_date=DATE, page_view_id=BIGINT, page_campaign=STRING)
 _MONITOR_COUNTS = ["click_rows", "bot_rows", "unflagged_rows", "campaign_rows", "late_rows"]
 
@@ -39,39 +34,29 @@ _MONITOR_COUNTS = ["click_rows", "bot_rows", "unflagged_rows", "campaign_rows",
 class CampaignViews(StreamingJob):
     """Appends each timely view by a person once per campaign, and sets untimely clicks aside.
 
-    A view is remembered only for as long as a timely repeat of it can still come. Clicks from wrong
-    clocks are untimely, so they cannot move the watermark.
+    A batch is compared with the stored days that it touches, so files may come in any order.
     """
 
     feeds = (CLICKS,)
 
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
-        self.views_dir = f"{output_dir}/campaign_views"
+        by_day = Layout(by_plausible_day("event_date"))
+        self.views = Table(self.spark, f"{output_dir}/campaign_views", _VIEW_SCHEMA, by_day)
         self.untimely_dir = f"{output_dir}/untimely_clicks"
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         clicks = human_clicks(streams.clicks)
         is_timely = days_until_loaded("event_date").between(0, TIMELY_DAYS)
-        # A row exactly on the watermark is ignored, hence one more day.
-        memory = f"{TIMELY_DAYS + ARRIVAL_DISORDER_DAYS + 1} days"
-        new_views = (
-            clicks.where(is_timely)
-            .select(*_VIEW_SCHEMA.names)
-            .withColumn("day", to_event_time(F.col("event_date").cast(WALL_TIME)))
-            .withWatermark("day", memory)
-            .dropDuplicates()
-            .select(*_VIEW_SCHEMA.names, month_start("event_date"))
-        )
-        views = new_views.writeStream.format("parquet").partitionBy("month_start")
+        views = clicks.where(is_timely).select(*_VIEW_SCHEMA.names)
         untimely = clicks.where(~is_timely).writeStream.format("parquet")
         return {
-            "views": views.option("path", self.views_dir),
+            "views": self.each_batch(views, self.views.append),
             "untimely": untimely.option("path", self.untimely_dir),
         }
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_VIEW_SCHEMA).parquet(self.views_dir).drop("month_start")
+        return self.views.read()
 
     def untimely_clicks(self) -> DataFrame:
         """Read the clicks by people that were set aside."""
@@ -81,7 +66,8 @@ class CampaignViews(StreamingJob):
 class FeedMonitor(StreamingJob):
     """Counts clicks, bots, campaigns and late rows in overlapping six-hour windows of arrival.
 
-    Open windows are stored too and updated as they fill, so the newest figures are never missing.
+    Windows are stored as they fill and never closed, so no row is too late. The state grows by
+    only eight windows a day.
     """
 
     feeds = (CLICKS,)
@@ -89,15 +75,14 @@ class FeedMonitor(StreamingJob):
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
         schema = schema_of(window_start=WALL_TIME, **dict.fromkeys(_MONITOR_COUNTS, BIGINT))
-        self.windows = MonthlyTable(self.spark, f"{output_dir}/windows", schema, "window_start")
+        monthly = Layout(by_month("window_start"))
+        self.windows = Table(self.spark, f"{output_dir}/windows", schema, monthly)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         flag = F.col("bot_ind")
         is_unflagged = flag.isNull() | ~flag.isin(HUMAN_FLAG, BOT_FLAG)
         windows = (
-            streams.clicks.withColumn("arrived_at", to_event_time(F.col("loaded_at")))
-            .withWatermark("arrived_at", f"{OPEN_WINDOW_DAYS} days")
-            .groupBy(F.window("arrived_at", "6 hours", "3 hours"))
+            streams.clicks.groupBy(F.window("loaded_at", "6 hours", "3 hours"))
             .agg(
                 F.count("*").alias("click_rows"),
                 F.count_if(flag == BOT_FLAG).alias("bot_rows"),
@@ -105,12 +90,12 @@ class FeedMonitor(StreamingJob):
                 F.count("page_campaign").alias("campaign_rows"),
                 F.count_if(days_until_loaded("event_date") >= LATE_DAYS).alias("late_rows"),
             )
-            .select(from_event_time(F.col("window.start")).alias("window_start"), *_MONITOR_COUNTS)
+            .select(F.col("window.start").alias("window_start"), *_MONITOR_COUNTS)
         )
         return {"windows": self.each_batch(windows, self._store).outputMode("update")}
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _store(self, windows: DataFrame, _batch_number: int) -> None:
+    def _store(self, windows: DataFrame) -> None:
         self.windows.upsert(windows, ["window_start"])

@@ -1,8 +1,8 @@
 """Jobs that count impressions exactly, however late their rows come.
 
-Each logs what it has received by day, and recomputes the deal-days that a batch touches. Their
-results ignore repeats in the log, which is why a replayed batch changes nothing and the log never
-has to be searched before it is added to.
+Each logs the distinct impressions that it has received, and recomputes the deal-days that a batch
+touches. Log and result are partitioned by day and by a bucket of the deal, so a late row costs one
+bucket of its day. A replayed batch adds nothing to the log and recomputes the same rows.
 """
 
 from collections.abc import Collection
@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dealprism.jobs.warehouse import Warehouse
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all
-from dealprism.plans.columns import DEAL_DAY
+from dealprism.plans.columns import DEAL_DAY, REPORT_SCHEMA
 from dealprism.plans.deals import deal_links, only_known_deals
 from dealprism.plans.report import report_rows
 from dealprism.plans.traffic import campaign_impressions, deal_slots
 from dealprism.rules import REPORT_DAYS
 from dealprism.scratch import staged
+from dealprism.sources.layouts import Layout, by_day, by_hash, by_plausible_day
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     BIGINT,
@@ -32,22 +32,41 @@ from dealprism.sources.schemas import (
     schema_of,
 )
 from dealprism.sources.table import Table
-from dealprism.streaming.activity import ACTIVITY_SCHEMA, slots_and_orders, with_activity
+from dealprism.streaming.activity import slots_and_orders, with_activity
 from dealprism.streaming.job import StreamingJob
 
+# Every bucket of a day is a file at least, so more of them pay only on large days. Aim at a few
+# hundred megabytes of log for each. The number is fixed once a job has stored rows.
+DEAL_BUCKETS = 2
+
 _COUNT_KEY = dict(log_date=DATE, content_name=STRING, page_campaign=STRING)
 
 
-class DealImpressions(StreamingJob):
+class _DealDayJob(StreamingJob):
+    """A job with a `log` of distinct deal slots, from which it recomputes deal-days."""
+
+    def __init__(self, sources: Sources, output_dir: str, buckets: int):
+        super().__init__(sources, output_dir)
+        self.by_deal = by_hash("content_name", buckets)
+        layout = Layout(by_plausible_day("log_date"), self.by_deal)
+        self.log = Table(self.spark, f"{output_dir}/received", record_schema(WIDGETS), layout)
+
+    def received_on(self, deal_days: DataFrame, days: Collection[date]) -> Sources:
+        """Narrow the sources to some days, with the logged slots of some deal-days as widgets."""
+        logged = self.log.read(self.log.partitions_of(deal_days))
+        slots = join_skewed(logged, deal_days, DEAL_DAY, "left_semi")
+        return self.sources.on_days(days).with_tables({WIDGETS: slots})
+
+
+class DealImpressions(_DealDayJob):
     """Keeps the distinct views by people per day, known deal and campaign current."""
 
     feeds = (WIDGETS,)
 
-    def __init__(self, sources: Sources, output_dir: str):
-        super().__init__(sources, output_dir)
-        self.log = Table(self.spark, f"{output_dir}/received", record_schema(WIDGETS), "log_date")
+    def __init__(self, sources: Sources, output_dir: str, buckets: int = DEAL_BUCKETS):
+        super().__init__(sources, output_dir, buckets)
         schema = schema_of(**_COUNT_KEY, deal_impressions=BIGINT)
-        self.counts = Table(self.spark, f"{output_dir}/deal_impressions", schema, "log_date")
+        self.counts = Table(self.spark, f"{output_dir}/deal_impressions", schema, self.log.layout)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         slots = deal_slots(streams.widgets).drop("loaded_at")
@@ -56,26 +75,35 @@ class DealImpressions(StreamingJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _store(self, slots: DataFrame, _batch_number: int) -> None:
-        self.log.insert(slots)
+    def _store(self, slots: DataFrame) -> None:
+        self.log.append(slots)
         with staged(self.spark, slots.select(*DEAL_DAY).distinct()) as deal_days:
-            days = self.log.partitions_of(deal_days)
-            received = self.sources.on_days(days).with_tables({WIDGETS: self.log.read(days)})
-            impressions = campaign_impressions(_on_deal_days(received, deal_days))
+            impressions = campaign_impressions(self.received_on(deal_days, _days_of(deal_days)))
             counts = impressions.groupBy(*_COUNT_KEY).agg(F.count("*").alias("deal_impressions"))
             self.counts.replace_keys(only_known_deals(counts, self.sources), deal_days)
 
 
-class ReportUpkeep(StreamingJob):
-    """Keeps the stored report equal to the batch report over the rows received so far."""
+class ReportUpkeep(_DealDayJob):
+    """Keeps the stored report equal to the batch report over the rows received so far.
+
+    Orders are few beside impressions and name no deal, so their log is partitioned by day alone.
+    """
 
     feeds = (ORDER_EVENTS, WIDGETS)
 
-    def __init__(self, sources: Sources, output_dir: str, days: Collection[date] = REPORT_DAYS):
-        super().__init__(sources, output_dir)
+    def __init__(
+        self,
+        sources: Sources,
+        output_dir: str,
+        buckets: int = DEAL_BUCKETS,
+        days: Collection[date] = REPORT_DAYS,
+    ):
+        super().__init__(sources, output_dir, buckets)
         self.days = days
-        self.log = Table(self.spark, f"{output_dir}/received", ACTIVITY_SCHEMA, "log_date")
-        self.report = Warehouse(self.spark, output_dir).report
+        visits = record_schema(ORDER_EVENTS)
+        self.order_log = Table(self.spark, f"{output_dir}/received_orders", visits, "event_date")
+        layout = Layout(by_day("log_date"), self.by_deal)
+        self.report = Table(self.spark, f"{output_dir}/exposure_report", REPORT_SCHEMA, layout)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         activity = slots_and_orders(streams.on_days(self.days)).drop("loaded_at")
@@ -84,17 +112,19 @@ class ReportUpkeep(StreamingJob):
     def result(self) -> DataFrame:
         return self.report.read()
 
-    def _store(self, activity: DataFrame, _batch_number: int) -> None:
-        self.log.insert(activity)
+    def _store(self, activity: DataFrame) -> None:
+        batch = with_activity(self.sources, activity)
+        self.log.append(batch.widgets)
+        self.order_log.append(batch.order_events)
         ordered_keys = activity.select("log_date", "deal_key").distinct()
         ordered_deals = ordered_keys.join(deal_links(self.sources), "deal_key")
-        touched = union_all([deal_slots(activity), ordered_deals]).select(*DEAL_DAY).distinct()
+        touched = union_all([batch.widgets, ordered_deals]).select(*DEAL_DAY).distinct()
         with staged(self.spark, touched) as deal_days:
-            days = self.log.partitions_of(deal_days)
-            received = with_activity(self.sources.on_days(days), self.log.read(days))
-            self.report.replace_keys(report_rows(_on_deal_days(received, deal_days)), deal_days)
+            days = _days_of(deal_days)
+            orders = {ORDER_EVENTS: self.order_log.read(days)}
+            received = self.received_on(deal_days, days).with_tables(orders)
+            self.report.replace_keys(report_rows(received), deal_days)
 
 
-def _on_deal_days(sources: Sources, deal_days: DataFrame) -> Sources:
-    slots = join_skewed(sources.widgets, deal_days, DEAL_DAY, "left_semi")
-    return sources.with_tables({WIDGETS: slots})
+def _days_of(deal_days: DataFrame) -> set[date]:
+    return Layout(by_day("log_date")).partitions_of(deal_days)

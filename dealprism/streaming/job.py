@@ -21,15 +21,9 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No output waits for a watermark, so old state can be dropped with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-class OutOfOrderError(RuntimeError):
-    """Files arrived so far out of order that rows fell behind a watermark and were ignored."""
-
-
 class StreamingJob(ABC):
     """Reads its `feeds` from Parquet files in `<inbox>/<feed>`; the other tables stand still.
 
@@ -74,17 +68,13 @@ class StreamingJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        if ignored := sum(map(_rows_behind_watermark, queries)):
-            raise OutOfOrderError(f"{ignored} rows of {inbox_dir} came too far out of order")
 
     def progress_dir(self, sink: str) -> str:
         """Return the checkpoint folder of one of the job's queries."""
         return f"{self.output_dir}/_progress/{sink}"
 
-    def each_batch(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], None]
-    ) -> DataStreamWriter:
-        """Hand every batch and its number to `store`, which may get the same batch twice.
+    def each_batch(self, stream: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
+        """Hand every batch to `store`, which may get the same batch twice.
 
         The batch is staged first. That computes it once, tells Spark its size, and moves the rest
         of the work to the job's own session, where adaptive execution is available.
@@ -92,7 +82,7 @@ class StreamingJob(ABC):
 
         def stage_and_store(batch: DataFrame, batch_number: int) -> None:
             with staged(self.spark, batch) as rows:
-                store(rows, batch_number)
+                store(rows)
             logger.info("stored batch %d in %s", batch_number, self.output_dir)
 
         return stream.writeStream.foreachBatch(stage_and_store)
@@ -108,11 +98,3 @@ class StreamingJob(ABC):
             return _STATE_SETTINGS
         cores = self.spark.sparkContext.defaultParallelism
         return {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
-
-
-def _rows_behind_watermark(query: StreamingQuery) -> int:
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )

@@ -15,20 +15,21 @@ from dealprism.plans.deals import with_deal_names
 from dealprism.plans.orders import BOOKING, amount_sums
 from dealprism.plans.traffic import keyed_by_view
 from dealprism.scratch import staged
+from dealprism.sources.layouts import Layout, by_id_range, by_plausible_day
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
     BIGINT,
     DATE,
     ORDER_EVENTS,
     ORDER_MASTER,
-    SOURCE_SCHEMAS,
     STRING,
     WALL_TIME,
     WIDGETS,
     extended,
+    record_schema,
     schema_of,
 )
-from dealprism.sources.table import MonthlyTable, Table
+from dealprism.sources.table import Table
 from dealprism.streaming.activity import ACTIVITY_SCHEMA, slots_and_orders, with_activity
 from dealprism.streaming.job import StreamingJob
 
@@ -56,7 +57,8 @@ class OrderAttribution(StreamingJob):
         )
         self.log = Table(self.spark, f"{output_dir}/received", log_schema, "arrived_on")
         schema = schema_of(**_ORDERED_DEAL, content_name=STRING)
-        self.attributions = Table(self.spark, f"{output_dir}/attributions", schema, "event_date")
+        by_day = Layout(by_plausible_day("event_date"))
+        self.attributions = Table(self.spark, f"{output_dir}/attributions", schema, by_day)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         activity = slots_and_orders(streams).withColumn("arrived_on", F.col("loaded_at").cast(DATE))
@@ -65,9 +67,9 @@ class OrderAttribution(StreamingJob):
     def result(self) -> DataFrame:
         return self.attributions.read()
 
-    def _store(self, activity: DataFrame, _batch_number: int) -> None:
+    def _store(self, activity: DataFrame) -> None:
         span = [F.min("loaded_at").alias("first_arrival"), F.max("loaded_at").alias("last_arrival")]
-        self.log.insert(activity.groupBy(*ACTIVITY_SCHEMA.names, "arrived_on").agg(*span))
+        self.log.append(activity.groupBy(*ACTIVITY_SCHEMA.names, "arrived_on").agg(*span))
         matches = _matches(with_activity(self.sources, self._spans_near(activity)))
         orders = where_filled(with_activity(self.sources, activity).order_events, _ORDERED_DEAL)
         with staged(self.spark, union_all([matches, orders.select(*_ORDERED_DEAL)])) as outcomes:
@@ -94,55 +96,51 @@ class OrderAttribution(StreamingJob):
 class OrderTotals(StreamingJob):
     """Keeps one row of money per order as its bookings, top-ups and refunds arrive.
 
-    An order's row stays in the month in which the job first saw it. Orders soon stop changing, so
-    a batch rewrites the last months only, where partitions by a hash of the id would all change.
+    The log of distinct bookings and the totals are partitioned by ranges of order ids, and a batch
+    reads and rewrites only the ranges of its own orders. Where ids rise over time those are few.
     """
 
     feeds = (ORDER_MASTER,)
 
     def __init__(self, sources: Sources, output_dir: str):
         super().__init__(sources, output_dir)
-        log_schema = extended(SOURCE_SCHEMAS[ORDER_MASTER], batch=BIGINT)
-        self.log = MonthlyTable(self.spark, f"{output_dir}/received", log_schema, "loaded_at")
+        layout = Layout(by_id_range("order_id"))
+        log_schema = extended(record_schema(ORDER_MASTER), arrived_on=DATE)
+        self.log = Table(self.spark, f"{output_dir}/received", log_schema, layout)
         schema = schema_of(
             order_id=BIGINT,
             bookings=BIGINT,
             **dict.fromkeys(AMOUNTS, MONEY),
             units=BIGINT,
             last_changed_on=DATE,
-            first_seen=DATE,
         )
-        self.totals = MonthlyTable(self.spark, f"{output_dir}/order_totals", schema, "first_seen")
+        self.totals = Table(self.spark, f"{output_dir}/order_totals", schema, layout)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
-        return {"totals": self.each_batch(streams.order_master, self._store)}
+        arrived_on = F.col("loaded_at").cast(DATE).alias("arrived_on")
+        bookings = streams.order_master.select(*BOOKING, arrived_on)
+        return {"totals": self.each_batch(bookings, self._store)}
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("first_seen")
-
-    def _store(self, rows: DataFrame, batch_number: int) -> None:
-        self.log.insert(rows.withColumn("batch", F.lit(batch_number).cast(BIGINT)))
-        # Where ids rise over time, their range lets Parquet skip the older part of the log.
-        lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
-        in_range = F.col("order_id").between(lowest, highest)
-        history = self.log.read().where(in_range).join(rows, "order_id", "left_semi")
+        return self.totals.read()
+
+    def _store(self, bookings: DataFrame) -> None:
+        ranges = self.log.partitions_of(bookings)
+        self.log.append(bookings, ranges)
+        orders = bookings.select("order_id").distinct()
         totals = (
-            history.groupBy(*BOOKING)
-            .agg(
-                F.min("loaded_at").cast(DATE).alias("arrived_on"),
-                F.min(F.struct("batch", "loaded_at")).alias("first_seen"),
-            )
+            join_skewed(self.log.read(ranges), orders, "order_id", "left_semi")
+            .groupBy(*BOOKING)
+            .agg(F.min("arrived_on").alias("arrived_on"))
             .groupBy("order_id")
             .agg(
                 F.count("*").alias("bookings"),
                 *amount_sums(),
                 F.sum("units_sold").alias("units"),
                 F.max("arrived_on").alias("last_changed_on"),
-                F.min("first_seen")["loaded_at"].cast(DATE).alias("first_seen"),
             )
         )
-        with staged(self.spark, totals) as changed:
-            self.totals.upsert(changed, ["order_id"])
+        self.totals.replace_keys(totals, orders)
 
 
 def _matches(spans: Sources) -> DataFrame:

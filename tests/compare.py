@@ -32,9 +32,9 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def stored_files(table: Table, partition: date | str = "*") -> set[Path]:
+def stored_files(table: Table, partition: date | int | str = "*") -> set[Path]:
     """Return a table's data files. Every write names its files anew, so equal means untouched."""
-    return set(Path(table.path).glob(f"{table.partition_by}={partition}/part-*"))
+    return set(Path(table.path).glob(f"{table.layout.names[0]}={partition}/**/part-*"))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

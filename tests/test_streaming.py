@@ -3,6 +3,7 @@
 import os
 import shutil
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pytest
@@ -11,7 +12,6 @@ from dealprism.plans.report import report_rows
 from dealprism.sources.schemas import CLICKS, ORDER_EVENTS, ORDER_MASTER, WIDGETS
 from dealprism.streaming.clicks import CampaignViews, FeedMonitor
 from dealprism.streaming.impressions import DealImpressions, ReportUpkeep
-from dealprism.streaming.job import OutOfOrderError
 from dealprism.streaming.orders import OrderAttribution, OrderTotals
 from tests.compare import assert_rows, assert_same, stored_files
 from tests.tables import DAY, DAY_BEFORE, NOON, ONE_DAY, sources_of, write_rows
@@ -52,6 +52,8 @@ class Feeder:
             query.awaitTermination()
             assert query.recentProgress[0].batchId == last
         assert_same(restarted.result(), self.job.result())
+        if hasattr(self.job, "log"):
+            assert_same(restarted.log.read(), self.job.log.read())
 
 
 @pytest.fixture
@@ -89,21 +91,32 @@ def test_windows_fill_across_batches_and_a_change_of_clocks(feeder_of):
     feeder.assert_replay_changes_nothing()
 
 
-def deliver_a_month_out_of_order(feeder):
-    for _ in range(2):
-        feeder.deliver({CLICKS: [(1, DAY, None, 0)]})
-    month_ago = NOON - timedelta(days=30)
-    return feeder.run({CLICKS: [(2, month_ago.date(), None, 0, month_ago)]}, files_per_batch=1)
-
-
-def test_the_monitor_counts_files_that_come_out_of_order(feeder_of):
-    windows = deliver_a_month_out_of_order(feeder_of(FeedMonitor))
-    assert_rows(windows.select("click_rows"), [(1,), (1,), (2,), (2,)])
+@pytest.mark.parametrize(
+    "order, files_per_batch", [((0, 1, 2), None), ((0, 1, 2), 1), ((2, 1, 0), 1), ((2, 0, 1), 2)]
+)
+@pytest.mark.parametrize("job_type", [CampaignViews, FeedMonitor])
+def test_no_click_is_lost_in_any_order_of_files(feeder_of, job_type, order, files_per_batch):
+    moments = [datetime(1969, 7, 1, 12), NOON, datetime(2037, 1, 1, 12)]
+    *first, last = ({CLICKS: [(n, moments[n].date(), None, 0, moments[n])] * 2} for n in order)
+    feeder = feeder_of(job_type)
+    for delivery in first:
+        feeder.deliver(delivery)
+    expected = {
+        CampaignViews: [(moment.date(), n, None) for n, moment in enumerate(moments)],
+        FeedMonitor: [(at - timedelta(hours=h), 2, 0, 0, 0, 0) for at in moments for h in (0, 3)],
+    }
+    assert_rows(feeder.run(last, files_per_batch), expected[job_type])
 
 
-def test_views_far_out_of_order_do_not_go_unnoticed(feeder_of):
-    with pytest.raises(OutOfOrderError):
-        deliver_a_month_out_of_order(feeder_of(CampaignViews))
+@pytest.mark.parametrize("job_type, name", [(DealImpressions, "counts"), (ReportUpkeep, "report")])
+def test_one_row_rewrites_one_bucket_and_wrong_clocks_share_a_folder(feeder_of, job_type, name):
+    feeder = feeder_of(partial(job_type, buckets=16))
+    wrong_clocks = [(date(year, 1, 1), 1, "d1", "deal") for year in (1970, 1999, 2037)]
+    feeder.run({WIDGETS: [*ONE_DAY[WIDGETS], *wrong_clocks]})
+    before = stored_files(getattr(feeder.job, name))
+    feeder.run({WIDGETS: [(DAY, 2, "d3", "deal")]})
+    assert len(before) > len(before - stored_files(getattr(feeder.job, name))) == 1
+    assert {day for day, _ in feeder.job.log.partitions()} <= {DAY, None}
 
 
 def test_impressions_count_once_however_late(feeder_of):
@@ -156,12 +169,14 @@ def test_orders_match_up_to_48_hours_either_way(feeder_of):
 def test_order_totals_ignore_resent_rows_and_the_order_of_files(feeder_of):
     feeder, sale, refund = feeder_of(OrderTotals), (1, 10, 4, 8, None, 1), (1, 0, 0, -8, None, -1)
     june, july, august = (datetime(2015, month, 5) for month in (6, 7, 8))
-    feeder.run({ORDER_MASTER: [(*sale, august), (2, None, None, None, None, None, july)]})
-    settled = stored_files(feeder.job.totals, date(2015, 7, 1))
+    far = 100_000
+    feeder.run({ORDER_MASTER: [(*sale, august), (far, None, None, None, None, None, july)]})
+    settled = stored_files(feeder.job.totals, 1)
     totals = feeder.run({ORDER_MASTER: [(*sale, june), (*refund, july)]})
 
-    assert_rows(totals, [(1, 2, 10, 4, 0, None, 0, july.date()), (2, 1, *[None] * 5, july.date())])
-    assert settled and stored_files(feeder.job.totals, date(2015, 7, 1)) == settled
+    changed_on = july.date()
+    assert_rows(totals, [(1, 2, 10, 4, 0, None, 0, changed_on), (far, 1, *[None] * 5, changed_on)])
+    assert settled and stored_files(feeder.job.totals, 1) == settled
     feeder.assert_replay_changes_nothing()
 
 
