@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealprism.insights import aliases, attribution, campaigns, dashboard, exposure, portfolio
+from dealprism.insights import (
+    aliases,
+    attribution,
+    bridge,
+    campaigns,
+    dashboard,
+    experiments,
+    exposure,
+    portfolio,
+)
 from dealprism.plans.queries import deal_rollup, exposed_deals, rollup_with_taxonomy
 from dealprism.plans.rollup import count_rollup
 from dealprism.plans.traffic import human_impressions
@@ -34,6 +43,16 @@ def campaign_stratified_lift(spark: SparkSession, input_dir: str) -> DataFrame:
     return campaigns.campaign_stratified_lift(Sources.of_report_period(spark, input_dir))
 
 
+def campaign_experiment_results(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure each campaign's effect per page view against the views held out from it at random."""
+    return experiments.campaign_experiment_results(Sources.from_folder(spark, input_dir))
+
+
+def campaign_bookings_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Explain each campaign's monthly change in bookings by its deals, exposure and yield."""
+    return bridge.campaign_bookings_bridge(deal_rollup(spark, input_dir))
+
+
 def campaign_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the campaigns that claim the same page views."""
     return campaigns.campaign_overlap(Sources.from_folder(spark, input_dir))

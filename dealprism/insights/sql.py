@@ -328,3 +328,65 @@ SELECT page_campaign, lag_days, count(*) AS orders,
 FROM matches
 GROUP BY page_campaign, lag_days
 """
+
+EXPERIMENT_RESULTS = f"""
+WITH views AS (
+    SELECT event_date, page_view_id, min(page_campaign) AS page_campaign, min(arm) AS arm
+    FROM campaign_assignments SEMI JOIN ({CAMPAIGN_VIEWS}) USING (event_date, page_view_id)
+    WHERE page_campaign IS NOT NULL AND arm IN ('campaign', 'holdout')
+    GROUP BY event_date, page_view_id
+    HAVING count(DISTINCT (page_campaign, arm)) = 1
+), sales AS (
+    SELECT DISTINCT event_date, parent_page_view_id AS page_view_id, order_id FROM order_events
+), outcomes AS (
+    SELECT page_campaign, arm, count(DISTINCT order_id)::DECIMAL(38, 2) AS orders,
+           coalesce(sum(gross_bookings), 0) AS gb, coalesce(sum(gross_revenue), 0) AS gr,
+           coalesce(sum(net_operational_bookings), 0) AS nob,
+           coalesce(sum(net_operational_revenue), 0) AS nor
+    FROM views
+    LEFT JOIN sales USING (event_date, page_view_id)
+    LEFT JOIN ({BOOKINGS}) USING (order_id)
+    GROUP BY event_date, page_view_id, page_campaign, arm
+), by_arm AS (
+    SELECT page_campaign, metric,
+           if(arm = 'campaign', outcome, NULL) AS treated,
+           if(arm = 'holdout', outcome, NULL) AS held
+    FROM (UNPIVOT outcomes ON orders, gb, gr, nob, nor INTO NAME metric VALUE outcome)
+)
+SELECT page_campaign, metric, count(treated) AS campaign_views, count(held) AS holdout_views,
+       avg(treated) AS campaign_mean, avg(held) AS holdout_mean,
+       campaign_mean - holdout_mean AS effect,
+       sqrt(var_samp(treated) / campaign_views + var_samp(held) / holdout_views) AS standard_error,
+       (campaign_views - holdout_views) ** 2 > 9 * (campaign_views + holdout_views) AS unbalanced
+FROM by_arm
+GROUP BY page_campaign, metric
+"""
+
+BOOKINGS_BRIDGE = f"""
+WITH cells AS (
+    SELECT page_campaign, content_name, {_MONTH_START}, {_HEADLINE_SUMS}
+    FROM ({DEAL_ROLLUP}) GROUP BY ALL
+), earlier AS (
+    SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start) FROM cells
+), deals AS (
+    SELECT coalesce(now.page_campaign, was.page_campaign) AS page_campaign,
+           coalesce(now.month_start, was.month_start) AS month_start,
+           was.gb AS old, now.gb AS new,
+           (now.impressions - was.impressions) * (was.gb * 100)::HUGEINT AS cents,
+           (2 * abs(cents) + was.impressions) // (2 * was.impressions) AS rounded,
+           sign(cents) * rounded::BIGINT * 0.01 AS exposure
+    FROM cells AS now FULL JOIN earlier AS was
+      ON was.page_campaign IS NOT DISTINCT FROM now.page_campaign
+     AND was.content_name = now.content_name AND was.month_start = now.month_start
+)
+SELECT page_campaign, month_start,
+       coalesce(sum(old), 0) AS previous_gb,
+       coalesce(sum(new) FILTER (old IS NULL), 0) AS new_deals_gb,
+       coalesce(-sum(old) FILTER (new IS NULL), 0) AS ended_deals_gb,
+       coalesce(sum(exposure), 0) AS exposure_gb,
+       coalesce(sum(new - old - exposure), 0) AS yield_gb,
+       coalesce(sum(new), 0) AS gb
+FROM deals
+WHERE month_start BETWEEN DATE '2014-10-01' AND DATE '2015-07-01'
+GROUP BY ALL
+"""
