@@ -21,6 +21,12 @@ def list_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
     return sorted(name for name in names if name.count("/") == depth - 1)
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """Spell a path out in full, so that it means the same to other libraries as to Spark."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """Return when a path last changed, in milliseconds since 1970."""
     file_system, location = _locate(spark, path)
