@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from dealprism.files import OwnFolder
+from dealprism.files import OwnFolder, uri_of
 from dealprism.llm import addressable_codes, wordwise
 from dealprism.llm.columns import text_or_empty
 from dealprism.llm.offsets import with_offsets
@@ -43,7 +43,7 @@ _STRETCH = 1 << 20
 
 @dataclass(frozen=True)
 class TokenStore:
-    """A store in a folder that all executors share, named by a URI or an absolute path."""
+    """A store in a folder that all executors share, on a file system that PyArrow can open."""
 
     spark: SparkSession
     folder: str
@@ -61,7 +61,9 @@ class TokenStore:
         share_library(self.spark)
         tokenizer = _Encoder(wordwise.tokenizer_file(tokenizer_file))
         encoder = self.spark.sparkContext.broadcast(tokenizer)
-        files = OwnFolder(self.spark, f"{OwnFolder(self.spark, self.folder).path}/files").path
+        for new in (self.folder, f"{self.folder}/files"):
+            OwnFolder(self.spark, new)
+        files = self._files_uri()
         order = ["doc_id", F.xxhash64("text")]
         written = materialize(
             docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -85,7 +87,7 @@ class TokenStore:
         The checksum is that of the ids as little-endian unsigned 32-bit integers.
         """
         share_library(self.spark)
-        files = f"{self.folder}/files"
+        files = self._files_uri()
         schema = f"{_DOCUMENTS}, ids array<int>" if with_ids else _DOCUMENTS
         listed = self.manifest().repartition(shuffle_partitions(self.spark))
         return listed.mapInArrow(lambda rows: _read_documents(files, rows, with_ids), schema)
@@ -93,7 +95,7 @@ class TokenStore:
     def tokens_at(self, positions: DataFrame) -> DataFrame:
         """Return `position` and `token_id` for each row whose `position` lies in the store."""
         share_library(self.spark)
-        files = f"{self.folder}/files"
+        files = self._files_uri()
         first, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
         stretches = F.sequence(F.floor(first / _STRETCH), F.floor(last / _STRETCH))
         listed = self.manifest().withColumn("stretch", F.explode(stretches))
@@ -106,6 +108,10 @@ class TokenStore:
             .mapInArrow(lambda rows: _read_tokens(files, rows), "position long, token_id long")
         )
 
+    def _files_uri(self) -> str:
+        """Tasks open the files with PyArrow, whose name for Hadoop's scheme s3a is s3."""
+        return uri_of(self.spark, f"{self.folder}/files").replace("s3a://", "s3://", 1)
+
 
 class _Encoder:
     """A tokenizer that is built in the process that first uses it."""

@@ -57,7 +57,7 @@ def test_the_files_hold_the_ids_of_whole_texts_in_order(spark, tmp_path, vocabul
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=12)) for _ in range(300))]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     docs = frame(spark, "doc_id long, text string", *chance.sample(rows, len(rows)))
-    store = TokenStore(spark, str(tmp_path / "store"))
+    store = TokenStore(spark, str(tmp_path / "a store"))
     store.write(with_clashes(docs, "start", "file"), vocabulary, end_id=2, file_tokens=1000)
 
     tokenizer = Tokenizer.from_buffer(tokenizer_file(vocabulary))
