@@ -23,7 +23,7 @@ from dealprism.llm.tiles import block_count, hashed_block, open_pairs, screen_ti
 from dealprism.operators.components import connected_components
 from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import where_filled
-from dealprism.scratch import materialize
+from dealprism.scratch import materialize, release
 
 # A bucket is a 64-bit key: one byte of each of seven components, and the band's number on top.
 BAND_ROWS = 7
@@ -74,7 +74,7 @@ def near_duplicate_classes(
     the text of the lowest digest. Rows without a `doc_id`, and other columns, are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    texts = where_filled(texts, ["doc_id"]).withColumn("digest", F.unhex(F.sha2("text", 256)))
+    texts = where_filled(texts, ["doc_id"]).withColumn("digest", _digest())
     sketches = materialize(_sketches(texts, similarity))
     nodes = (
         where_filled(sketches, ["digest"])
@@ -87,9 +87,11 @@ def near_duplicate_classes(
     near_hubs = connected_components(_hub_links(members, contested, similarity), "node", "root")
     tiles = _unsettled_tiles(members, near_hubs, block_rows)
     links = near_hubs.unionByName(_tile_links(tiles, contested, similarity))
+    roots = connected_components(links, "node", "root")
+    release(members, contested)
 
     node_of = join_skewed(sketches.drop("buckets"), nodes.drop("buckets"), "digest", "left")
-    classes = join_skewed(node_of, connected_components(links, "node", "root"), "node", "left")
+    classes = join_skewed(node_of, roots, "node", "left")
     class_id = F.coalesce("root", "node", "doc_id")
     return classes.select(
         "doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept")
@@ -99,10 +101,17 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class of `near_duplicate_classes`, with all its columns.
 
-    Repeats of a `doc_id` go too. So do rows without one, which belong to no class.
+    Of rows that share a `doc_id`, the one whose text was compared stays. Rows without a `doc_id`
+    belong to no class and all stay.
     """
     kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    compared = F.min_by(F.struct("*"), F.struct(F.isnull("text"), _digest()))
+    survivors = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(compared.alias("row"))
+    return survivors.select("row.*").union(docs.where(F.isnull("doc_id")))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(valid_text(), 256))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
