@@ -86,9 +86,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
 def keep_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """Keep the rows that `judge_quality` keeps, with their own columns and no others.
 
-    The texts are read twice, to fit and to filter, so that they never have to be shuffled.
+    The model is fitted on the labelled texts first, and then applied to all without a shuffle.
     """
-    model = fit_quality_model(with_statistics(docs.select("doc_id", "text")), labels, training)
+    examples = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
+    model = fit_quality_model(with_statistics(examples), labels, training)
     wrapped = docs.select("text", F.struct("*").alias("document"))
     return model.judge(with_statistics(wrapped)).where("kept").select("document.*")
 
