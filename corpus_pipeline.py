@@ -9,7 +9,7 @@ from dealprism.llm.quality import keep_quality
 from dealprism.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, corpus_table
 from dealprism.llm.secret_scan import redact_secrets
 from dealprism.llm.sentence_pieces import encode_pieces
-from dealprism.scratch import materialize
+from dealprism.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, each to the stored result of the one before."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs, superseded = corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        release(*superseded)
+        superseded = [docs]
     return docs
