@@ -11,7 +11,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from uuid import uuid4
 
@@ -21,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from dealprism.files import OwnFolder, uri_of
 from dealprism.llm import addressable_codes, wordwise
@@ -141,6 +141,29 @@ class _Encoder:
     def _encode_whole(self, texts: list[str]) -> pa.ListArray:
         return pa.array(wordwise.encode_all(self._tokenizer, texts), wordwise.ID_LISTS)
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Encode words as a few long texts, which is much faster, and part the ids by bytes."""
+        breaks = [
+            at
+            for at, word in enumerate(words)
+            if at == 0 or word[0] != " " or words[at - 1][-1].isspace()
+        ]
+        runs = ["".join(words[start:end]) for start, end in pairwise([*breaks, len(words)])]
+        ids = self._encode_whole(runs).values
+        token_borders = offsets_of(self._token_bytes[ids.to_numpy()])
+        word_borders = offsets_of(np.fromiter(map(len, map(str.encode, words)), int))
+        return pa.ListArray.from_arrays(np.searchsorted(token_borders, word_borders), ids)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token is spelled with one character per byte, unless it is an added one."""
+        vocabulary = self._tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, int)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, added in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
+        return sizes
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._definition)
@@ -150,19 +173,22 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> wordwise.WordMemo:
-        return wordwise.WordMemo(self._encode_whole)
+        return wordwise.WordMemo(self._encode_words)
 
     @cached_property
     def _keeps_words_apart(self) -> bool:
-        """The plain byte-level split starts a new token at every space that follows a word."""
-        split = self._tokenizer.pre_tokenizer
+        """Plain byte-level BPE keeps every byte, and starts a token at each space after a word."""
+        split, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(split, pre_tokenizers.ByteLevel)
             and split.use_regex
             and not split.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, split.alphabet())
+            and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
         )
 
 
@@ -216,7 +242,7 @@ def _read_documents(
             "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["lacks_id"].copy()),
             "start": listed["start"] + starts[:-1],
             "n_tokens": np.diff(starts),
-            "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in zip(starts, starts[1:])],
+            "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(starts)],
         }
         if with_ids:
             columns["ids"] = pa.ListArray.from_arrays(starts.astype(np.int32), ids.view(np.int32))

@@ -62,16 +62,20 @@ def joined_by_text(words: pa.ListArray, word_ids: pa.ListArray) -> pa.ListArray:
 
 
 class WordMemo:
-    """The results of a function for the words seen so far. It starts afresh beyond `max_bytes`."""
+    """The results of a function for the words seen so far.
+
+    Beyond `max_bytes` it forgets the half that it saw last, since common words turn up early.
+    """
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 48 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._forget()
+        self._words, self._results = pa.array([], pa.string()), compute([])
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """Return one result per word."""
-        if self._words.nbytes + self._results.nbytes > self._max_bytes:
-            self._forget()
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
         coded = words.dictionary_encode()
         asked_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked_as >= 0)
@@ -83,9 +87,7 @@ class WordMemo:
         return self._results.take(rows).take(coded.indices)
 
     def _learn(self, words: pa.Array) -> None:
-        results = [self._compute(part.to_pylist()) for part in in_slices(words, _WORD_SLICE_BYTES)]
+        parts = in_slices(words, _WORD_SLICE_BYTES)
+        results = [self._compute(part.to_numpy(zero_copy_only=False).tolist()) for part in parts]
         self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, *results])
-
-    def _forget(self) -> None:
-        self._words, self._results = pa.array([], pa.string()), self._compute([])

@@ -71,7 +71,7 @@ def test_ids_that_stand_for_no_text_are_skipped(spark):
     assert_rows(decode_pieces(rows, PIECE_MODEL).select("text"), [("",), ("",), ("the",)])
 
 
-def test_a_full_memo_starts_afresh():
+def test_a_full_memo_keeps_the_words_that_it_saw_first():
     asked = []
 
     def lengths(words):
@@ -79,9 +79,9 @@ def test_a_full_memo_starts_afresh():
         return pa.array(map(len, words), pa.int8())
 
     memo = WordMemo(lengths, max_bytes=30)
-    for words in (["a", "bb", "a"], ["bb", "c" * 30], ["a"]):
+    for words in (["a", "bb", "a"], ["bb", "c" * 30], ["a", "bb"]):
         assert memo(pa.array(words)).to_pylist() == list(map(len, words))
-    assert asked == ["a", "bb", "c" * 30, "a"]
+    assert asked == ["a", "bb", "c" * 30, "bb"]
 
 
 def test_no_documents_and_no_model(spark):
