@@ -1,24 +1,29 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+from collections.abc import Collection
 from typing import ClassVar, Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def list_names(spark: SparkSession, folder: str, depth: int = 1) -> list[str]:
-    """Return the sorted relative paths so many levels down; a missing folder is empty."""
-    file_system, paths = _locate(spark, folder)
-    if not file_system.exists(paths):
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the sorted names in a folder; a folder that does not exist is empty."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
         return []
-    root = file_system.makeQualified(paths).toString().rstrip("/")
-    for _ in range(depth):
-        statuses = file_system.listStatus(paths)
-        paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-    # The paths are fetched as one text, because a call to the JVM for each would be slow.
-    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    names = (path.removeprefix(f"{root}/") for path in listing.splitlines())
-    return sorted(name for name in names if name.count("/") == depth - 1)
+    return _last_parts(spark, file_system.listStatus(location), 1)
+
+
+def list_below(spark: SparkSession, folder: str, subfolders: Collection[str]) -> list[str]:
+    """Return the paths in some equally deep subfolders of a folder, relative to that folder."""
+    if not subfolders:
+        return []
+    texts = _java(spark, "org.apache.hadoop.util.StringUtils")
+    joined = "\n".join(f"{folder}/{subfolder}" for subfolder in subfolders)
+    file_system, _ = _locate(spark, folder)
+    statuses = file_system.listStatus(texts.stringToPath(texts.getStrings(joined, "\n")))
+    return _last_parts(spark, statuses, min(subfolders).count("/") + 2)
 
 
 def uri_of(spark: SparkSession, path: str) -> str:
@@ -103,6 +108,13 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._location)
 
 
+def _last_parts(spark: SparkSession, statuses, parts: int) -> list[str]:
+    """Paths cross to and from the JVM as one text, because a call for each would be slow."""
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted("/".join(path.split("/")[-parts:]) for path in listing.splitlines())
+
+
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
 

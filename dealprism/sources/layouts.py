@@ -90,9 +90,9 @@ class Layout:
         """Return the path of a partition within its table."""
         return "/".join(f"{name}={text}" for name, text in zip(self.names, self._texts(partition)))
 
-    def parse(self, paths: Iterable[str]) -> set[Partition]:
-        """Return the partitions among some paths within a table; refuse those of another layout."""
-        return {self._parse(path) for path in paths if path.startswith(f"{self.names[0]}=")}
+    def parse(self, folders: Iterable[str]) -> set[Partition]:
+        """Undo `folder` for several paths; refuse those of another layout."""
+        return set(map(self._parse, folders))
 
     def _parse(self, folder: str) -> Partition:
         names, _, texts = zip(*(part.partition("=") for part in folder.split("/")))

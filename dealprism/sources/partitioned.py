@@ -138,7 +138,11 @@ class PartitionedFolder:
         return self._declared_columns(inside)
 
     def _partition_folders(self) -> set[Partition]:
-        return self.layout.parse(files.list_names(self.spark, self.path, len(self.layout.levels)))
+        names = files.list_names(self.spark, self.path)
+        folders = [name for name in names if name.startswith(f"{self.layout.names[0]}=")]
+        for _ in self.layout.names[1:]:
+            folders = files.list_below(self.spark, self.path, folders)
+        return self.layout.parse(folders)
 
     def _read_folders(self, partitions: set[Partition]) -> DataFrame:
         if not partitions:
@@ -171,11 +175,11 @@ class PartitionedFolder:
 
     def _write_over(self, rows: DataFrame, replaced: set[Partition]) -> None:
         """Spark skips a partition that gets no rows. It is known by its old files, and emptied."""
-        depth = len(self.layout.levels) + 1
-        old_files = set(files.list_names(self.spark, self.path, depth))
+        folders = list(map(self.layout.folder, replaced & self._partition_folders()))
+        old_files = set(files.list_below(self.spark, self.path, folders))
         self._write(rows, "overwrite")
-        left = old_files.intersection(files.list_names(self.spark, self.path, depth))
-        for emptied in replaced & self.layout.parse(file.rpartition("/")[0] for file in left):
+        left = old_files.intersection(files.list_below(self.spark, self.path, folders))
+        for emptied in self.layout.parse(file.rpartition("/")[0] for file in left):
             literal_rows(self.spark, [], self.schema).drop(*self.layout.names).write.save(
                 f"{self.path}/{self.layout.folder(emptied)}",
                 self.file_format.name,
