@@ -107,7 +107,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = near_duplicate_classes(docs, similarity).where("kept").select("doc_id")
     compared = F.min_by(F.struct("*"), F.struct(F.isnull("text"), _digest()))
     survivors = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(compared.alias("row"))
-    return survivors.select("row.*").union(docs.where(F.isnull("doc_id")))
+    return docs.where(F.isnull("doc_id")).unionByName(survivors.select("row.*"))
 
 
 def _digest() -> Column:

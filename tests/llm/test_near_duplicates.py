@@ -88,8 +88,8 @@ def test_dropping_keeps_one_row_of_each_class_with_its_columns(spark):
     text = prose(1, 100)
     rows = [(3, text), (2, f"{text} more"), (5, "b"), (5, None), (None, "c"), (6, None), (7, None)]
     docs = with_clashes(frame(spark, "doc_id int, text string", *rows, rows[2]), "kept")
-    expected = [(*rows[at], "other") for at in (1, 2, 4, 5, 6)]
-    assert_rows(drop_near_duplicates(docs), expected)
+    expected = [("other", *rows[at]) for at in (1, 2, 4, 5, 6)]
+    assert_rows(drop_near_duplicates(docs.select("kept", "doc_id", "text")), expected)
 
 
 def test_no_documents_give_no_classes(spark):
