@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,11 @@ class Statistics(NamedTuple):
     n_capital_words: int
     top_word_count: int
 
+    def fails_rules(self):
+        """Apply the fixed rules, whether the fields are numbers, arrays or columns."""
+        too_repetitive = 100 * self.n_repeat_words > MAX_REPEATED_PERCENT * self.n_words
+        return (self.n_words < MIN_WORDS) | too_repetitive
+
 
 @dataclass(frozen=True)
 class Training:
@@ -70,6 +76,15 @@ class QualityModel:
         kept = ~F.col("base_failed") & (score <= self.threshold)
         return statistics.withColumns({"kept": kept, "anomaly_score": score})
 
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """Keep the rows whose `text` `judge` would keep, counting and scoring in one worker."""
+        keeps = batch_function(docs.sparkSession, self._keeps, "boolean")
+        return docs.where(keeps(text_or_empty()))
+
+    def _keeps(self, texts: pa.Array) -> pa.Array:
+        counts = Statistics(*map(np.asarray, _count_batch(texts).flatten()))
+        return pa.array(~counts.fails_rules() & (_scores(self.forest, *counts) <= self.threshold))
+
 
 def judge_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """Return each row's `doc_id`, statistics, `base_failed`, `kept` and `anomaly_score`.
@@ -89,9 +104,7 @@ def keep_quality(docs: DataFrame, labels: DataFrame, training: Training = Traini
     The model is fitted on the labelled texts first, and then applied to all without a shuffle.
     """
     examples = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
-    model = fit_quality_model(with_statistics(examples), labels, training)
-    wrapped = docs.select("text", F.struct("*").alias("document"))
-    return model.judge(with_statistics(wrapped)).where("kept").select("document.*")
+    return fit_quality_model(with_statistics(examples), labels, training).filter(docs)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -99,10 +112,8 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in Statistics._fields)
     # Marked so that Spark does not copy the call into filters and count a text twice.
     counted = batch_function(docs.sparkSession, _count_batch, schema).asNondeterministic()
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    return with_fields(docs, counted(text_or_empty()), *Statistics._fields).withColumn(
-        "base_failed", (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
-    )
+    rows = with_fields(docs, counted(text_or_empty()), *Statistics._fields)
+    return rows.withColumn("base_failed", Statistics(*map(F.col, Statistics._fields)).fails_rules())
 
 
 def fit_quality_model(
@@ -118,7 +129,7 @@ def fit_quality_model(
     with staged(statistics.sparkSession, join_skewed(passed, verdicts, "doc_id")) as labelled:
         draw = F.xxhash64(F.lit(training.seed), "doc_id")
         sample = labelled.orderBy(draw, *Statistics._fields).limit(training.sample_rows)
-        points = np.column_stack(sample.select(*_features()).toArrow().columns)
+        points = _features(*sample.select(*Statistics._fields).toArrow().columns)
         forest = IsolationForest.grow(points, training.trees, training.tree_points, training.seed)
         return QualityModel(forest, _cheapest_threshold(labelled, forest, training.rejection_cost))
 
@@ -158,18 +169,20 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
     return int(np.count_nonzero(np.convolve(repeated, [1, 1, 1])))
 
 
-def _features() -> list[Column]:
-    """Return damped rates per word, so that length alone makes no document unusual."""
-    words = F.greatest("n_words", F.lit(1))
-    return [F.log1p(F.col(name) / words).alias(name) for name in Statistics._fields[1:]]
+def _features(n_words: ArrayLike, *counts: ArrayLike) -> np.ndarray:
+    """Turn statistics into damped rates per word, so that length alone makes no text unusual."""
+    return np.log1p(np.column_stack(counts) / np.maximum(n_words, 1)[:, None])
 
 
-def _anomaly_score(statistics: DataFrame, forest: IsolationForest) -> Column:
-    def scores(*features: pa.Array) -> pa.Array:
-        exact = forest.scores(np.column_stack(features))
-        return pa.array(np.rint(exact * _SCORE_STEPS) / _SCORE_STEPS)
+def _scores(forest: IsolationForest, *statistics: ArrayLike) -> np.ndarray:
+    return np.rint(forest.scores(_features(*statistics)) * _SCORE_STEPS) / _SCORE_STEPS
+
 
-    return batch_function(statistics.sparkSession, scores, "double")(*_features())
+def _anomaly_score(statistics: DataFrame, forest: IsolationForest) -> Column:
+    score = batch_function(
+        statistics.sparkSession, lambda *counts: pa.array(_scores(forest, *counts)), "double"
+    )
+    return score(*Statistics._fields)
 
 
 def _cheapest_threshold(labelled: DataFrame, forest: IsolationForest, rejection_cost: int) -> float:

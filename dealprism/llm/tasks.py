@@ -10,13 +10,29 @@ from pyspark.sql import functions as F
 
 from dealprism.session import share_library
 
+_PART_BYTES = 3 << 20
+
 
 def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
-    """Turn a function of Arrow arrays into a function of columns."""
+    """Turn a function of Arrow arrays into a function of columns.
+
+    It gets a few megabytes at a time, however large Spark's batches are. A worker outlives its
+    task, so it hands its buffers back at the end.
+    """
+
+    def in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            rows = len(arrays[0])
+            step = 1 + rows * _PART_BYTES // (1 + sum(array.nbytes for array in arrays))
+            for start in range(0, rows, step):
+                yield function(*(array[start : start + step] for array in arrays))
+        pa.default_memory_pool().release_unused()
+
     share_library(spark)
-    return F.arrow_udf(lambda *arrays: function(*arrays), returns)
+    return F.arrow_udf(in_parts, returns)
 
 
 def in_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
