@@ -69,7 +69,9 @@ class Mix:
         """
         middle = F.floor(F.col("size") / 2) - F.col("first_word")
         copies = self.spans.where(middle.between(0, F.col("words") - 1)).groupBy("document").count()
-        rows = docs.select(_document().alias("document"), F.struct("*").alias("row"))
+        # With the stored key's very type, removing repeats and joining share one shuffle.
+        document = _document().cast(copies.schema["document"].dataType)
+        rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
         return (
             rows.dropDuplicates(["document"])
             .join(copies, "document")
