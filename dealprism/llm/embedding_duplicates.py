@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.llm.binary_codes import Codes, encode, may_reach
@@ -46,12 +46,7 @@ def embedding_duplicates(
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
-    value = F.when(_is_usable(), F.struct("label", "embedding"))
-    vectors = (
-        where_filled(embeddings, ["vec_id"])
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(value).alias("value"))
-    )
+    vectors = _one_vector_per_id(embeddings)
     nodes = materialize(_coded_nodes(vectors, seed))
     screened = screen_tiles(_in_blocks(nodes, block_rows), partial(_screen, threshold, deviations))
     verified = materialize(
@@ -61,12 +56,12 @@ def embedding_duplicates(
     )
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = (
-        nodes.select("value", "node", "copies")
+        nodes.select("digest", "node", "copies")
         .join(links, "node", "left")
         .join(connected_components(verified, "node", "root"), "node", "left")
     )
     component = F.coalesce("root", "node", "vec_id")
-    return join_skewed(vectors, outcomes, "value", "left").select(
+    return join_skewed(vectors, outcomes, "digest", "left").select(
         "vec_id",
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
         component.alias("component_id"),
@@ -74,17 +69,30 @@ def embedding_duplicates(
     )
 
 
-def _is_usable() -> Column:
+def _one_vector_per_id(embeddings: DataFrame) -> DataFrame:
+    """Give each id its label and vector as `value`, and their 128-bit `digest`, if it can link."""
     finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
-    return F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
+    usable = F.isnotnull("label") & finite & F.exists("embedding", lambda x: x != 0)
+    digest = F.struct(*(F.xxhash64(F.lit(half), "value").alias(half) for half in ("high", "low")))
+    return (
+        where_filled(embeddings, ["vec_id"])
+        .withColumn("value", F.struct("label", "embedding"))
+        .withColumn("digest", F.when(usable, digest))
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.min("digest").alias("digest"), F.min_by("value", "digest").alias("value"))
+    )
 
 
 def _coded_nodes(vectors: DataFrame, seed: int) -> DataFrame:
     codes = batch_function(vectors.sparkSession, partial(_encode_batch, seed), _CODE_SCHEMA)
     return (
-        where_filled(vectors, ["value"])
-        .groupBy("value")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        where_filled(vectors, ["digest"])
+        .groupBy("digest")
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.first("value").alias("value"),
+        )
         .transform(with_fields, codes("value.embedding"), *Codes._fields)
         .withColumn("group", F.struct("value.label", F.size("value.embedding").alias("length")))
     )
