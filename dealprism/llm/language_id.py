@@ -6,8 +6,9 @@ other word gets the mean score of its known n-grams of the greatest length that
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from dealprism.llm.columns import text_or_empty, with_fields
 from dealprism.llm.tasks import batch_function, in_slices
-from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import where_filled
 from dealprism.scratch import staged
 from dealprism.session import share_library
@@ -118,25 +118,29 @@ def learn_languages(docs: DataFrame, training: Training = Training()) -> Languag
     examples = where_filled(docs, ["lang"]).select(
         F.col("lang").cast("string"), text_or_empty().alias("text")
     )
-    with staged(spark, _counted(examples, _word_counts)) as words:
-        grams = _counted(words, lambda batches: _gram_counts(batches, training.longest_gram))
-        with staged(spark, _frequent(words.unionByName(grams), training.min_share)) as entries:
-            if (size := entries.count()) > training.max_entries:
-                raise ValueError(f"the model would have {size} entries; raise min_share")
-            return _model_of(entries.toArrow(), training)
+    count_grams = partial(_gram_counts, longest=training.longest_gram)
+    with (
+        staged(spark, _counted(examples, _word_counts)) as words,
+        staged(spark, _counted(words, count_grams)) as grams,
+    ):
+        return _model_of(_frequent(words.unionByName(grams), training), training)
 
 
-def _counted(rows: DataFrame, count_batches) -> DataFrame:
+def _counted(rows: DataFrame, count_batches: Callable) -> DataFrame:
     counts = rows.mapInArrow(count_batches, "lang string, feature string, n long, gram long")
     return counts.groupBy("lang", "feature", "gram").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, min_share: float) -> DataFrame:
-    totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("total"))
-    shares = join_skewed(counts, totals, ["lang", "gram"]).select(
-        "lang", "gram", "feature", (F.col("n") / F.col("total")).alias("share")
-    )
-    return shares.where(F.col("share") >= min_share)
+def _frequent(counts: DataFrame, training: Training) -> pa.Table:
+    """Collect the features that a model keeps. Stored totals spare shuffling the counts again."""
+    summed = counts.groupBy("lang", "gram").agg(F.sum("n").alias("total"))
+    with staged(counts.sparkSession, summed) as totals:
+        share = (F.col("n") / F.col("total")).alias("share")
+        shares = counts.join(totals, ["lang", "gram"]).select("lang", "gram", "feature", share)
+        entries = shares.where(F.col("share") >= training.min_share)
+        if (size := entries.count()) > training.max_entries:
+            raise ValueError(f"the model would have {size} entries; raise min_share")
+        return entries.toArrow()
 
 
 def _model_of(entries: pa.Table, training: Training) -> LanguageModel:
