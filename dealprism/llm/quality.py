@@ -101,10 +101,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, training: Training = Train
 def keep_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """Keep the rows that `judge_quality` keeps, with their own columns and no others.
 
-    The model is fitted on the labelled texts first, and then applied to all without a shuffle.
+    The texts are read twice, to fit and to filter, so that they are never shuffled.
     """
-    examples = docs.select("doc_id", "text").join(labels.select("doc_id"), "doc_id", "left_semi")
-    return fit_quality_model(with_statistics(examples), labels, training).filter(docs)
+    statistics = with_statistics(docs.select("doc_id", "text"))
+    return fit_quality_model(statistics, labels, training).filter(docs)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
