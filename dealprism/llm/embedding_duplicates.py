@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, screened on binary codes and confirmed in double precision.
 
-Equal vectors collapse into one node. The nodes of a label are then screened in tiles that carry
-only their codes. Full vectors are fetched for the pairs whose confidence bound reaches the
-threshold, and a tile returns a count and one link per node, never its pairs. Every pair of a label
-is estimated, so labels should be fine, such as the cells of a clustering.
+Equal vectors collapse into one node. Random planes cut the nodes of a label into cells, which are
+screened in tiles that carry only codes. Full vectors are fetched for the pairs whose confidence
+bound reaches the threshold, in the first cell that they share. A tile returns a count and one link
+per node, never its pairs.
 """
 
 from functools import partial
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.llm.binary_codes import Codes, encode, may_reach
+from dealprism.llm.cells import Cutting
 from dealprism.llm.columns import with_fields
-from dealprism.llm.tasks import batch_function
+from dealprism.llm.tasks import batch_function, byte_matrix
 from dealprism.llm.tiles import block_count, hashed_block, open_pairs, screen_tiles
 from dealprism.operators.components import connected_components
 from dealprism.operators.joins import join_skewed
@@ -33,22 +34,24 @@ def embedding_duplicates(
     deviations: float = 6.0,
     block_rows: int = 1024,
     seed: int = 1,
+    miss: float = 1e-9,
 ) -> DataFrame:
     """Return `vec_id`, `n_links`, `component_id` and `kept` for each distinct integer `vec_id`.
 
     Two rows are linked if their `label` is equal and the cosine of their `embedding` reaches the
     threshold. A component is named after its smallest `vec_id`, which is the one kept. No pair
-    below the threshold is linked. At six `deviations`, one above it is missed once in a billion.
+    below the threshold is linked. One above it fails the screen once in a billion times at six
+    `deviations`, and shares no cell with the chance `miss` at most, whatever its label's size.
 
     A null label, or a vector that is null, empty, zero, or has a null or non-finite component,
     links with nothing. Vectors of different lengths do not link. Rows that share a `vec_id` count
     once, with the lowest of their usable values. Rows without one, and other columns, are ignored.
     """
-    if not 0 < threshold < 1:
-        raise ValueError(f"the threshold must lie between 0 and 1, not at {threshold}")
+    cutting = Cutting(threshold, miss, seed)
     vectors = _one_vector_per_id(embeddings)
     nodes = materialize(_coded_nodes(vectors, seed))
-    screened = screen_tiles(_in_blocks(nodes, block_rows), partial(_screen, threshold, deviations))
+    cells = cutting.deal(nodes.select("group", "node", *Codes._fields), block_rows)
+    screened = screen_tiles(_in_blocks(cells, block_rows), partial(_screen, cutting, deviations))
     verified = materialize(
         join_skewed(screened, nodes.select("node", "copies", "value.embedding"), "node")
         .groupBy("tile")
@@ -98,9 +101,14 @@ def _coded_nodes(vectors: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _in_blocks(nodes: DataFrame, block_rows: int) -> DataFrame:
-    blocks = nodes.groupBy("group").agg(block_count(F.count("*"), block_rows).alias("meets"))
-    members = join_skewed(nodes.select("group", "node", *Codes._fields), blocks, "group")
+def _in_blocks(cells: DataFrame, block_rows: int) -> DataFrame:
+    """Cut cells into blocks. A node that is alone in its cell meets no block.
+
+    The join is an outer one so that Spark cannot broadcast the cells, whose size it understates.
+    """
+    shared = cells.groupBy("group").count().where(F.col("count") > 1)
+    blocks = shared.select("group", block_count(F.col("count"), block_rows).alias("meets"))
+    members = join_skewed(cells, materialize(blocks), "group", "left")
     return members.withColumn("block", hashed_block(F.col("meets")))
 
 
@@ -115,15 +123,19 @@ def _encode_batch(seed: int, vectors: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
 
-def _screen(threshold: float, deviations: float, left: pa.Table, right: pa.Table) -> np.ndarray:
-    return may_reach(_codes_of(left), _codes_of(right), threshold, deviations)
+def _screen(cutting: Cutting, deviations: float, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """Pick the pairs that may reach the threshold and meet here first, so that each counts once."""
+    ones, others = _codes_of(left), _codes_of(right)
+    wanted = may_reach(ones, others, cutting.threshold, deviations)
+    wanted &= left["node"].to_numpy()[:, None] != right["node"].to_numpy()
+    rows, columns = wanted.any(axis=1), wanted.any(axis=0)
+    met = cutting.met_before(left["tile"][0]["group"], ones.probe[rows], others.probe[columns])
+    wanted[np.ix_(rows, columns)] &= ~met
+    return wanted
 
 
 def _codes_of(block: pa.Table) -> Codes:
-    signs, probe = (
-        np.frombuffer(b"".join(block[name].to_pylist()), kind).reshape(len(block), -1)
-        for name, kind in (("signs", np.uint8), ("probe", np.int8))
-    )
+    signs, probe = byte_matrix(block["signs"], np.uint8), byte_matrix(block["probe"], np.int8)
     return Codes(signs, block["correction"].to_numpy(), probe, block["step"].to_numpy())
 
 

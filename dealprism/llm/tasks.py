@@ -43,6 +43,11 @@ def in_slices(texts: pa.Array, slice_bytes: int) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def byte_matrix(values: pa.Array | pa.ChunkedArray, kind: type[np.integer]) -> np.ndarray:
+    """Stack binary values of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_pylist()), kind).reshape(len(values), -1)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Return where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
