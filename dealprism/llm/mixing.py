@@ -42,12 +42,15 @@ class Mix:
     `targets` has `source`, `source_size` and `target`. `quotas` has the `quota` of blocks of each
     `shard` and `source`. `lineup` has each input row's `size` and its `place` in its source's line.
     `spans` tells what the shards hold: `words` words of a document, from its `first_word` on.
+    `offers` has the same for all blocks, drawn or not, each with its `seat` in the seeded draw.
     """
 
+    recipe: Recipe
     targets: DataFrame
     quotas: DataFrame
     lineup: DataFrame
     spans: DataFrame
+    offers: DataFrame
 
     def words_taken(self) -> DataFrame:
         """Return each input row's `doc_id`, `size`, `source_size`, `target`, `taken` and `source`.
@@ -64,11 +67,22 @@ class Mix:
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """Return the rows that the mix was planned on, once for each time that it takes them.
 
-        No text is cut: a document goes with the block that holds its middle word. That meets the
-        targets on average. A document without words is never taken.
+        No text is cut: a document is drawn with the block that holds its middle word, until its
+        source's quotas are filled. So a source is within half a document and about a block of its
+        target. A document without words is never taken.
         """
-        middle = F.floor(F.col("size") / 2) - F.col("first_word")
-        copies = self.spans.where(middle.between(0, F.col("words") - 1)).groupBy("document").count()
+        half = F.floor(F.col("size") / 2)
+        turn = ["seat", "pass", "place"]
+        middles = self.offers.where((half - F.col("first_word")).between(0, F.col("words") - 1))
+        middles = middles.select("document", "source", "size", *turn)
+        drawn = with_offsets(middles, "before", F.col("size"), turn, by=["source"])
+        room = (F.sum("quota") * self.recipe.block_words).alias("room")
+        copies = (
+            join_nulls_equal(drawn, self.quotas.groupBy("source").agg(room), ["source"])
+            .where(F.col("before") + half < F.col("room"))
+            .groupBy("document")
+            .count()
+        )
         # With the stored key's very type, removing repeats and joining share one shuffle.
         document = _document().cast(copies.schema["document"].dataType)
         rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
@@ -97,9 +111,10 @@ def mix_sources(
     quotas = shard_quotas(targets, recipe)
     order = [F.xxhash64(F.lit(recipe.seed), "document"), "document"]
     lineup = materialize(with_offsets(sizes, "place", F.col("size"), order, by=["source"]))
-    drawn = _draw_blocks(targets, quotas, recipe)
-    spans = join_nulls_equal(_cut_into_blocks(lineup, targets, recipe), drawn, ["source", "block"])
-    return Mix(targets, quotas, lineup, spans)
+    parts, draw = _cut_into_blocks(lineup, targets, recipe), _draw_blocks(targets, recipe)
+    spans = join_nulls_equal(parts, _fill_quotas(draw, quotas), ["source", "block"])
+    offers = join_nulls_equal(parts, draw, ["source", "block"])
+    return Mix(recipe, targets, quotas, lineup, spans, offers)
 
 
 def cycled_weights(weights: Sequence[float]) -> Callable[[DataFrame], DataFrame]:
@@ -161,19 +176,23 @@ def _numbered(rows: DataFrame, count: Column, name: str) -> DataFrame:
     )
 
 
-def _draw_blocks(targets: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
-    """Return the `source`, `block` and `shard` of the blocks that fill the quotas."""
+def _draw_blocks(targets: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give each `source` and `block` a `seat`: its turn in the source's seeded draw."""
     blocks = _numbered(targets.drop("target"), _blocks_on_offer(recipe), "block")
     first_pass, last_pass = (
         F.floor((F.col("block") * recipe.block_words + word) / F.col("source_size"))
         for word in (0, recipe.block_words - 1)
     )
     order = [first_pass, last_pass, F.xxhash64(F.lit(recipe.seed), "source", "block"), "block"]
-    drawn = with_offsets(blocks, "seat", F.lit(1), order, by=["source"])
+    return with_offsets(blocks, "seat", F.lit(1), order, by=["source"]).drop("source_size")
+
+
+def _fill_quotas(draw: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Return the `source`, `block` and `shard` of the blocks whose seats lie within the quotas."""
     seats = F.sequence("first_seat", F.col("first_seat") + F.col("quota") - 1)
     # Spark would take the seats to be as few as the quotas, and broadcast them.
     seated = quotas.select("shard", "source", F.explode(seats).alias("seat")).hint("merge")
-    return join_nulls_equal(drawn, seated, ["source", "seat"]).select("source", "block", "shard")
+    return join_nulls_equal(draw, seated, ["source", "seat"]).select("source", "block", "shard")
 
 
 def _cut_into_blocks(lineup: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:

@@ -74,14 +74,16 @@ def test_shards_are_full(mix):
     assert len(words) > 10 and {words[shard] for shard in range(5)} == {1600}
 
 
-def test_whole_documents_come_near_the_targets(docs, mix):
+def test_whole_documents_meet_the_targets_within_half_a_document(docs, mix):
     taken = mix.whole_documents(docs).collect()
     assert {tuple(row) for row in taken} < {(*row, *["other"] * 4) for row in ROWS}
     copies = Counter(row.doc_id for row in taken)
     assert copies.pop(900, 0) <= 4 and max(copies.values()) == 2
     for source, _, target in mix.targets.collect():
         words = sum(len(row.text.split()) for row in taken if row.source == source)
+        longest = max(len((text or "").split()) for _, text, own in ROWS if own == source)
         assert words == pytest.approx(target, rel=0.1)
+        assert words == pytest.approx(target, abs=longest / 2 + RECIPE.block_words)
 
 
 def test_a_rerun_on_other_partitions_agrees(spark, mix):
