@@ -1,4 +1,8 @@
-"""From raw documents to a tokenized training mix, in five stages that are each stored."""
+"""From raw documents to a tokenized training mix, in five stages that are each stored.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the
+last hand on the columns that they were given, whatever their names.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,27 +17,43 @@ from dealprism.scratch import materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the fixed rules or that the calibrated forest rejects."""
+    """Drop the documents that fail the fixed rules or that the calibrated forest rejects.
+
+    Null and empty texts go. Nulls elsewhere do not matter, and repeated rows stay or go together.
+    """
     return keep_quality(docs, corpus_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    The smallest `doc_id` is the first, and rows that share one become a single row. Empty texts are
+    copies of each other. A null text is a copy of nothing, and rows without a `doc_id` all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the secrets in each text by a marker, and measure the text anew."""
+    """Replace the secrets in each text by a marker, and measure the text anew.
+
+    No row goes. A null text stays null, with a null `n_chars`, and an empty one stays empty.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, so that each source has its share of the words."""
+    """Leave out or repeat whole documents, so that each source has its share of the words.
+
+    A null source is a source. Documents without words go, and repeated rows each count.
+    """
     return mix_sources(docs, cycled_weights(SOURCE_WEIGHTS)).whole_documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
+    """Replace each text by its SentencePiece ids.
+
+    No row goes, and a null or empty text has no ids. Only `doc_id`, `lang` and `source` stay.
+    """
     encoded = encode_pieces(docs, PIECE_MODEL)
     return encoded.select("doc_id", "lang", "source", "ids", "n_tokens", "parity", "round_trip")
 
