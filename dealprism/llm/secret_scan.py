@@ -1,7 +1,7 @@
 """Secrets in texts: three known shapes, and strings that zstandard cannot compress.
 
 Names, paths and placeholders repeat what stands around them or what programmers always write, so
-they add few bytes to a compressor that has seen both. A random key adds about its own length.
+they add few bytes to a compressor that has seen both. A random key adds about its entropy.
 """
 
 import math
@@ -38,10 +38,14 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _HEXADECIMAL = re.compile(r"[0-9A-Fa-f-]+")
 # Words of a language, alone or joined, are no candidates however rare they are.
 _PLAIN_WORDS = re.compile(r"(?:[+/_=-]++|(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?![A-Za-z0-9]))++")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]{3,}|[+/_-]")
 _SENSITIVE = re.compile(
     r"auth|bearer|cookie|cred|key|pass|private|pwd|secret|session|signature|token|://[^/\s]*:$",
     re.IGNORECASE,
 )
+_BLANK = "\0"
+# zstandard seeks no repeats in the last bytes of its input, so nothing measured may stand there.
+_PADDING = bytes(24)
 
 # Common parts of identifiers and placeholders, which prime the compressor.
 IDENTIFIER_WORDS = tuple(
@@ -71,34 +75,50 @@ class Novelty:
     """When a string of no known shape is reported.
 
     A sensitive word must stand within `reach` characters before it. Compressed after the identifier
-    words and `context` characters from either side, it must then add `extra_bytes` more than a
-    perfect code would need for a random string of its length and alphabet.
+    words and `context` characters from either side, it must then add `entropy_share` of what a
+    perfect code would need for a random string of its length and alphabet. A key adds about all of
+    that among other random strings. So may a rare name, and therefore a string that is spelled like
+    a name must add all of it and `extra_bytes` more.
     """
 
     reach: int = 48
     context: int = 1024
     extra_bytes: int = 2
     identifier_words: tuple[str, ...] = IDENTIFIER_WORDS
+    entropy_share: float = 0.5
 
-    def marginal_bytes(self, text: str, start: int, end: int) -> int:
+    def marginal_bytes(self, candidate: str, around: str) -> int:
         """Measure a string against its surroundings, less its copies, which would explain it."""
-        candidate = text[start:end]
-        around = text[end : end + self.context] + text[max(start - self.context, 0) : start]
         known = around.replace(candidate, "").encode()
         compress = _primed_compressor(self.identifier_words).compress
-        return len(compress(known + candidate.encode())) - len(compress(known))
+        extended = known + candidate.encode()
+        return len(compress(extended + _PADDING)) - len(compress(known + _PADDING))
 
     def spans(self, text: str) -> Iterator[Span]:
-        """Yield the incompressible strings that stand in a sensitive context."""
-        for match in _CANDIDATE.finditer(text):
+        """Yield the incompressible strings that stand in a sensitive context.
+
+        One key must not explain another, so those that are novel alone are no part of any context.
+        """
+        matches = list(self._sensitive_candidates(text))
+        rest = _blanked(text, [match for match in matches if self._is_novel(match[0])])
+        for match in matches:
             start, end = match.span()
-            if (
-                not _PLAIN_WORDS.fullmatch(match[0])
-                and _SENSITIVE.search(text, max(start - self.reach, 0), start)
-                and self.marginal_bytes(text, start, end) >= _entropy(match[0]) + self.extra_bytes
-            ):
+            around = rest[end : end + self.context] + rest[max(start - self.context, 0) : start]
+            if self._is_novel(match[0], around.replace(_BLANK, "")):
                 yield Span("novel", start, end)
 
+    def _sensitive_candidates(self, text: str) -> Iterator[re.Match]:
+        for match in _CANDIDATE.finditer(text):
+            window = max(match.start() - self.reach, 0), match.start()
+            if not _PLAIN_WORDS.fullmatch(match[0]) and _SENSITIVE.search(text, *window):
+                yield match
+
+    def _is_novel(self, candidate: str, around: str = "") -> bool:
+        added, entropy = self.marginal_bytes(candidate, around), _entropy(candidate)
+        if _spelled_like_a_name(candidate):
+            return added >= entropy + self.extra_bytes
+        return added >= entropy * self.entropy_share
+
 
 def find_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
     """Add or replace `secrets`: the `Span`s of `text`, by start and then in the order of `KINDS`.
@@ -142,6 +162,21 @@ def _entropy(candidate: str) -> float:
     return len(candidate) * math.log2(alphabet) / 8
 
 
+def _spelled_like_a_name(candidate: str) -> bool:
+    """Tell whether a string has one number at most, and words make up two thirds of it."""
+    in_words = sum(map(len, _NAME_PART.findall(candidate)))
+    return 3 * in_words >= 2 * len(candidate) and len(re.findall("[0-9]+", candidate)) <= 1
+
+
+def _blanked(text: str, matches: list[re.Match]) -> str:
+    """Overwrite the matches, so that all else keeps its place."""
+    parts, done = [], 0
+    for match in matches:
+        parts += [text[done : match.start()], _BLANK * len(match[0])]
+        done = match.end()
+    return "".join([*parts, text[done:]])
+
+
 def _scan_batch(novelty: Novelty, texts: pa.Array) -> pa.Array:
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
     return pa.array([secret_spans(text.as_py(), novelty) for text in texts], pa.list_(span))

@@ -11,12 +11,19 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 HEX = "0123456789abcdef"
 RANDOM_KEY = "q7Zk2LmX9vBt4RwYc8NdJ3Hs"
+ALPHANUMERIC = string.ascii_letters + string.digits
 
 
 def found(text):
     return [(kind, text[start:end]) for kind, start, end in secret_spans(text, Novelty())]
 
 
+def random_keys(count, length, alphabet=ALPHANUMERIC):
+    """Return keys that are made up for the test."""
+    chance = random.Random(length)
+    return ["".join(chance.choices(alphabet, k=length)) for _ in range(count)]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -53,6 +60,25 @@ def test_nearly_all_random_keys_are_reported(alphabet):
     assert sum(("novel", key) in found(text) for key, text in zip(keys, texts)) >= 196
 
 
+@pytest.mark.parametrize("count", [5, 50])
+@pytest.mark.parametrize("alphabet", [ALPHANUMERIC, HEX.upper()])
+@pytest.mark.parametrize("line", ["Authorization: Bearer {0}", "GET /items/{1} Bearer {0}"])
+def test_every_key_of_a_list_is_reported(count, alphabet, line):
+    keys, items = random_keys(count, 32, alphabet), random_keys(count, 8, alphabet)
+    assert found("\n".join(map(line.format, keys, items))) == [("novel", key) for key in keys]
+
+
+def test_keys_that_start_alike_do_not_explain_each_other():
+    keys = [RANDOM_KEY + ending for ending in random_keys(50, 6)]
+    assert found("\n".join(f"Bearer {key}" for key in keys)) == [("novel", key) for key in keys]
+
+
+def test_every_key_of_a_list_is_redacted(spark):
+    log = "".join(f"Authorization: Bearer {key}\n" for key in random_keys(50, 32))
+    redacted = "Authorization: Bearer <SECRET>\n" * 50
+    assert_rows(redact_secrets(documents(spark, [log])), [(0, redacted)])
+
+
 def test_whole_texts_are_scanned_and_redacted(spark):
     long = ODD_TEXTS[-1]
     leaking = f"{long} token=x{HEX}x, key {RANDOM_KEY}!"
