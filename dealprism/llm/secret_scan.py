@@ -43,6 +43,16 @@ _SENSITIVE = re.compile(
     r"auth|bearer|cookie|cred|key|pass|private|pwd|secret|session|signature|token|://[^/\s]*:$",
     re.IGNORECASE,
 )
+# A private key's body is sensitive however many header lines stand before it.
+_BLOCK_HEAD = re.compile(
+    r"PRIVATE KEY(?: BLOCK)?-----(?:\s|\\++(?:[nr](?![\w+/]))?|[\w-]++: [^\r\n\\]*+)++"
+)
+# What parts a long secret or a list: punctuation, and line breaks that may be escaped or quoted.
+_SEPARATOR = r"(?:\\++[nr]|[+/-]{1,2}\s|[^\w+/\\-]|\\++)"
+_GAP = re.compile(rf"(?:\.[\w-]++(?=\.)|{_SEPARATOR})*+")
+_NEXT_PIECE = re.compile(rf"(?P<gap>{_SEPARATOR}++)(?P<piece>[A-Za-z0-9+/_-]+={{0,2}})")
+_LINE_END = re.compile(r"""[\x20\t"']*+(?:[\r\n]|\\++[nr]|\Z)""")
+_BLOCK_END = re.compile(rf"{_SEPARATOR}*+-----END")
 _BLANK = "\0"
 # zstandard seeks no repeats in the last bytes of its input, so nothing measured may stand there.
 _PADDING = bytes(24)
@@ -79,6 +89,9 @@ class Novelty:
     perfect code would need for a random string of its length and alphabet. A key adds about all of
     that among other random strings. So may a rare name, and therefore a string that is spelled like
     a name must add all of it and `extra_bytes` more.
+
+    The sensitive context carries along any number of strings that no word separates, such as the
+    lines of a key block or the dotted parts of a token. Each of them gets a span of its own.
     """
 
     reach: int = 48
@@ -101,16 +114,27 @@ class Novelty:
         """
         matches = list(self._sensitive_candidates(text))
         rest = _blanked(text, [match for match in matches if self._is_novel(match[0])])
+        done = 0
         for match in matches:
             start, end = match.span()
             around = rest[end : end + self.context] + rest[max(start - self.context, 0) : start]
-            if self._is_novel(match[0], around.replace(_BLANK, "")):
-                yield Span("novel", start, end)
+            if start >= done and self._is_novel(match[0], around.replace(_BLANK, "")):
+                pieces = _pieces(text, start, end)
+                done = pieces[-1].end
+                yield from pieces
 
     def _sensitive_candidates(self, text: str) -> Iterator[re.Match]:
+        bodies = {head.end() for head in _BLOCK_HEAD.finditer(text)}
+        previous = None
         for match in _CANDIDATE.finditer(text):
-            window = max(match.start() - self.reach, 0), match.start()
-            if not _PLAIN_WORDS.fullmatch(match[0]) and _SENSITIVE.search(text, *window):
+            start, plain = match.start(), _PLAIN_WORDS.fullmatch(match[0])
+            sensitive = (
+                start in bodies
+                or (previous and _GAP.fullmatch(text, previous.end(), start))
+                or (not plain and _SENSITIVE.search(text, max(start - self.reach, 0), start))
+            )
+            previous = match if sensitive else None
+            if sensitive and not plain:
                 yield match
 
     def _is_novel(self, candidate: str, around: str = "") -> bool:
@@ -168,6 +192,28 @@ def _spelled_like_a_name(candidate: str) -> bool:
     return 3 * in_words >= 2 * len(candidate) and len(re.findall("[0-9]+", candidate)) <= 1
 
 
+def _pieces(text: str, start: int, end: int) -> list[Span]:
+    """Return a novel string and the pieces that continue it, which may be too short to measure."""
+    pieces = [Span("novel", start, end)]
+    while (following := _NEXT_PIECE.match(text, end)) and _continues(following, end - start):
+        start, end = following.span("piece")
+        pieces.append(Span("novel", start, end))
+    return pieces
+
+
+def _continues(following: re.Match, width: int) -> bool:
+    """Tell whether a piece is a secret's next dotted part or line, after one of this width."""
+    text, piece = following.string, following["piece"]
+    scrambled = not (_PLAIN_WORDS.fullmatch(piece) or _spelled_like_a_name(piece))
+    if following["gap"] == ".":
+        return scrambled
+    if _BLOCK_END.match(text, following.end()):
+        return True
+    padded = piece.endswith("=") and len(piece) % 4 == 0
+    fills_line = all(_LINE_END.match(text, at) for at in following.span())
+    return fills_line and (scrambled or padded or len(piece) == width)
+
+
 def _blanked(text: str, matches: list[re.Match]) -> str:
     """Overwrite the matches, so that all else keeps its place."""
     parts, done = [], 0

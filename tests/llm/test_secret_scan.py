@@ -1,7 +1,9 @@
 """Secrets are found by shape or novelty. All keys and passwords here are made up for the tests."""
 
+import base64
 import random
 import string
+import textwrap
 
 import pytest
 
@@ -24,6 +26,21 @@ def random_keys(count, length, alphabet=ALPHANUMERIC):
     return ["".join(chance.choices(alphabet, k=length)) for _ in range(count)]
 
 
+def key_lines(size):
+    """Return the lines of a key that is made up for the test: random bytes in base64."""
+    return textwrap.wrap(base64.b64encode(random.Random(size).randbytes(size)).decode(), 64)
+
+
+def key_block(lines, line_break="\n"):
+    return line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+
+
+def token_parts(payload=b'{"sub":"made-up","name":"Nobody","iat":1700000000}'):
+    """Return the parts of a JSON web token that is made up for the test."""
+    parts = b'{"alg":"HS256","typ":"JWT"}', payload, random.Random(1).randbytes(32)
+    return [base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts]
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
@@ -79,6 +96,41 @@ def test_every_key_of_a_list_is_redacted(spark):
     assert_rows(redact_secrets(documents(spark, [log])), [(0, redacted)])
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", " ", '\\n" +\n  "', "\n# "])
+def test_every_line_of_a_key_block_is_reported_however_short_the_last(line_break):
+    for size in range(1200, 1248):
+        lines = key_lines(size)
+        assert found(key_block(lines, line_break)) == [("novel", line) for line in lines]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n"])
+def test_headers_and_monotonous_lines_do_not_end_a_key_block(line_break):
+    headers = ["Proc-Type: 4,ENCRYPTED", f"Comment: {'made up ' * 10}", ""]
+    lines = [*key_lines(96), "A" * 64, *key_lines(100)]
+    reported = found(key_block([*headers, *lines], line_break))
+    assert all(piece.endswith(line) for (_, piece), line in zip(reported, lines, strict=True))
+
+
+@pytest.mark.parametrize("parts", [token_parts(), token_parts(b"{}")])
+def test_every_part_of_a_web_token_is_reported(parts):
+    assert found(f"Bearer {'.'.join(parts)}") == [("novel", part) for part in parts]
+
+
+@pytest.mark.parametrize("separator", ["\n", "\n  - ", '", "'])
+def test_one_sensitive_word_covers_a_list_up_to_the_next_word(separator):
+    keys = random_keys(50, 32)
+    text = f"keys: {separator.join(keys)}.\nDone\nthe build {RANDOM_KEY} is green"
+    assert found(text) == [("novel", key) for key in keys]
+
+
+def test_long_secrets_are_redacted_whole(spark):
+    texts = [f"{key_block(key_lines(1218))}\nBye", f"Bearer {'.'.join(token_parts())}\nBye"]
+    assert [row.text for row in by_id(redact_secrets(documents(spark, texts)))] == [
+        f"{key_block(['<SECRET>'] * 26)}\nBye",
+        "Bearer <SECRET>.<SECRET>.<SECRET>\nBye",
+    ]
+
+
 def test_whole_texts_are_scanned_and_redacted(spark):
     long = ODD_TEXTS[-1]
     leaking = f"{long} token=x{HEX}x, key {RANDOM_KEY}!"
