@@ -13,6 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ from dealprism.session import share_library
 UNDETERMINED = "und"
 # Features have a `gram`: this value for whole words, or else the length of a character n-gram.
 _WORDS = 0
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 8 << 20
+_WORDS_AT_ONCE = 100_000
+# Lower-cases ASCII letters, blanks all other ASCII, and keeps the bytes of wider characters.
+_ASCII_FOLDING = bytes(n if n > 127 or chr(n).isalpha() else 32 for n in range(256)).lower()
 
 
 @dataclass(frozen=True)
@@ -88,10 +92,13 @@ class LanguageModel:
         return pa.StructArray.from_arrays([pa.array(names), scores], ["lang_pred", "score"])
 
     def _text_scores(self, texts: pa.Array) -> np.ndarray:
-        words, owners = _words_of(texts)
-        coded = words.dictionary_encode()
-        scores = self._word_scores(coded.dictionary)
-        return _means(scores, coded.indices.to_numpy(), owners, len(texts))
+        chunks = _chunks_of(texts)
+        coded = chunks.values.dictionary_encode()
+        words, owners = _words_of(coded.dictionary)
+        scored = np.vstack([self._word_scores(words), np.ones(len(words))])
+        per_chunk = np.stack([np.bincount(owners, row, len(coded.dictionary)) for row in scored])
+        sums = _sums(per_chunk, coded.indices.to_numpy(), chunks.value_lengths().to_numpy())
+        return sums[:-1] / np.maximum(sums[-1], 1)
 
     def _word_scores(self, words: pa.Array) -> np.ndarray:
         scores = np.zeros((len(self.languages), len(words)))
@@ -102,8 +109,9 @@ class LanguageModel:
             grams, owners = _ngrams(words.take(unscored), gram)
             known, columns = self.features[gram].find(grams)
             log_shares = self.features[gram].log_shares
-            scores[:, unscored] = _means(log_shares, columns, owners[known], len(unscored))
-            unscored = np.delete(unscored, owners[known])
+            found = np.bincount(owners[known], minlength=len(unscored))
+            scores[:, unscored] = _sums(log_shares, columns, found) / np.maximum(found, 1)
+            unscored = unscored[found == 0]
         return scores
 
 
@@ -164,19 +172,43 @@ def _model_of(entries: pa.Table, training: Training) -> LanguageModel:
 def _word_counts(examples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, rows in _by_language(examples):
         for texts in in_slices(rows["text"], _SLICE_BYTES):
-            words, counts = _words_of(texts)[0].value_counts().flatten()
-            yield _count_batch(lang, words, counts, _WORDS)
+            chunks, counts = _chunks_of(texts).values.value_counts().flatten()
+            words, owners = _words_of(chunks)
+            yield _count_batch(lang, words, counts.take(owners), _WORDS)
 
 
 def _gram_counts(words: Iterable[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    for lang, rows in _by_language(words):
-        for gram in range(1, longest + 1):
-            grams, owners = _ngrams(rows["feature"], gram)
-            coded = grams.dictionary_encode()
-            counts = np.zeros(len(coded.dictionary), np.int64)
-            np.add.at(counts, coded.indices.to_numpy(), rows["n"].to_numpy()[owners])
-            texts = [key.decode("utf-32-le") for key in coded.dictionary.to_pylist()]
-            yield _count_batch(lang, pa.array(texts, pa.string()), counts, gram)
+    """Count one window at each place of a word; its n-grams of all lengths are the prefixes."""
+    for lang, rows in _by_language(_joined(words, _WORDS_AT_ONCE)):
+        points, owners = _padded(rows["feature"], " " + "\0" * (longest - 1))
+        starts = np.flatnonzero(points)
+        windows, counts = _windows(points, starts, longest), rows["n"].to_numpy()[owners[starts]]
+        for gram in range(longest, 0, -1):
+            windows, counts = _merged(windows[:, :gram], counts)
+            whole = windows[:, -1] != 0
+            texts = pa.array(windows[whole].view(f"<U{gram}").ravel().tolist(), pa.string())
+            yield _count_batch(lang, texts, counts[whole], gram)
+
+
+def _merged(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct windows and their summed counts."""
+    coded = _as_keys(windows).dictionary_encode()
+    sums, places = np.zeros((2, len(coded.dictionary)), np.int64)
+    np.add.at(sums, coded.indices.to_numpy(), counts)
+    places[coded.indices.to_numpy()] = np.arange(len(windows))
+    return windows[places], sums
+
+
+def _joined(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they hold a number of rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
@@ -190,21 +222,53 @@ def _count_batch(lang: pa.Scalar, features: pa.Array, counts, gram: int) -> pa.R
     return pa.record_batch({"lang": langs, "feature": features, "n": counts, "gram": grams})
 
 
-def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Return the lower-cased runs of letters, and for each the number of its text."""
-    runs = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}]+")
+def _chunks_of(texts: pa.Array) -> pa.Array:
+    """Cut each text at the ASCII characters that are no letters, which needs no pattern."""
+    offsets, content = _bytes_of(texts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content.translate(_ASCII_FOLDING))]
+    return pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), buffers))
+
+
+def _words_of(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Return the lower-cased runs of letters, and for each the number of its chunk.
+
+    A chunk of ASCII letters is a word as it stands, so only the others meet the slow pattern.
+    """
+    is_word = np.asarray(pc.ascii_is_alpha(chunks))
+    plain, others = np.flatnonzero(is_word), np.flatnonzero(~is_word)
+    runs = pc.split_pattern_regex(pc.utf8_lower(chunks.take(others)), r"[^\p{L}\p{M}]+")
     filled = pc.not_equal(runs.values, "")
-    return runs.values.filter(filled), runs.value_parent_indices().filter(filled).to_numpy()
+    owners = others[runs.value_parent_indices().filter(filled).to_numpy()]
+    return pa.concat_arrays([chunks.take(plain), runs.values.filter(filled)]), np.r_[plain, owners]
 
 
 def _ngrams(words: pa.Array, gram: int) -> tuple[pa.Array, np.ndarray]:
     """Return the n-grams of words with a space on either side, and for each its word's number."""
-    points = _code_points(" " + "  ".join(words.to_numpy(zero_copy_only=False)) + " ")
-    owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy() + 2)
+    points, owners = _padded(words, " ")
     last_owners = owners[gram - 1 :]
     starts = np.flatnonzero(owners[: len(last_owners)] == last_owners)
-    windows = np.column_stack([points[starts + step] for step in range(gram)])
-    return _as_keys(windows), owners[starts]
+    return _as_keys(_windows(points, starts, gram)), owners[starts]
+
+
+def _padded(words: pa.Array, ending: str) -> tuple[np.ndarray, np.ndarray]:
+    """Return the code points of words between a space and an ending, and their words' numbers."""
+    padded = pc.binary_join_element_wise(" ", words.cast(pa.string()), ending, "")
+    owners = np.repeat(np.arange(len(words)), pc.utf8_length(padded).to_numpy())
+    return _code_points(_bytes_of(padded)[1].decode()), owners
+
+
+def _windows(points: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    if not len(starts):
+        return np.zeros((0, width), points.dtype)
+    return sliding_window_view(points, width)[starts]
+
+
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, bytes]:
+    """Return the bounds of some texts within their joined bytes, and those bytes."""
+    texts = texts.cast(pa.string())
+    _, bounds, content = texts.buffers()
+    offsets = np.frombuffer(bounds, np.int32, len(texts) + 1, 4 * texts.offset)
+    return offsets - offsets[0], content[offsets[0] : offsets[-1]].to_pybytes()
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -217,7 +281,10 @@ def _as_keys(windows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(kind, len(windows), [None, pa.py_buffer(windows.ravel())])
 
 
-def _means(values: np.ndarray, columns: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """Average the chosen columns of each row by their owner; an owner without any gets 0."""
-    sums = np.stack([np.bincount(owners, row[columns], size) for row in values])
-    return sums / np.maximum(np.bincount(owners, minlength=size), 1)
+def _sums(values: np.ndarray, columns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum the chosen columns of each row in consecutive runs of the given lengths."""
+    sums, filled = np.zeros((len(values), len(lengths))), np.flatnonzero(lengths)
+    starts, columns = (np.cumsum(lengths) - lengths)[filled], columns.astype(np.intp)
+    for total, row in zip(sums, values):
+        total[filled] = np.add.reduceat(row.astype(float).take(columns), starts)
+    return sums

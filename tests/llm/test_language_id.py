@@ -4,6 +4,8 @@ import math
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import regex
 
@@ -86,3 +88,18 @@ def test_no_examples_and_ties(spark, examples, expected):
 def test_a_model_too_large_to_send_is_refused(spark):
     with pytest.raises(ValueError, match="min_share"):
         learn_languages(frame(spark, SCHEMA, *EXAMPLES), Training(max_entries=10))
+
+
+def test_only_distinct_words_beyond_ascii_meet_the_pattern(model, monkeypatch):
+    split, searched = pc.split_pattern_regex, []
+
+    def recording(texts, pattern):
+        searched.extend(filter(None, texts.to_pylist()))
+        return split(texts, pattern)
+
+    monkeypatch.setattr(pc, "split_pattern_regex", recording)
+    texts = [f"{prose(1, 500)} {'Éan—ON, ' * 200}", "an"]
+    predicted = model.predict(pa.array(["left out", *texts])[1:]).to_pylist()
+    assert searched == ["éan—on"]
+    for row, (lang, score) in zip(predicted, plain_predictions(texts), strict=True):
+        assert row == {"lang_pred": lang, "score": pytest.approx(score, rel=1e-5)}
