@@ -78,7 +78,7 @@ def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     shapes = ["assign", "access", "hex"]
-    return find_secrets(corpus_table(spark, input_dir, "documents")).select(
+    return find_secrets(corpus_table(spark, input_dir, "documents"), with_names=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
         F.sha2(listed(of_kind(*shapes)), 256).alias("base_sha256"),

@@ -144,14 +144,17 @@ class Novelty:
         return added >= entropy * self.entropy_share
 
 
-def find_secrets(docs: DataFrame, novelty: Novelty = Novelty()) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, novelty: Novelty = Novelty(), with_names: bool = False
+) -> DataFrame:
     """Add or replace `secrets`: the `Span`s of `text`, by start and then in the order of `KINDS`.
 
+    An assignment's span is its value, or `with_names` the whole match from the name onwards.
     Spans of different known shapes may overlap. A novel string is listed unless those cover it.
     A null or empty text has no spans, a long one is scanned whole, and each row is treated alone.
     """
     schema = "array<struct<kind: string, start: long, end: long>>"
-    scan = batch_function(docs.sparkSession, partial(_scan_batch, novelty), schema)
+    scan = batch_function(docs.sparkSession, partial(_scan_batch, novelty, with_names), schema)
     return docs.withColumn("secrets", scan(text_or_empty()))
 
 
@@ -163,10 +166,10 @@ def redact_secrets(
     return docs.withColumn("text", redact(valid_text()))
 
 
-def secret_spans(text: str, novelty: Novelty) -> list[Span]:
+def secret_spans(text: str, novelty: Novelty, with_names: bool = False) -> list[Span]:
     """Return the spans of one text."""
     spans = [
-        Span(kind, *match.span(group))
+        Span(kind, *match.span(0 if with_names else group))
         for kind, (pattern, group, least) in _SHAPES.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= least
@@ -223,9 +226,10 @@ def _blanked(text: str, matches: list[re.Match]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _scan_batch(novelty: Novelty, texts: pa.Array) -> pa.Array:
+def _scan_batch(novelty: Novelty, with_names: bool, texts: pa.Array) -> pa.Array:
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
-    return pa.array([secret_spans(text.as_py(), novelty) for text in texts], pa.list_(span))
+    spans = [secret_spans(text.as_py(), novelty, with_names) for text in texts]
+    return pa.array(spans, pa.list_(span))
 
 
 def _redact_batch(novelty: Novelty, marker: str, texts: pa.Array) -> pa.Array:

@@ -10,9 +10,10 @@ import pytest
 import corpus_pipeline
 from dealprism.llm import queries, sql
 from dealprism.scratch import materialize
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import by_id
 from tests.plan_shapes import plan_of
+from tests.tables import frame
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,18 @@ def test_secrets_are_counted_and_digested(spark, medium_dir):
         base = [span for span in row.spans.split(",") if not span.startswith("novel")]
         assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
         assert (row.n_assign, row.n_hex) == (row.spans.count("assign"), row.spans.count("hex"))
-    assert any(re.search(r"assign:(\d+:\d+),hex:\1", row.spans) for row in rows)
+    nested = (re.search(r"assign:(\d+):(\d+),hex:(\d+):\2\b", row.spans) for row in rows)
+    assert any(int(at[3]) - int(at[1]) == len('token = "') for at in nested if at)
+
+
+def test_an_assignment_is_digested_from_its_name_onwards(spark, tmp_path):
+    # The keys are made up for the test.
+    text = f'🙂 Api_Key = "0123456789abcdef" token:AKIA{"X" * 14} secret=short'
+    docs = frame(spark, "doc_id long, text string", (0, text))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:29,hex:13:29,assign:31:55,access:37:55"
+    expected = (0, 2, 1, 1, sha256(spans.encode()).hexdigest(), spans)
+    assert_rows(queries.document_secrets(spark, str(tmp_path)), [expected])
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, medium_dir, documents):
