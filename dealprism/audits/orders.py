@@ -13,16 +13,18 @@ from dealprism.plans.orders import (
     bookings,
     named_order_visits,
     order_placements,
+    shown_to_buyers,
     view_orders,
     with_order_money,
 )
-from dealprism.plans.traffic import human_clicks, keyed_by_view, shown_deals
+from dealprism.plans.traffic import human_clicks, keyed_by_view
 from dealprism.sources.raw import Sources
 
 
 def order_attribution_gaps(sources: Sources) -> DataFrame:
     """List the ordered deals that no impression accounts for, each with the first `reason`."""
-    shown_keys = named_order_visits(sources).join(shown_deals(sources).hint("merge"), IMPRESSION)
+    shown = shown_to_buyers(sources).hint("merge")
+    shown_keys = named_order_visits(sources).join(shown, IMPRESSION)
     orders = keyed_by_view(view_orders(sources))
     orders = flag_matches(orders, deal_link_rows(sources), ["deal_key"], "known")
     orders = flag_matches(orders, shown_keys, [*VIEW, "deal_key"], "shown")

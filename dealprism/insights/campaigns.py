@@ -36,7 +36,7 @@ def campaign_stratified_lift(sources: Sources) -> DataFrame:
     """
     views = join_views(view_arms(sources), extracted_views(sources))
     arms = (
-        join_views(shown_deal_outcomes(sources), views)
+        shown_deal_outcomes(sources, views)
         .groupBy(*DEAL_DAY, "page_campaign")
         .agg(F.count("*").alias("impressions"), F.count_if("ordered").alias("converted"))
     )

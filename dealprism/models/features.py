@@ -9,7 +9,6 @@ from dealprism.operators.joins import join_skewed
 from dealprism.plans.columns import PLACEMENT
 from dealprism.plans.deals import deal_link_rows
 from dealprism.plans.details import shown_deal_outcomes
-from dealprism.plans.traffic import join_views
 from dealprism.sources.raw import Sources
 
 # Features from broad to narrow, so that a deal is only credited with what its kind cannot explain.
@@ -37,7 +36,7 @@ def described_impressions(sources: Sources, views: DataFrame) -> DataFrame:
         .groupBy("content_name")
         .agg(F.min("taxonomy").alias("taxonomy"))
     )
-    return join_skewed(join_views(shown_deal_outcomes(sources), views), deals, "content_name")
+    return join_skewed(shown_deal_outcomes(sources, views), deals, "content_name")
 
 
 def feature_cells(impressions: DataFrame, features: Iterable[str]) -> DataFrame:

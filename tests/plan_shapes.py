@@ -3,7 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from dealprism.session import session_settings
 
@@ -34,3 +34,15 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended with."""
     rows.collect()
     return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+def record_writes(monkeypatch) -> list[str]:
+    """Return a list that gets the plan of every DataFrame written from now on."""
+    plans, begin = [], DataFrameWriter.__init__
+
+    def recording(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans

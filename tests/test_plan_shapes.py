@@ -1,5 +1,7 @@
 """The plans keep the properties that matter on large tables."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +109,10 @@ def test_planning_the_report_reads_no_rows(spark, messy_dir):
     was_read = F.raise_error("a row was read").isNull()
     failing = {name: sources.table(name).where(was_read) for name in SOURCE_SCHEMAS}
     assert report_rows(sources.with_tables(failing)).columns
+
+
+def test_the_report_neither_shuffles_all_impressions_by_deal_nor_the_rollup_twice(spark, small_dir):
+    plan = plan_with_reuse(report(spark, small_dir))
+    above_scan = plan[: plan.index(scans(plan, WIDGETS)[0])].rpartition("Exchange")[2]
+    assert re.match(r" hashpartitioning\(page_id#\w+, log_date#\w+, 32\)", above_scan)
+    assert not re.search(r"hashpartitioning\(content_name#\w+, log_date#\w+, 32\)", plan)

@@ -57,3 +57,11 @@ def test_split_skips_nulls_in_totals_but_not_in_the_rest(spark):
     rows = frame(spark, "g int, m int", (1, 2), (1, 3), (1, None), (2, None))
     split = split_in_out(rows, ["g"], [Split("m", "own", "rest", "whole")])
     assert_rows(split, [(1, 2, 3, 5), (1, 3, 2, 5), (1, None, None, 5), (2, None, None, None)])
+
+
+def test_groups_differ_by_a_moved_null_a_repeat_or_swapped_values(spark):
+    schema = "g int, a string, b string"
+    both = [(0, "x", None), (2, "x", "y")]
+    one = frame(spark, schema, *both, (1, "x", None), (3, "a", "b"), (3, "c", "d"), (None, "", ""))
+    other = frame(spark, schema, *both, (1, None, "x"), (3, "a", "d"), (3, "c", "b"), both[1])
+    assert_rows(rowsets.differing_groups(one, other, ["g"]), [(1,), (2,), (3,), (None,)])
