@@ -1,6 +1,6 @@
 """Jobs that count impressions exactly, however late their rows come.
 
-Each logs the distinct impressions that it has received, and recomputes the deal-days that a batch
+Each logs the distinct impressions that it has received, and recomputes the partitions that a batch
 touches. Log and result are partitioned by day and by a bucket of the deal, so a late row costs one
 bucket of its day. A replayed batch adds nothing to the log and recomputes the same rows.
 """
@@ -11,15 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from dealprism.operators.joins import join_skewed
 from dealprism.operators.rowsets import union_all
-from dealprism.plans.columns import DEAL_DAY, REPORT_SCHEMA
+from dealprism.plans.columns import REPORT_SCHEMA
 from dealprism.plans.deals import deal_links, only_known_deals
 from dealprism.plans.report import report_rows
 from dealprism.plans.traffic import campaign_impressions, deal_slots
 from dealprism.rules import REPORT_DAYS
-from dealprism.scratch import staged
 from dealprism.sources.layouts import Layout, by_day, by_hash, by_plausible_day
 from dealprism.sources.raw import Sources
 from dealprism.sources.schemas import (
@@ -43,19 +42,17 @@ _COUNT_KEY = dict(log_date=DATE, content_name=STRING, page_campaign=STRING)
 
 
 class _DealDayJob(StreamingJob):
-    """A job with a `log` of distinct deal slots, from which it recomputes deal-days."""
+    """A job with a `log` of distinct deal slots, from which it recomputes buckets of days."""
 
     def __init__(self, sources: Sources, output_dir: str, buckets: int):
         super().__init__(sources, output_dir)
         self.by_deal = by_hash("content_name", buckets)
         layout = Layout(by_plausible_day("log_date"), self.by_deal)
-        self.log = Table(self.spark, f"{output_dir}/received", record_schema(WIDGETS), layout)
+        self.log = self._table_by_deal("received", record_schema(WIDGETS), layout)
 
-    def received_on(self, deal_days: DataFrame, days: Collection[date]) -> Sources:
-        """Narrow the sources to some days, with the logged slots of some deal-days as widgets."""
-        logged = self.log.read(self.log.partitions_of(deal_days))
-        slots = join_skewed(logged, deal_days, DEAL_DAY, "left_semi")
-        return self.sources.on_days(days).with_tables({WIDGETS: slots})
+    def _table_by_deal(self, name: str, schema: StructType, layout: Layout) -> Table:
+        path = f"{self.output_dir}/{name}"
+        return Table(self.spark, path, schema, layout, sort_by=["content_name"])
 
 
 class DealImpressions(_DealDayJob):
@@ -66,7 +63,7 @@ class DealImpressions(_DealDayJob):
     def __init__(self, sources: Sources, output_dir: str, buckets: int = DEAL_BUCKETS):
         super().__init__(sources, output_dir, buckets)
         schema = schema_of(**_COUNT_KEY, deal_impressions=BIGINT)
-        self.counts = Table(self.spark, f"{output_dir}/deal_impressions", schema, self.log.layout)
+        self.counts = self._table_by_deal("deal_impressions", schema, self.log.layout)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         slots = deal_slots(streams.widgets).drop("loaded_at")
@@ -76,11 +73,13 @@ class DealImpressions(_DealDayJob):
         return self.counts.read()
 
     def _store(self, slots: DataFrame) -> None:
-        self.log.append(slots)
-        with staged(self.spark, slots.select(*DEAL_DAY).distinct()) as deal_days:
-            impressions = campaign_impressions(self.received_on(deal_days, _days_of(deal_days)))
-            counts = impressions.groupBy(*_COUNT_KEY).agg(F.count("*").alias("deal_impressions"))
-            self.counts.replace_keys(only_known_deals(counts, self.sources), deal_days)
+        touched = self.log.partitions_of(slots)
+        self.log.append(slots, touched)
+        logged = self.log.read(touched)
+        received = self.sources.on_days(_days_of(logged)).with_tables({WIDGETS: logged})
+        impressions = campaign_impressions(received)
+        counts = impressions.groupBy(*_COUNT_KEY).agg(F.count("*").alias("deal_impressions"))
+        self.counts.replace(only_known_deals(counts, self.sources), touched)
 
 
 class ReportUpkeep(_DealDayJob):
@@ -103,7 +102,7 @@ class ReportUpkeep(_DealDayJob):
         visits = record_schema(ORDER_EVENTS)
         self.order_log = Table(self.spark, f"{output_dir}/received_orders", visits, "event_date")
         layout = Layout(by_day("log_date"), self.by_deal)
-        self.report = Table(self.spark, f"{output_dir}/exposure_report", REPORT_SCHEMA, layout)
+        self.report = self._table_by_deal("exposure_report", REPORT_SCHEMA, layout)
 
     def sinks(self, streams: Sources) -> dict[str, DataStreamWriter]:
         activity = slots_and_orders(streams.on_days(self.days)).drop("loaded_at")
@@ -118,13 +117,13 @@ class ReportUpkeep(_DealDayJob):
         self.order_log.append(batch.order_events)
         ordered_keys = activity.select("log_date", "deal_key").distinct()
         ordered_deals = ordered_keys.join(deal_links(self.sources), "deal_key")
-        touched = union_all([batch.widgets, ordered_deals]).select(*DEAL_DAY).distinct()
-        with staged(self.spark, touched) as deal_days:
-            days = _days_of(deal_days)
-            orders = {ORDER_EVENTS: self.order_log.read(days)}
-            received = self.received_on(deal_days, days).with_tables(orders)
-            self.report.replace_keys(report_rows(received), deal_days)
+        deal_days = union_all([batch.widgets, ordered_deals])
+        touched = self.report.partitions_of(deal_days)
+        days = {day for day, _ in touched}
+        slots = self.report.within(self.log.read(self.log.partitions_of(deal_days)), touched)
+        received = {WIDGETS: slots, ORDER_EVENTS: self.order_log.read(days)}
+        self.report.replace(report_rows(self.sources.with_tables(received).on_days(days)), touched)
 
 
-def _days_of(deal_days: DataFrame) -> set[date]:
-    return Layout(by_day("log_date")).partitions_of(deal_days)
+def _days_of(slots: DataFrame) -> set[date]:
+    return Layout(by_day("log_date")).partitions_of(slots)

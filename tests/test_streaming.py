@@ -14,6 +14,7 @@ from dealprism.streaming.clicks import CampaignViews, FeedMonitor
 from dealprism.streaming.impressions import DealImpressions, ReportUpkeep
 from dealprism.streaming.orders import OrderAttribution, OrderTotals
 from tests.compare import assert_rows, assert_same, stored_files
+from tests.plan_shapes import record_writes
 from tests.tables import DAY, DAY_BEFORE, NOON, ONE_DAY, sources_of, write_rows
 
 
@@ -186,3 +187,13 @@ def test_order_totals_ignore_resent_rows_and_the_order_of_files(feeder_of):
 )
 def test_an_empty_batch_leaves_an_empty_table(feeder_of, job_type):
     assert_rows(feeder_of(job_type).run({}), [])
+
+
+@pytest.mark.parametrize("job_type", [DealImpressions, ReportUpkeep])
+def test_new_slots_reach_the_log_in_one_shuffle(feeder_of, monkeypatch, job_type):
+    feeder, plans = feeder_of(job_type), record_writes(monkeypatch)
+    slot = (DAY, 1, "d1", "deal")
+    feeder.run({WIDGETS: [slot, slot]})
+    _batch, logged, *_ = plans
+    assert logged.count("Exchange") == 1
+    assert_rows(feeder.job.log.read(), [slot])
