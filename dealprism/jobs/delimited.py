@@ -22,7 +22,8 @@ class WidgetLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         by_day = Layout(by_plausible_day("log_date"))
-        self.records = Table(spark, f"{folder}/widget_log", schema_of(**_WIDGET_FIELDS), by_day)
+        typed = schema_of(**_WIDGET_FIELDS)
+        self.records = Table(spark, f"{folder}/widget_log", typed, by_day, sort_by=["content_name"])
         rejected = schema_of(**_WIDGET_FIELDS, status=STRING, **_RAW_FIELDS, raw_record=STRING)
         self.quarantine = Table(spark, f"{folder}/quarantine", rejected, _BY_MONTH)
 
@@ -63,7 +64,8 @@ def import_widget_log(spark: SparkSession, export_dir: str, output_dir: str) ->
     """Load a full export of the widget log, repeats included, setting unusable records aside."""
     log = WidgetLog(spark, output_dir)
     usable = F.col("status") == "ok"
-    with staged(spark, read_widget_export(spark, export_dir)) as records:
+    raw_texts = {name: F.when(~usable, F.col(name)) for name in _RAW_FIELDS}
+    with staged(spark, read_widget_export(spark, export_dir).withColumns(raw_texts)) as records:
         log.records.overwrite(records.where(usable).select(*_WIDGET_FIELDS))
         log.quarantine.overwrite(records.where(~usable))
     return log
@@ -71,7 +73,7 @@ def import_widget_log(spark: SparkSession, export_dir: str, output_dir: str) ->
 
 def report_extract(spark: SparkSession, extract_dir: str) -> Table:
     """Return the published report: one folder of comma-separated files per calendar month."""
-    return Table(spark, extract_dir, REPORT_SCHEMA, _BY_MONTH, CSV)
+    return Table(spark, extract_dir, REPORT_SCHEMA, _BY_MONTH, CSV, sort_by=["content_name"])
 
 
 def export_report(report: DataFrame, extract_dir: str) -> DataFrame:
