@@ -70,20 +70,26 @@ class OrderAttribution(StreamingJob):
     def _store(self, activity: DataFrame) -> None:
         span = [F.min("loaded_at").alias("first_arrival"), F.max("loaded_at").alias("last_arrival")]
         self.log.append(activity.groupBy(*ACTIVITY_SCHEMA.names, "arrived_on").agg(*span))
-        matches = _matches(with_activity(self.sources, self._spans_near(activity)))
         orders = where_filled(with_activity(self.sources, activity).order_events, _ORDERED_DEAL)
-        with staged(self.spark, union_all([matches, orders.select(*_ORDERED_DEAL)])) as outcomes:
-            self._merge(outcomes)
+        with staged(self.spark, self._spans_near(activity)) as spans:
+            matches = _matches(with_activity(self.sources, spans))
+            with staged(self.spark, union_all([matches, orders.select(*_ORDERED_DEAL)])) as found:
+                self._merge(found)
 
     def _spans_near(self, activity: DataFrame) -> DataFrame:
-        """Read what the log holds for a batch's views, on the days of arrival that could match."""
+        """Read what the log holds for a batch's views, on the days of arrival that could match.
+
+        Only the few views that have an order on those days are kept.
+        """
         days_nearby = {
             nearby
             for day in self.log.partitions_of(activity)
             for nearby in day_range(day - MATCH_WITHIN, day + MATCH_WITHIN)
         }
-        views = activity.select(*VIEW).distinct()
-        return join_skewed(self.log.read(days_nearby), views, VIEW, "left_semi")
+        spans = self.log.read(days_nearby)
+        ordering = where_filled(spans, ["order_id"]).select(*VIEW).distinct()
+        views = ordering.join(activity.select(*VIEW).distinct(), VIEW)
+        return join_skewed(spans, views, VIEW, "left_semi")
 
     def _merge(self, outcomes: DataFrame) -> None:
         days = self.attributions.partitions_of(outcomes)

@@ -10,6 +10,7 @@ import pytest
 
 from dealprism.plans.report import report_rows
 from dealprism.sources.schemas import CLICKS, ORDER_EVENTS, ORDER_MASTER, WIDGETS
+from dealprism.streaming import orders
 from dealprism.streaming.clicks import CampaignViews, FeedMonitor
 from dealprism.streaming.impressions import DealImpressions, ReportUpkeep
 from dealprism.streaming.orders import OrderAttribution, OrderTotals
@@ -197,3 +198,16 @@ def test_new_slots_reach_the_log_in_one_shuffle(feeder_of, monkeypatch, job_type
     _batch, logged, *_ = plans
     assert logged.count("Exchange") == 1
     assert_rows(feeder.job.log.read(), [slot])
+
+
+def test_only_the_slots_of_views_with_an_order_are_matched(feeder_of, monkeypatch):
+    match, views = orders._matches, set()
+
+    def recording(spans):
+        views.update(row.page_id for row in spans.widgets.collect())
+        return match(spans)
+
+    monkeypatch.setattr(orders, "_matches", recording)
+    tables = {WIDGETS: ONE_DAY[WIDGETS], ORDER_EVENTS: [(2, DAY, 1, 200)]}
+    assert_rows(feeder_of(OrderAttribution).run(tables), [(DAY, 2, 1, 200, "d1")])
+    assert views == {2}
