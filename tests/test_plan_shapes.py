@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealprism.audits import queries as audits
+from dealprism.audits.stages import stage_control_totals
 from dealprism.insights import queries as insights
 from dealprism.plans import queries as plans
 from dealprism.plans.details import impression_details
@@ -116,3 +117,9 @@ def test_the_report_neither_shuffles_all_impressions_by_deal_nor_the_rollup_twic
     above_scan = plan[: plan.index(scans(plan, WIDGETS)[0])].rpartition("Exchange")[2]
     assert re.match(r" hashpartitioning\(page_id#\w+, log_date#\w+, 32\)", above_scan)
     assert not re.search(r"hashpartitioning\(content_name#\w+, log_date#\w+, 32\)", plan)
+
+
+def test_control_totals_shuffle_one_row_per_day_and_stage(spark):
+    plan = plan_of(stage_control_totals(sources_of(spark, ONE_DAY)))
+    by_stage = re.findall(r"hashpartitioning\(log_date#\w+, stage#.*", plan)
+    assert by_stage and not any("content_name" in shuffle for shuffle in by_stage)
