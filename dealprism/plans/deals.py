@@ -31,9 +31,14 @@ def keys_per_deal(sources: Sources) -> DataFrame:
     return deal_links(sources).groupBy("content_name").agg(F.count("*").alias("deal_keys"))
 
 
+def deal_names(sources: Sources) -> DataFrame:
+    """List each `content_name` that is the permalink of some deal, once."""
+    return deal_link_rows(sources).select("content_name").distinct()
+
+
 def only_known_deals(rows: DataFrame, sources: Sources) -> DataFrame:
     """Keep the rows whose `content_name` is the permalink of some deal."""
-    names = deal_link_rows(sources).select("content_name").distinct()
+    names = deal_names(sources)
     return join_skewed(compacted(rows, "content_name"), names, "content_name").select(*rows.columns)
 
 

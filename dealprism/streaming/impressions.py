@@ -14,9 +14,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from dealprism.operators.rowsets import union_all
-from dealprism.plans.columns import REPORT_SCHEMA
-from dealprism.plans.deals import deal_links, only_known_deals
+from dealprism.plans.codes import DealCodes
+from dealprism.plans.columns import DEAL_CODE, REPORT_SCHEMA
+from dealprism.plans.deals import deal_links, deal_names
 from dealprism.plans.report import report_rows
+from dealprism.plans.stripes import totals_of_deals
 from dealprism.plans.traffic import campaign_impressions, deal_slots
 from dealprism.rules import REPORT_DAYS
 from dealprism.sources.layouts import Layout, by_day, by_hash, by_plausible_day
@@ -77,9 +79,14 @@ class DealImpressions(_DealDayJob):
         self.log.append(slots, touched)
         logged = self.log.read(touched)
         received = self.sources.on_days(_days_of(logged)).with_tables({WIDGETS: logged})
-        impressions = campaign_impressions(received)
-        counts = impressions.groupBy(*_COUNT_KEY).agg(F.count("*").alias("deal_impressions"))
-        self.counts.replace(only_known_deals(counts, self.sources), touched)
+        codes = DealCodes(received)
+        counts = totals_of_deals(
+            campaign_impressions(codes.sources).select(*_COUNT_KEY),
+            codes.lookup(deal_names(received)),
+            list(_COUNT_KEY),
+            F.count("*").alias("deal_impressions"),
+        )
+        self.counts.replace(codes.decoded(counts).drop(DEAL_CODE), touched)
 
 
 class ReportUpkeep(_DealDayJob):

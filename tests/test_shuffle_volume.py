@@ -68,3 +68,10 @@ def test_labelling_shuffles_only_the_rows_that_can_merge(spark, tmp_path, monkey
     assert codes_names(rollup) and update.index("Union") < update.index("Exchange")
     expected = [(deal, campaign) for deal in ("d1", "d3") for campaign in (NO_CAMPAIGN, "C")]
     assert_rows(rows.select("content_name", "page_campaign"), expected)
+
+
+def test_streamed_impressions_are_counted_under_codes(spark, raw_dir, monkeypatch):
+    plans = record_writes(monkeypatch)
+    counts = stream_deal_impressions(spark, raw_dir)
+    assert codes_names(plans[-1]) and not shuffles_by(plans[-1], "content_name", "page_campaign")
+    assert_rows(counts.where("content_name = 'd2'"), [(DAY, "d2", None, 1)])
