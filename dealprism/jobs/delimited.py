@@ -79,7 +79,8 @@ def report_extract(spark: SparkSession, extract_dir: str) -> Table:
 def export_report(report: DataFrame, extract_dir: str) -> DataFrame:
     """Publish the report in place of any earlier extract; return control totals of the files."""
     extract = report_extract(report.sparkSession, extract_dir)
-    extract.overwrite(report)
+    # Months are few, so each task can write its own file for each without a shuffle.
+    extract.overwrite(report, arranged=True)
     return (
         extract.read()
         .groupBy(month_start("log_date"))

@@ -180,7 +180,7 @@ def source_landing(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def report_extract_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish the report as monthly comma-separated files and return their control totals."""
-    rows = report.report_rows(Sources.of_report_period(spark, input_dir))
+    rows = report.report_rows(Sources.of_report_period(spark, input_dir), coded=True)
     return delimited.export_report(rows, scratch_path(spark, "extract"))
 
 

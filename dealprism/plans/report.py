@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from dealprism.functions.dates import in_months
 from dealprism.operators.rowsets import delete_where, update_where
 from dealprism.operators.split import split_in_out
-from dealprism.plans.columns import COUNT_SPLITS, DEAL_DAY, MONEY_SPLITS, REPORT_SCHEMA
+from dealprism.plans.columns import (
+    COUNT_SPLITS,
+    DEAL_DAY,
+    LABELLED_SCHEMA,
+    MONEY_SPLITS,
+    REPORT_SCHEMA,
+)
 from dealprism.plans.rollup import taxonomy_rollup
 from dealprism.plans.stripes import deal_day_key, grouped_in_stripes
 from dealprism.rules import NO_CAMPAIGN, REPORT_MONTHS, SEARCH_HEADER
@@ -93,6 +99,12 @@ def report_of_exposed(exposed: DataFrame) -> DataFrame:
     return repair_out_money(in_out_split(exposed))
 
 
-def report_rows(sources: Sources, label: str = NO_CAMPAIGN) -> DataFrame:
-    """Compute the finished report from the raw tables as one plan."""
-    return report_of_exposed(exposed_deals(taxonomy_rollup(sources), label))
+def exposed_of_report(rows: DataFrame) -> DataFrame:
+    """Take the exposed deals from report rows that have kept their `page_campaign_count`."""
+    measures = {split.inside: split.measure for split in COUNT_SPLITS + MONEY_SPLITS}
+    return rows.withColumnsRenamed(measures).select(*LABELLED_SCHEMA.names)
+
+
+def report_rows(sources: Sources, label: str = NO_CAMPAIGN, coded: bool = False) -> DataFrame:
+    """Compute the finished report as one plan; `coded` is as in `taxonomy_rollup`."""
+    return report_of_exposed(exposed_deals(taxonomy_rollup(sources, coded), label))

@@ -75,3 +75,9 @@ def test_streamed_impressions_are_counted_under_codes(spark, raw_dir, monkeypatc
     counts = stream_deal_impressions(spark, raw_dir)
     assert codes_names(plans[-1]) and not shuffles_by(plans[-1], "content_name", "page_campaign")
     assert_rows(counts.where("content_name = 'd2'"), [(DAY, "d2", None, 1)])
+
+
+def test_the_extract_is_written_from_the_shuffle_that_totals_it(spark, raw_dir, monkeypatch):
+    plans = record_writes(monkeypatch)
+    assert_rows(queries.report_extract_export(spark, raw_dir).select("row_count"), [(8,)])
+    assert codes_names(plans[0]) and "pmod(unix_date(" in shuffles_by(plans[0])[0]
