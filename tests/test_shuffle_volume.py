@@ -81,3 +81,10 @@ def test_the_extract_is_written_from_the_shuffle_that_totals_it(spark, raw_dir,
     plans = record_writes(monkeypatch)
     assert_rows(queries.report_extract_export(spark, raw_dir).select("row_count"), [(8,)])
     assert codes_names(plans[0]) and "pmod(unix_date(" in shuffles_by(plans[0])[0]
+
+
+def test_exposed_deals_and_report_share_a_shuffle(sources, warehouse, monkeypatch):
+    plans = record_writes(monkeypatch)
+    reporting.build_report(sources, warehouse, [DAY])
+    assert codes_names(plans[0]) and "".join(plans[1:]).count("Exchange") == 1
+    assert_same(warehouse.exposed.read(), report.exposed_deals(warehouse.rollup.read()))
