@@ -88,3 +88,10 @@ def test_exposed_deals_and_report_share_a_shuffle(sources, warehouse, monkeypatc
     reporting.build_report(sources, warehouse, [DAY])
     assert codes_names(plans[0]) and "".join(plans[1:]).count("Exchange") == 1
     assert_same(warehouse.exposed.read(), report.exposed_deals(warehouse.rollup.read()))
+
+
+def test_a_refresh_splits_the_measures_after_its_last_shuffle(sources, warehouse, monkeypatch):
+    plans = record_writes(monkeypatch)
+    reporting.refresh_report(sources, warehouse, [DAY])
+    assert plans[0].rindex("Window") < plans[0].index("Exchange")
+    assert warehouse.report.read().count() == 8
