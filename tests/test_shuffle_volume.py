@@ -95,3 +95,10 @@ def test_a_refresh_splits_the_measures_after_its_last_shuffle(sources, warehouse
     reporting.refresh_report(sources, warehouse, [DAY])
     assert plans[0].rindex("Window") < plans[0].index("Exchange")
     assert warehouse.report.read().count() == 8
+
+
+def test_campaign_counts_are_stored_without_shuffles_by_month(spark, raw_dir, monkeypatch):
+    plans = record_writes(monkeypatch)
+    rows = queries.with_campaign_count(spark, raw_dir).select("content_name", "page_campaign_count")
+    assert not shuffles_by("".join(plans), "month_start")
+    assert_rows(rows.distinct(), [("d1", 4), ("d2", 1), ("d3", 3)])
