@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealprism.files import OwnFolder
 from dealprism.session import runs_on_one_machine
+from dealprism.sources.formats import PARQUET
 
 _application_folders: dict[str, OwnFolder] = {}
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
@@ -47,7 +48,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     folder = OwnFolder(spark, scratch_path(spark, "table"))
     try:
-        rows.write.parquet(f"{folder.path}/rows")
+        rows.write.options(**PARQUET.write_options).parquet(f"{folder.path}/rows")
     except Exception:
         folder.remove()
         raise

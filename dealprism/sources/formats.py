@@ -13,7 +13,7 @@ class FileFormat(NamedTuple):
     write_options: Mapping[str, str]
 
 
-PARQUET = FileFormat("parquet", {}, {})
+PARQUET = FileFormat("parquet", {}, {"compression": "zstd"})
 
 _CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 

@@ -238,7 +238,7 @@ class PartitionedFolder:
         try:
             with session_settings(rows.sparkSession, _WRITE_SETTINGS):
                 in_order = self._declared_columns(self._in_file_order(rows))
-                in_order.write.parquet(f"{rewrite.path}/rows")
+                in_order.write.options(**PARQUET.write_options).parquet(f"{rewrite.path}/rows")
         except Exception:
             rewrite.remove()
             raise

@@ -102,3 +102,9 @@ def test_campaign_counts_are_stored_without_shuffles_by_month(spark, raw_dir, mo
     rows = queries.with_campaign_count(spark, raw_dir).select("content_name", "page_campaign_count")
     assert not shuffles_by("".join(plans), "month_start")
     assert_rows(rows.distinct(), [("d1", 4), ("d2", 1), ("d3", 3)])
+
+
+def test_a_delete_stores_its_rows_tightly_compressed(sources, warehouse):
+    loads.load_rollup(sources, warehouse.rollup, [DAY])
+    cleaning.delete_search_anomalies(warehouse.rollup)
+    assert {file.suffixes[-2] for file in stored_files(warehouse.rollup)} == {".zstd"}
