@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealprism.operators.joins import join_skewed
-from dealprism.plans.columns import PLACEMENT
+from dealprism.plans.codes import DealCodes
+from dealprism.plans.columns import DEAL_CODE, PLACEMENT
 from dealprism.plans.deals import deal_link_rows
 from dealprism.plans.details import shown_deal_outcomes
 from dealprism.sources.raw import Sources
@@ -36,7 +37,10 @@ def described_impressions(sources: Sources, views: DataFrame) -> DataFrame:
         .groupBy("content_name")
         .agg(F.min("taxonomy").alias("taxonomy"))
     )
-    return join_skewed(shown_deal_outcomes(sources, views), deals, "content_name")
+    codes = DealCodes(sources)
+    outcomes = shown_deal_outcomes(codes.sources, views)
+    described = join_skewed(outcomes, codes.lookup(deals), "content_name")
+    return codes.decoded(described).drop(DEAL_CODE)
 
 
 def feature_cells(impressions: DataFrame, features: Iterable[str]) -> DataFrame:

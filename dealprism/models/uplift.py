@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealprism.functions.measures import or_zero
 from dealprism.models.factors import RateModel
 from dealprism.models.features import (
     FEATURE_PRIORS,
@@ -71,40 +70,63 @@ class UpliftModel:
 
         Every running deal competes, featured yet or not, in the campaign's own mix of placements.
         """
-        slots = self._campaign_cells.groupBy("page_campaign", "placement").agg(
-            *(F.sum(name).alias(name) for name in ("impressions", "orders"))
+        gain = 1000 * F.col("rate") * F.col("placement_factor") * (F.col("lift") - 1)
+        gains = self._contenders(k).select(
+            "page_campaign", "content_name", gain.alias("extra_orders_per_thousand"), "lift"
+        )
+        best_first = [F.desc("extra_orders_per_thousand"), "content_name"]
+        return top_per_group(gains, ["page_campaign"], best_first, k, "pick").select(
+            "page_campaign", "pick", "content_name", "extra_orders_per_thousand", "lift"
         )
-        trials = join_skewed(self._contenders(k), slots, "page_campaign")
-        gains = self._with_gains(self._with_baseline_orders(trials))
-        gain = F.col("extra_orders_per_thousand")
-        ranked = top_per_group(gains, ["page_campaign"], [gain.desc(), "content_name"], k, "pick")
-        return ranked.select("page_campaign", "pick", "content_name", gain, "lift")
 
     def _contenders(self, k: int) -> DataFrame:
-        """List the running deals that can be among a campaign's best `k`.
+        """List the running deals that can be among a campaign's best `k`, with `rate` and `lift`.
 
         Those that it has featured have a lift of their own and are all tried. The others of a
         taxonomy share one lift, so they gain or lose in proportion to their appeal, and only the
         `k` at either end of that order can win.
         """
-        deals = self._running_deals_by_appeal()
-        featured = self._featured.join(deals, "content_name", "left_semi").select(*_TRIAL)
+        deals, campaigns = self._running_deals_by_appeal(), self._placement_factors()
+        pairs = self._featured.select("page_campaign", "content_name")
+        pairs = join_skewed(pairs, deals, "content_name")
+        tried = _with_pairings(join_skewed(pairs, campaigns, "page_campaign"))
+        featured = materialize(self._lifts.with_rate(tried, "lift"))
         spans = deals.groupBy("taxonomy").agg(
             F.min("place").alias("low"), F.max("place").alias("high")
         )
         every_span = spans.agg(F.collect_list(F.struct("*"))).scalar()
-        offers = self._featured.select("page_campaign").distinct()
-        offers = offers.withColumn("spans", every_span).select("page_campaign", F.inline("spans"))
+        offers = (
+            campaigns.withColumn("spans", every_span)
+            .select(*campaigns.columns, F.inline("spans"))
+            .withColumn("campaign_taxonomy", combined("page_campaign", "taxonomy"))
+        )
+        shared = {name: self._lifts.factors[name] for name in LIFT_PRIORS if name in offers.columns}
+        offers = RateModel(self._lifts.base_rate, shared).with_rate(offers, "lift")
 
-        counts = featured.groupBy("page_campaign", "taxonomy").count()
-        depth = F.least(or_zero("count") + k - 1, F.col("high") - F.col("low"))
+        offer = ["page_campaign", "taxonomy"]
+        taken = featured.groupBy(*offer).agg(F.collect_list("place").alias("taken"))
+        own_places = F.coalesce("taken", F.array())
+        depth = F.least(F.size(own_places) + k - 1, F.col("high") - F.col("low"))
         ends = F.array_union(
             F.sequence("low", F.col("low") + depth), F.sequence(F.col("high") - depth, "high")
         )
-        places = join_nulls_equal(offers, counts, ["page_campaign", "taxonomy"], "left").select(
-            "page_campaign", F.explode(ends).alias("place")
+        place = F.explode(F.array_except(ends, own_places)).alias("place")
+        terms = [*campaigns.columns, "lift"]
+        places = join_nulls_equal(offers, taken, offer, "left").select(*terms, place)
+        unfeatured = join_skewed(places, deals, "place").select(*terms, "content_name", "rate")
+        return unfeatured.union(featured.select(*unfeatured.columns))
+
+    def _placement_factors(self) -> DataFrame:
+        """Give each campaign the mean `placement_factor` of its impressions.
+
+        The baseline is a product of factors, so this one number holds for all deals.
+        """
+        slots = self._campaign_cells.groupBy("page_campaign", "placement").agg(
+            F.sum("impressions").alias("impressions")
         )
-        return join_skewed(places, deals, "place").select(*_TRIAL).union(featured).distinct()
+        rated = RateModel(1.0, {"placement": self._baseline.factors["placement"]}).with_rate(slots)
+        mean = F.sum(F.col("impressions") * F.col("rate")) / F.sum("impressions")
+        return materialize(rated.groupBy("page_campaign").agg(mean.alias("placement_factor")))
 
     def _running_deals_by_appeal(self) -> DataFrame:
         """Give running deals a `place`, by taxonomy and then by order rate outside campaigns."""
@@ -114,7 +136,8 @@ class UpliftModel:
         rated = materialize(self._baseline.with_rate(deals))
         order = ["taxonomy", F.desc("rate"), "content_name"]
         placed = with_running_totals(rated, order, {"place": F.lit(1)})
-        return materialize(placed.select(*_TRIAL[1:], F.col("running_place").alias("place")))
+        place = F.col("running_place").alias("place")
+        return materialize(placed.select(*_TRIAL[1:], "rate", place))
 
     def _with_baseline_orders(self, cells: DataFrame) -> DataFrame:
         return (

@@ -24,6 +24,7 @@ from dealprism.sources.schemas import (
     WIDGETS,
 )
 from tests.compare import assert_rows, assert_same, rows_of, sql_rows
+from tests.plan_shapes import plan_of
 from tests.tables import DAY, DAY_BEFORE, frame, sources_of, write_tables
 
 # The deals' true taxonomies and order rates, and the campaigns' true effects, in the uplift tests.
@@ -166,6 +167,10 @@ def test_every_campaign_gets_the_picks_that_trying_all_deals_gives(planted_uplif
     assert_rows(planted_uplift.picks(k=1), [row for row in ranking if row[1] == 1])
 
 
+def test_picks_do_not_repeat_every_contender_for_every_placement(planted_uplift):
+    assert "placement#" not in plan_of(planted_uplift.picks())
+
+
 def test_a_feature_of_two_columns_tells_which_one_is_null(spark):
     rows = frame(spark, "a string, b string", ("x", None), (None, "x"))
     assert rows.select(combined("a", "b")).distinct().count() == 2
