@@ -125,8 +125,8 @@ def with_campaign_count(spark: SparkSession, input_dir: str) -> DataFrame:
 def report_monthly_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Create the unrepaired report with January, add the other months, and retry January."""
     warehouse = Warehouse.temporary(spark)
-    rollup = taxonomy_rollup(Sources.of_report_period(spark, input_dir))
-    warehouse.exposed.overwrite(report.exposed_deals(rollup))
+    rollup = taxonomy_rollup(Sources.of_report_period(spark, input_dir), coded=True)
+    warehouse.exposed.overwrite(report.exposed_deals(rollup).drop(DEAL_CODE))
     january, *other_months = REPORT_MONTHS
     for months in ([january], other_months, [january]):
         reporting.load_report_months(warehouse, months)

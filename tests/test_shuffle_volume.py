@@ -108,3 +108,10 @@ def test_a_delete_stores_its_rows_tightly_compressed(sources, warehouse):
     loads.load_rollup(sources, warehouse.rollup, [DAY])
     cleaning.delete_search_anomalies(warehouse.rollup)
     assert {file.suffixes[-2] for file in stored_files(warehouse.rollup)} == {".zstd"}
+
+
+def test_the_monthly_load_finds_exposed_deals_under_codes(spark, raw_dir, monkeypatch):
+    plans = record_writes(monkeypatch)
+    assert queries.report_monthly_load(spark, raw_dir).count() == 8
+    _by_day, by_stripe, *_ = shuffles_by(plans[0])
+    assert codes_names(plans[0]) and "pmod(unix_date(" in by_stripe
