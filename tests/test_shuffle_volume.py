@@ -115,3 +115,10 @@ def test_the_monthly_load_finds_exposed_deals_under_codes(spark, raw_dir, monkey
     assert queries.report_monthly_load(spark, raw_dir).count() == 8
     _by_day, by_stripe, *_ = shuffles_by(plans[0])
     assert codes_names(plans[0]) and "pmod(unix_date(" in by_stripe
+
+
+def test_late_rows_are_totalled_under_codes(sources, warehouse, monkeypatch):
+    plans = record_writes(monkeypatch)
+    restatement.restate_rollup(sources, warehouse.rollup, [DAY], datetime(2015, 1, 1))
+    assert codes_names(plans[0])
+    assert_same(warehouse.rollup.read(), taxonomy_rollup(sources))
