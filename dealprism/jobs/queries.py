@@ -136,8 +136,9 @@ def report_monthly_load(spark: SparkSession, input_dir: str) -> DataFrame:
 def repair_out_money(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill the stored report's null out-of-campaign amounts and list the rows that changed."""
     warehouse = Warehouse.temporary(spark)
-    rollup = taxonomy_rollup(Sources.of_report_period(spark, input_dir))
-    warehouse.report.overwrite(report.in_out_split(report.exposed_deals(rollup)))
+    rollup = rollup_to_store(Sources.of_report_period(spark, input_dir))
+    exposed = report.exposed_deals(warehouse.report.in_ranges(rollup))
+    warehouse.report.overwrite(report.in_out_split(exposed), arranged=True)
     return reporting.repair_report(warehouse)
 
 

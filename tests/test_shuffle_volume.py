@@ -122,3 +122,9 @@ def test_late_rows_are_totalled_under_codes(sources, warehouse, monkeypatch):
     restatement.restate_rollup(sources, warehouse.rollup, [DAY], datetime(2015, 1, 1))
     assert codes_names(plans[0])
     assert_same(warehouse.rollup.read(), taxonomy_rollup(sources))
+
+
+def test_the_report_to_repair_is_split_after_its_last_shuffle(spark, raw_dir, monkeypatch):
+    plans = record_writes(monkeypatch)
+    assert not queries.repair_out_money(spark, raw_dir).isEmpty()
+    assert plans[0].rindex("Window") < plans[0].index("Exchange")
