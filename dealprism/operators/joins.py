@@ -17,7 +17,7 @@ _MORE_PARTITIONS_THAN_ANY_SHUFFLE = 1 << 24
 _BLOCK_ROWS = 4
 _MOST_BLOCKS = 4096
 # The list of split keys is bounded so that Spark can know it to be small. Keys that are not on it
-# are joined whole in one block, and each has less than a ten-thousandth of the rows.
+# are joined whole, and each has less than a ten-thousandth of the rows.
 _MOST_SPLIT_KEYS = 10_000
 
 
@@ -95,11 +95,11 @@ def join_in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     """Join on a key that may have many rows on both sides, whose product one task cannot make.
 
     Adaptive execution sees only the sizes of inputs, not that of a product. So the left rows of a
-    large key are dealt to blocks, and its right rows are repeated for each. The left side is read
-    twice, so it should end in a shuffle that Spark can reuse.
+    large key are dealt to blocks, and its right rows are repeated for each. Other keys are shuffled
+    once only. Both sides are read again, so they should end in shuffles that Spark can reuse.
     """
     for key in on:
-        left = left.where(F.isnotnull(key))
+        left, right = left.where(F.isnotnull(key)), right.where(F.isnotnull(key))
     blocks = F.least(F.ceil(F.count("*") / _BLOCK_ROWS), F.lit(_MOST_BLOCKS))
     large_keys = (
         left.groupBy(*on)
@@ -108,14 +108,18 @@ def join_in_blocks(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
         .orderBy(F.desc("_blocks"), *on)
         .limit(_MOST_SPLIT_KEYS)
     )
-    count = F.coalesce("_blocks", F.lit(1))
-    in_own_block = left.join(large_keys, list(on), "left").select(
+    count = F.col("_blocks")
+    # Spark would move an anti-join below the left side's shuffle, and then run that twice.
+    small = left.join(large_keys, list(on), "left").where(count.isNull()).drop("_blocks")
+    whole = small.join(right.hint("merge"), list(on))
+    in_own_block = left.join(large_keys, list(on)).select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), count).alias("_block")
     )
-    in_every_block = right.join(large_keys, list(on), "left").select(
+    in_every_block = right.join(large_keys, list(on)).select(
         *right.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_block")
     )
-    return in_own_block.join(in_every_block.hint("merge"), [*on, "_block"]).drop("_block")
+    split = in_own_block.join(in_every_block.hint("merge"), [*on, "_block"]).drop("_block")
+    return whole.unionByName(split)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

@@ -3,6 +3,8 @@
 They grow with the business, so whether they are broadcast is left to Spark's size check.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,21 +51,22 @@ def deal_taxonomy(sources: Sources) -> DataFrame:
 
 
 def with_deal_names(
-    visits: DataFrame, sources: Sources, shown: DataFrame | None = None
+    visits: DataFrame, sources: Sources, shown: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
     """Repeat each visit of a `deal_key` for every `content_name` that may have led to it.
 
     Visits are far fewer than impressions, so it is they that are translated. A catch-all key would
     multiply its visits by all its names, so it gets only those that the visit's view showed. That
-    branch shares the shuffle of `shown_deals`, or of the caller's own distinct `shown` deals, and
-    adaptive execution drops it if no key is a catch-all.
+    branch shares the shuffle of `shown_deals`, or asks the caller for the distinct deals `shown` in
+    the views of those visits. Adaptive execution drops it if no key is a catch-all.
     """
     links = deal_links(sources)
     rows_per_key = deal_link_rows(sources).groupBy("deal_key").count()
     catch_all_keys = rows_per_key.where(F.col("count") > CATCH_ALL_KEY_ROWS).select("deal_key")
     plain_links = links.join(catch_all_keys, "deal_key", "left_anti")
     catch_all_links = links.join(catch_all_keys, "deal_key")
-    impressions = shown_deals(sources) if shown is None else shown.select(*IMPRESSION)
-    shown_keys = join_skewed(impressions, catch_all_links, "content_name")
+    catch_all_visits = join_skewed(visits, catch_all_keys, "deal_key")
+    impressions = shown_deals(sources) if shown is None else shown(catch_all_visits)
+    shown_keys = join_skewed(impressions.select(*IMPRESSION), catch_all_links, "content_name")
     by_view = join_skewed(visits, shown_keys, [*VIEW, "deal_key"])
     return join_skewed(visits, plain_links, "deal_key").unionByName(by_view)

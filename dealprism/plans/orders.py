@@ -57,7 +57,7 @@ def shown_to_buyers(sources: Sources) -> DataFrame:
 def named_order_visits(sources: Sources) -> DataFrame:
     """Give each distinct visit that led from a view to an order the names of its deal key."""
     visits = where_filled(keyed_by_view(view_orders(sources)), ["page_id", "deal_key"])
-    return with_deal_names(visits, sources, shown_to_buyers(sources))
+    return with_deal_names(visits, sources, lambda views: shown_in(sources, views))
 
 
 def order_origins(sources: Sources) -> DataFrame:

@@ -213,7 +213,7 @@ def _weighted_orders(sources: Sources, slots: DataFrame) -> DataFrame:
     lost = events.select(*VIEW, "deal_key", F.lit(-1).alias("added_rows")).distinct()
     link_rows = deal_link_rows(sources).groupBy("deal_key", "content_name").count()
     # Without a use of the count, Spark would prune it and read the widget log a second time.
-    named = with_deal_names(union_all([gained, lost]), sources, slots.where("slots > 0"))
+    named = with_deal_names(union_all([gained, lost]), sources, lambda _: slots.where("slots > 0"))
     weight = F.col("count")
     return join_skewed(named, link_rows, ["deal_key", "content_name"]).withColumns(
         {**_money_times(weight), "added_rows": F.col("added_rows") * weight}

@@ -128,3 +128,7 @@ def test_the_report_to_repair_is_split_after_its_last_shuffle(spark, raw_dir, mo
     plans = record_writes(monkeypatch)
     assert not queries.repair_out_money(spark, raw_dir).isEmpty()
     assert plans[0].rindex("Window") < plans[0].index("Exchange")
+
+
+def test_ordinary_views_are_not_shuffled_again_by_block(sources):
+    assert not shuffles_by(executed_plan(page_info(sources)), "_block")
