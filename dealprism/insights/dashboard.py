@@ -3,11 +3,14 @@
 An exposed row's measures are the report's in-campaign measures.
 """
 
+from itertools import chain, product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealprism.functions.dates import month_start
 from dealprism.functions.measures import MONEY, ratio, sum_sparse_money
+from dealprism.operators.joins import compacted
 from dealprism.operators.ranking import top_per_group
 from dealprism.operators.split import Split, split_in_out
 from dealprism.plans.columns import AMOUNTS, DEAL_DAY
@@ -65,8 +68,9 @@ def campaign_daily_trend(exposed: DataFrame) -> DataFrame:
 def campaign_taxonomy_cube(exposed: DataFrame) -> DataFrame:
     """Total the report for every subset of month, campaign and taxonomy name.
 
-    `rolled_up` adds 4, 2 and 1 for those that a row leaves out. Days are summed first, so that it
-    is one row per deal and month that the cube repeats eight times.
+    `rolled_up` adds 4, 2 and 1 for those that a row leaves out. A deal's first row in a group of
+    each subset is marked, so that deals add up like the other measures and the cube repeats only
+    its finest cells eight times.
     """
     dimensions = ["month_start", "page_campaign", "txnmy_pds_v3_name"]
     money = [sum_sparse_money(name).alias(name) for name in AMOUNTS]
@@ -75,12 +79,20 @@ def campaign_taxonomy_cube(exposed: DataFrame) -> DataFrame:
         .groupBy(*dimensions, "content_name")
         .agg(*count_sums(), *money)
     )
-    cube = deal_months.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count_distinct("content_name").alias("deals"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("orders").alias("orders"),
-        *money,
+    subsets = product(*(([name], []) for name in dimensions))
+    deal_in_group = (Window.partitionBy("content_name", *chain(*kept)) for kept in subsets)
+    firsts = {
+        f"deals_{number}": (F.row_number().over(window.orderBy(*dimensions)) == 1).cast("int")
+        for number, window in enumerate(deal_in_group)
+    }
+    marked = compacted(deal_months, "content_name").repartition("content_name").withColumns(firsts)
+    sums = [*(F.sum(name).alias(name) for name in (*firsts, "impressions", "orders")), *money]
+    cube = (
+        marked.groupBy(*dimensions)
+        .agg(*sums)
+        .cube(*dimensions)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums)
+        .withColumn("deals", F.array(*firsts)[F.col("rolled_up")])
     )
     return cube.select("rolled_up", *dimensions, "deals", "impressions", "orders", *AMOUNTS)
 

@@ -132,3 +132,14 @@ def test_the_report_to_repair_is_split_after_its_last_shuffle(spark, raw_dir, mo
 
 def test_ordinary_views_are_not_shuffled_again_by_block(sources):
     assert not shuffles_by(executed_plan(page_info(sources)), "_block")
+
+
+def test_the_cube_counts_deals_without_repeating_them_for_every_subset(spark):
+    june = date(2015, 6, 1)
+    rows = [(june, "A", "Spa", "x"), (DAY, "A", None, "x"), (DAY, "B", None, "x")]
+    schema = "log_date date, page_campaign string, txnmy_pds_v3_name string, content_name string"
+    measures = dict.fromkeys(["deal_impressions", "orders", "gb", "gr", "nob", "nor"], F.lit(1))
+    exposed = frame(spark, schema, *rows, (DAY, "A", None, "y")).withColumns(measures)
+    cube = dashboard.campaign_taxonomy_cube(exposed)
+    assert not shuffles_by(plan_of(cube), "spark_grouping_id", "content_name")
+    assert_rows(cube.groupBy("rolled_up").sum("deals"), enumerate([4, 4, 3, 3, 4, 3, 3, 2]))
