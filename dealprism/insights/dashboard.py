@@ -15,6 +15,7 @@ from dealprism.operators.ranking import top_per_group
 from dealprism.operators.split import Split, split_in_out
 from dealprism.plans.columns import AMOUNTS, DEAL_DAY
 from dealprism.plans.rollup import count_sums, headline_sums
+from dealprism.plans.stripes import deal_day_key, grouped_in_stripes
 from dealprism.rules import NO_CAMPAIGN
 
 HEADLINE_MEASURES = ["impressions", "orders", "gb"]
@@ -26,11 +27,11 @@ def campaign_scorecard(exposed: DataFrame) -> DataFrame:
     Unlike the report's, the out columns leave out the campaign's own rows under other headers.
     """
     splits = [Split(name, f"in_{name}", f"out_{name}", f"all_{name}") for name in HEADLINE_MEASURES]
-    cells = exposed.groupBy(*DEAL_DAY, "page_campaign").agg(*headline_sums())
+    cells = grouped_in_stripes(exposed, [*DEAL_DAY, "page_campaign"], *headline_sums())
     sides = [side for split in splits for side in (split.inside, split.outside)]
     lift = ratio(ratio("in_orders", "in_impressions"), ratio("out_orders", "out_impressions"))
     return (
-        split_in_out(cells, DEAL_DAY, splits)
+        split_in_out(cells, deal_day_key(cells), splits)
         .where(F.col("page_campaign") != NO_CAMPAIGN)
         .groupBy("page_campaign")
         .agg(

@@ -143,3 +143,8 @@ def test_the_cube_counts_deals_without_repeating_them_for_every_subset(spark):
     cube = dashboard.campaign_taxonomy_cube(exposed)
     assert not shuffles_by(plan_of(cube), "spark_grouping_id", "content_name")
     assert_rows(cube.groupBy("rolled_up").sum("deals"), enumerate([4, 4, 3, 3, 4, 3, 3, 2]))
+
+
+def test_the_scorecard_compares_campaigns_in_the_shuffle_that_totals_them(sources):
+    plan = plan_of(dashboard.campaign_scorecard(report.exposed_deals(taxonomy_rollup(sources))))
+    assert "pmod(unix_date(" in shuffles_by(plan[plan.index("Window") :])[0]
